@@ -1,0 +1,31 @@
+"""Each job's exact result stated a second time, as plain DuckDB SQL over the input tables.
+
+The statements lie in `sql/<job>.sql` beside the jobs and assume the default settings. They are written for
+clarity rather than scale, share no code with the plans, and are what the tests compare the jobs with. A
+statement may build on others, and on the views in `sql/views`, by naming them in a line `-- uses: a, b`.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+@cache
+def statements() -> dict[str, str]:
+    return {path.stem: path.read_text().strip() for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def _needed_by(name: str) -> list[str]:
+    """What a statement builds on, each name after those that it builds on itself."""
+    direct = [used for line in _USES.findall(statements()[name]) for used in line.split(", ")]
+    return list(dict.fromkeys(needed for used in direct for needed in [*_needed_by(used), used]))
+
+
+def reference_sql(job: str) -> str:
+    """One self-contained query that returns what the job returns."""
+    definitions = ",\n".join(f"{name} AS (\n{statements()[name]}\n)" for name in [*_needed_by(job), job])
+    return f"WITH {definitions}\nSELECT * FROM {job}"
