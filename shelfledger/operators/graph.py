@@ -74,9 +74,10 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, block_edges: int = BLO
     best = origins.selectExpr("node", "0L as cost", "node as origin", "cast(null as bigint) as found_in")
     seeds = best.join(exits, "node")
     while True:
-        seeds = seeds.select("node", "cost", "origin", "block")
-        blocks = listed(edges, seeds, "block").groupBy(F.col("block")).cogroup(seeds.groupBy(F.col("block")))
-        reached = blocks.applyInArrow(kernels.relax_block, seeds.schema).withColumnRenamed("block", "found_in")
+        seeds = seeds.selectExpr("node", "cost", "origin", "block as found_in")
+        seeded_edges = listed(edges, seeds.selectExpr("found_in as block"), "block")
+        blocks = seeded_edges.groupBy("block").cogroup(seeds.groupBy("found_in"))
+        reached = blocks.applyInArrow(kernels.relax_block, best.schema)
         best = materialize(keep_first(best.unionByName(reached), "node", ["cost", "origin", "found_in"]))
         seeds = best.join(exits, "node").where("block != found_in")
         if seeds.isEmpty():

@@ -80,12 +80,12 @@ def relax_block(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     for source, destination, cost in _rows(edges, "source", "destination", "cost"):
         leaving[source].append((destination, cost))
     queue = sorted(_rows(seeds, "cost", "origin", "node"))
-    block = seeds.column("block")[0].as_py() if queue else None
+    block = seeds.column("found_in")[0].as_py() if queue else None
     settled = {}
     while queue:
         cost, origin, node = heapq.heappop(queue)
         if node not in settled:
-            settled[node] = {"node": node, "cost": cost, "origin": origin, "block": block}
+            settled[node] = {"node": node, "cost": cost, "origin": origin, "found_in": block}
             for destination, step in leaving.get(node, ()):
                 if destination not in settled:
                     heapq.heappush(queue, (cost + step, origin, destination))
