@@ -13,23 +13,28 @@ _MEMBERS = "map<string,variant>"
 _NODES = "array<struct<path:string,tag:string,value:variant>>"
 
 
-def _scalar(document: ColumnOrName, path: str, json_type: str) -> Column:
+def _text(document: ColumnOrName, path: str) -> Column:
+    # Anything can be read as a string, but only a JSON string can be read as bytes.
+    return F.try_variant_get(document, path, "binary").cast(StringType())
+
+
+def _flag(document: ColumnOrName, path: str) -> Column:
     found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(F.equal_null(found, F.lit(json_type)), F.try_variant_get(document, path, json_type))
+    return F.when(found == "BOOLEAN", F.try_variant_get(document, path, "boolean"))
 
 
 def untag(document: ColumnOrName, path: str, dtype: DataType) -> Column:
     """The value at a path of a parsed document; null unless it carries the tag that `dtype` calls for."""
     if isinstance(dtype, StringType):
-        return _scalar(document, f"{path}.S", "STRING")
+        return _text(document, f"{path}.S")
     if isinstance(dtype, BooleanType):
-        return _scalar(document, f"{path}.BOOL", "BOOLEAN")
+        return _flag(document, f"{path}.BOOL")
     if isinstance(dtype, ArrayType):
         elements = F.try_variant_get(document, f"{path}.L", "array<variant>")
         return F.transform(elements, lambda element: untag(element, "$", dtype.elementType))
     if isinstance(dtype, StructType):
         return F.struct(*[untag(document, f"{path}.M.{f.name}", f.dataType).alias(f.name) for f in dtype])
-    digits = _scalar(document, f"{path}.N", "STRING")
+    digits = _text(document, f"{path}.N")
     return whole_number(digits) if isinstance(dtype, LongType) else number(digits, dtype)
 
 

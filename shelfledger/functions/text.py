@@ -11,22 +11,26 @@ from shelfledger.functions.columns import ColumnOrName
 
 # A comma and the cell after it: either quoted, with inner quotes doubled, or bare.
 _CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
-_QUOTED = r'(?s)^"(.*)"\z'
 
 
-def csv_cells(line: ColumnOrName) -> Column:
-    """All cells of a CSV line, however many: untrimmed, with empty ones kept and backslashes as text."""
+def _raw_cells(line: ColumnOrName) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
+
 
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.regexp_extract(cell, _QUOTED, 1), F.lit('""'), F.lit('"'))
-        return F.coalesce(F.when(F.rlike(cell, F.lit(_QUOTED)), inner), cell)
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(F.like(cell, F.lit('"%"')), inner).otherwise(cell)
 
-    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
-    return F.when(F.contains(line, F.lit('"')), F.transform(cells, unquoted)).otherwise(F.split(line, ","))
+
+def csv_cells(line: ColumnOrName) -> Column:
+    """All cells of a CSV line, however many: untrimmed, with empty ones kept and backslashes as text."""
+    has_quotes = F.contains(line, F.lit('"'))
+    return F.when(has_quotes, F.transform(_raw_cells(line), _unquoted)).otherwise(F.split(line, ","))
 
 
 def csv_cell_count(line: ColumnOrName) -> Column:
-    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_CELL))
+    has_quotes = F.contains(line, F.lit('"'))
+    return F.array_size(F.when(has_quotes, _raw_cells(line)).otherwise(F.split(line, ",")))
 
 
 def json_object(text: ColumnOrName) -> Column:

@@ -109,6 +109,12 @@ def top_overbilled_items(spark: SparkSession, data: Data, *, top: int = 5) -> Da
     return prices.top_overbilled(*map(Inputs(spark, data).table, ("invoices", "invoice_lines", "price_list")), top)
 
 
+def price_list_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Missing and implausible list prices. Corrections rebill at list prices, so check these first."""
+    inputs = Inputs(spark, data)
+    return prices.price_list_problems(inputs.table("price_list"), inputs.table("item_master"))
+
+
 def correction_document_lines(
     spark: SparkSession,
     data: Data,
@@ -143,6 +149,11 @@ def correction_chain_roots(spark: SparkSession, data: Data) -> DataFrame:
     return corrections.adjustment_roots(Inputs(spark, data).table("invoices"))
 
 
+def unpaired_price_adjustments(spark: SparkSession, data: Data) -> DataFrame:
+    """Documents whose earlier price correction was left half posted, or was posted more than once."""
+    return corrections.unpaired_adjustments(Inputs(spark, data).table("invoices"))
+
+
 def correction_log_report(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
     """The text logs of correction runs as one row per processed document. Publishes them as `entries`."""
     inputs = Inputs(spark, data)

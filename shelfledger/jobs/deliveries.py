@@ -61,7 +61,8 @@ def repricing_report(
         chosen = deliveries.notes_to_reprice(inputs.table("delivery_notes"), window, cutoff, zone)
         priced = run.save("priced", deliveries.priced_note_lines(chosen, inputs.table("price_list")))
         priced, rejected = deliveries.repriceable(priced)
-        effects = run.save("notes", deliveries.repricing_effects(chosen.join(rejected, "doc_name", "left_anti"), priced))
+        repriced = chosen.join(rejected, "doc_name", "left_anti")
+        effects = run.save("notes", deliveries.repricing_effects(repriced, priced))
         run.publish(changed_lines=deliveries.price_changes(priced), report=deliveries.repricing_totals(effects))
     return run.read("notes")
 

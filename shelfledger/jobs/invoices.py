@@ -64,6 +64,11 @@ def tax_summary(spark: SparkSession, data: Data, *, zone: str = defaults.LOCAL_Z
     return tax.tax_by_period(*_headers_and_lines(spark, data), zone)
 
 
+def tax_rate_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Items that were billed at another tax rate than the item master gives, with the tax billed and due."""
+    return tax.tax_rate_mismatches(*map(Inputs(spark, data).table, ("invoices", "invoice_lines", "item_master")))
+
+
 def invoice_documents(spark: SparkSession, data: Data) -> DataFrame:
     """Every invoice as one nested document with its lines in order."""
     return invoices.nested_documents(*_headers_and_lines(spark, data))

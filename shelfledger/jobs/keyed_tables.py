@@ -8,8 +8,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.dedupe import superseded
+from shelfledger.operators.rejects import stacked
 from shelfledger.plans import keyed_tables
+from shelfledger.schemas import NATURAL_KEYS
 from shelfledger.session import concurrently
 from shelfledger.sources.inputs import Data, Inputs
 from shelfledger.sources.keyvalue import LIVE
@@ -84,10 +85,23 @@ def write_keyed_table(spark: SparkSession, data: Data, out: Out = None) -> DataF
     run = Run(spark, out, "write_keyed_table", inputs=inputs)
     if not run.published:
         key = ["parent", "idx"]
-        lines = inputs.table("invoice_lines")
-        table = run.save("table", keyed_tables.keyed_table(lines, *key, version="line_id"))
-        if not keyed_tables.key_violations(table, key).isEmpty():
-            raise RuntimeError(f"the written table is not unique by {key}")
-        contested = table.where("displaced > 0")
-        run.publish(quarantine=superseded(lines.join(contested, key, "left_semi"), contested, "line_id"))
+        table, displaced = keyed_tables.keyed_table(inputs.table("invoice_lines"), key, version="line_id")
+        if not keyed_tables.key_violations(run.save("table", table), key).isEmpty():
+            raise ValueError(f"the written table has null or repeated values of {key}")
+        run.publish(quarantine=displaced)
     return run.read("table").select("parent", "idx", "line_id", "item_code", "qty", "rate", "displaced")
+
+
+def validate_table_keys(spark: SparkSession, data: Data) -> DataFrame:
+    """Natural keys that are null or repeated in the input tables, with each key as JSON.
+
+    Repeated picks and line numbers are expected and handled. Jobs do count on one bin per warehouse and
+    item, and on one key-value item per key.
+    """
+    inputs = Inputs(spark, data)
+
+    def violations(table: str, key: Sequence[str]) -> DataFrame:
+        as_json = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
+        return keyed_tables.key_violations(inputs.table(table), key).select(F.lit(table), as_json, "rows")
+
+    return stacked(*[violations(*entry).toDF("table_name", "row_key", "row_count") for entry in NATURAL_KEYS.items()])

@@ -28,7 +28,8 @@ def validate_picks(spark: SparkSession, data: Data, out: Out = None) -> DataFram
     inputs = Inputs(spark, data)
     run = Run(spark, out, "validate_picks", inputs=inputs)
     if not run.published:
-        run.publish(quarantine=picking.refused_picks(run.save("verdicts", _judged(inputs, inputs.table("picks")))))
+        judged = run.save("verdicts", _judged(inputs, inputs.table("picks").select(picking.JUDGED_ON)))
+        run.publish(quarantine=picking.refused_picks(judged))
     return run.read("verdicts").select("seq", "container", "item_request", "verdict")
 
 
@@ -61,6 +62,12 @@ def container_headers_after_picks(spark: SparkSession, data: Data) -> DataFrame:
     return headers.select("doc_name", *picking.HEADER_FROM_PICK, "accepted_picks", "refused_picks")
 
 
+def misrouted_container_lines(spark: SparkSession, data: Data) -> DataFrame:
+    """Goods lying in a container that is free or bound for another store: what to take out before freeing it."""
+    inputs = Inputs(spark, data)
+    return picking.misrouted_lines(*inputs.containers(), inputs.table("item_requests"))
+
+
 def free_containers(spark: SparkSession, data: Data, out: Out = None, *, names: Records | None = None) -> DataFrame:
     """Empty the listed containers and reset their headers; return every container's header.
 

@@ -1,6 +1,6 @@
 -- uses: csv_records
 WITH ordered AS (
-    SELECT unnest(CASE WHEN json_valid(cell[1]) THEN json_extract_string(cell[1], '$.*.M.itemRequest.S') END) AS doc_name
+    SELECT unnest(CASE WHEN json_valid(cell[1]) THEN cell[1] ->> '$.*.M.itemRequest.S' END) AS doc_name
     FROM csv_records
     WHERE file_kind = 'order_export'
 )

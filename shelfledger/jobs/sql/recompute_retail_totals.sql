@@ -1,7 +1,7 @@
 WITH sums AS (
     SELECT doc_name, net_total,
-           net_total IS NOT NULL
-           AND count(line_id) = count(qty::DOUBLE + retail_rate + amount + net_amount + nullif(gst_percentage, -100)) AS ok,
+           net_total IS NOT NULL AND count(line_id)
+           = count(qty::DOUBLE + retail_rate + amount + net_amount + nullif(gst_percentage, -100)) AS ok,
            coalesce(sum(qty::DOUBLE * retail_rate * 100 / (100 + gst_percentage)), 0) AS net,
            coalesce(sum(amount - net_amount), 0) AS tax,
            round(coalesce(sum(qty::DECIMAL(28, 3) * retail_rate), 0), 6) AS gross

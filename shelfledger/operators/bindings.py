@@ -18,7 +18,7 @@ from shelfledger.operators.joins import flag_listed
 from shelfledger.operators.sequencing import batch_of, numbered_within
 from shelfledger.session import materialize
 
-PART_ROWS = 200_000
+PART_ROWS = 50_000
 
 _PART = ["_key", "_part"]
 _STEP = [*_PART, "entry"]

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import in_window
-from shelfledger.functions.columns import stable_id
+from shelfledger.functions.columns import first_label, stable_id
 from shelfledger.functions.numbers import document_total, total
 from shelfledger.operators.graph import chain_roots
 from shelfledger.operators.nesting import ordered_list
 from shelfledger.operators.rejects import Split, stacked
 from shelfledger.plans.prices import WRONG_PRICE, priced_lines, with_finding
-from shelfledger.schemas import DOCUMENT_TOTAL
+from shelfledger.schemas import DOCUMENT_TOTAL, MONEY_TOTAL, SUBMITTED
 
 # The note by which a correcting document names its type and its original, and the pattern that reads it.
 NOTE_FORMAT = "Wrong Price Adjust %s of [%s]"
-NOTE_PATTERN = r"(?s)^Wrong Price Adjust (?:CN|SI) of \[(.+)\]\z"
+NOTE_PATTERN = r"(?s)^Wrong Price Adjust (CN|SI) of \[(.+)\]\z"
 
 EXCESS_BILLED = f"cast(-(cn_total + si_total) as {DOCUMENT_TOTAL}) as excess_billed"
 
@@ -132,10 +132,26 @@ def totals_by_audit(totals: DataFrame) -> DataFrame:
     return run_totals(stacked(totals, both_audits).withColumn("audit", audit), "audit")
 
 
+def _adjustments(invoices: DataFrame) -> DataFrame:
+    doc_type, original = (F.regexp_extract("print_note_reference", NOTE_PATTERN, group) for group in (1, 2))
+    return invoices.withColumns({"doc_type": doc_type, "original": original}).where("original != ''")
+
+
+def unpaired_adjustments(invoices: DataFrame) -> DataFrame:
+    """Originals that have submitted adjustments, but not exactly one credit note and one invoice."""
+    posted = _adjustments(invoices.where(f"docstatus = {SUBMITTED}")).groupBy("original")
+    counted = posted.agg(
+        F.expr("count_if(doc_type = 'CN') as credit_notes"),
+        F.expr("count_if(doc_type = 'SI') as sales_invoices"),
+        total("grand_total", MONEY_TOTAL).alias("net_billed"),
+    )
+    problems = {"half_posted": "credit_notes != sales_invoices", "repeated": "credit_notes > 1"}
+    return counted.withColumn("problem", first_label(problems)).where("problem is not null")
+
+
 def adjustment_roots(invoices: DataFrame) -> DataFrame:
     """Every adjustment with the document first corrected, through any number of adjustments in between."""
-    corrects = F.regexp_extract("print_note_reference", NOTE_PATTERN, 1)
-    links = invoices.select("doc_name", corrects).toDF("node", "parent").where("parent != ''")
+    links = _adjustments(invoices).selectExpr("doc_name as node", "original as parent")
     known = invoices.selectExpr("doc_name as root", "true as found")
     return chain_roots(links).join(known, "root", "left").selectExpr(
         "node as doc_name", "parent as corrects", "root as root_name", "depth", "found is not null as root_found"

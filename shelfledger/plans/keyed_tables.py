@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import evaluated_once, first_label
 from shelfledger.functions.tagged import descendants
 from shelfledger.functions.text import canonical_json, json_object
 from shelfledger.operators.changes import put
-from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.rejects import Split, split_rejects
+from shelfledger.session import materialize
 
 ITEM_KEY = ["table_name", "hash_key", "range_key"]
 SCALAR_TAGS = ("S", "N", "BOOL", "NULL")
@@ -71,19 +73,21 @@ def attribute_values(items: DataFrame) -> Split:
     return Split(values, unreadable.drop("document"))
 
 
-def keyed_table(rows: DataFrame, hash_key: str, range_key: str, version: str) -> DataFrame:
-    """One row per two-part key, the highest in `version`, with the number of rows that it `displaced`.
+def key_violations(rows: DataFrame, key: Sequence[str], **measures: Column) -> DataFrame:
+    """Keys that are partly null or occur more than once, with their number of `rows` and any other aggregates."""
+    aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
+    return rows.groupBy(*key).agg(*aggregates).where(" or ".join(["rows > 1", *(f"{name} is null" for name in key)]))
 
-    Rows are laid out in key order across files. A hash key's rows are thus adjacent and sorted, and a very
-    large one continues in the next file instead of overloading a task. A null key fails the job.
-    """
-    key = [hash_key, range_key]
-    complete = F.assert_true(F.isnotnull(hash_key) & F.isnotnull(range_key), f"a row has no value for {key}")
-    stored = keep_last(rows.where(F.isnull(complete)), key, version, displaced=F.expr("count(*) - 1"))
-    return stored.repartitionByRange(*key).sortWithinPartitions(*key)
 
+def keyed_table(rows: DataFrame, key: Sequence[str], version: str) -> Split:
+    """One row per key, the highest in the unique `version`, with the number of rows that it `displaced`.
 
-def key_violations(table: DataFrame, key: list[str]) -> DataFrame:
-    """Keys that are partly null or occur more than once, with their number of `rows`."""
-    counted = table.groupBy(*key).agg(F.expr("count(*) as rows"))
-    return counted.where(" or ".join(["rows > 1", *[f"{name} is null" for name in key]]))
+    Rows are laid out in key order across files. A hash key's rows are thus adjacent and sorted, and a very
+    large one continues in the next file instead of overloading a task. Contested keys are found from the
+    key columns alone, so whole rows are shuffled only for that layout.
+    """
+    contested = materialize(key_violations(rows, key, winner=F.max(version)))
+    marked = rows.join(contested, list(key), "left")
+    winners, losers = split_rejects(marked, {"displaced": f"{version} < winner"})
+    table = winners.selectExpr(*rows.columns, "coalesce(rows - 1, 0) as displaced")
+    return Split(table.repartitionByRange(*key).sortWithinPartitions(*key), losers.select(*rows.columns, "reason"))

@@ -158,6 +158,33 @@ def with_line_counts(containers: DataFrame, lines: DataFrame) -> DataFrame:
     return containers.join(counts, "doc_name", "left").fillna({"line_count": 0})
 
 
+def misrouted_lines(containers: DataFrame, lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Container lines that will not reach the store that asked for them."""
+    problems = {
+        "unknown_request": "request is null",
+        "container_is_free": f"availability_status = '{FREE_HEADER['availability_status']}'",
+        "other_destination": "not destination <=> request.destination",
+    }
+    headers = containers.selectExpr("doc_name as container", "availability_status", "destination")
+    requested = requests.selectExpr("doc_name as item_request_ref", "struct(destination) as request")
+    return (
+        lines.join(headers, "container")
+        .join(requested, "item_request_ref", "left")
+        .withColumn("problem", first_label(problems))
+        .where("problem is not null")
+        .selectExpr(
+            "container",
+            "line_no",
+            "item",
+            "qty",
+            "item_request_ref",
+            "problem",
+            "destination as container_destination",
+            "request.destination as request_destination",
+        )
+    )
+
+
 def recategorize(requests: DataFrame, updates: DataFrame) -> DataFrame:
     """All requests, with the latest category of their product if nobody has started on them."""
     latest = keep_last(updates.selectExpr("product_code", "category as tr_category", "seq"), "product_code")

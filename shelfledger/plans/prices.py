@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import first_label
-from shelfledger.functions.numbers import document_total
+from shelfledger.functions.columns import all_labels, first_label
+from shelfledger.functions.numbers import document_total, number
 from shelfledger.operators.dedupe import top_per_group
-from shelfledger.operators.joins import lookup
-from shelfledger.schemas import SUBMITTED
+from shelfledger.operators.joins import flag_listed, lookup
+from shelfledger.schemas import MONEY, SUBMITTED
 
 # The two price lists: what a store pays, and what its shoppers pay.
 PURCHASE_LIST = "Franchisee Purchase Price"
@@ -51,6 +51,15 @@ def with_list_prices(lines: DataFrame, price_list: DataFrame) -> DataFrame:
     )
 
 
+def with_item_prices(rows: DataFrame, price_list: DataFrame, item_code: str) -> DataFrame:
+    """Like `with_list_prices`, for rows that are all about one item, whose default prices are thus constants."""
+    prices = current_prices(price_list.where(F.col("item_code") == item_code)).drop("item_code")
+    default = prices.where("customer_name is null").selectExpr("max(struct(list_rate, list_retail_rate))").scalar()
+    fallbacks = {name: F.coalesce(name, f"default.{name}") for name in ("list_rate", "list_retail_rate")}
+    own = lookup(rows, prices, "customer_name").withColumns({"item_code": F.lit(item_code), "default": default})
+    return own.withColumns(fallbacks).drop("default")
+
+
 def with_header(lines: DataFrame, invoices: DataFrame, *columns: str) -> DataFrame:
     """The lines of the given invoices, with some of their header's columns."""
     return lines.join(invoices.selectExpr("doc_name as parent", *columns), "parent")
@@ -87,3 +96,25 @@ def top_overbilled(invoices: DataFrame, lines: DataFrame, price_list: DataFrame,
     )
     ranked = top_per_group(excess, "customer_name", [F.desc("excess"), "item_code"], top, "item_rank")
     return ranked.select("customer_name", "item_rank", "item_code", "wrong_lines", "excess")
+
+
+def price_list_problems(price_list: DataFrame, item_master: DataFrame) -> DataFrame:
+    """Prices that will lead to wrong or impossible bills, per item and customer.
+
+    Each variant is checked at its default prices, under a null customer, and at every customer's own.
+    """
+    variants = item_master.where("has_variants != 1").selectExpr("item_code", "string(null) as customer_name")
+    priced_for = variants.unionByName(price_list.select("item_code", "customer_name")).distinct()
+    mrp = number(F.regexp_extract("item_code", r"-([^-]+)\z", 1), MONEY)
+    problems = {
+        "unknown_item": "not known",
+        "no_purchase_price": "list_rate is null",
+        "no_retail_price": "list_retail_rate is null",
+        "not_positive": "least(list_rate, list_retail_rate) <= 0",
+        "purchase_above_retail": "list_rate > list_retail_rate",
+        "retail_above_mrp": F.col("list_retail_rate") > mrp,
+    }
+    checked = flag_listed(with_list_prices(priced_for, price_list), item_master, "item_code", "known")
+    return checked.select(
+        "item_code", "customer_name", F.explode(all_labels(problems)).alias("problem"), "list_rate", "list_retail_rate"
+    )

@@ -25,7 +25,8 @@ _QUANTILE_ACCURACY = 10_000
 
 def outcomes(responses: DataFrame) -> DataFrame:
     """Per job: successes, failures, refusals for lack of stock and the mean time of a request."""
-    mean_seconds = f"sum(cast({_ELAPSED_MS} as decimal(19))) / (count({_ELAPSED_MS}) * 1000)"
+    # In whole hundredths, with half of one added first, so that the mean is rounded exactly once.
+    mean_seconds = f"(sum(cast({_ELAPSED_MS} as decimal(19)) + 5) div (count({_ELAPSED_MS}) * 10)) * 0.01"
     return responses.groupBy("job").agg(
         F.expr("count(*) as requests"),
         F.expr(f"count_if({SUCCEEDED}) as successes"),

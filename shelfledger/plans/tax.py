@@ -11,11 +11,12 @@ from shelfledger.functions.numbers import net_of_tax, number, total
 from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.rejects import Split, split_rejects
-from shelfledger.plans.prices import with_header, with_list_prices
+from shelfledger.plans.prices import with_header, with_item_prices
 from shelfledger.schemas import MONEY, MONEY_TOTAL, QTY, SUBMITTED
 
 RETAIL_TOTALS = ["retail_net_total", "retail_total_taxes_and_charges", "retail_grand_total", "retail_discount_amount"]
 
+_HAS_VALUES = "amount is not null and net_amount is not null"
 _UNUSABLE_LINE = """qty is null or retail_rate is null or amount is null or net_amount is null
                     or gst_percentage is null or gst_percentage = -100"""
 
@@ -68,6 +69,22 @@ def retail_line_values(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return with_header(lines, headers, "status").select(*lines.columns, *computed)
 
 
+def tax_rate_mismatches(invoices: DataFrame, lines: DataFrame, item_master: DataFrame) -> DataFrame:
+    """Per item and billed rate, the submitted lines taxed at another rate than the item's, and the tax due."""
+    billed = (
+        with_header(lines.where(_HAS_VALUES), invoices.where(f"docstatus = {SUBMITTED}"))
+        .groupBy("item_code", F.expr("gst_percentage as billed_percentage"))
+        .agg(
+            F.expr("count(*) as line_count"),
+            total("amount", MONEY_TOTAL).alias("gross_value"),
+            total("amount - net_amount", MONEY_TOTAL).alias("tax_billed"),
+        )
+    )
+    rates = item_master.where("gst_percentage is not null").selectExpr("item_code", "gst_percentage as item_percentage")
+    mismatches = billed.join(rates, "item_code").where("not billed_percentage <=> item_percentage")
+    return mismatches.withColumn("tax_due", F.col("gross_value") - net_of_tax("gross_value", "item_percentage"))
+
+
 def tax_amounts(records: DataFrame) -> Split:
     """The amounts to give back: records with a customer and a number."""
     amount = number("tcs", MONEY)
@@ -80,9 +97,7 @@ def tax_reversals(
 ) -> DataFrame:
     """One credit note per amount. A note needs a line, so it returns one unit of a placeholder item."""
     abbreviations = keep_last(customers.selectExpr("name as customer_name", "abbreviation", "seq"), "customer_name")
-    priced = with_list_prices(
-        amounts.withColumn("item_code", F.lit(placeholder)), price_list.where(F.col("item_code") == placeholder)
-    )
+    priced = with_item_prices(amounts, price_list, placeholder)
     notes = lookup(priced, abbreviations.drop("seq"), "customer_name").withColumns(
         {
             "document_id": stable_id("tax reversal", F.lit(year), "customer_name", F.expr("string(seq)")),
@@ -112,7 +127,7 @@ def tax_by_period(invoices: DataFrame, lines: DataFrame, zone: str) -> DataFrame
     headers = invoices.where(f"docstatus = {SUBMITTED}").withColumn("tax_month", month)
     # Rolling up the finest groups spares copying every line once per level.
     finest = (
-        with_header(lines.where("amount is not null and net_amount is not null"), headers, *levels[:2])
+        with_header(lines.where(_HAS_VALUES), headers, *levels[:2])
         .groupBy(*levels)
         .agg(F.expr("count(*) as lines"), F.expr("sum(net_amount) as net"), F.expr("sum(amount) as gross"))
     )

@@ -17,8 +17,8 @@ MONEY_TOTAL = "decimal(28,6)"
 QTY_TOTAL = "decimal(28,3)"
 DOCUMENT_TOTAL = "decimal(28,2)"
 
-# Values of `docstatus`.
-DRAFT, SUBMITTED, CANCELLED = 0, 1, 2
+# The `docstatus` of a document that is in force; 0 is a draft and 2 is cancelled.
+SUBMITTED = 1
 
 # The quantity columns of a bin, in the order in which goods pass through them.
 BUCKETS = (
@@ -82,6 +82,15 @@ TABLES = {
     "input_files": "seq bigint, file_kind string, file_path string, line_no int, line_text string",
 }
 
+# What makes a row unique, in the tables where that is not simply the first column.
+NATURAL_KEYS = {
+    "bins": ("warehouse", "item_code"),
+    "input_files": ("file_kind", "file_path", "line_no"),
+    "invoice_lines": ("parent", "idx"),
+    "kv_export": ("env", "table_name", "hash_key", "range_key"),
+    "picks": ("seq",),
+}
+
 # Control files whose header labels mean nothing: the cells of a record, in order.
 CSV_BY_POSITION = {
     "category_updates": ("product_code", "category"),

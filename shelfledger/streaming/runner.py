@@ -31,8 +31,9 @@ class StreamJob:
     """One streaming query, with its inputs and the tables it keeps."""
 
     def __init__(self, spark: SparkSession, data: Data, out: Out, name: str, every: str | None = None):
-        self.spark = configure(spark, STATE_SETTINGS)
+        self.spark = spark
         self.inputs = Inputs(spark, data)
+        self._stream_session = _stream_session(spark)
         self.tables = Increments(spark, out, name)
         self._trigger = {"availableNow": True} if every is None else {"processingTime": every}
 
@@ -56,8 +57,8 @@ class StreamJob:
             path, file_format = backlog.path("rows"), "parquet"
             stored = self.spark.read.schema(TABLES[table]).parquet(path)
         files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / BACKLOG_BATCHES))
-        stream = self.spark.readStream.load(path, file_format, TABLES[table], maxFilesPerTrigger=files_per_batch)
-        return _of_kind(stream, file_kind)
+        reader = self._stream_session.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return _of_kind(reader.load(path, file_format, TABLES[table]), file_kind)
 
     def run(self, stream: DataFrame, publish: Callable[[DataFrame, Increment], None], mode: str = "append") -> None:
         """Hand each micro-batch to `publish`, with the increment that bears the batch's number."""
@@ -84,5 +85,15 @@ def first_copies(lines: DataFrame) -> DataFrame:
     return digested.dropDuplicates(["digest"]).drop("digest")
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream to run in, so that settings for state reach no other query."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    # Spark never coalesces state partitions, so unless told otherwise a stream gets one per core.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return configure(session, STATE_SETTINGS | one_per_core)
+
+
 def _of_kind(rows: DataFrame, file_kind: str | None) -> DataFrame:
     return rows if file_kind is None else rows.where(F.col("file_kind") == file_kind)

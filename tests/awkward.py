@@ -82,7 +82,7 @@ def _billing(d):
         for n in range(120)
     ]
     lines = [
-        {"parent": d.key("i", 70), "idx": d.randrange(3), "amount": d.one(PRICES), "net_amount": d.one(PRICES), **line()}
+        line() | {"parent": d.key("i", 70), "idx": d.randrange(3), "amount": d.one(PRICES), "net_amount": d.one(PRICES)}
         for _ in range(200)
     ]
     alike = [line() for _ in range(2)]
@@ -323,13 +323,16 @@ def _other_files(d):
     def product():
         return {"erpId": d.link("a", 7), "name": d.one(TEXTS), "categories": d.dirty(d.some(lambda: d.one(TEXTS), 2))}
 
+    def leg():
+        return {"operation": d.one("+-"), "field": d.dirty(d.choice(BUCKETS[3:5]), "x")}
+
     def voucher():
         return {
             "voucher_type": d.one(TEXTS),
             "voucher_doc": d.link("m", 30),
             "warehouse": d.one(WAREHOUSES),
             "posted_ms": d.one([1000, 2000, 3000]),
-            "legs": d.dirty(d.some(lambda: {"operation": d.one("+-"), "field": d.dirty(d.choice(BUCKETS[3:5]), "x")}, 3)),
+            "legs": d.dirty(d.some(leg, 3)),
             "items": d.dirty(d.some(lambda: d.dirty({"item_code": d.item_code(), "qty": d.one(QUANTITIES)}), 5)),
         }
 
@@ -357,8 +360,9 @@ def _other_files(d):
         texts = [json.dumps(document, ensure_ascii=d.random() < 0.5) for document in documents]
         return [d.dirty(text, text[:-2], text + ",", f"[{text}]") or "" for text in texts + d.choices(texts, k=5)]
 
+    ranges = [{"data": d.dirty(d.some(lambda: d.dirty(product()), 5))} for _ in range(6)]
     return [
-        *file_lines("new_products", *garbled({"data": d.dirty(d.some(lambda: d.dirty(product()), 5))} for _ in range(6))),
+        *file_lines("new_products", *garbled(ranges)),
         *file_lines("movements", *garbled(voucher() for _ in range(120))),
         *file_lines("responses", *garbled(response() for _ in range(150))),
         *[row for name in "abcdef" for row in file_lines("run_log", *d.some(log_line, 50), name=name)],

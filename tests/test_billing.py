@@ -124,7 +124,8 @@ def test_logged_totals_are_added_exactly(spark, tmp_path):
 
     totals = (22, 186, Decimal("-57112.40"), Decimal("68669.65"), Decimal("-11557.25"))
     assert rows(corrections.correction_log_totals(spark, data).drop("file_path")) == [totals]
-    assert rows(corrections.correction_log_restart_points(spark, data).drop("file_path")) == [(23, 23, None, 0, "agrees")]
+    restart = corrections.correction_log_restart_points(spark, data)
+    assert rows(restart.drop("file_path")) == [(23, 23, None, 0, "agrees")]
 
 
 def test_a_stopped_log_says_where_to_restart(spark, tables):

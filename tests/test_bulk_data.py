@@ -71,18 +71,19 @@ def test_a_null_key_publishes_nothing(spark, tables, tmp_path):
 
 def test_misshapen_lines_are_reported_with_their_place(spark, tables, tmp_path):
     data = tables(input_files=file_lines("customers", "a,b", '"1,2",3', "1", "", "1,2,", "1"))
-    assert rows(uploads.validate_control_files(spark, data, tmp_path)) == [("customers", "customers/a.csv", 2, 4, 1, 2, 1, 1)]
+    shapes = uploads.validate_control_files(spark, data, tmp_path)
+    assert rows(shapes) == [("customers", "customers/a.csv", 2, 4, 1, 2, 1, 1)]
     misshapen = output(spark, tmp_path / "validate_control_files/misshapen_lines", "line_no", "reason")
     assert misshapen == [(3, "short"), (5, "long"), (6, "short")]
 
 
 def test_retries_count_but_repeated_lines_do_not(spark, tables, tmp_path):
-    def attempt(key, status, started, finished):
-        return {"job": "order_item", "request_key": key, "status": status, "started_ms": started, "finished_ms": finished}
-
-    attempts = [attempt("a", 500, 0, 1000), attempt("a", 500, 0, 1000), attempt("a", 200, 5, 1015), attempt("b", 202, 9, 1)]
-    data = tables(input_files=file_lines("responses", *attempts, "not JSON"))
-    assert rows(uploads.request_outcome_report(spark, data, tmp_path)) == [("order_item", 3, 1, 2, 2, 2, Decimal("1.01"))]
+    fields = ("request_key", "status", "started_ms", "finished_ms")
+    attempts = [("a", 500, 0, 1000), ("a", 500, 0, 1000), ("a", 200, 5, 1015), ("b", 202, 9, 1)]
+    responses = [dict(zip(fields, attempt), job="order_item") for attempt in attempts]
+    data = tables(input_files=file_lines("responses", *responses, "not JSON"))
+    outcomes = uploads.request_outcome_report(spark, data, tmp_path)
+    assert rows(outcomes) == [("order_item", 3, 1, 2, 2, 2, Decimal("1.01"))]
     out = tmp_path / "request_outcome_report"
     assert output(spark, out / "status_counts", "status", "requests") == [(200, 1), (202, 1), (500, 1)]
     assert output(spark, out / "failed_keys", "request_key") == [("a",), ("b",)]

@@ -60,7 +60,7 @@ def test_bundle_sizes_and_order_limits(spark, tables, tmp_path):
         ("004-10", 2, 6),
         ("007-10", None, None),
     ]
-    assert output(spark, tmp_path / "variant_catalog/quarantine", "alias", "reason") == [("empty bundle", "zero_bundle")]
+    assert output(spark, tmp_path / "variant_catalog/quarantine", "barcode", "reason") == [("006", "zero_bundle")]
     assert rows(catalog.variant_catalog(spark, data, whole_bundles=True).where("barcode = '002'"), "max_qty") == [(56,)]
 
 

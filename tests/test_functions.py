@@ -121,7 +121,8 @@ def test_a_sparse_body_keeps_order_types_and_nulls(spark):
 @pytest.mark.parametrize(
     "table, attribute, cases",
     [
-        ("products", "name", {'{"S":"x"}': "x", '{"S":5}': None, '{"N":"5"}': None, '{"NULL":true}': None, '"x"': None}),
+        ("products", "name", {'{"S":"é"}': "é", '{"S":""}': "", '{"S":5}': None, '{"S":true}': None}),
+        ("products", "name", {'{"S":["x"]}': None, '{"N":"5"}': None, '{"NULL":true}': None, '"x"': None}),
         ("variants", "mrp", {'{"N":"10.50"}': Decimal("10.5"), '{"S":"10"}': None, '{"N":10}': None}),
         ("variants", "maxQty", {'{"N":"12"}': 12, '{"N":"12.0"}': None}),
         ("products", "showInApp", {'{"BOOL":false}': False, '{"BOOL":"true"}': None}),

@@ -34,7 +34,8 @@ def test_a_kept_row_is_kept_whole_with_its_nulls(spark):
 
 def test_children_are_listed_in_order_and_orphans_ignored(spread):
     parents = frame(spread, [("a",), ("b",)], "id string")
-    children = frame(spread, [("a", "y", 3), ("a", None, 2), ("a", "y", 1), ("?", "z", 4)], "id string, v string, n int")
+    values = [("a", "y", 3), ("a", None, 2), ("a", "y", 1), ("?", "z", 4)]
+    children = frame(spread, values, "id string, v string, n int")
     assert rows(nesting.with_children(parents, children, "id", "all", "v", "n")) == [("a", ["y", None, "y"]), ("b", [])]
 
 

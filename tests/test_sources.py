@@ -51,8 +51,9 @@ def test_mistyped_and_missing_inputs_are_named(spark):
 
 
 def test_one_failing_output_publishes_none(spark, tmp_path):
+    failing = spark.sql("select int(raise_error('made to fail'))")
     with pytest.raises(Exception, match="made to fail"):
-        Run(spark, tmp_path, "job").publish(good=spark.range(3), bad=spark.sql("select int(raise_error('made to fail'))"))
+        Run(spark, tmp_path, "job").publish(good=spark.range(3), bad=failing)
     assert not Run(spark, tmp_path, "job").published
 
 

@@ -79,7 +79,8 @@ def test_a_pick_waits_for_a_request_that_arrives_after_it(deliver, tmp_path):
 def test_a_voucher_counts_once_whether_resent_or_continued(spark, deliver, tmp_path):
     def after(*vouchers):
         lines = file_lines("movements", *vouchers)
-        return rows(deliver(stock.stream_bin_balances, "input_files", lines, bins=[shelf("a", 5)]), "vouchers", "balance")
+        balances = deliver(stock.stream_bin_balances, "input_files", lines, bins=[shelf("a", 5)])
+        return rows(balances, "vouchers", "balance")
 
     first = voucher("v1", ["-sk_in_shelf"], [("a", 2), ("binless", 1)])
     assert after(first, voucher("v2", ["=sk_in_shelf"], [])) == [(1, 3)]
