@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger import defaults
 from shelfledger.operators.rejects import stacked
 from shelfledger.plans import correction_logs, corrections, prices
+from shelfledger.session import materialize
 from shelfledger.sources.inputs import Data, Inputs
 from shelfledger.sources.outputs import JsonLines, Out, Run, not_yet_posted
 
@@ -24,6 +25,8 @@ def _credit_notes(inputs: Inputs, window: Sequence[str], zone: str) -> DataFrame
 
 
 def _findings(inputs: Inputs, candidates: DataFrame) -> DataFrame:
+    # The window keeps few invoices. Once their true size is known, the lines need not be shuffled to meet them.
+    candidates = materialize(candidates.select(_AUDITED))
     return corrections.findings(candidates, inputs.table("invoice_lines"), inputs.table("price_list"))
 
 

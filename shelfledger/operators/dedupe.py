@@ -38,3 +38,8 @@ def top_per_group(df: DataFrame, keys: Keys, order: Sequence[ColumnOrName], k: i
     """The first `k` rows of each group, ranked from 1. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(*as_list(keys)).orderBy(*order))
     return df.withColumn(rank, place).where(F.col(rank) <= k)
+
+
+def without_copies(df: DataFrame, row_id: str) -> DataFrame:
+    """One of each set of rows that share an id and are known to be alike. Only the id is compared."""
+    return top_per_group(df, row_id, [row_id], 1, "_copy").drop("_copy")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import local_date, seconds_between
 from shelfledger.functions.columns import first_label
 from shelfledger.functions.numbers import total
+from shelfledger.operators.joins import listed
 from shelfledger.operators.nesting import with_children
 from shelfledger.operators.sequencing import batch_of, numbered, preceding
 from shelfledger.plans.prices import with_header
@@ -81,11 +82,12 @@ def double_posts(invoices: DataFrame, lines: DataFrame, within_seconds: int) ->
     Lines are compared by a 128-bit additive fingerprint, so no document's lines are ever gathered.
     """
     contents = lines.groupBy(F.expr("parent as doc_name")).agg(_content_fingerprint(1), _content_fingerprint(2))
-    twins = ["customer_name", "is_return", "content_1", "content_2"]
+    twins, order = ["customer_name", "is_return", "content_1", "content_2"], ["creation", "doc_name"]
     documents = invoices.where(f"docstatus = {SUBMITTED} and customer_name is not null").join(contents, "doc_name")
-    documents = materialize(documents.select(*twins, "creation", "doc_name", "grand_total"))
+    documents = materialize(documents.select(*twins, *order, "grand_total"))
+    repeated = listed(documents, documents.groupBy(*twins).count().where("count > 1"), twins)
     return (
-        preceding(documents, twins, ["creation", "doc_name"], previous=(F.max, "struct(creation, doc_name)"))
+        preceding(repeated, twins, order, previous=(F.max, F.struct(*order)))
         .withColumn("gap_seconds", seconds_between("previous.creation", "creation"))
         .where(F.col("gap_seconds") <= within_seconds)
         .selectExpr("doc_name", "previous.doc_name as repeats", "customer_name", "gap_seconds", "grand_total")

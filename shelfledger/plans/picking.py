@@ -11,7 +11,7 @@ from shelfledger.functions.tagged import members, untag
 from shelfledger.functions.text import json_object
 from shelfledger.operators.bindings import PART_ROWS, bindings_met
 from shelfledger.operators.changes import update_from, update_where
-from shelfledger.operators.dedupe import keep_first, keep_last
+from shelfledger.operators.dedupe import keep_first, keep_last, without_copies
 from shelfledger.operators.joins import flag_listed, lookup
 from shelfledger.operators.rejects import Split, split_rejects
 from shelfledger.operators.sequencing import numbered_within
@@ -72,7 +72,7 @@ def judge_picks(
 ) -> DataFrame:
     """Each distinct pick with its `verdict`: the first check that it fails, or 'accepted'."""
     checked = (
-        picks.distinct()
+        without_copies(picks, "seq")
         .join(requests.selectExpr("doc_name as item_request", "struct(destination) as request"), "item_request", "left")
         .join(item_master.selectExpr("item_code as item", "struct(has_variants, variant_of) as master"), "item", "left")
         .join(containers.selectExpr("doc_name as container", f"{_BINDING} as initial"), "container", "left")

@@ -21,14 +21,18 @@ from shelfledger.operators.sequencing import numbered
 ORIGIN = ("seq", "file_path", "line_no")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files under a path, files in name order. Large files are read in splits."""
-    scanned = spark.read.text(path).selectExpr(
+def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of text files, with what it takes to put them in order. Large files are read in splits."""
+    return spark.read.text(paths).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start",
         "monotonically_increasing_id() as arrival",
         "value as line_text",
     )
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Scanned lines with their `seq` and `line_no`, files in name order."""
     lines = numbered(scanned, ["file_path", "file_block_start", "arrival"], "seq")
     starts = lines.groupBy("file_path").agg(F.min("seq").alias("first_seq"))
     return lookup(lines, starts, "file_path").selectExpr(
@@ -36,6 +40,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return number_lines(scan_lines(spark, path))
+
+
 def _record_cells(lines: DataFrame) -> DataFrame:
     records = lines.where("line_no != 1 and line_text != ''")
     return records.select(*ORIGIN, evaluated_once(csv_cells("line_text")).alias("cells"))

@@ -38,6 +38,10 @@ class Increments:
         """The increment of the given number, or else the next one."""
         return Increment(self, max(self.published(), default=-1) + 1 if number is None else number)
 
+    def pattern(self, table: Table) -> str:
+        """A path under which any Spark reader finds all published rows of an appended table."""
+        return f"{self.folder}/[0-9]*/{table.name}"
+
     def read(self, table: Table, touching: DataFrame | None = None) -> DataFrame:
         """A table as published so far; of a keyed table, optionally just the keys that occur in `touching`."""
         numbers = self.published()

@@ -67,7 +67,7 @@ def stream_daily_billing(
     spark: SparkSession, data: Data, out: Out = None, *, zone: str = defaults.LOCAL_ZONE, every: str | None = None
 ) -> DataFrame:
     """Keep daily billed and credited `totals` per warehouse. A late invoice counts on its own day."""
-    job = StreamJob(spark, data, out, "stream_daily_billing", every)
+    job = StreamJob(spark, data, out, "stream_daily_billing", every, zone=zone)
     totals = (
         job.source("invoices")
         .where(f"docstatus = {SUBMITTED}")
@@ -79,5 +79,4 @@ def stream_daily_billing(
             total("if(is_return = 1, grand_total, null)", MONEY_TOTAL).alias("credited"),
         )
     )
-    job.run(totals, lambda days, increment: increment.publish(totals=increment.upsert(DAILY_TOTALS, days)), "update")
-    return job.tables.read(DAILY_TOTALS)
+    return job.keep_current(DAILY_TOTALS, totals)

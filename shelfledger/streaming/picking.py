@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import seconds_between
 from shelfledger.functions.numbers import total
 from shelfledger.operators.changes import put
-from shelfledger.operators.joins import listed, lookup
+from shelfledger.operators.joins import listed
 from shelfledger.plans import picking
 from shelfledger.schemas import QTY, QTY_TOTAL
 from shelfledger.sources.increments import Increment, Table
@@ -128,7 +128,7 @@ def stream_picker_sessions(
     The stream is summed into time slots as long as the gap, within which no session can end. Sessions are
     then rebuilt from the slots of the pickers in a batch, so a late pick may join two sessions into one.
     """
-    job = StreamJob(spark, data, out, "stream_picker_sessions", every)
+    job = StreamJob(spark, data, out, "stream_picker_sessions", every, gap_minutes=gap_minutes)
     slots = (
         job.source("picks")
         .where("picker is not null")
@@ -157,12 +157,24 @@ def _waits(picks: DataFrame, requests: DataFrame, within_hours: int) -> DataFram
     picks = picks.where("seq is not null").select("seq", "item_request", "picked_at")
     requests = requests.where("creation is not null").select("item_request", "creation", "destination")
     return (
-        lookup(picks, requests, "item_request", "inner")
+        picks.join(requests, "item_request")
         .where(f"picked_at between creation and creation + interval {within_hours:d} hours")
         .select("seq", "item_request", "destination", seconds_between("creation", "picked_at").alias("wait_seconds"))
     )
 
 
+def _within_reach(new: DataFrame, within_hours: int) -> Column:
+    """Which earlier arrivals could match a new one, by time alone, so that the scan skips older files."""
+    spans = new.selectExpr(
+        f"string(min(picked_at) - interval {within_hours:d} hours)",
+        "string(max(picked_at))",
+        "string(min(creation))",
+        f"string(max(creation) + interval {within_hours:d} hours)",
+    )
+    bounds = [F.lit(bound).cast("timestamp_ntz") for bound in spans.first()]
+    return F.col("creation").between(*bounds[:2]) | F.col("picked_at").between(*bounds[2:])
+
+
 def stream_request_pick_delay(
     spark: SparkSession, data: Data, out: Out = None, *, within_hours: int = 24, every: str | None = None
 ) -> DataFrame:
@@ -171,12 +183,13 @@ def stream_request_pick_delay(
     Either side may come first. Past arrivals are kept as a table, not as the state of a stream-stream join,
     which could neither drop them without a watermark nor split a request that many picks name.
     """
-    job = StreamJob(spark, data, out, "stream_request_pick_delay", every)
+    job = StreamJob(spark, data, out, "stream_request_pick_delay", every, within_hours=within_hours)
     requests = job.source("item_requests").selectExpr("doc_name as item_request", "creation", "destination")
     picks = job.source("picks").select("seq", "item_request", "picked_at").dropna().dropDuplicates(["seq"])
 
     def publish(batch: DataFrame, increment: Increment) -> None:
-        new, earlier = increment.save(ARRIVALS.name, batch), job.tables.read(ARRIVALS)
+        new = increment.save(ARRIVALS.name, batch)
+        earlier = job.tables.read(ARRIVALS).where(_within_reach(new, within_hours))
         of_new_picks = _waits(new, new.unionByName(earlier), within_hours)
         increment.publish(waits=of_new_picks.unionByName(_waits(earlier, new, within_hours)))
 

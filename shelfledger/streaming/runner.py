@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.schemas import TABLES
-from shelfledger.session import configure
+from shelfledger.session import configure, shuffle_partitions
 from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.increments import Increment, Increments
 from shelfledger.sources.inputs import Data, Inputs, table_format
@@ -26,16 +27,20 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Publisher = Callable[[DataFrame, Increment], None]
+
 
 class StreamJob:
-    """One streaming query, with its inputs and the tables it keeps."""
+    """One streaming job, with its inputs and the tables it keeps. Its `settings` cannot change between starts."""
 
-    def __init__(self, spark: SparkSession, data: Data, out: Out, name: str, every: str | None = None):
+    def __init__(self, spark: SparkSession, data: Data, out: Out, name: str, every: str | None, **settings: object):
         self.spark = spark
         self.inputs = Inputs(spark, data)
         self._stream_session = _stream_session(spark)
         self.tables = Increments(spark, out, name)
         self._trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        if settings and not (record := Run(spark, self.tables.folder, "settings", **settings)).published:
+            record.publish()
 
     def source(self, table: str, file_kind: str | None = None) -> DataFrame:
         """A table, or one kind of line in `input_files`, as a stream.
@@ -43,6 +48,8 @@ class StreamJob:
         A folder is watched for new files. A single file cannot grow and would be a single batch, so its
         rows are first copied, unchanged, into a folder of several files.
         """
+        if f"{file_kind}_files" in self.inputs.locations.elsewhere:
+            raise ValueError("a stream reads files through input_files; add them to it with land_files")
         path = self.inputs.locations.source(table)
         if isinstance(path, DataFrame):
             if not path.isStreaming:
@@ -60,8 +67,11 @@ class StreamJob:
         reader = self._stream_session.readStream.option("maxFilesPerTrigger", files_per_batch)
         return _of_kind(reader.load(path, file_format, TABLES[table]), file_kind)
 
-    def run(self, stream: DataFrame, publish: Callable[[DataFrame, Increment], None], mode: str = "append") -> None:
-        """Hand each micro-batch to `publish`, with the increment that bears the batch's number."""
+    def run(self, stream: DataFrame, publish: Publisher, mode: str = "append", **side_outputs: DataFrame) -> None:
+        """Hand each micro-batch to `publish`, with the increment that bears the batch's number.
+
+        Each side output is a stream of its own, appended to the Parquet folder of its name.
+        """
 
         def on_batch(batch: DataFrame, number: int) -> None:
             increment = self.tables.begin(number)
@@ -71,12 +81,27 @@ class StreamJob:
             else:
                 publish(batch, increment)
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**self._trigger)
-        query = writer.option("checkpointLocation", f"{self.tables.folder}/checkpoint").start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        folder = self.tables.folder
+        writers = {"increments": stream.writeStream.outputMode(mode).foreachBatch(on_batch)}
+        for name, rows in side_outputs.items():
+            writers[name] = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+        with ExitStack() as running:
+            queries = []
+            for name, writer in writers.items():
+                queries.append(writer.trigger(**self._trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
+                running.callback(queries[-1].stop)
+            # Waiting on each in turn raises the failure of any of them while the others still run.
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
+
+    def keep_current(self, table: Table, aggregates: DataFrame, **side_outputs: DataFrame) -> DataFrame:
+        """Run a streaming aggregation, upserting the groups that each batch changes; return the table."""
+
+        def publish(changed: DataFrame, increment: Increment) -> None:
+            increment.publish(**{table.name: increment.upsert(table, changed)})
+
+        self.run(aggregates, publish, "update", **side_outputs)
+        return self.tables.read(table)
 
 
 def first_copies(lines: DataFrame) -> DataFrame:
@@ -90,9 +115,12 @@ def _stream_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(name, value)
-    # Spark never coalesces state partitions, so unless told otherwise a stream gets one per core.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return configure(session, STATE_SETTINGS | one_per_core)
+    # Every state partition commits in every batch, so there is at most one per core. Shuffles without
+    # state are adaptive and still start from the session's number.
+    partitions = shuffle_partitions(spark)
+    session.conf.set("spark.sql.shuffle.partitions", min(partitions, spark.sparkContext.defaultParallelism))
+    adaptive = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    return configure(session, STATE_SETTINGS | adaptive)
 
 
 def _of_kind(rows: DataFrame, file_kind: str | None) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfledger.operators.dedupe import keep_last
 from shelfledger.plans import orders, responses
 from shelfledger.schemas import CSV_BY_POSITION, JSON_LINES, QTY
 from shelfledger.sources.files import csv_by_position, json_lines
-from shelfledger.sources.increments import Increment, Table
+from shelfledger.sources.increments import Table
 from shelfledger.sources.inputs import Data
 from shelfledger.sources.outputs import Out
 from shelfledger.streaming.runner import StreamJob, first_copies
@@ -35,16 +35,10 @@ def stream_order_item_upserts(
     Rejected records are appended to `quarantine`.
     """
     job = StreamJob(spark, data, out, "stream_order_item_upserts", every)
-
-    def publish(records: DataFrame, increment: Increment) -> None:
-        lines, rejected = orders.replenishment_lines(records)
-        arrived = lines.withColumnRenamed("seq", "last_seq").withColumn("seen", F.expr("1L"))
-        stored = job.tables.read(ORDER_ITEMS, touching=lines).withColumnRenamed("versions", "seen")
-        latest = keep_last(arrived.unionByName(stored), ORDER_ITEMS.key, "last_seq", versions=F.sum("seen"))
-        increment.publish(order_items=increment.upsert(ORDER_ITEMS, latest.drop("seen")), quarantine=rejected)
-
-    job.run(csv_by_position(job.source("input_files", "order_items"), CSV_BY_POSITION["order_items"]), publish)
-    return job.tables.read(ORDER_ITEMS)
+    records = csv_by_position(job.source("input_files", "order_items"), CSV_BY_POSITION["order_items"])
+    lines, rejected = orders.replenishment_lines(records)
+    latest = keep_last(lines, ORDER_ITEMS.key, versions=F.count("*")).withColumnRenamed("seq", "last_seq")
+    return job.keep_current(ORDER_ITEMS, latest, quarantine=rejected)
 
 
 def stream_request_failure_alerts(
@@ -58,7 +52,8 @@ def stream_request_failure_alerts(
     every: str | None = None,
 ) -> DataFrame:
     """Count each upload job's requests and failures in `windows`, with an alert where many of them fail."""
-    job = StreamJob(spark, data, out, "stream_request_failure_alerts", every)
+    settings = {"window": window, "min_requests": min_requests, "failure_share": failure_share}
+    job = StreamJob(spark, data, out, "stream_request_failure_alerts", every, **settings)
     attempts = json_lines(first_copies(job.source("input_files", "responses")), JSON_LINES["responses"]).accepted
     requests, failures = F.col("requests"), F.col("failures")
     windows = (
@@ -67,9 +62,4 @@ def stream_request_failure_alerts(
         .agg(F.expr("count(*) as requests"), F.expr(f"count_if({responses.FAILED}) as failures"))
         .withColumn("alert", (requests >= min_requests) & (failures >= requests * failure_share))
     )
-
-    def publish(changed: DataFrame, increment: Increment) -> None:
-        increment.publish(windows=increment.upsert(FAILURE_WINDOWS, changed))
-
-    job.run(windows, publish, "update")
-    return job.tables.read(FAILURE_WINDOWS)
+    return job.keep_current(FAILURE_WINDOWS, windows)

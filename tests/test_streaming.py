@@ -6,6 +6,7 @@ from shelfledger import Locations
 from shelfledger.cli import all_jobs
 from shelfledger.sources import increments
 from shelfledger.sources.increments import Increments, Table
+from shelfledger.sources.landing import land_files
 from shelfledger.streaming import billing, picking, stock, uploads
 from tests.support import assert_matches_sql, file_lines, frame, output, rows, crash_at_publishing, write_table
 from tests.test_picking import WAREHOUSE, pick
@@ -98,6 +99,24 @@ def test_an_older_order_line_never_overwrites_a_newer_one(deliver):
     assert after(10, "s,o,p,1") == [("o", "p", "s", 2, 20, 2)]
 
 
+def test_real_files_are_landed_once_and_streamed_as_they_come(spark, tmp_path):
+    def after(name, *records):
+        (tmp_path / "inbox/order_items").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox/order_items" / name).write_text("\n".join(["store,order,product,quantity", *records]))
+        landed = Locations(input_files=land_files(spark, tmp_path / "inbox", tmp_path))
+        return rows(uploads.stream_order_item_upserts(spark, landed, tmp_path), "requested_quantity", "versions")
+
+    assert after("monday 1.csv", "s,o,p,1", "s,o,p,some") == [(1, 1)]
+    assert after("friday.csv", "s,o,p,5") == [(5, 2)]
+    assert output(spark, tmp_path / "stream_order_item_upserts/quarantine", "seq", "reason") == [(3, "bad_quantity")]
+
+
+def test_a_stream_refuses_to_carry_on_under_other_settings(spark, small, tmp_path):
+    billing.stream_daily_billing(spark, small, tmp_path)
+    with pytest.raises(FileExistsError, match="other settings"):
+        billing.stream_daily_billing(spark, small, tmp_path, zone="UTC")
+
+
 def test_a_keyed_table_is_read_from_its_last_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(increments, "COMPACT_EVERY", 2)
     table, tables = Table("totals", "key string, value int", key=("key",)), Increments(spark, tmp_path, "job")
