@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators import kernels
-from shelfledger.operators.joins import flag_listed
-from shelfledger.operators.sequencing import batch_of, numbered_within
+from shelfledger.operators.sequencing import split_groups
 from shelfledger.session import materialize
 
 PART_ROWS = 50_000
@@ -30,27 +29,19 @@ def bindings_met(
     """Add `bound`, the state that each event meets.
 
     `events` has a non-null text key, a unique `order` and three arrays of text: `initial` (the key's state
-    before all events), `wants`, and `binds` (null if the event is refused on other grounds). `census` is
-    any frame with at least as many rows per key; pass one that is cheaper to count than `events`.
+    before all events), `wants`, and `binds` (null if the event is refused on other grounds). `census`
+    is as for `split_groups`.
     """
-    sizes = (events if census is None else census).groupBy(key).count()
-    hot = sizes.where(F.isnotnull(key)).where(F.col("count") > part_rows)
-    largest = hot.agg(F.max("count")).first()[0]
-    parts = events.withColumns({"_key": F.col(key), "_part": F.expr("0L")})
-    if largest is not None:
-        flagged = materialize(flag_listed(parts, hot, key, "_hot"))
-        levels = ((largest - 1) // part_rows).bit_length()
-        long_runs = _cut_into_parts(flagged.where("_hot"), order, part_rows, levels)
-        parts = flagged.where("not _hot").unionByName(long_runs).drop("_hot")
+    parts, cut, most_parts = split_groups(events.withColumn("_key", F.col(key)), key, order, part_rows, census)
+    if most_parts > 1:
+        parts = parts.unionByName(_with_entry_states(cut, order, levels=(most_parts - 1).bit_length()))
     traced = parts.withColumn("bound", F.expr("cast(null as array<string>)")).schema
     ordered = parts.repartition(*_PART).sortWithinPartitions(*_PART, order)
     return ordered.mapInArrow(kernels.trace_bindings, traced).drop(*_PART)
 
 
-def _cut_into_parts(events: DataFrame, order: str, part_rows: int, levels: int) -> DataFrame:
-    """The events with their `_part`, and with `initial` as the state in which that part begins."""
-    placed = numbered_within(events, "_key", order, "_place")
-    parts = materialize(placed.withColumn("_part", batch_of("_place", part_rows)).drop("_place"))
+def _with_entry_states(parts: DataFrame, order: str, levels: int) -> DataFrame:
+    """The events with `initial` as the state in which their own part begins."""
     transitions = (
         parts.where("binds is not null")
         .select(*_PART, order, "wants", "binds")

@@ -9,7 +9,7 @@ from shelfledger.functions.geo import z_order
 from shelfledger.operators import kernels
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.neighbors import within_radius
-from shelfledger.operators.sequencing import batch_of, numbered_within
+from shelfledger.operators.sequencing import split_groups
 from shelfledger.session import materialize
 
 TILE_POINTS = 4_000
@@ -32,21 +32,19 @@ def cluster_groups(rows: DataFrame, size: int, tolerance: float, tile_points: in
         F.expr("count(*) as points"), F.expr(f"least(count(*), ceil(sum(weight) / {size:d})) as k")
     )
     points = materialize(lookup(points, groups, "group", "inner"))
-    fits = F.col("points") <= tile_points
-    clustered = _cluster_tiles(points.where(fits).withColumn("tile", F.expr("0L")), tile_points)
-    if not points.where(~fits).isEmpty():
-        placed = numbered_within(points.where(~fits), "group", [z_order("x", "y"), "x", "y"])
-        tiled = _cluster_tiles(placed.withColumn("tile", batch_of("position", tile_points)), tile_points)
-        clustered = clustered.unionByName(_settle(tiled, tolerance))
+    whole, cut, most_tiles = split_groups(points, "group", [z_order("x", "y"), "x", "y"], tile_points)
+    clustered = _cluster_tiles(whole, tile_points)
+    if most_tiles > 1:
+        clustered = clustered.unionByName(_settle(_cluster_tiles(cut, tile_points), tolerance))
     return lookup(clustered, _centres(clustered), _CLUSTER, "inner").drop("weight", "members")
 
 
 def _cluster_tiles(points: DataFrame, tile_points: int) -> DataFrame:
     """Cluster every tile on its own, giving it its share of the group's cluster numbers."""
-    first = f"cast(k as decimal(19)) * (tile * {tile_points:d}) div points"
-    end = f"cast(k as decimal(19)) * least((tile + 1) * {tile_points:d}, points) div points"
-    tiles = points.selectExpr(*_POINT, "weight", "tile", f"{first} as cluster", f"{end} - {first} as clusters")
-    clustered = tiles.groupBy("group", "tile").applyInArrow(lambda tile: kernels.cluster_tile(tile), tiles.schema)
+    first = f"cast(k as decimal(19)) * (_part * {tile_points:d}) div points"
+    end = f"cast(k as decimal(19)) * least((_part + 1) * {tile_points:d}, points) div points"
+    tiles = points.selectExpr(*_POINT, "weight", "_part", f"{first} as cluster", f"{end} - {first} as clusters")
+    clustered = tiles.groupBy("group", "_part").applyInArrow(kernels.cluster_tile, tiles.schema)
     return materialize(clustered.select(*_POINT, "weight", "cluster"))
 
 

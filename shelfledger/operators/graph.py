@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfledger.operators import kernels
 from shelfledger.operators.dedupe import keep_first
 from shelfledger.operators.joins import listed, lookup
+from shelfledger.operators.sequencing import split_groups
 from shelfledger.session import materialize
 
-BLOCK_EDGES = 200_000
+BLOCK_EDGES = 100_000
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -60,14 +61,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Every reachable `node` with its least `cost` from any origin, and the lowest `origin` at that cost.
 
-    `edges` has `source`, `destination`, a whole `cost` that is not negative, and an `area`; `origins` has
-    `node`. Areas only affect speed: the edges of each are relaxed to the end within one pass, so passes
-    are needed only where routes cross areas. An area is split into blocks of about `block_edges` edges.
+    `edges` has `source`, `destination` and a whole `cost` that is not negative; `origins` has `node`. Two more
+    columns of an edge only affect speed. The edges of an `area` form a block, which is relaxed to the end
+    within one pass, so further passes are needed only where routes cross blocks. A large area is cut into
+    blocks of `block_edges` in the order of `locality`, which should keep nearby edges together.
     """
     edges = materialize(edges.withColumn("area", F.xxhash64("area")))
-    pieces = edges.groupBy("area").agg(F.ceil(F.count("*") / block_edges).alias("pieces"))
-    block = "xxhash64(area, pmod(xxhash64(source, destination), pieces)) as block"
-    edges = lookup(edges, pieces, "area").selectExpr("source", "destination", "cost", block)
+    whole, cut, _ = split_groups(edges, "area", ["locality", "source", "destination", "cost"], block_edges)
+    edges = whole.unionByName(cut).selectExpr("source", "destination", "cost", "xxhash64(area, _part) as block")
     exits = edges.selectExpr("source as node", "block").distinct()
 
     # `found_in` is the block that improved a node in the last pass, and null if none did.

@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+KMEANS_ATTEMPTS = 3
+
 
 def _rows(data: pa.RecordBatch | pa.Table, *columns: str) -> Iterator[tuple]:
     return zip(*(data.column(name).to_pylist() for name in columns))
@@ -115,10 +117,10 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[
         labels = moved
 
 
-def cluster_tile(tile: pa.Table, attempts: int = 3) -> pa.Table:
+def cluster_tile(tile: pa.Table) -> pa.Table:
     """Spread a tile's weighted points over its `clusters` numbers, which start at `cluster`."""
     tile = tile.sort_by([("x", "ascending"), ("y", "ascending")])
     x, y, weights, first, counts = (tile[name].to_numpy() for name in ("x", "y", "weight", "cluster", "clusters"))
-    runs = (_lloyd(x + 1j * y, weights.astype(float), int(counts[0]), seed) for seed in range(attempts))
+    runs = (_lloyd(x + 1j * y, weights.astype(float), int(counts[0]), seed) for seed in range(KMEANS_ATTEMPTS))
     _, labels = min(runs, key=lambda run: run[0])
     return tile.set_column(tile.schema.get_field_index("cluster"), "cluster", pa.array(first + labels))

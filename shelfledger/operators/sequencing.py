@@ -7,14 +7,16 @@ materialized because their bounds come from a sample and must not move between t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import ColumnOrName, as_list, expression
-from shelfledger.operators.joins import Keys
+from shelfledger.operators.joins import Keys, flag_listed
 from shelfledger.session import materialize
 
 Order = ColumnOrName | Sequence[ColumnOrName]
@@ -74,3 +76,29 @@ def preceding(df: DataFrame, keys: Keys, order: Order, **measures: tuple[Callabl
 def numbered_within(df: DataFrame, keys: Keys, order: Order, name: str = "position") -> DataFrame:
     """Number the rows of each group from 0, without gaps."""
     return preceding(df, keys, order, **{name: (F.sum, "1")}).fillna({name: 0})
+
+
+class Parts(NamedTuple):
+    """Rows with a `_part` number: those of groups left `whole`, and those of groups that were `cut`."""
+
+    whole: DataFrame
+    cut: DataFrame
+    most_per_group: int
+
+
+def split_groups(df: DataFrame, key: str, order: Order, part_rows: int, census: DataFrame | None = None) -> Parts:
+    """Cut each group of more than `part_rows` rows into consecutive parts of that size.
+
+    Only such groups are sorted. The key is never null. `census` is any frame with at least as many rows per
+    key as `df`; pass one if it is cheaper to count.
+    """
+    sizes = (df if census is None else census).where(F.isnotnull(key)).groupBy(key).count()
+    oversized = sizes.where(F.col("count") > part_rows)
+    largest = oversized.agg(F.max("count")).first()[0]
+    rows = df.withColumn("_part", F.expr("0L"))
+    if largest is None:
+        return Parts(rows, rows.where("false"), 1)
+    flagged = materialize(flag_listed(rows, oversized, key, "_oversized"))
+    placed = numbered_within(flagged.where("_oversized"), key, order, "_place")
+    cut = materialize(placed.withColumn("_part", batch_of("_place", part_rows)).select(rows.columns))
+    return Parts(flagged.where("not _oversized").select(rows.columns), cut, math.ceil(largest / part_rows))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.geo import great_circle_km
+from shelfledger.functions.geo import great_circle_km, z_order
 from shelfledger.functions.numbers import number
 from shelfledger.operators.clustering import cluster_groups
 from shelfledger.operators.dedupe import keep_last
@@ -102,11 +102,13 @@ def nearest_stores(records: DataFrame, neighbors: int) -> DataFrame:
 
 def depot_distances(records: DataFrame, answers: DataFrame) -> DataFrame:
     """Each store's nearest depot by chaining one-way legs. A region's first location is its depot."""
-    named = records.where("location is not null")
-    stores = named.groupBy(F.expr("location as node")).agg(F.expr("min(file_path) as area"))
+    named = with_coordinates(records).where("location is not null")
+    stores = named.groupBy(F.expr("location as node")).agg(
+        F.min("file_path").alias("area"), F.min(F.struct(z_order("lat", "lng"), "seq")).alias("locality")
+    )
     depots = named.groupBy("file_path").agg(F.expr("min_by(location, seq) as node")).select("node").distinct()
     legs = road_legs(answers).where("road_km >= 0").selectExpr(*LEG, "bigint(road_km * 1000) as cost")
-    routes = nearest_origins(lookup(legs, stores.toDF("source", "area"), "source"), depots)
+    routes = nearest_origins(lookup(legs, stores.withColumnRenamed("node", "source"), "source"), depots)
     return stores.join(routes, "node", "left").selectExpr(
         "node as location", "origin as depot", "cast(cost * 0.001 as decimal(28,3)) as road_km"
     )

@@ -46,7 +46,7 @@ class Increments:
         """A table as published so far; of a keyed table, optionally just the keys that occur in `touching`."""
         numbers = self.published()
         if not numbers:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return self.spark.createDataFrame([], table.schema).where("false")
         if table.key:
             numbers = [number for number in numbers if number >= numbers[-1] - numbers[-1] % COMPACT_EVERY]
         paths = [f"{self.folder}/{_folder_name(number)}/{table.name}" for number in numbers]

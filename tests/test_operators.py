@@ -133,8 +133,8 @@ def test_nearest_origins_match_bellman_ford_across_areas_and_blocks(spark, block
                 route = (best[source][0] + cost, best[source][1])
                 best[destination] = min(route, best.get(destination, route))
     areas = {node: random.choice([None, "north", "south"]) for node in nodes}
-    layout = "source string, destination string, cost bigint, area string"
-    table = frame(spark, [(*edge, areas[edge[0]]) for edge in edges], layout)
+    layout = "source string, destination string, cost bigint, area string, locality int"
+    table = frame(spark, [(*edge, areas[edge[0]], None) for edge in edges], layout)
     found = graph.nearest_origins(table, frame(spark, [(node,) for node in nodes[:4]], "node string"), block_edges)
     assert rows(found, "node", "cost", "origin") == sorted((node, *route) for node, route in best.items())
 

@@ -14,7 +14,7 @@ from shelfledger.operators.joins import lookup
 from shelfledger.operators.matrix import matrix_cells
 from shelfledger.operators.sequencing import numbered_within
 from shelfledger.session import configure
-from tests.support import write_tables
+from tests.support import assert_matches_sql, write_tables
 
 
 def physical_plan(df):
@@ -58,6 +58,15 @@ def test_the_audit_window_reaches_the_scan_and_unused_columns_stay_on_disk(spark
     assert scan.endswith("ReadSchema: struct<doc_name:string,creation:timestamp_ntz>")
 
 
+@pytest.mark.parametrize("job", ["variant_upload_waves", "customer_statement", "container_headers_after_picks"])
+def test_a_result_that_depends_on_order_is_the_same_after_losing_all_shuffle_output(spread, small, job):
+    result = all_jobs()[job](spread, small)
+    result.collect()
+    context = spread.sparkContext
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+    assert_matches_sql(result, job, small)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third share one key, in a session whose size limits are scaled down to match."""
