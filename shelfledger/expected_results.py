@@ -25,7 +25,7 @@ def _needed_by(name: str) -> list[str]:
     return list(dict.fromkeys(needed for used in direct for needed in [*_needed_by(used), used]))
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     """One self-contained query that returns what the job returns."""
     definitions = ",\n".join(f"{name} AS (\n{statements()[name]}\n)" for name in [*_needed_by(job), job])
     return f"WITH {definitions}\nSELECT * FROM {job}"

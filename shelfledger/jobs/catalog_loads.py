@@ -11,7 +11,7 @@ from shelfledger.plans.mirror import VARIANT_ATTRIBUTES
 from shelfledger.schemas import JSON_LINES
 from shelfledger.session import materialize
 from shelfledger.sources.files import json_lines
-from shelfledger.sources.inputs import Data, Inputs
+from shelfledger.sources.inputs import Data, Inputs, Records
 from shelfledger.sources.keyvalue import update_items
 from shelfledger.sources.outputs import JsonLines, Out, Run, output_root
 
@@ -37,17 +37,22 @@ def first_load_products(
     return run.read("products")
 
 
-def first_load_variants(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
+def first_load_variants(
+    spark: SparkSession, data: Data, out: Out = None, *, assigned_ids: Records | None = None
+) -> DataFrame:
     """Load the new products, then the new variants from CSV under them; return every variant record.
 
     Publishes the `records` with their status, the created `variants` with their `requests`, those without
-    a product in `quarantine`, and a `report` of what was created.
+    a product in `quarantine`, and a `report` of what was created. If the app chose the products' ids itself,
+    pass them in `assigned_ids`, a path or a list of (alias, id); a product without one counts as not created.
     """
     inputs = Inputs(spark, data)
     root = output_root(spark, out)
-    run = Run(spark, root, "first_load_variants", inputs=inputs)
+    run = Run(spark, root, "first_load_variants", inputs=inputs, assigned_ids=assigned_ids)
     if not run.published:
         products = first_load_products(spark, data, root)
+        if assigned_ids is not None:
+            products = catalog_loads.with_assigned_ids(products, inputs.records("assigned_ids", assigned_ids))
         records = run.save("records", catalog_loads.new_variants(inputs.records("new_variants"), products))
         run.publish(
             variants=records.where("status = 'created'").select("seq", *VARIANT_ATTRIBUTES),
@@ -67,8 +72,8 @@ def variant_upload_waves(spark: SparkSession, data: Data, *, batch_size: int = d
 def patch_bundle_qty(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
     """Set variants' bundle sizes from CSV corrections; return every variant's size before and after.
 
-    Publishes those `bundle_sizes`, the next `variants` snapshot, and in `quarantine` the records that have
-    a bad value or match no variant.
+    Publishes those `bundle_sizes`, the update `requests`, the next `variants` snapshot, and in `quarantine`
+    the records that have a bad value or match no variant.
     """
     inputs = Inputs(spark, data)
     run = Run(spark, out, "patch_bundle_qty", inputs=inputs)
@@ -78,6 +83,7 @@ def patch_bundle_qty(spark: SparkSession, data: Data, out: Out = None) -> DataFr
         updates = sizes.where("patched").selectExpr("variant_id as hash_key", "bundle_qty as bundleQty")
         run.publish(
             variants=update_items(inputs.snapshot("variants"), updates, "variants"),
+            requests=JsonLines(catalog_loads.bundle_requests(sizes)),
             quarantine=catalog_loads.unusable_bundle_updates(records, sizes),
         )
     return run.read("bundle_sizes")

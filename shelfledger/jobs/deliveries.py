@@ -32,13 +32,11 @@ def reprice_delivery_notes(
     inputs = Inputs(spark, data)
     run = Run(spark, out, "reprice_delivery_notes", inputs=inputs, window=window, cutoff=cutoff, zone=zone)
     if not run.published:
-        notes = inputs.table("delivery_notes")
-        chosen = deliveries.notes_to_reprice(notes, window, cutoff, zone)
-        priced = run.save("priced", deliveries.priced_note_lines(chosen, inputs.table("price_list")))
+        notes, due = inputs.table("delivery_notes"), deliveries.due_for_repricing(window, cutoff, zone)
+        priced = run.save("priced", deliveries.priced_note_lines(notes.where(due), inputs.table("price_list")))
         priced, rejected = deliveries.repriceable(priced)
         lines = run.save("lines", deliveries.rebuilt_lines(priced, inputs.table("item_master")))
-        repriced = chosen.join(rejected, "doc_name", "left_anti")
-        run.publish(delivery_notes=deliveries.next_notes(notes, repriced, lines), quarantine=rejected)
+        run.publish(delivery_notes=deliveries.next_notes(notes, due, rejected, lines), quarantine=rejected)
     return run.read("lines")
 
 
@@ -58,7 +56,7 @@ def repricing_report(
     inputs = Inputs(spark, data)
     run = Run(spark, out, "repricing_report", inputs=inputs, window=window, cutoff=cutoff, zone=zone)
     if not run.published:
-        chosen = deliveries.notes_to_reprice(inputs.table("delivery_notes"), window, cutoff, zone)
+        chosen = inputs.table("delivery_notes").where(deliveries.due_for_repricing(window, cutoff, zone))
         priced = run.save("priced", deliveries.priced_note_lines(chosen, inputs.table("price_list")))
         priced, rejected = deliveries.repriceable(priced)
         repriced = chosen.join(rejected, "doc_name", "left_anti")

@@ -16,8 +16,8 @@ from shelfledger.sources.inputs import Data, Inputs, Records
 from shelfledger.sources.outputs import Out, Run, not_yet_posted
 
 
-def _judged(inputs: Inputs, picks: DataFrame) -> DataFrame:
-    return picking.judge_picks(picks, *map(inputs.table, ("containers", "item_requests", "item_master")))
+def _checked(inputs: Inputs, picks: DataFrame) -> DataFrame:
+    return picking.check_picks(picks, *map(inputs.table, ("containers", "item_requests", "item_master")))
 
 
 def validate_picks(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
@@ -28,8 +28,8 @@ def validate_picks(spark: SparkSession, data: Data, out: Out = None) -> DataFram
     inputs = Inputs(spark, data)
     run = Run(spark, out, "validate_picks", inputs=inputs)
     if not run.published:
-        judged = run.save("verdicts", _judged(inputs, inputs.table("picks").select(picking.JUDGED_ON)))
-        run.publish(quarantine=picking.refused_picks(judged))
+        checked = run.save("verdicts", _checked(inputs, inputs.table("picks").select(picking.CHECKED_COLUMNS)))
+        run.publish(quarantine=picking.refused_picks(checked))
     return run.read("verdicts").select("seq", "container", "item_request", "verdict")
 
 
@@ -45,11 +45,11 @@ def apply_picks(
     run = Run(spark, out, "apply_picks", inputs=inputs, repick_uses=repick_uses, posted=posted)
     if not run.published:
         headers, lines = inputs.containers()
-        judged = run.save("verdicts", _judged(inputs, not_yet_posted(inputs.table("picks"), posted, "seq")))
+        checked = run.save("verdicts", _checked(inputs, not_yet_posted(inputs.table("picks"), posted, "seq")))
         run.publish(
-            containers=picking.headers_after(headers, judged).select(headers.columns),
-            container_lines=picking.lines_after(lines, judged, repick_uses),
-            quarantine=picking.refused_picks(judged),
+            containers=picking.headers_after(headers, checked).select(headers.columns),
+            container_lines=picking.lines_after(lines, checked, repick_uses),
+            quarantine=picking.refused_picks(checked),
         )
     return run.read("container_lines")
 
@@ -57,8 +57,9 @@ def apply_picks(
 def container_headers_after_picks(spark: SparkSession, data: Data) -> DataFrame:
     """Each container's status, destination, picker and block once all picks are applied."""
     inputs = Inputs(spark, data)
-    columns = dict.fromkeys([*picking.JUDGED_ON, *picking.HEADER_FROM_PICK.values()])
-    headers = picking.headers_after(inputs.table("containers"), _judged(inputs, inputs.table("picks").select(*columns)))
+    columns = dict.fromkeys([*picking.CHECKED_COLUMNS, *picking.HEADER_FROM_PICK.values()])
+    checked = _checked(inputs, inputs.table("picks").select(*columns))
+    headers = picking.headers_after(inputs.table("containers"), checked)
     return headers.select("doc_name", *picking.HEADER_FROM_PICK, "accepted_picks", "refused_picks")
 
 

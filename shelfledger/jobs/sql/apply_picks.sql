@@ -1,8 +1,8 @@
--- uses: judged_picks
+-- uses: checked_picks
 WITH accepted AS (
     SELECT *, count(*) OVER same_line AS calls, min(seq) OVER same_line AS first_seq,
            arg_max(qty, seq) OVER same_line AS last_qty
-    FROM judged_picks
+    FROM checked_picks
     WHERE verdict = 'accepted'
     WINDOW same_line AS (PARTITION BY container, item_request)
     QUALIFY seq = first_seq

@@ -7,10 +7,10 @@ WITH issues AS (
 ), barcodes AS (
     SELECT product_id_sp AS product_id, nullif(variant_of, '') AS barcode FROM item_master
     QUALIFY item_code = min(item_code) OVER (PARTITION BY product_id_sp)
-), judged AS (
+), checked AS (
     SELECT *, '[' || barcode || '] ' AS prefix,
            coalesce(raised_by = 'app@stores.example' AND NOT starts_with(coalesce(subject, ''), prefix), false)
            AND NOT EXISTS (SELECT 1 FROM csv_records WHERE file_kind = 'done_issues' AND cell[1] = name) AS tagged
     FROM issues LEFT JOIN barcodes USING (product_id)
 )
-SELECT name, barcode, if(tagged, concat(prefix, subject), subject) AS subject, tagged FROM judged
+SELECT name, barcode, if(tagged, concat(prefix, subject), subject) AS subject, tagged FROM checked

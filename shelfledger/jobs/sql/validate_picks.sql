@@ -7,8 +7,8 @@ WITH RECURSIVE calls AS MATERIALIZED (
 ), states AS (
     SELECT doc_name AS container, 0::BIGINT AS turn, NULL::VARCHAR AS outcome, destination, sk_block FROM containers
     UNION ALL
-    SELECT container, turn, judged, if(judged = 'accepted', destination, held_destination),
-           if(judged = 'accepted', sk_block, held_block)
+    SELECT container, turn, checked, if(checked = 'accepted', destination, held_destination),
+           if(checked = 'accepted', sk_block, held_block)
     FROM (SELECT c.*, s.destination AS held_destination, s.sk_block AS held_block,
                  CASE WHEN c.request IS NULL THEN 'unknown_request'
                       WHEN s.destination <> '' AND s.destination IS DISTINCT FROM c.request_destination
@@ -18,7 +18,7 @@ WITH RECURSIVE calls AS MATERIALIZED (
                       WHEN c.has_variants = 1 THEN 'template_item'
                       WHEN c.variant_of IS DISTINCT FROM c.requested_product_code THEN 'wrong_product'
                       WHEN c.qty IS NULL OR c.picked IS NULL THEN 'no_quantity'
-                      ELSE 'accepted' END AS judged
+                      ELSE 'accepted' END AS checked
           FROM states s JOIN calls c ON c.container = s.container AND c.turn = s.turn + 1)
 )
 SELECT seq, container, item_request, coalesce(outcome, 'unknown_container') AS verdict

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import all_labels, as_list, expression
+from shelfledger.functions.columns import all_labels, as_list, differs, expression
 from shelfledger.operators.joins import Keys, lookup
 
 
@@ -19,7 +19,7 @@ def diff(source: DataFrame, target: DataFrame, on: Keys, comparisons: Mapping[st
     """
     on = as_list(on)
     stored = target.select(*on, F.struct(*[name for name in target.columns if name not in on]).alias("stored"))
-    changed = all_labels({name: differs(name, f"stored.{name}") for name, differs in comparisons.items()})
+    changed = all_labels({name: compare(name, f"stored.{name}") for name, compare in comparisons.items()})
     return (
         source.join(stored, on, "left")
         .withColumn("changed", F.nvl2("stored", changed, F.array()))
@@ -66,15 +66,19 @@ def update_where(df: DataFrame, condition: Column | str, values: Mapping[str, ob
 
 
 def update_from(
-    target: DataFrame, mapping: DataFrame, on: Keys, flag: str, where: Column | str = "true"
+    target: DataFrame, mapping: DataFrame, on: Keys, flag: str, where: Column | str | None = None
 ) -> DataFrame:
     """Set the columns that `mapping` has, nulls included, on matching rows that meet `where`.
 
-    `mapping` has one row per key. The never-null column `flag` says which rows were set.
+    `mapping` has one row per key. The never-null column `flag` says which rows were set. Rows that fail
+    `where` bypass the join, so they are not shuffled.
     """
+    if where is not None:
+        eligible = expression(where)
+        others = target.where(differs(eligible, F.lit(True))).withColumn(flag, F.lit(False))
+        return update_from(target.where(eligible), mapping, on, flag).unionByName(others)
     on = as_list(on)
     fields = [name for name in mapping.columns if name not in on]
     joined = lookup(target, mapping.select(*on, F.struct(*fields).alias("_new")), on)
-    marked = joined.withColumn(flag, F.coalesce(F.isnotnull("_new") & expression(where), F.lit(False)))
-    values = {name: F.expr(f"if({flag}, _new.{name}, {name})") for name in fields}
-    return marked.withColumns(values).select(*target.columns, flag)
+    values = {name: F.expr(f"nvl2(_new, _new.{name}, {name})") for name in fields}
+    return joined.withColumns({**values, flag: F.isnotnull("_new")}).select(*target.columns, flag)

@@ -18,10 +18,14 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
+def split_by_reason(df: DataFrame) -> Split:
+    """Reject the rows that have a `reason`. Every row lands on exactly one side."""
+    return Split(df.where("reason is null").drop("reason"), df.where("reason is not null"))
+
+
 def split_rejects(df: DataFrame, faults: Mapping[str, Column | str]) -> Split:
-    """Reject each row for the first of `faults` that holds. Every row lands on exactly one side."""
-    judged = df.withColumn("reason", first_label(faults))
-    return Split(judged.where("reason is null").drop("reason"), judged.where("reason is not null"))
+    """Reject each row for the first of `faults` that holds."""
+    return split_by_reason(df.withColumn("reason", first_label(faults)))
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

@@ -40,6 +40,12 @@ def new_product_requests(products: DataFrame) -> DataFrame:
     return products.withColumnRenamed("erp_id", "erpId").select("batch_no", *posts)
 
 
+def with_assigned_ids(products: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The products that the app reports as created, under the ids it gave them."""
+    ids = keep_last(assigned.select("erp_id", "product_id", "seq").dropna(), "erp_id").drop("seq")
+    return products.drop("product_id").join(ids, "erp_id")
+
+
 def new_variants(records: DataFrame, products: DataFrame) -> DataFrame:
     """Every variant record, under its new product if there is one. Numbers may have text after them."""
     typed = records.select(
@@ -107,6 +113,11 @@ def patch_bundles(variants: DataFrame, records: DataFrame) -> DataFrame:
     return update_from(stored, latest.selectExpr(*key, "size as bundle_qty"), key, "patched")
 
 
+def bundle_requests(patched: DataFrame) -> DataFrame:
+    path = url_path("product", F.col("product_id"), "variant", F.col("variant_id"))
+    return patched.where("patched").select(*request("PUT", path, F.expr("struct(bundle_qty as bundleQty)")))
+
+
 def unusable_bundle_updates(records: DataFrame, patched: DataFrame) -> DataFrame:
     checked = flag_listed(_bundle_updates(records), patched, ["variant_id", "product_id"], "matches")
     faults = {"bad_bundle_qty": "size is null", "no_variant": "not matches"}

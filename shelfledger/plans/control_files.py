@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.text import csv_cell_count
-from shelfledger.operators.joins import lookup
+from shelfledger.session import materialize
 
 _FILE = ["file_kind", "file_path"]
 
@@ -18,7 +18,7 @@ def measured_lines(files: DataFrame) -> DataFrame:
     headers = lines.where("line_no = 1 and line_text != ''").groupBy(*_FILE)
     headers = headers.agg(F.min_by(cells, "seq").alias("header_cells"))
     records = lines.withColumn("cells", F.when(F.expr("line_no != 1 and line_text != ''"), cells))
-    return lookup(records, headers, _FILE)
+    return records.join(materialize(headers), _FILE, "left")
 
 
 def file_shapes(measured: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def credit_note_candidates(invoices: DataFrame, window: Sequence[str], zone: str
 
 
 def findings(candidates: DataFrame, lines: DataFrame, price_list: DataFrame) -> DataFrame:
-    """The candidates' lines that are wrong or cannot be judged."""
+    """The candidates' lines that are wrong or cannot be checked."""
     return with_finding(priced_lines(candidates, lines, price_list)).where("finding is not null")
 
 

@@ -27,10 +27,10 @@ LINE_FIELDS = ["item_code", "qty", "container", "item_request", "rate", "retail_
 _CANNOT_REPRICE = {fault: test for fault, test in UNPRICED.items() if fault != "no_rate"}
 
 
-def notes_to_reprice(notes: DataFrame, window: Sequence[str], cutoff: str, zone: str) -> DataFrame:
-    """Notes from the window, up to the cutoff, that some tracker row still shows as open."""
+def due_for_repricing(window: Sequence[str], cutoff: str, zone: str) -> Column:
+    """Whether a note is from the window, up to the cutoff, and some tracker row still shows it as open."""
     early = F.col("creation") < stored_time(cutoff, zone)
-    return notes.where(in_window("creation", window, zone) & early & F.array_contains("recon_completed", OPEN))
+    return in_window("creation", window, zone) & early & F.array_contains("recon_completed", OPEN)
 
 
 def priced_note_lines(notes: DataFrame, price_list: DataFrame) -> DataFrame:
@@ -56,22 +56,22 @@ def rebuilt_lines(priced: DataFrame, item_master: DataFrame) -> DataFrame:
     return repriced.select("doc_name", "line_no", *LINE_FIELDS, "price_changed")
 
 
-def next_notes(notes: DataFrame, repriced_notes: DataFrame, lines: DataFrame) -> DataFrame:
-    """All notes, the repriced ones submitted with their new lines and totals."""
+def next_notes(notes: DataFrame, due: Column, rejected: DataFrame, lines: DataFrame) -> DataFrame:
+    """All notes. Those that are due and not rejected are submitted with their new lines and totals."""
+    repriced = notes.where(due).select("doc_name").join(rejected, "doc_name", "left_anti")
     totals = lines.groupBy("doc_name").agg(
         document_total("qty * rate").alias("grand_total"),
         F.when(F.expr("every(coalesce(gst_percentage, -100) != -100)"), retail_net_total()).alias("retail_net_total"),
         total("qty * retail_rate", MONEY).alias("retail_grand_total"),
     )
-    line = F.struct(*LINE_FIELDS)
-    nested = with_children(repriced_notes.select("doc_name"), lines, "doc_name", "note_lines", line, "line_no")
+    nested = with_children(repriced, lines, "doc_name", "note_lines", F.struct(*LINE_FIELDS), "line_no")
     rebuilt = nested.join(totals, "doc_name", "left").selectExpr(
         "doc_name",
         "note_lines",
         f"{SUBMITTED} as docstatus",
         *[f"cast(if(size(note_lines) = 0, 0, {name}) as {MONEY}) as {name}" for name in totals.columns[1:]],
     )
-    return update_from(notes, rebuilt, "doc_name", "repriced").drop("repriced")
+    return update_from(notes, rebuilt, "doc_name", "repriced", where=due).drop("repriced")
 
 
 def price_changes(priced: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from shelfledger.operators.sequencing import numbered_within
 ACCEPTED = "verdict = 'accepted'"
 
 # The columns of a pick that its verdict depends on.
-JUDGED_ON = [
+CHECKED_COLUMNS = [
     "seq", "container", "item", "requested_product_code", "qty", "picked", "item_request", "destination", "sk_block",
 ]
 
@@ -67,18 +67,18 @@ _ITEM_FAULTS = {
 }
 
 
-def judge_picks(
+def check_picks(
     picks: DataFrame, containers: DataFrame, requests: DataFrame, item_master: DataFrame, part_rows: int = PART_ROWS
 ) -> DataFrame:
     """Each distinct pick with its `verdict`: the first check that it fails, or 'accepted'."""
-    checked = (
+    looked_up = (
         without_copies(picks, "seq")
         .join(requests.selectExpr("doc_name as item_request", "struct(destination) as request"), "item_request", "left")
         .join(item_master.selectExpr("item_code as item", "struct(has_variants, variant_of) as master"), "item", "left")
         .join(containers.selectExpr("doc_name as container", f"{_BINDING} as initial"), "container", "left")
         .withColumns({"lookup_fault": first_label(_LOOKUP_FAULTS), "item_fault": first_label(_ITEM_FAULTS)})
     )
-    events = checked.selectExpr(
+    events = looked_up.selectExpr(
         *picks.columns,
         "lookup_fault",
         "item_fault",
@@ -93,8 +93,8 @@ def judge_picks(
     return bindings_met(events, "lane", "seq", census, part_rows).select(*picks.columns, verdict.alias("verdict"))
 
 
-def refused_picks(judged: DataFrame) -> DataFrame:
-    return judged.where(f"not {ACCEPTED}").withColumnRenamed("verdict", "reason")
+def refused_picks(checked: DataFrame) -> DataFrame:
+    return checked.where(f"not {ACCEPTED}").withColumnRenamed("verdict", "reason")
 
 
 def last_accepted(*columns: str) -> Column:
@@ -102,9 +102,9 @@ def last_accepted(*columns: str) -> Column:
     return F.max_by(F.struct(*columns), F.expr(f"if({ACCEPTED}, seq, null)"))
 
 
-def headers_after(containers: DataFrame, judged: DataFrame) -> DataFrame:
+def headers_after(containers: DataFrame, checked: DataFrame) -> DataFrame:
     """Every container's header as its last accepted pick leaves it, with its numbers of picks."""
-    outcomes = judged.groupBy(F.expr("container as doc_name")).agg(
+    outcomes = checked.groupBy(F.expr("container as doc_name")).agg(
         last_accepted(*HEADER_FROM_PICK.values()).alias("pick"),
         F.expr(f"count_if({ACCEPTED}) as accepted_picks"),
         F.expr(f"count_if(not {ACCEPTED}) as refused_picks"),
@@ -114,7 +114,7 @@ def headers_after(containers: DataFrame, judged: DataFrame) -> DataFrame:
     return updated.drop("pick").fillna({"accepted_picks": 0, "refused_picks": 0})
 
 
-def lines_after(lines: DataFrame, judged: DataFrame, repick_uses: str = "qty") -> DataFrame:
+def lines_after(lines: DataFrame, checked: DataFrame, repick_uses: str = "qty") -> DataFrame:
     """Every container line once the accepted picks are in.
 
     The first pick for a request appends a line with the picked quantity. A pick for a request that has
@@ -123,7 +123,7 @@ def lines_after(lines: DataFrame, judged: DataFrame, repick_uses: str = "qty") -
     if repick_uses not in ("qty", "picked"):
         raise ValueError(f"repick_uses is 'qty' or 'picked', not {repick_uses!r}")
     key = ["container", "item_request_ref"]
-    as_lines = judged.where(ACCEPTED).selectExpr(
+    as_lines = checked.where(ACCEPTED).selectExpr(
         "container",
         "item_request as item_request_ref",
         "seq",

@@ -93,6 +93,7 @@ NATURAL_KEYS = {
 
 # Control files whose header labels mean nothing: the cells of a record, in order.
 CSV_BY_POSITION = {
+    "assigned_ids": ("erp_id", "product_id"),
     "category_updates": ("product_code", "category"),
     "containers_to_free": ("doc_name",),
     "customers": ("name", "abbreviation"),

@@ -17,8 +17,10 @@ from shelfledger.functions.text import csv_cells, json_object
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.rejects import Split, split_rejects
 from shelfledger.operators.sequencing import numbered
+from shelfledger.session import materialize
 
 ORIGIN = ("seq", "file_path", "line_no")
+UNREADABLE = {"unreadable": "unreadable"}
 
 
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -61,15 +63,20 @@ def csv_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     places = F.transform(F.lit(list(columns)), lambda name: (F.array_position(labels, name) - 1).cast("int"))
     headers = lines.where("line_no = 1").groupBy("file_path").agg(F.min_by(places, "seq").alias("places"))
     cells = [nonblank(F.get("cells", F.get("places", i))).alias(name) for i, name in enumerate(columns)]
-    return lookup(_record_cells(lines), headers, "file_path").select(*ORIGIN, *cells)
+    return _record_cells(lines).join(materialize(headers), "file_path", "left").select(*ORIGIN, *cells)
 
 
-def json_lines(lines: DataFrame, schema: str) -> Split:
-    """One record per line that is a valid JSON object; other lines are rejected as 'unreadable'."""
+def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
+    """Every line with the fields of its record, and whether it is `unreadable`: not a valid JSON object."""
     record = F.try_variant_get(json_object("line_text"), "$", f"struct<{schema}>")
     parsed = lines.select("*", evaluated_once(record).alias("record"))
-    readable, unreadable = split_rejects(parsed, {"unreadable": "record is null"})
-    return Split(readable.select(*lines.columns, "record.*"), unreadable.drop("record"))
+    return parsed.selectExpr(*lines.columns, "record is null as unreadable", "record.*")
+
+
+def json_lines(lines: DataFrame, schema: str) -> Split:
+    """The records of the readable lines, and the unreadable lines."""
+    readable, unreadable = split_rejects(parse_json_lines(lines, schema), UNREADABLE)
+    return Split(readable.drop("unreadable"), unreadable.select(*lines.columns, "reason"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

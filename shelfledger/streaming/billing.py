@@ -46,18 +46,22 @@ def stream_price_audit(spark: SparkSession, data: Data, out: Out = None, *, ever
 
     def publish(lines: DataFrame, increment: Increment) -> None:
         priced = prices.priced_lines(job.inputs.table("invoices"), lines, job.inputs.table("price_list"))
-        audited = increment.save("audited", prices.with_finding(priced))
+        # Wrong lines are kept one by one and all others only counted, so one reading serves both tables.
+        alert = F.when(F.expr(wrong), F.struct(*priced.columns)).alias("line")
+        audited = prices.with_finding(priced).groupBy("customer_name", "finding", alert).count()
+        audited = increment.save("findings", audited)
         counted = audited.selectExpr(
             "customer_name",
-            "1L as audited_lines",
-            f"bigint(finding is not null and not {wrong}) as unpriced_lines",
-            f"bigint({wrong}) as wrong_lines",
-            f"if({wrong}, qty * (rate - list_rate), null) as excess_billed",
+            "count as audited_lines",
+            f"if(finding is null or {wrong}, 0, count) as unpriced_lines",
+            f"if({wrong}, count, 0) as wrong_lines",
+            "line.qty * (line.rate - line.list_rate) as excess_billed",
         )
         sums = [total(name, dtype).alias(name) for name, dtype in counted.dtypes[1:]]
         so_far = job.tables.read(AUDIT_TOTALS, touching=audited)
         totals = counted.unionByName(so_far).groupBy("customer_name").agg(*sums)
-        increment.publish(totals=increment.upsert(AUDIT_TOTALS, totals), alerts=prices.mispriced(audited.where(wrong)))
+        alerts = prices.mispriced(audited.where(wrong).select("line.*"))
+        increment.publish(totals=increment.upsert(AUDIT_TOTALS, totals), alerts=alerts)
 
     job.run(job.source("invoice_lines"), publish)
     return job.tables.read(AUDIT_TOTALS).withColumn("excess_billed", F.col("excess_billed").cast(DOCUMENT_TOTAL))

@@ -31,7 +31,7 @@ PICK_HISTORY = Table(
 CONTAINER_STATES = Table(
     "states",
     """container string, accepted_picks bigint, wrong_destination bigint, wrong_block bigint,
-       other_refusals bigint, last_seq bigint, destination string, sk_block string, judged_to bigint""",
+       other_refusals bigint, last_seq bigint, destination string, sk_block string, checked_to bigint""",
     key=("container",),
 )
 
@@ -47,13 +47,13 @@ WAITS = Table("waits", "seq bigint, item_request string, destination string, wai
 
 
 def _starting_states(picks: DataFrame, states: DataFrame, containers: DataFrame) -> DataFrame:
-    """Where judging starts for each container that the picks name.
+    """Where checking starts for each container that the picks name.
 
-    One whose new picks all follow those already judged goes on from its state. Any other starts from its
+    One whose new picks all follow those already checked goes on from its state. Any other starts from its
     stored header, and has to `replay` its history if it has one, since a late pick can change later verdicts.
     """
     arrivals = picks.groupBy("container").agg(F.expr("min(seq) as first_new"))
-    known = states.join(arrivals, "container").withColumn("replay", F.expr("first_new <= judged_to"))
+    known = states.join(arrivals, "container").withColumn("replay", F.expr("first_new <= checked_to"))
     stored = containers.selectExpr(
         "doc_name as container",
         *[f"0L as {name}" for name in _VERDICT_COUNTS],
@@ -65,11 +65,11 @@ def _starting_states(picks: DataFrame, states: DataFrame, containers: DataFrame)
     return starts.join(known.select("container", "replay"), "container", "left")
 
 
-def _advanced_states(starts: DataFrame, judged: DataFrame) -> DataFrame:
-    progress = judged.groupBy("container").agg(
+def _advanced_states(starts: DataFrame, checked: DataFrame) -> DataFrame:
+    progress = checked.groupBy("container").agg(
         *[F.expr(f"count_if({verdicts}) as new_{name}") for name, verdicts in _VERDICT_COUNTS.items()],
         picking.last_accepted("seq", "destination", "sk_block").alias("pick"),
-        F.expr("max(seq) as judged_to"),
+        F.expr("max(seq) as checked_to"),
     )
     return starts.join(progress, "container").selectExpr(
         "container",
@@ -77,7 +77,7 @@ def _advanced_states(starts: DataFrame, judged: DataFrame) -> DataFrame:
         "coalesce(pick.seq, last_seq) as last_seq",
         "nvl2(pick, pick.destination, destination) as destination",
         "nvl2(pick, pick.sk_block, sk_block) as sk_block",
-        "judged_to",
+        "checked_to",
     )
 
 
@@ -89,16 +89,16 @@ def stream_pick_validation(spark: SparkSession, data: Data, out: Out = None, *,
         states = job.tables.read(CONTAINER_STATES, touching=picks)
         starts = increment.save("starts", _starting_states(picks, states, job.inputs.table("containers")))
         replayed = job.tables.read(PICK_HISTORY).join(starts.where("replay"), "container", "left_semi")
-        judged = picking.judge_picks(
+        checked = picking.check_picks(
             picks.unionByName(replayed),
             starts.withColumnRenamed("container", "doc_name"),
             job.inputs.table("item_requests"),
             job.inputs.table("item_master"),
         )
-        increment.publish(states=increment.upsert(CONTAINER_STATES, _advanced_states(starts, judged)), picks=picks)
+        increment.publish(states=increment.upsert(CONTAINER_STATES, _advanced_states(starts, checked)), picks=picks)
 
-    job.run(job.source("picks").select(picking.JUDGED_ON), publish)
-    return job.tables.read(CONTAINER_STATES).drop("judged_to")
+    job.run(job.source("picks").select(picking.CHECKED_COLUMNS), publish)
+    return job.tables.read(CONTAINER_STATES).drop("checked_to")
 
 
 def _sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from contextlib import ExitStack
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STARTING = threading.Lock()
+
 Publisher = Callable[[DataFrame, Increment], None]
 
 
@@ -36,7 +41,6 @@ class StreamJob:
     def __init__(self, spark: SparkSession, data: Data, out: Out, name: str, every: str | None, **settings: object):
         self.spark = spark
         self.inputs = Inputs(spark, data)
-        self._stream_session = _stream_session(spark)
         self.tables = Increments(spark, out, name)
         self._trigger = {"availableNow": True} if every is None else {"processingTime": every}
         if settings and not (record := Run(spark, self.tables.folder, "settings", **settings)).published:
@@ -64,7 +68,7 @@ class StreamJob:
             path, file_format = backlog.path("rows"), "parquet"
             stored = self.spark.read.schema(TABLES[table]).parquet(path)
         files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / BACKLOG_BATCHES))
-        reader = self._stream_session.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         return _of_kind(reader.load(path, file_format, TABLES[table]), file_kind)
 
     def run(self, stream: DataFrame, publish: Publisher, mode: str = "append", **side_outputs: DataFrame) -> None:
@@ -87,9 +91,11 @@ class StreamJob:
             writers[name] = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
         with ExitStack() as running:
             queries = []
-            for name, writer in writers.items():
-                queries.append(writer.trigger(**self._trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
-                running.callback(queries[-1].stop)
+            with _settings_for_state(self.spark):
+                for name, writer in writers.items():
+                    query = writer.trigger(**self._trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}")
+                    running.callback(query.stop)
+                    queries.append(query)
             # Waiting on each in turn raises the failure of any of them while the others still run.
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
@@ -110,17 +116,24 @@ def first_copies(lines: DataFrame) -> DataFrame:
     return digested.dropDuplicates(["digest"]).drop("digest")
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a stream to run in, so that settings for state reach no other query."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    # Every state partition commits in every batch, so there is at most one per core. Shuffles without
-    # state are adaptive and still start from the session's number.
-    partitions = shuffle_partitions(spark)
-    session.conf.set("spark.sql.shuffle.partitions", min(partitions, spark.sparkContext.defaultParallelism))
-    adaptive = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
-    return configure(session, STATE_SETTINGS | adaptive)
+@contextmanager
+def _settings_for_state(spark: SparkSession) -> Iterator[None]:
+    """Change the session just while streams start, which is when they take their own copy of its settings."""
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in [*STATE_SETTINGS, _PARTITIONS, _ADAPTIVE_PARTITIONS]}
+        # Every state partition commits in every batch, so there is at most one per core. Shuffles without
+        # state are adaptive and still start from the session's number.
+        partitions = shuffle_partitions(spark)
+        configure(spark, {**STATE_SETTINGS, _ADAPTIVE_PARTITIONS: str(partitions)})
+        spark.conf.set(_PARTITIONS, min(partitions, spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def _of_kind(rows: DataFrame, file_kind: str | None) -> DataFrame:

@@ -17,8 +17,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfledger.expected_results import expected_sql
 from shelfledger.plans.prices import PURCHASE_LIST, RETAIL_LIST
-from shelfledger.reference_sql import reference_sql
 from shelfledger.schemas import JSON_LINES, TABLES
 from shelfledger.sources.filesystem import FileSystem
 
@@ -185,7 +185,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
 
 def assert_matches_sql(result, job, data):
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    assert_same_table(table, duck(data).sql(reference_sql(job)).to_arrow_table())
+    assert_same_table(table, duck(data).sql(expected_sql(job)).to_arrow_table())
 
 
 def assert_settled_clusters(members, expected_rows, size=25, tolerance=0.01):

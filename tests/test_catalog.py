@@ -169,6 +169,9 @@ def test_a_first_load_from_real_files(spark, tmp_path):
     assert [sent["path"] for sent in json_output(variants / "requests")] == [f"/product/{product_id}/variant"]
     assert output(spark, variants / "report", "products_created", "variants_created", "variants_skipped") == [(1, 1, 1)]
 
+    under_own_ids = catalog_loads.first_load_variants(spark, data, assigned_ids=[("007", "app-1"), ("7", "app-2")])
+    assert rows(under_own_ids, "alias", "product_id") == [("007", "app-1"), ("7", None)]
+
 
 def test_waves_take_last_rows_first_and_never_share_a_batch(spread, tables):
     data = tables(input_files=file_lines("new_variants", "alias", "c", "a", "a", "a", "b", "b", '""'))
@@ -192,6 +195,8 @@ def test_patching_bundles_keeps_other_attributes(spark, tables, tmp_path):
     out = tmp_path / "patch_bundle_qty"
     assert snapshot(spark, out / "variants") == {"v": tagged({"productId": "p", "bundleQty": 6, "barcode": "001"})["M"]}
     assert output(spark, out / "quarantine", "line_no", "reason") == [(4, "bad_bundle_qty"), (5, "no_variant")]
+    [sent] = json_output(out / "requests")
+    assert sent == {"method": "PUT", "path": "/product/p/variant/v", "body": {"bundleQty": 6}}
 
 
 def test_showing_products_sends_only_the_two_flags(spark, tables, tmp_path):

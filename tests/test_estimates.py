@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfledger import Locations
+from shelfledger.expected_results import expected_sql
 from shelfledger.jobs import invoices, models, stores, uploads
-from shelfledger.reference_sql import reference_sql
 from shelfledger.sources.inputs import Inputs
 from tests.awkward import awkward_tables
 from tests.support import assert_settled_clusters, duck, file_lines, output, rows
@@ -69,7 +69,7 @@ def test_the_forecast_does_not_see_its_own_week(spark, small):
 def test_road_estimates_halve_the_error_of_a_straight_line(spark, test_data, tmp_path):
     data = str(test_data / "sf0.1")
     estimates = models.estimate_road_distances(spark, data, tmp_path)
-    cells = f"SELECT source_seq, destination_seq, road_km FROM ({reference_sql('store_distance_matrix')})"
+    cells = f"SELECT source_seq, destination_seq, road_km FROM ({expected_sql('store_distance_matrix')})"
     located = duck(data).execute(f"{cells} WHERE great_circle_km IS NOT NULL ORDER BY ALL").fetchall()
     assert rows(estimates, "source_seq", "destination_seq", "road_km") == located
     held_out = rows(estimates.where("row_use = 'test'"), "road_km", "great_circle_km", "estimated_km")
@@ -111,7 +111,7 @@ def test_a_pick_is_scored_without_its_outcome(spark, small):
 
 
 def assert_good_territories(spark, data):
-    placed = f"SELECT seq, lat, lng FROM ({reference_sql('locations')}) WHERE on_globe AND location IS NOT NULL"
+    placed = f"SELECT seq, lat, lng FROM ({expected_sql('locations')}) WHERE on_globe AND location IS NOT NULL"
     points = {seq: point for seq, *point in duck(data).execute(placed).fetchall()}
     found = rows(stores.store_territories(spark, data))
     assert_settled_clusters([(path, *points[seq], *territory) for seq, path, _, *territory in found], len(points))

@@ -88,6 +88,12 @@ def test_a_very_long_quoted_cell_is_read_whole(spark):
     assert evaluate(spark, text.csv_cells("x"), ['1,"' + cell.replace('"', '""') + '",2']) == [["1", cell, "2"]]
 
 
+def test_a_very_long_json_line_is_read_whole(spark):
+    elements = """repeat('{"name":"a product with a long name"},', 600000)"""
+    line = spark.sql(f"""select concat('{{"data":[', {elements}, 'null]}}') as x""")
+    assert line.select(F.size(F.variant_get(text.json_object("x"), "$.data", "array<string>"))).first()[0] == 600_001
+
+
 def test_only_one_complete_object_is_readable_json(spark):
     # Deliberately broken texts, made up for the test.
     broken = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1},{"a":2}', "{'a':1}", "[{}]", "null", "1", "", None]

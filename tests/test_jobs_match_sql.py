@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from shelfledger.cli import all_jobs
-from shelfledger.reference_sql import statements
+from shelfledger.expected_results import statements
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_same_table, write_tables
 

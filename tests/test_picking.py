@@ -2,7 +2,7 @@ import pytest
 
 from shelfledger import Locations
 from shelfledger.jobs import picking
-from shelfledger.plans.picking import judge_picks
+from shelfledger.plans.picking import check_picks
 from shelfledger.sources.inputs import Inputs
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, file_lines, output, rows
@@ -43,8 +43,8 @@ def test_checks_are_made_in_order_and_only_accepted_picks_bind(spark, tables, tm
 def test_a_container_cut_into_parts_gets_the_same_verdicts(spread, tables):
     data = tables(**awkward_tables(seed=2))
     inputs = map(Inputs(spread, data).table, ("picks", "containers", "item_requests", "item_master"))
-    judged = judge_picks(*inputs, part_rows=16).select("seq", "container", "item_request", "verdict")
-    assert_matches_sql(judged, "validate_picks", data)
+    checked = check_picks(*inputs, part_rows=16).select("seq", "container", "item_request", "verdict")
+    assert_matches_sql(checked, "validate_picks", data)
 
 
 @pytest.mark.parametrize("calls, repick_uses, quantity", [(1, "qty", 7), (2, "qty", 10), (2, "picked", 7)])

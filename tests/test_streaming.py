@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -111,6 +113,20 @@ def test_real_files_are_landed_once_and_streamed_as_they_come(spark, tmp_path):
     assert output(spark, tmp_path / "stream_order_item_upserts/quarantine", "seq", "reason") == [(3, "bad_quantity")]
 
 
+def test_a_continuous_stream_runs_until_it_is_stopped_and_leaves_the_session_as_it_was(spark, small, tmp_path):
+    settings = spark.conf.getAll
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(billing.stream_daily_billing, spark, small, tmp_path, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        query.processAllAvailable()
+        still_running = not running.done()
+        query.stop()
+    assert still_running and spark.conf.getAll == settings
+    assert_matches_sql(running.result(), "stream_daily_billing", small)
+
+
 def test_a_stream_refuses_to_carry_on_under_other_settings(spark, small, tmp_path):
     billing.stream_daily_billing(spark, small, tmp_path)
     with pytest.raises(FileExistsError, match="other settings"):
