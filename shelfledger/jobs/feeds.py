@@ -31,15 +31,15 @@ def product_sku_feed(spark: SparkSession, data: Data, out: Out = None) -> DataFr
 def variant_sku_feed(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
     """One warehouse-system SKU per variant, described by its product's name.
 
-    Publishes the table `skus`, the same as JSON lines in `feed`, and orphaned variants in `quarantine`.
+    Publishes the SKUs as JSON lines in `feed`, and variants without a product in `quarantine`.
     """
     inputs = Inputs(spark, data)
     run = Run(spark, out, "variant_sku_feed", inputs=inputs)
     if not run.published:
         described = run.save("variants", feeds.variant_skus(inputs.items("variants"), inputs.items("products")))
         skus, orphans = feeds.with_product(described.drop("seq"))
-        run.publish(skus=skus, feed=JsonLines(skus), quarantine=orphans)
-    return run.read("skus")
+        run.publish(feed=JsonLines(skus), quarantine=orphans)
+    return feeds.with_product(run.read("variants").drop("seq")).accepted
 
 
 def sku_upload_batches(

@@ -1,4 +1,4 @@
-"""The few inherently sequential steps, each run on one bounded piece of data that Spark has partitioned.
+"""The few steps that Spark has no operator for, each run on one bounded piece of data that it has partitioned.
 
 They take and return Arrow data, and travel with the job, so executors need not have this package.
 """
@@ -13,6 +13,7 @@ from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +27,13 @@ def _rows(data: pa.RecordBatch | pa.Table, *columns: str) -> Iterator[tuple]:
     return zip(*(data.column(name).to_pylist() for name in columns))
 
 
+def thin_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Keep one row per `_identity` within each batch."""
+    for batch in batches:
+        identities = batch.column("_identity")
+        yield batch.take(pc.index_in(pc.unique(identities), identities))
+
+
 def trace_bindings(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add `bound`, the state that each event meets. Events arrive part by part, in order."""
     current = state = None

@@ -60,13 +60,30 @@ def distance_matrix(records: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def _with_regions(legs: DataFrame, stores: DataFrame) -> DataFrame:
+    """Legs under each `file_path` that could hold both their ends.
+
+    They follow the end that is in fewer regions, so a hub that every region lists does not multiply its legs.
+    """
+    homes = stores.select("file_path", "location").distinct()
+    reach = homes.groupBy("location").count()
+    counted = lookup(legs, reach.toDF("source", "source_regions"), "source", "inner")
+    counted = lookup(counted, reach.toDF("destination", "destination_regions"), "destination", "inner")
+    rarer_end = "if(source_regions <= destination_regions, source, destination) as location"
+    return counted.selectExpr(*legs.columns, rarer_end).join(homes, "location").drop("location")
+
+
 def answered_cells(records: DataFrame, answers: DataFrame) -> DataFrame:
     """Just the cells of the matrix that have an answer, reached from the answers rather than by listing all."""
-    stores = with_coordinates(records)
+    stores = materialize(with_coordinates(records))
     sources = stores.toDF("source_seq", "file_path", "source", "lat", "lng")
     destinations = stores.toDF("destination_seq", "file_path", "destination", "to_lat", "to_lng")
-    cells = road_legs(answers).join(sources, "source").join(destinations, ["file_path", "destination"])
-    return cells.withColumn("great_circle_km", great_circle_km("lat", "lng", "to_lat", "to_lng"))
+    return (
+        _with_regions(road_legs(answers), stores)
+        .join(sources, ["file_path", "source"])
+        .join(destinations, ["file_path", "destination"])
+        .withColumn("great_circle_km", great_circle_km("lat", "lng", "to_lat", "to_lng"))
+    )
 
 
 def pending_lookups(records: DataFrame, answers: DataFrame) -> DataFrame:
@@ -74,9 +91,8 @@ def pending_lookups(records: DataFrame, answers: DataFrame) -> DataFrame:
     first_seen = records.where("location is not null").groupBy("file_path", "location").agg(F.expr("min(seq) as seq"))
     stores = materialize(numbered_within(first_seen, "file_path", "seq", "no").select("file_path", "location", "no"))
     stops = (
-        answers.select(LEG)
-        .distinct()
-        .join(stores.toDF("file_path", "source", "source_no"), "source")
+        _with_regions(answers.select(LEG).distinct(), stores)
+        .join(stores.toDF("file_path", "source", "source_no"), ["file_path", "source"])
         .join(stores.toDF("file_path", "destination", "destination_no"), ["file_path", "destination"])
         .groupBy("file_path")
         .agg(F.expr("max(struct(source_no, destination_no)) as stop"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -64,3 +64,8 @@ class FileSystem:
         system.mkdirs(resolved)
         system.deleteOnExit(resolved)
         return folder
+
+
+def file_count(table: DataFrame) -> int:
+    """How many files a table is read from, without fetching their names."""
+    return len(table._jdf.inputFiles())

@@ -30,13 +30,17 @@ class Increments:
         self.spark = spark
         self.folder = f"{output_root(spark, out)}/{name}"
         self._files = FileSystem(spark)
+        self._count = sum(name.isdigit() for name in self._files.children(self.folder))
 
-    def published(self) -> list[int]:
-        return sorted(int(name) for name in self._files.children(self.folder) if name.isdigit())
+    def published(self) -> int:
+        """How many increments there are. They are numbered from 0, without gaps."""
+        while self._files.exists(f"{self.folder}/{_folder_name(self._count)}"):
+            self._count += 1
+        return self._count
 
     def begin(self, number: int | None = None) -> Increment:
         """The increment of the given number, or else the next one."""
-        return Increment(self, max(self.published(), default=-1) + 1 if number is None else number)
+        return Increment(self, self.published() if number is None else number)
 
     def pattern(self, table: Table) -> str:
         """A path under which any Spark reader finds all published rows of an appended table."""
@@ -44,12 +48,11 @@ class Increments:
 
     def read(self, table: Table, touching: DataFrame | None = None) -> DataFrame:
         """A table as published so far; of a keyed table, optionally just the keys that occur in `touching`."""
-        numbers = self.published()
-        if not numbers:
+        last = self.published() - 1
+        if last < 0:
             return self.spark.createDataFrame([], table.schema).where("false")
-        if table.key:
-            numbers = [number for number in numbers if number >= numbers[-1] - numbers[-1] % COMPACT_EVERY]
-        paths = [f"{self.folder}/{_folder_name(number)}/{table.name}" for number in numbers]
+        first = last - last % COMPACT_EVERY if table.key else 0
+        paths = [f"{self.folder}/{_folder_name(number)}/{table.name}" for number in range(first, last + 1)]
         if not table.key:
             return self.spark.read.schema(table.schema).parquet(*paths)
 

@@ -40,7 +40,8 @@ def update_items(stored: DataFrame, updates: DataFrame, table: str, *, inside: b
     """The next snapshot, with some attributes of some items set and everything else kept.
 
     `updates` has one row per key and a column per attribute. If it has an array `changed`, only the
-    attributes listed there are set. With `inside`, map attributes are merged rather than replaced.
+    attributes listed there are set. With `inside`, map attributes are merged rather than replaced. An item
+    whose attributes are unreadable has none to keep.
     """
     patch = _tagged_columns(updates, table)
     if "changed" in updates.columns:

@@ -14,7 +14,7 @@ from shelfledger.schemas import QTY, QTY_TOTAL
 from shelfledger.sources.increments import Increment, Table
 from shelfledger.sources.inputs import Data
 from shelfledger.sources.outputs import Out
-from shelfledger.streaming.runner import StreamJob
+from shelfledger.streaming.runner import StreamJob, first_copies
 
 _VERDICT_COUNTS = {
     "accepted_picks": picking.ACCEPTED,
@@ -129,11 +129,9 @@ def stream_picker_sessions(
     then rebuilt from the slots of the pickers in a batch, so a late pick may join two sessions into one.
     """
     job = StreamJob(spark, data, out, "stream_picker_sessions", every, gap_minutes=gap_minutes)
+    picks = job.source("picks").where("picker is not null").select("seq", "picker", "picked_at", "qty", "picked")
     slots = (
-        job.source("picks")
-        .where("picker is not null")
-        .select("seq", "picker", "picked_at", "qty", "picked")
-        .dropDuplicates(["seq"])
+        first_copies(picks, "seq")
         .groupBy("picker", F.window("picked_at", f"{gap_minutes:d} minutes")["start"].alias("slot"))
         .agg(
             F.expr("min(picked_at) as first_pick"),
@@ -185,7 +183,7 @@ def stream_request_pick_delay(
     """
     job = StreamJob(spark, data, out, "stream_request_pick_delay", every, within_hours=within_hours)
     requests = job.source("item_requests").selectExpr("doc_name as item_request", "creation", "destination")
-    picks = job.source("picks").select("seq", "item_request", "picked_at").dropna().dropDuplicates(["seq"])
+    picks = first_copies(job.source("picks").select("seq", "item_request", "picked_at").dropna(), "seq")
 
     def publish(batch: DataFrame, increment: Increment) -> None:
         new = increment.save(ARRIVALS.name, batch)

@@ -10,15 +10,17 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.operators import kernels
 from shelfledger.schemas import TABLES
 from shelfledger.session import configure, shuffle_partitions
-from shelfledger.sources.filesystem import FileSystem
+from shelfledger.sources.filesystem import FileSystem, file_count
 from shelfledger.sources.increments import Increment, Increments
 from shelfledger.sources.inputs import Data, Inputs, table_format
 from shelfledger.sources.outputs import InPieces, Out, Run
 
-# A backlog is worked off in about this many micro-batches, so that a stop does not lose all progress.
+# A backlog is worked off in several micro-batches of limited size, so that a stop does not lose all progress.
 BACKLOG_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 # Without watermarks state only grows, so it is kept on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -67,10 +69,14 @@ class StreamJob:
                 backlog.publish(rows=InPieces(rows, math.ceil(rows.count() / BACKLOG_BATCHES)))
             path, file_format = backlog.path("rows"), "parquet"
             stored = self.spark.read.schema(TABLES[table]).parquet(path)
-        files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / BACKLOG_BATCHES))
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch(stored))
         return _of_kind(reader.load(path, file_format, TABLES[table]), file_kind)
 
+    def _files_per_batch(self, backlog: DataFrame) -> int:
+        if "processingTime" in self._trigger:
+            return MAX_FILES_PER_BATCH
+        return min(math.ceil(file_count(backlog) / BACKLOG_BATCHES) or 1, MAX_FILES_PER_BATCH)
+
     def run(self, stream: DataFrame, publish: Publisher, mode: str = "append", **side_outputs: DataFrame) -> None:
         """Hand each micro-batch to `publish`, with the increment that bears the batch's number.
 
@@ -110,10 +116,19 @@ class StreamJob:
         return self.tables.read(table)
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
-    """A stream of lines in which each text passes once, ever. The state holds a digest per line."""
-    digested = lines.selectExpr("seq", "line_text", "unhex(sha2(line_text, 256)) as digest")
-    return digested.dropDuplicates(["digest"]).drop("digest")
+def first_copies(stream: DataFrame, identity: str) -> DataFrame:
+    """A stream in which each value of the SQL expression `identity` passes once, ever.
+
+    Streaming deduplication shuffles every copy to the task that holds its state, so copies are first
+    thinned out where they are read.
+    """
+    keyed = stream.withColumn("_identity", F.expr(identity))
+    return keyed.mapInArrow(kernels.thin_copies, keyed.schema).dropDuplicates(["_identity"]).drop("_identity")
+
+
+def new_lines(lines: DataFrame) -> DataFrame:
+    """A stream of lines without those that are sent again. The state holds a digest per line."""
+    return first_copies(lines.select("seq", "line_text"), "unhex(sha2(line_text, 256))")
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from shelfledger.schemas import QTY, QTY_TOTAL
 from shelfledger.sources.increments import Increment, Table
 from shelfledger.sources.inputs import Data
 from shelfledger.sources.outputs import Out
-from shelfledger.streaming.runner import StreamJob, first_copies
+from shelfledger.streaming.runner import StreamJob, new_lines
 
 LEDGER = Table(
     "ledger",
@@ -60,5 +60,5 @@ def stream_bin_balances(spark: SparkSession, data: Data, out: Out = None, *, eve
             quarantine=stacked(rejected, without_bin.drop("opening")),
         )
 
-    job.run(first_copies(job.source("input_files", "movements")), publish)
+    job.run(new_lines(job.source("input_files", "movements")), publish)
     return job.tables.read(BALANCES)

@@ -13,7 +13,7 @@ from shelfledger.sources.files import csv_by_position, json_lines
 from shelfledger.sources.increments import Table
 from shelfledger.sources.inputs import Data
 from shelfledger.sources.outputs import Out
-from shelfledger.streaming.runner import StreamJob, first_copies
+from shelfledger.streaming.runner import StreamJob, new_lines
 
 ORDER_ITEMS = Table(
     "order_items",
@@ -54,7 +54,7 @@ def stream_request_failure_alerts(
     """Count each upload job's requests and failures in `windows`, with an alert where many of them fail."""
     settings = {"window": window, "min_requests": min_requests, "failure_share": failure_share}
     job = StreamJob(spark, data, out, "stream_request_failure_alerts", every, **settings)
-    attempts = json_lines(first_copies(job.source("input_files", "responses")), JSON_LINES["responses"]).accepted
+    attempts = json_lines(new_lines(job.source("input_files", "responses")), JSON_LINES["responses"]).accepted
     requests, failures = F.col("requests"), F.col("failures")
     windows = (
         attempts.withColumn("started", from_epoch_millis("started_ms"))

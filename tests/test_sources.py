@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -98,3 +99,8 @@ def test_the_command_line_describes_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.all_jobs())
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in cli.all_jobs() if f"| `{name}` |" not in readme] == []

@@ -34,11 +34,11 @@ def deliver(spark, tables, tmp_path):
 def test_a_stream_survives_stops_on_either_side_of_publishing(spark, small, tmp_path, name):
     with crash_at_publishing("00000001"):
         STREAMS[name](spark, small, tmp_path)
-    assert Increments(spark, tmp_path, name).published() == [0]
+    assert Increments(spark, tmp_path, name).published() == 1
     with crash_at_publishing("00000001", after=True):
         STREAMS[name](spark, small, tmp_path)
     assert_matches_sql(STREAMS[name](spark, small, tmp_path), name, small)
-    assert Increments(spark, tmp_path, name).published() == [0, 1, 2]
+    assert Increments(spark, tmp_path, name).published() == 3
 
 
 def test_every_wrong_line_is_alerted_once(spark, small, tmp_path):
