@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.operators.rejects import stacked
+from shelfledger.operators.unions import stacked
 from shelfledger.plans import catalog, mirror
 from shelfledger.sources.inputs import Data, Inputs, Source
 from shelfledger.sources.outputs import JsonLines, Out, Run, output_root
@@ -122,7 +122,7 @@ def variant_requests(spark: SparkSession, data: Data, out: Out = None) -> DataFr
     if not run.published:
         requests = mirror.variant_requests(_variant_changes(inputs))
         requests = run.save("requests", requests.selectExpr("erp_id", "method", "path", "to_json(body) as body"))
-        run.publish(outbox=JsonLines(requests.selectExpr("erp_id", "method", "path", "parse_json(body) as body")))
+        run.publish(outbox=JsonLines(requests, verbatim="body"))
     return run.read("requests")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger import defaults
-from shelfledger.operators.rejects import stacked
+from shelfledger.operators.unions import stacked
 from shelfledger.plans import catalog_loads
 from shelfledger.plans.mirror import VARIANT_ATTRIBUTES
 from shelfledger.schemas import JSON_LINES

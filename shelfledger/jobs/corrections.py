@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger import defaults
-from shelfledger.operators.rejects import stacked
+from shelfledger.operators.unions import stacked
 from shelfledger.plans import correction_logs, corrections, prices
 from shelfledger.session import materialize
 from shelfledger.sources.inputs import Data, Inputs

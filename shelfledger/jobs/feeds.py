@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger import defaults
-from shelfledger.operators.rejects import stacked
+from shelfledger.operators.unions import stacked
 from shelfledger.plans import feeds
 from shelfledger.session import concurrently
 from shelfledger.sources.inputs import Data, Inputs
@@ -77,8 +77,8 @@ def sku_upload_batches(
             return feeds.upload_batches(saved, warehouse, *pace[feed]).select(F.lit(feed).alias("feed"), "*")
 
         batches = run.save("batches", stacked(*concurrently(spark, packed, skus)))
-        bodies = batches.selectExpr("feed", "run_no", "batch_no", "parse_json(body) as body")
-        run.publish(bodies=JsonLines(bodies), runs=feeds.resume_points(batches))
+        bodies = JsonLines(batches.select("feed", "run_no", "batch_no", "body"), verbatim="body")
+        run.publish(bodies=bodies, runs=feeds.resume_points(batches))
     return run.read("batches").drop("body")
 
 

@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.rejects import stacked
+from shelfledger.operators.unions import stacked
 from shelfledger.plans import keyed_tables
 from shelfledger.schemas import NATURAL_KEYS
 from shelfledger.session import concurrently

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +25,3 @@ def split_by_reason(df: DataFrame) -> Split:
 def split_rejects(df: DataFrame, faults: Mapping[str, Column | str]) -> Split:
     """Reject each row for the first of `faults` that holds."""
     return split_by_reason(df.withColumn("reason", first_label(faults)))
-
-
-def stacked(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames, by column name; a column that a frame lacks is null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

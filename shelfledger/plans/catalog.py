@@ -13,7 +13,8 @@ from shelfledger.functions.columns import all_labels
 from shelfledger.functions.numbers import plain_number
 from shelfledger.operators.graph import connected_components
 from shelfledger.operators.joins import flag_listed, listed, lookup
-from shelfledger.operators.rejects import Split, split_rejects, stacked
+from shelfledger.operators.rejects import Split, split_rejects
+from shelfledger.operators.unions import stacked
 from shelfledger.session import materialize
 
 # A store may always order this many bundles: one of a dear variant, three of any other.

@@ -10,8 +10,9 @@ from shelfledger.functions.text import request, url_path
 from shelfledger.operators.changes import update_from
 from shelfledger.operators.dedupe import keep_last, superseded
 from shelfledger.operators.joins import flag_listed, lookup
-from shelfledger.operators.rejects import Split, split_rejects, stacked
+from shelfledger.operators.rejects import Split, split_rejects
 from shelfledger.operators.sequencing import batch_of, numbered, numbered_within
+from shelfledger.operators.unions import stacked
 from shelfledger.plans.mirror import PRODUCT_BODY, VARIANT_ATTRIBUTES, VARIANT_COLUMNS, new_product_id
 from shelfledger.schemas import MONEY
 

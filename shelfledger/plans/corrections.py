@@ -16,9 +16,11 @@ from shelfledger.functions.columns import first_label, stable_id
 from shelfledger.functions.numbers import document_total, total
 from shelfledger.operators.graph import chain_roots
 from shelfledger.operators.nesting import ordered_list
-from shelfledger.operators.rejects import Split, stacked
+from shelfledger.operators.rejects import Split
+from shelfledger.operators.unions import stacked
+from shelfledger.plans.invoices import submitted
 from shelfledger.plans.prices import WRONG_PRICE, priced_lines, with_finding
-from shelfledger.schemas import DOCUMENT_TOTAL, MONEY_TOTAL, SUBMITTED
+from shelfledger.schemas import DOCUMENT_TOTAL, MONEY_TOTAL
 
 # The note by which a correcting document names its type and its original, and the pattern that reads it.
 NOTE_FORMAT = "Wrong Price Adjust %s of [%s]"
@@ -139,7 +141,7 @@ def _adjustments(invoices: DataFrame) -> DataFrame:
 
 def unpaired_adjustments(invoices: DataFrame) -> DataFrame:
     """Originals that have submitted adjustments, but not exactly one credit note and one invoice."""
-    posted = _adjustments(invoices.where(f"docstatus = {SUBMITTED}")).groupBy("original")
+    posted = _adjustments(submitted(invoices)).groupBy("original")
     counted = posted.agg(
         F.expr("count_if(doc_type = 'CN') as credit_notes"),
         F.expr("count_if(doc_type = 'SI') as sales_invoices"),

@@ -12,9 +12,11 @@ from shelfledger.functions.columns import first_label
 from shelfledger.functions.numbers import document_total, total
 from shelfledger.operators.changes import update_from
 from shelfledger.operators.nesting import with_children
-from shelfledger.operators.rejects import Split, stacked
+from shelfledger.operators.rejects import Split
 from shelfledger.operators.sequencing import numbered
-from shelfledger.plans.prices import OFF_LIST_PRICE, UNPRICED, with_header, with_list_prices
+from shelfledger.operators.unions import stacked
+from shelfledger.plans.invoices import submitted, submitted_sales, with_header
+from shelfledger.plans.prices import OFF_LIST_PRICE, UNPRICED, with_list_prices
 from shelfledger.plans.tax import retail_net_total
 from shelfledger.schemas import DOCUMENT_TOTAL, MONEY, MONEY_TOTAL, QTY_TOTAL, SUBMITTED
 
@@ -125,9 +127,9 @@ def newest_flagged(notes: DataFrame, flag: int) -> DataFrame:
 
 def billing_differences(notes: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Items of submitted notes that were billed in another quantity than was delivered."""
-    notes = notes.where(f"docstatus = {SUBMITTED}")
+    notes = submitted(notes)
     delivered = notes.selectExpr("doc_name", "inline(arrays_zip(note_lines.item_code, note_lines.qty))")
-    sales = invoices.where(f"docstatus = {SUBMITTED} and is_return = 0 and delivery_challan is not null")
+    sales = submitted_sales(invoices).where("delivery_challan is not null")
     billed = with_header(lines, sales, "delivery_challan").select("delivery_challan", "item_code", "qty")
     # One grouping over both sides stands in for a full outer join, and matches null items as well.
     quantities = (
@@ -149,7 +151,7 @@ def billing_differences(notes: DataFrame, invoices: DataFrame, lines: DataFrame)
 def fill_rates(requests: DataFrame, notes: DataFrame, zone: str) -> DataFrame:
     """Per store and local week, how much of what was requested has been delivered. Excess does not count."""
     delivered = (
-        notes.where(f"docstatus = {SUBMITTED}")
+        submitted(notes)
         .selectExpr("inline(arrays_zip(note_lines.item_request, note_lines.qty)) as (doc_name, qty)")
         .where("qty > 0")
         .groupBy("doc_name")

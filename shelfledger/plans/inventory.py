@@ -15,8 +15,8 @@ from shelfledger.operators.changes import put
 from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.rejects import Split
 from shelfledger.operators.sequencing import numbered
-from shelfledger.plans.prices import with_header
-from shelfledger.schemas import QTY_TOTAL, SHELF, SUBMITTED
+from shelfledger.plans.invoices import submitted, with_header
+from shelfledger.schemas import QTY_TOTAL, SHELF
 from shelfledger.sources.keyvalue import put_items
 
 _KEY = ["variant_id", "warehouse"]
@@ -86,7 +86,7 @@ def days_of_cover(
 ) -> DataFrame:
     """For how many days each item's shelf stock lasts at its pace of net sales in a window of whole days."""
     first_day, end_day = map(date.fromisoformat, window)
-    recent = invoices.where(f"docstatus = {SUBMITTED}").where(in_window("creation", window, zone))
+    recent = submitted(invoices).where(in_window("creation", window, zone))
     sold = with_header(lines, recent).groupBy("item_code").agg(F.expr("sum(qty) as sold"))
     shelves = bins.groupBy("item_code").agg(total(SHELF, QTY_TOTAL).alias("shelf_qty"))
     cover = f"{(end_day - first_day).days} * double(greatest(shelf_qty, 0)) / double(sold)"

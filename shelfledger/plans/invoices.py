@@ -11,8 +11,6 @@ from shelfledger.functions.numbers import total
 from shelfledger.operators.joins import listed
 from shelfledger.operators.nesting import with_children
 from shelfledger.operators.sequencing import batch_of, numbered, preceding
-from shelfledger.plans.prices import with_header
-from shelfledger.plans.tax import submitted_sales
 from shelfledger.schemas import MONEY_TOTAL, SUBMITTED
 from shelfledger.session import materialize
 
@@ -20,6 +18,19 @@ from shelfledger.session import materialize
 SKETCH_BITS = 14
 
 
+def submitted(documents: DataFrame) -> DataFrame:
+    return documents.where(f"docstatus = {SUBMITTED}")
+
+
+def submitted_sales(invoices: DataFrame) -> DataFrame:
+    return submitted(invoices).where("is_return = 0")
+
+
+def with_header(lines: DataFrame, invoices: DataFrame, *columns: str) -> DataFrame:
+    """The lines of the given invoices, with some of their header's columns."""
+    return lines.join(invoices.selectExpr("doc_name as parent", *columns), "parent")
+
+
 def nested_documents(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Every invoice with its lines in order."""
     headers = invoices.select("doc_name", "customer_name", "creation", "is_return")
@@ -83,7 +94,7 @@ def double_posts(invoices: DataFrame, lines: DataFrame, within_seconds: int) ->
     """
     contents = lines.groupBy(F.expr("parent as doc_name")).agg(_content_fingerprint(1), _content_fingerprint(2))
     twins, order = ["customer_name", "is_return", "content_1", "content_2"], ["creation", "doc_name"]
-    documents = invoices.where(f"docstatus = {SUBMITTED} and customer_name is not null").join(contents, "doc_name")
+    documents = submitted(invoices).where("customer_name is not null").join(contents, "doc_name")
     documents = materialize(documents.select(*twins, *order, "grand_total"))
     repeated = listed(documents, documents.groupBy(*twins).count().where("count > 1"), twins)
     return (
@@ -96,7 +107,7 @@ def double_posts(invoices: DataFrame, lines: DataFrame, within_seconds: int) ->
 
 def statements(invoices: DataFrame) -> DataFrame:
     """Each customer's submitted documents in order, with a running balance."""
-    entries = invoices.where(f"docstatus = {SUBMITTED} and customer_name is not null").selectExpr(
+    entries = submitted(invoices).where("customer_name is not null").selectExpr(
         "doc_name", "customer_name", "creation", "coalesce(grand_total, 0) as amount"
     )
     earlier = {"entries_before": (F.sum, "1"), "balance_before": (F.sum, "amount")}

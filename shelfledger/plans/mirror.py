@@ -13,7 +13,8 @@ from shelfledger.functions.text import request, sparse_body, url_path
 from shelfledger.operators.changes import apply_changes, diff, put, update_from
 from shelfledger.operators.dedupe import keep_last, superseded
 from shelfledger.operators.joins import lookup
-from shelfledger.operators.rejects import Split, stacked
+from shelfledger.operators.rejects import Split
+from shelfledger.operators.unions import stacked
 from shelfledger.sources.keyvalue import put_items, update_items
 
 # Categories are curated in the app, so they are sent on creation and never compared.

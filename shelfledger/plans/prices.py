@@ -9,7 +9,8 @@ from shelfledger.functions.columns import all_labels, first_label
 from shelfledger.functions.numbers import document_total, number
 from shelfledger.operators.dedupe import top_per_group
 from shelfledger.operators.joins import flag_listed, lookup
-from shelfledger.schemas import MONEY, SUBMITTED
+from shelfledger.plans.invoices import submitted, with_header
+from shelfledger.schemas import MONEY
 
 # The two price lists: what a store pays, and what its shoppers pay.
 PURCHASE_LIST = "Franchisee Purchase Price"
@@ -60,11 +61,6 @@ def with_item_prices(rows: DataFrame, price_list: DataFrame, item_code: str) ->
     return own.withColumns(fallbacks).drop("default")
 
 
-def with_header(lines: DataFrame, invoices: DataFrame, *columns: str) -> DataFrame:
-    """The lines of the given invoices, with some of their header's columns."""
-    return lines.join(invoices.selectExpr("doc_name as parent", *columns), "parent")
-
-
 def priced_lines(invoices: DataFrame, lines: DataFrame, price_list: DataFrame) -> DataFrame:
     """The lines of the given invoices, with their customer's list prices beside the billed ones."""
     billed = lines.select("line_id", "parent", "idx", "item_code", "qty", "rate", "retail_rate")
@@ -86,9 +82,9 @@ def mispriced(priced: DataFrame) -> DataFrame:
 
 def top_overbilled(invoices: DataFrame, lines: DataFrame, price_list: DataFrame, top: int) -> DataFrame:
     """Each store's most overcharged items. Undercharges and returns offset the excess."""
-    submitted = invoices.where(f"docstatus = {SUBMITTED} and customer_name is not null")
+    billed = submitted(invoices).where("customer_name is not null")
     excess = (
-        priced_lines(submitted, lines, price_list)
+        priced_lines(billed, lines, price_list)
         .where("qty is not null and rate != list_rate")
         .groupBy("customer_name", "item_code")
         .agg(F.expr("count(*) as wrong_lines"), document_total("qty * (rate - list_rate)").alias("excess"))

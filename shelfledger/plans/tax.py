@@ -11,8 +11,9 @@ from shelfledger.functions.numbers import net_of_tax, number, total
 from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.rejects import Split, split_rejects
-from shelfledger.plans.prices import with_header, with_item_prices
-from shelfledger.schemas import MONEY, MONEY_TOTAL, QTY, SUBMITTED
+from shelfledger.plans.invoices import submitted, submitted_sales, with_header
+from shelfledger.plans.prices import with_item_prices
+from shelfledger.schemas import MONEY, MONEY_TOTAL, QTY
 
 RETAIL_TOTALS = ["retail_net_total", "retail_total_taxes_and_charges", "retail_grand_total", "retail_discount_amount"]
 
@@ -21,10 +22,6 @@ _UNUSABLE_LINE = """qty is null or retail_rate is null or amount is null or net_
                     or gst_percentage is null or gst_percentage = -100"""
 
 
-def submitted_sales(invoices: DataFrame) -> DataFrame:
-    return invoices.where(f"docstatus = {SUBMITTED} and is_return = 0")
-
-
 def retail_net_total() -> Column:
     """The lines' retail value without tax. It is summed in fixed point, so row order cannot change it."""
     return F.sum(net_of_tax("qty * retail_rate", "gst_percentage").cast("decimal(38,12)")).cast("double")
@@ -72,7 +69,7 @@ def retail_line_values(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def tax_rate_mismatches(invoices: DataFrame, lines: DataFrame, item_master: DataFrame) -> DataFrame:
     """Per item and billed rate, the submitted lines taxed at another rate than the item's, and the tax due."""
     billed = (
-        with_header(lines.where(_HAS_VALUES), invoices.where(f"docstatus = {SUBMITTED}"))
+        with_header(lines.where(_HAS_VALUES), submitted(invoices))
         .groupBy("item_code", F.expr("gst_percentage as billed_percentage"))
         .agg(
             F.expr("count(*) as line_count"),
@@ -124,7 +121,7 @@ def tax_by_period(invoices: DataFrame, lines: DataFrame, zone: str) -> DataFrame
     """Taxable value and tax by local month, warehouse and rate, with subtotals at each level."""
     levels = ["tax_month", "source_warehouse", "gst_percentage"]
     month = F.date_format(local_date("creation", zone), "yyyy-MM")
-    headers = invoices.where(f"docstatus = {SUBMITTED}").withColumn("tax_month", month)
+    headers = submitted(invoices).withColumn("tax_month", month)
     # Rolling up the finest groups spares copying every line once per level.
     finest = (
         with_header(lines.where(_HAS_VALUES), headers, *levels[:2])

@@ -37,12 +37,21 @@ _CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class JsonLines:
-    """An output of one JSON object per row, in which nulls stay visible."""
+    """An output of one JSON object per row, in which nulls stay visible.
+
+    `verbatim` names a column that holds JSON text already, and is written as it is.
+    """
 
     rows: DataFrame
+    verbatim: str | None = None
 
     def write(self, path: str) -> None:
-        self.rows.write.json(path, ignoreNullFields=False)
+        if self.verbatim is None:
+            self.rows.write.json(path, ignoreNullFields=False)
+            return
+        others = F.struct(*[name for name in self.rows.columns if name != self.verbatim])
+        rest = F.substr(F.to_json(others, {"ignoreNullFields": "false"}), F.lit(2))
+        self.rows.select(F.concat(F.lit(f'{{"{self.verbatim}":'), self.verbatim, F.lit(","), rest)).write.text(path)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import total
 from shelfledger.operators.joins import flag_listed, listed
-from shelfledger.operators.rejects import split_rejects, stacked
+from shelfledger.operators.rejects import split_rejects
+from shelfledger.operators.unions import stacked
 from shelfledger.plans import stock
 from shelfledger.schemas import QTY, QTY_TOTAL
 from shelfledger.sources.increments import Increment, Table

@@ -27,6 +27,13 @@ STORED_TABLES = [name for name in TABLES if name != "container_lines"]
 # In the audit window, before the repricing cutoff.
 IN_WINDOW = "2023-03-20 06:00:00"
 
+# The least that a pick needs to be accepted.
+WAREHOUSE = {
+    "containers": [{"doc_name": "tote", "destination": ""}],
+    "item_requests": [{"doc_name": "r1", "destination": "s1"}, {"doc_name": "r2", "destination": "s2"}],
+    "item_master": [{"item_code": "001-10", "variant_of": "001"}, {"item_code": "001", "has_variants": 1}],
+}
+
 _DEFAULTS = {
     "invoices": {"creation": IN_WINDOW, "docstatus": 1, "is_return": 0},
     "invoice_lines": {"idx": 1},
@@ -124,6 +131,29 @@ def prices(item_code, purchase, retail, customer=None):
     ]
 
 
+def shelf(item_code, quantity, warehouse="PICK-A", **buckets):
+    """A row of `bins`."""
+    name = f"{warehouse}/{item_code}"
+    return {"doc_name": name, "warehouse": warehouse, "item_code": item_code, "sk_in_shelf": quantity, **buckets}
+
+
+def voucher(name, legs, items):
+    """A stock voucher, with legs written like '+sk_picked'."""
+    return {
+        "voucher_type": "Transfer",
+        "voucher_doc": name,
+        "warehouse": "PICK-A",
+        "legs": [{"operation": leg[0], "field": leg[1:]} for leg in legs],
+        "items": [{"item_code": code, "qty": qty} for code, qty in items],
+    }
+
+
+def pick(**differences):
+    """A row of `picks` that `WAREHOUSE` accepts unless it differs."""
+    usual = {"container": "tote", "item": "001-10", "requested_product_code": "001", "qty": 10, "picked": 7}
+    return {**usual, "item_request": "r1", "destination": "s1", "sk_block": "A", **differences}
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(_plain(member) for member in value.values())

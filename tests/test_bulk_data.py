@@ -6,7 +6,7 @@ import pytest
 
 from shelfledger import Locations
 from shelfledger.jobs import keyed_tables, uploads
-from tests.support import file_lines, item, output, rows, snapshot, crash_at_publishing, tagged
+from tests.support import crash_at_publishing, file_lines, item, output, rows, snapshot, tagged
 
 
 def test_a_stopped_copy_resumes_with_the_unfinished_tables(spark, tables, tmp_path):

@@ -5,18 +5,7 @@ from shelfledger.jobs import picking
 from shelfledger.plans.picking import check_picks
 from shelfledger.sources.inputs import Inputs
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, file_lines, output, rows
-
-WAREHOUSE = {
-    "containers": [{"doc_name": "tote", "destination": ""}],
-    "item_requests": [{"doc_name": "r1", "destination": "s1"}, {"doc_name": "r2", "destination": "s2"}],
-    "item_master": [{"item_code": "001-10", "variant_of": "001"}, {"item_code": "001", "has_variants": 1}],
-}
-
-
-def pick(**differences):
-    usual = {"container": "tote", "item": "001-10", "requested_product_code": "001", "qty": 10, "picked": 7}
-    return {**usual, "item_request": "r1", "destination": "s1", "sk_block": "A", **differences}
+from tests.support import WAREHOUSE, assert_matches_sql, file_lines, output, pick, rows
 
 
 def test_checks_are_made_in_order_and_only_accepted_picks_bind(spark, tables, tmp_path):

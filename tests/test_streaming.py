@@ -10,9 +10,19 @@ from shelfledger.sources import increments
 from shelfledger.sources.increments import Increments, Table
 from shelfledger.sources.landing import land_files
 from shelfledger.streaming import billing, picking, stock, uploads
-from tests.support import assert_matches_sql, file_lines, frame, output, rows, crash_at_publishing, write_table
-from tests.test_picking import WAREHOUSE, pick
-from tests.test_stock import shelf, voucher
+from tests.support import (
+    WAREHOUSE,
+    assert_matches_sql,
+    crash_at_publishing,
+    file_lines,
+    frame,
+    output,
+    pick,
+    rows,
+    shelf,
+    voucher,
+    write_table,
+)
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
