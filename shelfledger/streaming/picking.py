@@ -53,16 +53,16 @@ def _starting_states(picks: DataFrame, states: DataFrame, containers: DataFrame)
     stored header, and has to `replay` its history if it has one, since a late pick can change later verdicts.
     """
     arrivals = picks.groupBy("container").agg(F.expr("min(seq) as first_new"))
-    known = states.join(arrivals, "container").withColumn("replay", F.expr("first_new <= checked_to"))
-    stored = containers.selectExpr(
-        "doc_name as container",
-        *[f"0L as {name}" for name in _VERDICT_COUNTS],
-        "cast(null as bigint) as last_seq",
-        "destination",
-        "sk_block",
+    stored = containers.selectExpr("doc_name as container", "struct(destination, sk_block) as header")
+    goes_on = "first_new > checked_to"
+    return arrivals.join(stored, "container").join(states, "container", "left").selectExpr(
+        "container",
+        *[f"if({goes_on}, {name}, 0) as {name}" for name in _VERDICT_COUNTS],
+        f"if({goes_on}, last_seq, null) as last_seq",
+        f"if({goes_on}, destination, header.destination) as destination",
+        f"if({goes_on}, sk_block, header.sk_block) as sk_block",
+        f"not {goes_on} as replay",
     )
-    starts = put(listed(stored, picks, "container"), known.where("not replay"), "container").drop("action")
-    return starts.join(known.select("container", "replay"), "container", "left")
 
 
 def _advanced_states(starts: DataFrame, checked: DataFrame) -> DataFrame:
