@@ -47,7 +47,7 @@ def tax_reversal_credit_notes(
 
     `amounts` is a path or a list of (customer, amount). Publishes the `credit_notes` with their placeholder
     lines, and unusable records in `quarantine`. Notes in the `credit_notes` tables listed in `posted` are
-    not issued again.
+    not issued again. A note is known by its year, customer and place in the list, so only append to a list.
     """
     inputs = Inputs(spark, data)
     settings = {"inputs": inputs, "amounts": amounts, "placeholder": placeholder, "year": year, "posted": posted}
