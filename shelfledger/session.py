@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ STARTUP_SETTINGS = {
 
 CONCURRENT_ACTIONS = 8
 
+# The folder that `materialize` made for each table it returned. Only these are ever released.
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` unset under spark-submit."""
@@ -68,16 +72,25 @@ def scratch_folder(spark: SparkSession) -> str:
     return FileSystem(spark).make_temporary_folder(shared_folder(spark), f"shelfledger-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut lineage by writing `df` to shared storage and reading it back.
 
     The result survives the loss of executors. Unlike a checkpoint, it also gives the optimizer true
     sizes and prunable columns, which keeps the plans of iterative jobs small.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(spark)
+    df.write.parquet(f"{folder}/rows", compression=compression)
+    table = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _SCRATCH_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing reads them. Others are left alone."""
+    for table in tables:
+        if folder := _SCRATCH_FOLDERS.pop(table, None):
+            FileSystem(table.sparkSession).remove_temporary_folder(folder)
 
 
 def concurrently(spark: SparkSession, action: Callable, arguments: Iterable) -> list:

@@ -65,6 +65,12 @@ class FileSystem:
         system.deleteOnExit(resolved)
         return folder
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a folder ahead of time, but only if this application made it with `make_temporary_folder`."""
+        system, resolved = self._resolve(folder)
+        if system.cancelDeleteOnExit(resolved):
+            system.delete(resolved, True)
+
 
 def file_count(table: DataFrame) -> int:
     """How many files a table is read from, without fetching their names."""
