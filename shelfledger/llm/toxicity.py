@@ -7,6 +7,7 @@ others are kept and broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +22,9 @@ from shelfledger.llm.training import Model, fit_on_sample, labelled_sample, scor
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 32 << 20
 
-# Words and stems hash into the lower half of the features, pairs into the upper.
-HASH_BITS = 22
+# Words and stems hash into the lower half of the features, pairs into the upper. The space is so large
+# that even a long text hardly ever hits a weighted feature by chance.
+HASH_BITS = 40
 _HALF = 1 << HASH_BITS - 1
 
 # The beginnings of a word that stand for all its inflections.
@@ -115,44 +117,51 @@ def _occurrences(texts: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
 def _distinct(owners: np.ndarray, features: np.ndarray, texts: int) -> Ragged:
     entries = np.sort(owners << HASH_BITS | features)
     entries = entries[arrays.run_heads(entries)]
-    return arrays.grouped((entries & 2 * _HALF - 1).astype(np.int32), entries >> HASH_BITS, texts)
+    return arrays.grouped(entries & 2 * _HALF - 1, entries >> HASH_BITS, texts)
 
 
-def _fit(sample: list[pa.RecordBatch], learner: Ftrl) -> Model:
-    examples, labels = [], np.concatenate([[], *(batch["label"].to_numpy() for batch in sample)])
+def _examples(sample: list[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The distinct features of each text."""
     for batch in sample:
         words, word, feature = _occurrences(arrays.text_bytes(batch["text"]))
-        examples += map(_distinct(words.owners[word], feature, len(batch)).row, range(len(batch)))
-    telling, values = _feature_values(examples, labels)
+        yield from map(_distinct(words.owners[word], feature, len(batch)).row, range(len(batch)))
+
 
-    # Features are renumbered without those of no value, and the bias comes last.
-    number = np.full(2 * _HALF, -1, np.int32)
-    number[telling] = np.arange(len(telling))
-    examples = [np.append(own[own >= 0], len(telling)) for own in map(number.take, examples)]
+def _fit(sample: list[pa.RecordBatch], learner: Ftrl) -> Model:
+    # Only features that recur in toxic texts take part. They are numbered from 0, and the bias comes last.
+    toxic = [batch.filter(batch["label"].to_numpy() > 0) for batch in sample]
+    features, holders = np.unique(np.concatenate([np.zeros(0, np.int64), *_examples(toxic)]), return_counts=True)
+    features = features[holders > 1]
+    examples = [own[own >= 0].astype(np.int32) for own in map(partial(arrays.find, features), _examples(sample))]
+    labels = np.concatenate([[], *(batch["label"].to_numpy() for batch in sample)])
+
+    values = _lift(examples, labels, len(features)) * np.where(features < _HALF, 1, _PAIR_VALUE)
+    examples = [np.append(own[values[own] > 0], len(features)) for own in examples]
     weights = learner.fit(examples, labels, np.append(values, 1))
     kept = np.flatnonzero(weights[:-1])
-    return {"features": telling[kept], "weights": weights[kept] * values[kept], "bias": weights[-1:]}
+    return {"features": features[kept], "weights": weights[kept] * values[kept], "bias": weights[-1:]}
 
 
-def _feature_values(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that recur in toxic texts, valued by how much they raise the toxic share (Wang and Manning 2012).
+def _lift(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
+    """A value for each feature by how much it raises the share of toxic texts (after Wang and Manning 2012).
 
     With plain presence, the thousands of innocent features of a long toxic text would drown its few insults.
-    And as no feature speaks for innocence by itself, padding a toxic text does not clear it.
+    A feature that lowers the share has no value, so padding a toxic text with such words does not clear it.
     """
-    holders, toxic = np.zeros((2, 2 * _HALF), np.float32)
+    holders, toxic = np.zeros((2, features))
     for present, label in zip(examples, labels):
         holders[present] += 1
         toxic[present] += label
-    overall, recurring = (labels.sum() + 1) / (len(labels) + 2), np.flatnonzero(toxic > 1)
-    lift = ((toxic[recurring] + _PRIOR_TEXTS * overall) / (holders[recurring] + _PRIOR_TEXTS) - overall) / (1 - overall)
-    telling = recurring[lift > 0]
-    return telling, (2 * lift[lift > 0]) ** 2 * np.where(telling < _HALF, 1, _PAIR_VALUE)
+    overall = (labels.sum() + 1) / (len(labels) + 2)
+    share = (toxic + _PRIOR_TEXTS * overall) / (holders + _PRIOR_TEXTS)
+    return (2 * np.maximum(share - overall, 0) / (1 - overall)) ** 2
 
 
 def _probabilities(texts: Ragged, model: Model) -> np.ndarray:
     words, word, feature = _occurrences(texts)
-    weighted = np.isin(feature, model["features"], kind="table")
+    # A table of low bits rules out most features before the search.
+    weighted = np.flatnonzero(np.isin(feature.astype(np.uint16), model["features"].astype(np.uint16), kind="table"))
+    weighted = weighted[arrays.find(model["features"], feature[weighted]) >= 0]
     word, feature = word[weighted], feature[weighted]
     # A passage starts at every half of its length, so each word lies in two.
     owner, stride = words.owners[word], PASSAGE_WORDS // 2
