@@ -8,16 +8,12 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, String
 
 from shelfledger.functions.columns import ColumnOrName
 from shelfledger.functions.numbers import number, plain_number, whole_number
+from shelfledger.functions.text import json_text
 
 _MEMBERS = "map<string,variant>"
 _NODES = "array<struct<path:string,tag:string,value:variant>>"
 
 
-def _text(document: ColumnOrName, path: str) -> Column:
-    # Anything can be read as a string, but only a JSON string can be read as bytes.
-    return F.try_variant_get(document, path, "binary").cast(StringType())
-
-
 def _flag(document: ColumnOrName, path: str) -> Column:
     found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
     return F.when(found == "BOOLEAN", F.try_variant_get(document, path, "boolean"))
@@ -26,7 +22,7 @@ def _flag(document: ColumnOrName, path: str) -> Column:
 def untag(document: ColumnOrName, path: str, dtype: DataType) -> Column:
     """The value at a path of a parsed document; null unless it carries the tag that `dtype` calls for."""
     if isinstance(dtype, StringType):
-        return _text(document, f"{path}.S")
+        return json_text(document, f"{path}.S")
     if isinstance(dtype, BooleanType):
         return _flag(document, f"{path}.BOOL")
     if isinstance(dtype, ArrayType):
@@ -34,7 +30,7 @@ def untag(document: ColumnOrName, path: str, dtype: DataType) -> Column:
         return F.transform(elements, lambda element: untag(element, "$", dtype.elementType))
     if isinstance(dtype, StructType):
         return F.struct(*[untag(document, f"{path}.M.{f.name}", f.dataType).alias(f.name) for f in dtype])
-    digits = _text(document, f"{path}.N")
+    digits = json_text(document, f"{path}.N")
     return whole_number(digits) if isinstance(dtype, LongType) else number(digits, dtype)
 
 

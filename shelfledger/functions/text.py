@@ -6,11 +6,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shelfledger.functions.columns import ColumnOrName
 
 # A comma and the cell after it: either quoted, with inner quotes doubled, or bare.
-_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_CELL = rf',("{_QUOTED}"(?=,|\z)|[^,]*+)'
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# No JSON text of this size comes near the size limit of a variant.
+_ALWAYS_FITS_BYTES = 1 << 20
 
 
 def _raw_cells(line: ColumnOrName) -> Column:
@@ -33,13 +40,67 @@ def csv_cell_count(line: ColumnOrName) -> Column:
     return F.array_size(F.when(has_quotes, _raw_cells(line)).otherwise(F.split(line, ",")))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a CSV line that begins a record stops inside a quoted cell, which the next line then continues."""
+    return F.rlike(line, F.lit(rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'))
+
+
+def _enclosed(text: ColumnOrName) -> tuple[Column, Column]:
+    """The text in a JSON array whose second element holds a `mark`, and that mark.
+
+    Spark stops reading after the first complete value. Finding the mark in its place proves that the text was
+    one value and was read to its end: a text cannot hold its own hash.
+    """
+    mark = F.hex(F.xxhash64(text))
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    return F.when(F.rlike(text, F.lit(r"\A\s*\{")), enclosed), mark
+
+
 def json_object(text: ColumnOrName) -> Column:
     """Text that is exactly one valid JSON object, as a variant; otherwise null.
 
-    Spark stops reading after the first value, so the text is enclosed to make trailing junk an error.
+    A valid object that is too large for a variant is an error. `json_elements` has no such limit.
+    """
+    enclosed, mark = _enclosed(text)
+    whole = F.filter(F.array(F.try_parse_json(enclosed)), lambda v: F.try_variant_get(v, "$[1].mark", "string") == mark)
+    return F.coalesce(F.try_variant_get(F.get(whole, 0), "$[0]", "variant"), _refusal_if_valid(text))
+
+
+def json_elements(text: ColumnOrName, member: str) -> Column:
+    """The elements of one array in a JSON object, each as a variant. Null if the text is no valid object."""
+    enclosed, mark = _enclosed(text)
+    parsed = F.from_json(enclosed, f"array<struct<`{member}`: array<variant>, mark: string>>", _STRICT_JSON)
+    whole = F.filter(F.array(parsed), lambda parts: F.get(parts, 1)["mark"] == mark)
+    elements = F.transform(whole, lambda parts: F.coalesce(parts[0][member], F.array()))
+    return F.coalesce(F.get(elements, 0), _refusal_if_valid(text))
+
+
+def _refusal_if_valid(text: ColumnOrName) -> Column:
+    """For a text that could not be parsed: an error if only its size can be to blame, and otherwise null."""
+    enclosed, mark = _enclosed(text)
+    too_large = (F.octet_length(text) > _ALWAYS_FITS_BYTES) & (F.get_json_object(enclosed, "$[1].mark") == mark)
+    message = F.concat(F.lit("valid JSON is too large to read: "), F.left(text, F.lit(80)))
+    return F.when(too_large, F.raise_error(message))
+
+
+def json_text(document: ColumnOrName, path: str) -> Column:
+    """The JSON string at a path of a variant. Anything can be read as a string, but only a string as bytes."""
+    return F.try_variant_get(document, path, "binary").cast("string")
+
+
+def json_value(document: ColumnOrName, path: str, dtype: DataType) -> Column:
+    """The value at a path of a variant; null unless it has the JSON type that `dtype` calls for.
+
+    Nothing is coerced: neither true nor "1" is a number, 200.9 is no integer, and 7 is no text.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.when(F.rlike(text, F.lit(r"^\s*\{")), F.try_variant_get(enclosed, "$[0].value", "variant"))
+    if isinstance(dtype, StringType):
+        return json_text(document, path)
+    if isinstance(dtype, ArrayType):
+        elements = F.try_variant_get(document, path, "array<variant>")
+        return F.transform(elements, lambda element: json_value(element, "$", dtype.elementType))
+    if isinstance(dtype, StructType):
+        return F.struct(*[json_value(document, f"{path}.{f.name}", f.dataType).alias(f.name) for f in dtype])
+    return F.when(F.isnull(json_text(document, path)), F.try_variant_get(document, path, "string").try_cast(dtype))
 
 
 def canonical_json(text: ColumnOrName) -> Column:
@@ -64,6 +125,11 @@ def sparse_body(fields: Iterable[str], present: ColumnOrName) -> Column:
     return F.map_filter(F.map_from_arrays(F.lit(fields), values), lambda name, _: F.array_contains(listed, name))
 
 
+def json_body(**members: Column) -> Column:
+    """A request body as JSON text, with its members in the order given and nulls kept."""
+    return F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]), {"ignoreNullFields": "false"})
+
+
 def url_path(*segments: Column | str) -> Column:
     """A request path from literal text and columns."""
     return F.concat(*[part for segment in segments for part in (F.lit("/"), F.lit(segment))])

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger import defaults
 from shelfledger.operators.unions import stacked
-from shelfledger.plans import catalog_loads
+from shelfledger.plans import catalog_loads, control_files
 from shelfledger.plans.mirror import VARIANT_ATTRIBUTES
-from shelfledger.schemas import JSON_LINES
 from shelfledger.session import materialize
-from shelfledger.sources.files import json_lines
-from shelfledger.sources.inputs import Data, Inputs, Records
+from shelfledger.sources.inputs import Data, Inputs, Records, Source
 from shelfledger.sources.keyvalue import update_items
 from shelfledger.sources.outputs import JsonLines, Out, Run, output_root
 
@@ -27,8 +25,8 @@ def first_load_products(
     inputs = Inputs(spark, data)
     run = Run(spark, out, "first_load_products", inputs=inputs, batch_size=batch_size)
     if not run.published:
-        documents, unreadable = json_lines(inputs.lines("new_products"), JSON_LINES["new_products"])
-        products, set_aside = catalog_loads.new_products(documents, batch_size)
+        listed, unreadable = inputs.new_products()
+        products, set_aside = catalog_loads.new_products(listed, batch_size)
         run.publish(
             products=products,
             requests=JsonLines(catalog_loads.new_product_requests(products)),
@@ -63,6 +61,30 @@ def first_load_variants(
     return run.read("records")
 
 
+def import_multiline_files(
+    spark: SparkSession, data: Data, out: Out = None, *, issues: Source | None = None, products: Source | None = None
+) -> DataFrame:
+    """Import control files whose records span lines: CSV with line breaks in quoted cells, and indented JSON.
+
+    `issues` and `products` are folders of such files. Publishes the tables `issues` and `products`, each record
+    with its `record_no` within its file, and the unreadable documents in `quarantine`. Returns every record's
+    key and text.
+    """
+    inputs = Inputs(spark, data, issues_files=issues, new_products_files=products)
+    run = Run(spark, out, "import_multiline_files", inputs=inputs)
+    if not run.published:
+        listed, unreadable = inputs.new_products()
+        run.publish(
+            issues=control_files.numbered_records(inputs.records("issues"), ["seq"]),
+            products=control_files.numbered_records(listed, ["seq", "place"]),
+            quarantine=unreadable,
+        )
+    origin = ["file_path", "record_no"]
+    of_issues = run.read("issues").selectExpr("'issues'", *origin, "name", "subject")
+    of_products = run.read("products").selectExpr("'new_products'", *origin, "erpId", "name")
+    return of_issues.union(of_products).toDF("file_kind", *origin, "record_key", "record_text")
+
+
 def variant_upload_waves(spark: SparkSession, data: Data, *, batch_size: int = defaults.UPLOAD_BATCH) -> DataFrame:
     """Schedule new variants in waves and batches, so that no batch holds two variants of one product."""
     records = materialize(Inputs(spark, data).records("new_variants").select("seq", "alias"))

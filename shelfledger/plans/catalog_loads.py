@@ -17,12 +17,10 @@ from shelfledger.plans.mirror import PRODUCT_BODY, VARIANT_ATTRIBUTES, VARIANT_C
 from shelfledger.schemas import MONEY
 
 
-def new_products(documents: DataFrame, batch_size: int) -> Split:
+def new_products(listed: DataFrame, batch_size: int) -> Split:
     """The products listed in JSON documents, with ids and upload batches. The last of an `erpId` stands."""
     place = ["seq", "place"]
-    elements = documents.selectExpr("seq", "file_path", "posexplode(data) as (place, product)").selectExpr(
-        *place, "file_path", "product.erpId as erp_id", "product.name", "product.brand", "product.categories"
-    )
+    elements = listed.selectExpr(*place, "file_path", "erpId as erp_id", "name", "brand", "categories")
     keyed, keyless = split_rejects(elements, {"no_erp_id": "coalesce(erp_id, '') = ''"})
     kept = numbered(keep_last(keyed.drop("file_path"), "erp_id", place), place)
     products = kept.select(

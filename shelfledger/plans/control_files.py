@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.text import csv_cell_count
+from shelfledger.operators.sequencing import numbered_within
 from shelfledger.session import materialize
 
 _FILE = ["file_kind", "file_path"]
@@ -32,6 +33,11 @@ def file_shapes(measured: DataFrame) -> DataFrame:
     )
 
 
+def numbered_records(records: DataFrame, order: list[str]) -> DataFrame:
+    """Records with their `record_no`, which counts from 1 in each file."""
+    return numbered_within(records, "file_path", order, "record_no").withColumn("record_no", F.col("record_no") + 1)
+
+
 def misshapen_lines(measured: DataFrame) -> DataFrame:
     return measured.where("cells != header_cells").selectExpr(
         *_FILE, "line_no", "line_text", "cells", "header_cells", "if(cells < header_cells, 'short', 'long') as reason"

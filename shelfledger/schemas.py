@@ -94,6 +94,7 @@ NATURAL_KEYS = {
 # Control files whose header labels mean nothing: the cells of a record, in order.
 CSV_BY_POSITION = {
     "assigned_ids": ("erp_id", "product_id"),
+    "catalog_replies": ("entity", "erp_id", "status", "id"),
     "category_updates": ("product_code", "category"),
     "containers_to_free": ("doc_name",),
     "customers": ("name", "abbreviation"),
@@ -122,7 +123,8 @@ CSV_BY_HEADER = {
 }
 
 JSON_LINES = {
-    "new_products": "data array<struct<name string, erpId string, brand string, categories array<string>>>",
+    # One element of a document's array `data`.
+    "new_products": "name string, erpId string, brand string, categories array<string>",
     "movements": f"""
         voucher_type string, voucher_doc string, warehouse string, posted_ms bigint,
         legs array<struct<operation string, field string>>,
@@ -165,5 +167,6 @@ ATTRIBUTES = {
     "drafts": {"name": _TEXT, "ready": _FLAG},
 }
 
-FILE_KINDS = frozenset({*CSV_BY_POSITION, *CSV_BY_HEADER, *JSON_LINES, "run_log"})
+CSV_KINDS = frozenset({*CSV_BY_POSITION, *CSV_BY_HEADER})
+FILE_KINDS = frozenset({*CSV_KINDS, *JSON_LINES, "run_log"})
 INPUT_NAMES = frozenset({*TABLES, *ATTRIBUTES, *(f"{kind}_files" for kind in FILE_KINDS)})

@@ -9,23 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfledger.functions.columns import evaluated_once, nonblank
-from shelfledger.functions.text import csv_cells, json_object
+from shelfledger.functions.text import csv_cells, ends_in_quotes, json_elements, json_object, json_value
 from shelfledger.operators.joins import lookup
+from shelfledger.operators.nesting import ordered_list
 from shelfledger.operators.rejects import Split, split_rejects
-from shelfledger.operators.sequencing import numbered
+from shelfledger.operators.sequencing import numbered, preceding
 from shelfledger.session import materialize
 
 ORIGIN = ("seq", "file_path", "line_no")
 UNREADABLE = {"unreadable": "unreadable"}
 
+# What a line is known by when it is sent again.
+LINE_DIGEST = "unhex(sha2(line_text, 256))"
+
 
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The lines of text files, with what it takes to put them in order. Large files are read in splits."""
-    return spark.read.text(paths).selectExpr(
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start",
         "monotonically_increasing_id() as arrival",
@@ -43,7 +48,47 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return number_lines(scan_lines(spark, path))
+    return without_carriage_return(number_lines(scan_lines(spark, path)))
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, except that a record with line breaks in quoted cells is one line, numbered as its first."""
+    return whole_records(materialize(number_lines(scan_lines(spark, path))))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, except that each file is one line, however it is indented."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    text = F.ltrim("value", F.lit("\ufeff")).alias("line_text")
+    order = numbered(files.select("_metadata.file_path"), "file_path", "seq")
+    documents = files.select("_metadata.file_path", text).join(order, "file_path")
+    return documents.selectExpr("seq + 1 as seq", "file_path", "1 as line_no", "line_text")
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Join CSV lines that continue a quoted cell to the line on which their record begins.
+
+    Whether a line begins inside quotes depends on all earlier ones, yet no task reads a whole file. A line
+    keeps that state, flips it, or sets it regardless; so it is the last one set, flipped as often as since.
+    """
+    text = F.col("line_text")
+    opens, stays_open = ends_in_quotes(text), ends_in_quotes(F.concat(F.lit('"'), text))
+    if lines.where(opens).isEmpty():
+        return without_carriage_return(lines)
+    flips = (F.sum, (opens & ~stays_open).cast("int"))
+    traced = preceding(lines, "file_path", "seq", flips=flips).fillna({"flips": 0})
+    setting = F.when(opens == stays_open, F.struct("seq", (opens.cast("int") + F.col("flips")).alias("flips")))
+    traced = preceding(traced, "file_path", "seq", setting=(F.max, setting))
+    traced = traced.withColumn("begins", F.expr("if((coalesce(setting.flips, 0) + flips) % 2 = 0, seq, null)"))
+    traced = preceding(traced, "file_path", "seq", began=(F.max, "begins"))
+    records = traced.groupBy("file_path", F.coalesce("begins", "began").alias("first_seq")).agg(
+        F.min("line_no").alias("line_no"), F.array_join(ordered_list("line_text", "seq"), "\n").alias("line_text")
+    )
+    return without_carriage_return(records.withColumnRenamed("first_seq", "seq").select(lines.columns))
+
+
+def without_carriage_return(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
 
 
 def _record_cells(lines: DataFrame) -> DataFrame:
@@ -66,11 +111,31 @@ def csv_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _record_cells(lines).join(materialize(headers), "file_path", "left").select(*ORIGIN, *cells)
 
 
+def _fields(document: str, schema: str) -> list[Column]:
+    return [json_value(document, f"$.{f.name}", f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+
+
 def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Every line with the fields of its record, and whether it is `unreadable`: not a valid JSON object."""
-    record = F.try_variant_get(json_object("line_text"), "$", f"struct<{schema}>")
-    parsed = lines.select("*", evaluated_once(record).alias("record"))
-    return parsed.selectExpr(*lines.columns, "record is null as unreadable", "record.*")
+    parsed = lines.select("*", evaluated_once(json_object("line_text")).alias("record"))
+    return parsed.select(*lines.columns, F.isnull("record").alias("unreadable"), *_fields("record", schema))
+
+
+def json_array_records(documents: DataFrame, member: str, schema: str) -> Split:
+    """The records in one array of each document, with their `place` in it, and the unreadable documents.
+
+    A document of any size is parsed once. Its records are then stored, and read by any number of tasks.
+    """
+    # The text goes into the array, and only if it is unreadable. Beside it, it would be copied for every element.
+    def entry(record: Column, text: Column) -> Column:
+        return F.struct(record.cast("variant").alias("record"), text.cast("string").alias("line_text"))
+
+    elements = F.transform(json_elements("line_text", member), lambda element: entry(element, F.lit(None)))
+    entries = F.coalesce(elements, F.array(entry(F.lit(None), F.col("line_text"))))
+    exploded = documents.select(*ORIGIN, F.posexplode(entries).alias("place", "entry"))
+    rows = materialize(exploded.select(*ORIGIN, "place", "entry.line_text", *_fields("entry.record", schema)))
+    records, unreadable = split_rejects(rows, {"unreadable": "line_text is not null"})
+    return Split(records.drop("line_text"), unreadable.select(*ORIGIN, "line_text", "reason"))
 
 
 def json_lines(lines: DataFrame, schema: str) -> Split:
@@ -92,4 +157,6 @@ def worklist(spark: SparkSession, entries: Sequence, columns: Sequence[str]) ->
         for seq, record in enumerate(records, 1)
     ]
     cells = ", ".join(f"{name} string" for name in columns)
-    return spark.createDataFrame(rows, f"seq bigint, file_path string, line_no int, {cells}")
+    typed = spark.createDataFrame(rows, f"seq bigint, file_path string, line_no int, {cells}")
+    # Told that there are no rows, the optimizer drops every join with them.
+    return typed if rows else typed.limit(0)

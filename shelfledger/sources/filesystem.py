@@ -55,6 +55,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, folder: str) -> None:
+        system, resolved = self._resolve(folder)
+        system.mkdirs(resolved)
+
     def make_temporary_folder(self, parent: str, name: str) -> str:
         """Create a folder that did not exist, and have that folder removed when the application ends."""
         folder = f"{parent}/{name}"
@@ -75,3 +79,8 @@ class FileSystem:
 def file_count(table: DataFrame) -> int:
     """How many files a table is read from, without fetching their names."""
     return len(table._jdf.inputFiles())
+
+
+def file_list_hash(table: DataFrame) -> int:
+    """A number that changes when files join or leave a table, without fetching their names."""
+    return table.sparkSession._jvm.scala.Predef.genericWrapArray(table._jdf.inputFiles()).hashCode()

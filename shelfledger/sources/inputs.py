@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger import schemas
+from shelfledger.operators.rejects import Split
 from shelfledger.session import configure
 from shelfledger.sources import files, keyvalue
+from shelfledger.sources.outputs import setting_text
 
 Source = str | os.PathLike | DataFrame
 Records = Source | Sequence
@@ -53,7 +55,7 @@ class Locations:
         return f"{self.root}/{name}.parquet"
 
     def __repr__(self) -> str:
-        named = "".join(f", {name}={self.elsewhere[name]!r}" for name in sorted(self.elsewhere))
+        named = "".join(f", {name}={setting_text(self.elsewhere[name])!r}" for name in sorted(self.elsewhere))
         return f"Locations({self.root!r}{named})"
 
 
@@ -80,6 +82,10 @@ class Inputs:
             return source
         return self.spark.read.load(source, format=table_format(source), schema=schemas.TABLES[layout])
 
+    def _stored_columns(self, name: str) -> list[str]:
+        source = self.locations.source(name)
+        return (source if isinstance(source, DataFrame) else self.spark.read.load(source, table_format(source))).columns
+
     def table(self, name: str) -> DataFrame:
         """A table in Parquet, or in ORC or JSON lines if its path ends that way."""
         return self._read(name, name)
@@ -102,6 +108,8 @@ class Inputs:
         stored = self.table("containers")
         if "container_lines" in self.locations.elsewhere:
             lines = self.table("container_lines")
+        elif "container_lines" not in self._stored_columns("containers"):
+            raise ValueError("these containers have no nested lines; give container_lines as an input too")
         else:
             exploded = stored.selectExpr("doc_name", "posexplode(container_lines) as (place, line)")
             lines = exploded.selectExpr("doc_name as container", "place + 1 as line_no", "line.*")
@@ -112,7 +120,15 @@ class Inputs:
         source = self.locations.elsewhere.get(f"{kind}_files")
         if source is None:
             return self.table("input_files").where(F.col("file_kind") == kind).drop("file_kind")
-        return source if isinstance(source, DataFrame) else files.read_lines(self.spark, source)
+        if isinstance(source, DataFrame):
+            return source
+        if kind == "new_products":
+            return files.read_documents(self.spark, source)
+        return (files.read_csv_lines if kind in schemas.CSV_KINDS else files.read_lines)(self.spark, source)
+
+    def new_products(self) -> Split:
+        """The products that the JSON documents list, and the unreadable documents."""
+        return files.json_array_records(self.lines("new_products"), "data", schemas.JSON_LINES["new_products"])
 
     def records(self, kind: str, given: Records | None = None) -> DataFrame:
         """The records of a kind of CSV file. `given` stands in for it: a path, or a list of records."""

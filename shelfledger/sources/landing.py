@@ -7,8 +7,9 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.schemas import FILE_KINDS, TABLES
-from shelfledger.sources.files import number_lines, scan_lines
+from shelfledger.schemas import CSV_KINDS, FILE_KINDS, TABLES
+from shelfledger.session import materialize
+from shelfledger.sources.files import number_lines, scan_lines, whole_records, without_carriage_return
 from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.increments import Increments, Table
 
@@ -26,8 +27,10 @@ def land_files(spark: SparkSession, inbox: str | os.PathLike, out: str | os.Path
     folders = [f"{inbox}/{kind}" for kind in FileSystem(spark).children(inbox) if kind in FILE_KINDS]
     landed = tables.read(FILES)
     last_seq = landed.selectExpr("coalesce(max(last_seq), 0)").first()[0]
-    new = number_lines(scan_lines(spark, folders).join(landed, "file_path", "left_anti")).selectExpr(
-        f"seq + {last_seq:d} as seq", "split_part(file_path, '/', -2) as file_kind", "file_path", "line_no", "line_text"
-    )
+    lines = materialize(number_lines(scan_lines(spark, folders).join(landed, "file_path", "left_anti")))
+    kind = F.expr("split_part(file_path, '/', -2)")
+    is_csv = kind.isin(*CSV_KINDS)
+    lines = whole_records(lines.where(is_csv)).union(without_carriage_return(lines.where(~is_csv)))
+    new = lines.withColumns({"seq": F.col("seq") + last_seq, "file_kind": kind})
     tables.begin().publish(input_files=new, files=new.groupBy("file_path").agg(F.expr("max(seq) as last_seq")))
     return tables.pattern(LINES)

@@ -12,6 +12,7 @@ import os
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ Out = str | os.PathLike | None
 
 SETTINGS_FILE = "_settings.json"
 
+_FRAME_NAMES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 # Standard CSV: quotes are doubled, and spaces around a value belong to it.
 _CSV_DIALECT = {
     "header": True,
@@ -77,7 +80,18 @@ class InPieces:
         self.rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet(path)
 
 
-Output = DataFrame | JsonLines | Csv | InPieces
+@dataclass(frozen=True)
+class Partitioned:
+    """A table with one folder per value of a column."""
+
+    rows: DataFrame
+    column: str
+
+    def write(self, path: str) -> None:
+        self.rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(path)
+
+
+Output = DataFrame | JsonLines | Csv | InPieces | Partitioned
 
 
 class Run:
@@ -93,7 +107,7 @@ class Run:
         self.folder = f"{root}/{name}"
         self._attempt = f"{root}/_attempt-{name}-{uuid.uuid4().hex}"
         self._files = FileSystem(spark)
-        self._settings = json.dumps(settings, default=str, indent=2, sort_keys=True) if settings else None
+        self._settings = json.dumps(settings, default=setting_text, indent=2, sort_keys=True) if settings else None
         self._schemas = {}
         self.published = self._files.exists(self.folder)
         if self.published and self._settings:
@@ -117,6 +131,11 @@ class Run:
         self._write(name, table)
         return self.spark.read.schema(table.schema).parquet(f"{self._attempt}/{name}")
 
+    def adopt(self, name: str, folder: str) -> None:
+        """Take as an output a folder that this job has just written under the same root."""
+        self._files.make_folder(self._attempt)
+        self._files.rename(folder, f"{self._attempt}/{name}")
+
     def publish(self, **outputs: Output) -> None:
         """Write the remaining outputs and make everything visible at once."""
         concurrently(self.spark, lambda name: self._write(name, outputs[name]), outputs)
@@ -135,6 +154,14 @@ class Run:
         return self.spark.read.options(**_CSV_DIALECT).csv(self.path(name), schema, multiLine=True)
 
 
+def setting_text(value: object) -> str:
+    """How a setting is recorded. Nothing short tells one DataFrame's rows from another's, so each gets its own name.
+
+    Only the very same DataFrame therefore counts as a restart. To restart in a new application, pass paths.
+    """
+    return _FRAME_NAMES.setdefault(value, f"DataFrame {uuid.uuid4()}") if isinstance(value, DataFrame) else str(value)
+
+
 def output_root(spark: SparkSession, out: Out) -> str:
     return scratch_folder(spark) if out is None else os.fspath(out).rstrip("/")
 

@@ -122,6 +122,23 @@ def item(table, hash_key, range_key="", env="live", **attributes):
     return {"env": env, "table_name": table, "hash_key": hash_key, "range_key": range_key, "attrs": attrs}
 
 
+def alias(key, name="name", **columns):
+    """A product in `catalog_sources`."""
+    return {"source_table": "alias_info", "alias": key, "alias_name": name, **columns}
+
+
+def barcode(code, key, bundle, *mrps):
+    """Rows of `catalog_sources` for one barcode and its variants."""
+    details = {"source_table": "product_details", "product_code": code, "product_identifier": key, "spa_bundle": bundle}
+    stock = {"source_table": "stock_warehouse", "product_code": code, "category": "any"}
+    return [details, *({**stock, "mrp": mrp} for mrp in mrps)]
+
+
+def line(parent, qty, rate, retail_rate=15, item_code="tea", **columns):
+    """A row of `invoice_lines`."""
+    return {"parent": parent, "item_code": item_code, "qty": qty, "rate": rate, "retail_rate": retail_rate, **columns}
+
+
 def prices(item_code, purchase, retail, customer=None):
     """Rows of `price_list` for one item; a price of None is left off its list."""
     return [

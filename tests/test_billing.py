@@ -4,11 +4,7 @@ import pytest
 
 from shelfledger import Locations
 from shelfledger.jobs import corrections, deliveries, invoices
-from tests.support import file_lines, json_output, output, prices, rows, crash_at_publishing
-
-
-def line(parent, qty, rate, retail_rate=15, item_code="tea", **columns):
-    return {"parent": parent, "item_code": item_code, "qty": qty, "rate": rate, "retail_rate": retail_rate, **columns}
+from tests.support import crash_at_publishing, file_lines, json_output, line, output, prices, rows
 
 
 @pytest.fixture

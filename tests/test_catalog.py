@@ -5,7 +5,9 @@ import pytest
 from shelfledger import Locations
 from shelfledger.jobs import catalog, catalog_loads, feeds
 from tests.support import (
+    alias,
     assert_matches_sql,
+    barcode,
     crash_at_publishing,
     file_lines,
     item,
@@ -17,16 +19,6 @@ from tests.support import (
 )
 
 
-def alias(key, name="name", **columns):
-    return {"source_table": "alias_info", "alias": key, "alias_name": name, **columns}
-
-
-def barcode(code, key, bundle, *mrps):
-    details = {"source_table": "product_details", "product_code": code, "product_identifier": key, "spa_bundle": bundle}
-    stock = {"source_table": "stock_warehouse", "product_code": code, "category": "any"}
-    return [details, *({**stock, "mrp": mrp} for mrp in mrps)]
-
-
 def demand(key, mx, visibility):
     return {"source_table": "alias_replenishment", "alias": key, "mx": mx, "visibility": visibility}
 

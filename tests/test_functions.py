@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from shelfledger.functions import clock, columns, geo, numbers, tagged, text
 from shelfledger.schemas import ATTRIBUTES, MONEY, QTY
@@ -94,9 +95,32 @@ def test_a_very_long_json_line_is_read_whole(spark):
     assert line.select(F.size(F.variant_get(text.json_object("x"), "$.data", "array<string>"))).first()[0] == 600_001
 
 
+def test_a_valid_object_that_is_too_large_is_an_error_and_not_unreadable(spark):
+    line = spark.range(1).selectExpr("""concat('{"data":[', repeat('1e0,', 12000000 + id), '0]}') as x""")
+    with pytest.raises(Exception, match="too large to read"):
+        line.select(F.isnull(text.json_object("x"))).first()
+
+
+def test_the_elements_of_an_array_come_only_from_a_valid_object(spark):
+    # Deliberately broken texts, made up for the test.
+    broken = ['{"data":[1]', '{"data":[1]} x', '{"data":[1],}', "{'data':[1]}", '{"data":[1]},{"mark":""}]']
+    broken += ["[{}]", None]
+    valid = {'{"data":[1, {"a":"b"}], "mark":7}': '[1,{"a":"b"}]', '{"data":[null]}': "[null]"}
+    without_array = dict.fromkeys(["{}", '{"data":null}', '{"data":"x"}', '{"data":{"a":[1]}, "b":2}'], "[]")
+    assert_maps(spark, F.to_json(text.json_elements("x", "data")), valid | without_array | dict.fromkeys(broken))
+
+
+def test_json_values_are_never_coerced(spark):
+    whole = {"200": 200, "200.0": 200, "200.9": None, '"200"': None, "true": None, "[1]": None, "3000000000": None}
+    assert_maps(spark, text.json_value(F.parse_json("x"), "$", IntegerType()), whole)
+    assert_maps(spark, text.json_value(F.parse_json("x"), "$", StringType()), {'"7"': "7", "7": None, "{}": None})
+
+
 def test_only_one_complete_object_is_readable_json(spark):
     # Deliberately broken texts, made up for the test.
     broken = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1},{"a":2}', "{'a':1}", "[{}]", "null", "1", "", None]
+    broken += ['{"job":"x","status":200},"k":1', '{"job":"y","status":200}}] junk', '{"a":1},{"mark":""}]', '{"a":1}]']
+    broken += ['{"erpId":{"S":"a"}},"name":{"S":"n"}']
     cases = {' {"a": 1} ': '{"a":1}', "{}": "{}", '{"a":1,"a":2}': '{"a":2}'} | dict.fromkeys(broken)
     assert_maps(spark, F.to_json(text.json_object("x")), cases)
 

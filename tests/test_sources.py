@@ -5,7 +5,7 @@ import pytest
 
 from shelfledger import Locations, cli
 from shelfledger.jobs import invoices
-from shelfledger.session import materialize, shared_folder
+from shelfledger.session import materialize, release, shared_folder
 from shelfledger.sources.files import csv_by_header, read_lines
 from shelfledger.sources.inputs import Inputs
 from shelfledger.sources.outputs import Run
@@ -77,6 +77,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/mine")
+    tables = [materialize(spark.range(3)), spark.read.parquet(f"{tmp_path}/mine")]
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
