@@ -5,19 +5,23 @@ the one it `wants`, and then the state becomes what it `binds`.
 
 The rule is sequential, but a hot key need not be. Its events are cut into parts, and each part is reduced
 to a table from entry state to exit state. Such tables compose, so a parallel prefix scan (Blelloch 1990)
-finds the state in which every part begins, after which all parts are traced independently.
+finds the state in which every part begins, after which all parts are folded independently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.columns import differs
 from shelfledger.operators import kernels
 from shelfledger.operators.sequencing import split_groups
 from shelfledger.session import materialize
 
 PART_ROWS = 50_000
+_STRETCH_ROWS = 64
 
 _PART = ["_key", "_part"]
 _STEP = [*_PART, "entry"]
@@ -35,9 +39,35 @@ def bindings_met(
     parts, cut, most_parts = split_groups(events.withColumn("_key", F.col(key)), key, order, part_rows, census)
     if most_parts > 1:
         parts = parts.unionByName(_with_entry_states(cut, order, levels=(most_parts - 1).bit_length()))
-    traced = parts.withColumn("bound", F.expr("cast(null as array<string>)")).schema
-    ordered = parts.repartition(*_PART).sortWithinPartitions(*_PART, order)
-    return ordered.mapInArrow(kernels.trace_bindings, traced).drop(*_PART)
+    event = F.struct(order, *[name for name in events.columns if name != order])
+    lanes = parts.repartition(*_PART).groupBy(*_PART).agg(F.sort_array(F.collect_list(event)).alias("events"))
+    met = F.zip_with("events", _states_met(F.col("events")), lambda one, state: one.withField("bound", state))
+    return lanes.select(F.inline(met)).select(*events.columns, "bound")
+
+
+def _after(state: Column, event: Column) -> Column:
+    """The state that an event leaves behind."""
+    clashes = F.zip_with(state, event["wants"], lambda held, wanted: F.isnotnull(held) & differs(held, wanted))
+    return F.when(F.isnull(event["binds"]) | F.array_contains(clashes, True), state).otherwise(event["binds"])
+
+
+def _states_met(events: Column) -> Column:
+    """The state before each of a part's sorted events.
+
+    A list is copied whenever it grows. So one fold lists only the state before each short stretch of events,
+    and every stretch then lists its own.
+    """
+
+    def states_before(steps: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+        def extended(states: Column, step: Column) -> Column:
+            return F.concat(states, F.array(advance(F.element_at(states, -1), step)))
+
+        return F.aggregate(F.slice(steps, 1, F.size(steps) - 1), F.array(start), extended)
+
+    firsts = F.sequence(F.lit(1), F.size(events), F.lit(_STRETCH_ROWS))
+    stretches = F.transform(firsts, lambda first: F.slice(events, first, _STRETCH_ROWS))
+    entries = states_before(stretches, events[0]["initial"], lambda state, stretch: F.aggregate(stretch, state, _after))
+    return F.flatten(F.zip_with(stretches, entries, lambda stretch, entry: states_before(stretch, entry, _after)))
 
 
 def _with_entry_states(parts: DataFrame, order: str, levels: int) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.geo import z_order
-from shelfledger.operators import kernels
 from shelfledger.operators.joins import lookup
+from shelfledger.operators.kernels import ROUNDING, cluster_tile
 from shelfledger.operators.neighbors import within_radius
 from shelfledger.operators.sequencing import split_groups
-from shelfledger.session import materialize
+from shelfledger.session import materialize, release
 
 TILE_POINTS = 4_000
+SLACK = 0.1
 
 _POINT = ["group", "x", "y"]
 _CLUSTER = ["group", "cluster"]
@@ -22,29 +24,36 @@ def cluster_groups(rows: DataFrame, size: int, tolerance: float, tile_points: in
     """For rows with a `group` and degrees `x` and `y`: each distinct point with its `cluster` and centre.
 
     A group of n rows gets ceil(n / size) clusters, numbered from 0, or one per point if that is fewer. None
-    is empty, and no other centre is more than `tolerance` nearer to a point than its own.
+    is empty. One rule ends the clustering at every size: no point has another centre that is nearer than its
+    own by more than `tolerance`, or by more than `SLACK` of the distance.
 
-    A task clusters at most `tile_points` points. A larger group is cut into tiles along a space-filling
-    curve, and the seams between its tiles are then settled by distributed Lloyd passes.
+    Groups are cut along a space-filling curve into tiles of at most `tile_points`. Lloyd passes run within each
+    tile until the rule holds there, and then over whole groups until it holds everywhere.
     """
     points = rows.groupBy(*_POINT).agg(F.count("*").alias("weight"))
     groups = points.groupBy("group").agg(
         F.expr("count(*) as points"), F.expr(f"least(count(*), ceil(sum(weight) / {size:d})) as k")
     )
     points = materialize(lookup(points, groups, "group", "inner"))
-    whole, cut, most_tiles = split_groups(points, "group", [z_order("x", "y"), "x", "y"], tile_points)
-    clustered = _cluster_tiles(whole, tile_points)
-    if most_tiles > 1:
-        clustered = clustered.unionByName(_settle(_cluster_tiles(cut, tile_points), tolerance))
+    whole, cut, _ = split_groups(points, "group", [z_order("x", "y"), "x", "y"], tile_points)
+    clustered = _settle(_cluster_tiles(whole.unionByName(cut), tile_points, tolerance), tolerance)
     return lookup(clustered, _centres(clustered), _CLUSTER, "inner").drop("weight", "members")
 
 
-def _cluster_tiles(points: DataFrame, tile_points: int) -> DataFrame:
-    """Cluster every tile on its own, giving it its share of the group's cluster numbers."""
+def _cluster_tiles(points: DataFrame, tile_points: int, tolerance: float) -> DataFrame:
+    """Cluster every tile on its own, giving it its share of the group's cluster numbers.
+
+    A tile whose share is less than a cluster joins the first cluster of the next tile.
+    """
+
+    def cluster(tile: pa.Table) -> pa.Table:
+        return cluster_tile(tile, tolerance, SLACK)
+
     first = f"cast(k as decimal(19)) * (_part * {tile_points:d}) div points"
     end = f"cast(k as decimal(19)) * least((_part + 1) * {tile_points:d}, points) div points"
-    tiles = points.selectExpr(*_POINT, "weight", "_part", f"{first} as cluster", f"{end} - {first} as clusters")
-    clustered = tiles.groupBy("group", "_part").applyInArrow(kernels.cluster_tile, tiles.schema)
+    share = [f"{first} as cluster", f"greatest({end} - {first}, 1) as clusters"]
+    tiles = points.selectExpr(*_POINT, "weight", "_part", *share)
+    clustered = tiles.groupBy("group", "_part").applyInArrow(cluster, tiles.schema)
     return materialize(clustered.select(*_POINT, "weight", "cluster"))
 
 
@@ -65,11 +74,13 @@ def _settle(points: DataFrame, tolerance: float) -> DataFrame:
             "cluster",
             "members",
             "array(x, y) as position",
-            f"hypot(x - center_x, y - center_y) - {tolerance}D as radius",
+            "hypot(x - center_x, y - center_y) as own",
+            f"own - least({tolerance}D, {SLACK}D * own) as radius",
         )
         targets = centres.selectExpr("group", "cluster as other", "array(center_x, center_y) as target_position")
+        probes = materialize(probes.where(f"radius > {ROUNDING}D"))
         moves = materialize(
-            within_radius(probes.where("radius > 0"), targets, 2, ["group"])
+            within_radius(probes, targets, 2, ["group"])
             .groupBy(*_POINT, "cluster", "members")
             .agg(F.expr("min_by(other, struct(distance, other)) as nearer"))
         )
@@ -79,4 +90,6 @@ def _settle(points: DataFrame, tolerance: float) -> DataFrame:
         leaving = moves.groupBy(*_CLUSTER, "members").agg(F.expr("count(*) as n"), F.expr("min((x, y)) as point"))
         allowed = moves.join(leaving.where("n = members").select("group", "point.*"), _POINT, "left_anti")
         moved = points.join(allowed.select(*_POINT, "nearer"), _POINT, "left")
-        points = materialize(moved.selectExpr(*_POINT, "weight", "coalesce(nearer, cluster) as cluster"))
+        moved = materialize(moved.selectExpr(*_POINT, "weight", "coalesce(nearer, cluster) as cluster"))
+        release(points, probes, moves)
+        points = moved

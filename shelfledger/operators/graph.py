@@ -1,4 +1,4 @@
-"""Following links to any depth. Every loop runs until nothing changes and cuts its lineage in each pass."""
+"""Following links to any depth. Every loop runs until nothing changes and keeps only its latest pass."""
 
 from __future__ import annotations
 
@@ -9,11 +9,18 @@ from shelfledger.operators import kernels
 from shelfledger.operators.dedupe import keep_first
 from shelfledger.operators.joins import listed, lookup
 from shelfledger.operators.sequencing import split_groups
-from shelfledger.session import materialize
+from shelfledger.session import materialize, release
 
 BLOCK_EDGES = 100_000
 
 
+def _next_pass(last: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the rows of a pass, and free those of the pass before."""
+    stored = materialize(rows)
+    release(last)
+    return stored
+
+
 def chain_roots(links: DataFrame) -> DataFrame:
     """For links from a unique `node` to its `parent`: each node's `root` and `depth`, null behind a cycle.
 
@@ -31,7 +38,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
             "depth + coalesce(next.depth, 0) as depth",
             "coalesce(next.ended, true) as ended",
         )
-        state = materialize(state.where("ended").unionByName(advanced))
+        state = _next_pass(state, state.where("ended").unionByName(advanced))
         was_open, still_open = still_open, state.where("not ended").count()
         if still_open in (0, was_open):
             return state.selectExpr(
@@ -47,15 +54,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges of a hub over several tasks.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("low"))
-    links = links.where("node != low")
+    links = pending = links.where("node != low")
     while True:
-        links = materialize(links.hint("rebalance", "node").mapInArrow(kernels.link_to_lowest, links.schema))
+        links = _next_pass(links, pending.hint("rebalance", "node").mapInArrow(kernels.link_to_lowest, links.schema))
         lowest = links.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias("links"))
         two_parents = lowest.where("links > 1").select("node")
         chained = lookup(links, lowest.withColumnRenamed("node", "low"), "low")
         if two_parents.union(chained.where("lowest is not null").select("node")).isEmpty():
             return links
-        links = chained.selectExpr("node", "coalesce(lowest, low) as low")
+        pending = chained.selectExpr("node", "coalesce(lowest, low) as low")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -72,14 +79,15 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, block_edges: int = BLO
     exits = edges.selectExpr("source as node", "block").distinct()
 
     # `found_in` is the block that improved a node in the last pass, and null if none did.
-    best = origins.selectExpr("node", "0L as cost", "node as origin", "cast(null as bigint) as found_in")
+    best = stored = origins.selectExpr("node", "0L as cost", "node as origin", "bigint(null) as found_in")
     seeds = best.join(exits, "node")
     while True:
         seeds = seeds.selectExpr("node", "cost", "origin", "block as found_in")
         seeded_edges = listed(edges, seeds.selectExpr("found_in as block"), "block")
         blocks = seeded_edges.groupBy("block").cogroup(seeds.groupBy("found_in"))
         reached = blocks.applyInArrow(kernels.relax_block, best.schema)
-        best = materialize(keep_first(best.unionByName(reached), "node", ["cost", "origin", "found_in"]))
+        best = keep_first(best.unionByName(reached), "node", ["cost", "origin", "found_in"])
+        best = stored = _next_pass(stored, best)
         seeds = best.join(exits, "node").where("block != found_in")
         if seeds.isEmpty():
             return best.drop("found_in")

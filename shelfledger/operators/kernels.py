@@ -22,6 +22,9 @@ Batches = Iterable[pa.RecordBatch]
 
 KMEANS_ATTEMPTS = 3
 
+# Distances below this are the rounding error of a mean.
+ROUNDING = 1e-9
+
 
 def _rows(data: pa.RecordBatch | pa.Table, *columns: str) -> Iterator[tuple]:
     return zip(*(data.column(name).to_pylist() for name in columns))
@@ -34,20 +37,6 @@ def thin_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.take(pc.index_in(pc.unique(identities), identities))
 
 
-def trace_bindings(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add `bound`, the state that each event meets. Events arrive part by part, in order."""
-    current = state = None
-    for batch in batches:
-        met = []
-        for key, part, initial, wants, binds in _rows(batch, "_key", "_part", "initial", "wants", "binds"):
-            if (key, part) != current:
-                current, state = (key, part), initial
-            met.append(state)
-            if binds and (state == wants or all(held in (None, wanted) for held, wanted in zip(state, wants))):
-                state = binds
-        yield batch.append_column("bound", pa.array(met, batch.schema.field("initial").type))
-
-
 def summarize_bindings(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Per part, the state it ends in for every entry state that it alters. Events arrive last first."""
     events = (row for batch in batches for row in _rows(batch, "_key", "_part", "wants", "binds"))
@@ -102,8 +91,10 @@ def relax_block(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(list(settled.values()), seeds.schema)
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """One k-means++ run to convergence, on distinct points held as complex numbers."""
+def _lloyd(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int, tolerance: float, slack: float
+) -> tuple[float, np.ndarray]:
+    """One k-means++ run until no point has a clearly nearer centre, on distinct points held as complex numbers."""
     random = np.random.default_rng(seed)
     centres, nearest, odds = [], np.inf, weights
     for _ in range(k):
@@ -116,7 +107,8 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[
         sums = np.bincount(labels, weights * points.real) + 1j * np.bincount(labels, weights * points.imag)
         distances = np.abs(points[:, None] - sums / np.bincount(labels, weights))
         own = distances[every, labels]
-        moved = np.where(distances.min(axis=1) < own - 1e-9, distances.argmin(axis=1), labels)
+        radius = own - np.minimum(tolerance, slack * own)
+        moved = np.where((radius > ROUNDING) & (distances.min(axis=1) <= radius), distances.argmin(axis=1), labels)
         # A cluster that all its points would leave keeps one of them.
         for deserted in np.flatnonzero(np.bincount(labels, moved == labels) == 0):
             moved[np.argmax(labels == deserted)] = deserted
@@ -125,10 +117,11 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[
         labels = moved
 
 
-def cluster_tile(tile: pa.Table) -> pa.Table:
+def cluster_tile(tile: pa.Table, tolerance: float, slack: float) -> pa.Table:
     """Spread a tile's weighted points over its `clusters` numbers, which start at `cluster`."""
     tile = tile.sort_by([("x", "ascending"), ("y", "ascending")])
     x, y, weights, first, counts = (tile[name].to_numpy() for name in ("x", "y", "weight", "cluster", "clusters"))
-    runs = (_lloyd(x + 1j * y, weights.astype(float), int(counts[0]), seed) for seed in range(KMEANS_ATTEMPTS))
+    points, k = x + 1j * y, int(counts[0])
+    runs = (_lloyd(points, weights.astype(float), k, seed, tolerance, slack) for seed in range(KMEANS_ATTEMPTS))
     _, labels = min(runs, key=lambda run: run[0])
     return tile.set_column(tile.schema.get_field_index("cluster"), "cluster", pa.array(first + labels))

@@ -29,9 +29,9 @@ def within_radius(probes: DataFrame, targets: DataFrame, dimensions: int, keys:
 
     Probes have a `position` and targets a `target_position`; the result adds their `distance`. Every probe
     searches the finest power-of-two grid on which its ball spans at most two cells per axis, so a search in
-    a dense spot looks at as few targets as one in a sparse spot.
+    a dense spot looks at as few targets as one in a sparse spot. Probes are read twice, so pass a stored table.
     """
-    probes = materialize(probes.withColumn("level", F.expr("cast(ceil(log2(2 * radius)) as int)")))
+    probes = probes.withColumn("level", F.expr("cast(ceil(log2(2 * radius)) as int)"))
     # A level is a binary exponent, so there are a few dozen at most.
     levels = probes.agg(F.collect_set("level")).first()[0]
     targets = targets.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
@@ -72,7 +72,7 @@ def nearest_neighbors(places: DataFrame, k: int) -> DataFrame:
     probes = sites.withColumn("around", F.collect_list("position").over(along_curve))
     targets = sites.selectExpr("lat as other_lat", "lng as other_lng", "position as target_position", "names")
     candidates = (
-        within_radius(probes.selectExpr(*site, "position", radius), targets, 3)
+        within_radius(materialize(probes.selectExpr(*site, "position", radius)), targets, 3)
         .withColumn("km", great_circle_km(*site, "other_lat", "other_lng"))
         .selectExpr(*site, "km", "explode(names) as neighbor")
     )

@@ -179,3 +179,13 @@ def test_clusters_settle_whether_or_not_a_group_is_tiled(spark, tile_points):
     table = frame(spark, points, "group string, x double, y double")
     found = table.join(clustering.cluster_groups(table, 25, 0.009, tile_points), table.columns)
     assert_settled_clusters(rows(found, "group", "x", "y", "cluster", "center_x", "center_y"), len(points))
+
+
+@pytest.mark.parametrize("size", [500, 5000])
+def test_one_rule_holds_on_both_sides_of_the_tile_size(spark, size):
+    random = Random(8)
+    counts = (clustering.TILE_POINTS, clustering.TILE_POINTS + 1)
+    points = [(str(count), random.gauss(17, 0.1), random.gauss(78, 0.1)) for count in counts for _ in range(count)]
+    table = frame(spark, points, "group string, x double, y double")
+    found = table.join(clustering.cluster_groups(table, size, 0.009), table.columns)
+    assert_settled_clusters(rows(found, "group", "x", "y", "cluster", "center_x", "center_y"), len(points), size)
