@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import ColumnOrName
+from shelfledger.functions.columns import ColumnOrName, expression
+
+_CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def stored_time(local: str, zone: str) -> Column:
@@ -40,5 +42,7 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def from_epoch_millis(millis: ColumnOrName) -> Column:
-    """Epoch milliseconds as a stored UTC time."""
-    return F.timestamp_add("MILLISECOND", millis, F.expr("timestamp_ntz '1970-01-01 00:00:00'"))
+    """Epoch milliseconds as a stored UTC time; null outside the years 1 to 9999."""
+    millis = expression(millis)
+    possible = F.when(millis.between(*_CALENDAR_MILLIS), millis)
+    return F.timestamp_add("MILLISECOND", possible, F.expr("timestamp_ntz '1970-01-01 00:00:00'"))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger import defaults
-from shelfledger.plans import invoices, tax
+from shelfledger.operators.rejects import Split
+from shelfledger.plans import corrections, invoices, returns, tax
 from shelfledger.sources.inputs import Data, Inputs, Records
-from shelfledger.sources.outputs import Out, Run, not_yet_posted
+from shelfledger.sources.outputs import JsonLines, Out, Run, not_yet_posted
 
 
 def _headers_and_lines(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
@@ -20,8 +21,8 @@ def _headers_and_lines(spark: SparkSession, data: Data) -> tuple[DataFrame, Data
 def recompute_retail_totals(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
     """Recompute the net-of-tax line values and four retail totals of all submitted sales invoices.
 
-    Publishes their `headers` and `lines` with the new values beside the stored ones. An invoice that lacks
-    a number anywhere gets no new values at all, and is listed in `failed`.
+    Publishes all `headers` and `lines` as the next snapshots, with the new values beside the stored ones. An
+    invoice that lacks a number anywhere gets no new values at all, and is listed in `failed`.
     """
     inputs = Inputs(spark, data)
     run = Run(spark, out, "recompute_retail_totals", inputs=inputs)
@@ -30,7 +31,13 @@ def recompute_retail_totals(spark: SparkSession, data: Data, out: Out = None) ->
         headers = run.save("headers", tax.retail_totals(inputs.table("invoices"), lines))
         failed = headers.where("status = 'failed'").select("doc_name", "reason")
         run.publish(lines=tax.retail_line_values(headers, lines), failed=failed)
-    return run.read("headers").select("doc_name", "status", *tax.RETAIL_TOTALS)
+    return run.read("headers").where("status is not null").select("doc_name", "status", *tax.RETAIL_TOTALS)
+
+
+def _tax_notes(inputs: Inputs, amounts: Records | None, placeholder: str, year: str) -> Split:
+    usable, rejected = tax.tax_amounts(inputs.records("tax_amounts", amounts))
+    notes = tax.tax_reversals(usable, inputs.records("customers"), inputs.table("price_list"), placeholder, year)
+    return Split(notes, rejected)
 
 
 def tax_reversal_credit_notes(
@@ -47,18 +54,52 @@ def tax_reversal_credit_notes(
 
     `amounts` is a path or a list of (customer, amount). Publishes the `credit_notes` with their placeholder
     lines, and unusable records in `quarantine`. Notes in the `credit_notes` tables listed in `posted` are
-    not issued again. A note is known by its year, customer and place in the list, so only append to a list.
+    not issued again. A note is known by its year, file, customer and amount, and by how many like it the file has
+    before it. Files may therefore grow, and others be added, but none may be renamed.
     """
     inputs = Inputs(spark, data)
     settings = {"inputs": inputs, "amounts": amounts, "placeholder": placeholder, "year": year, "posted": posted}
     run = Run(spark, out, "tax_reversal_credit_notes", **settings)
     if not run.published:
-        usable, rejected = tax.tax_amounts(inputs.records("tax_amounts", amounts))
-        notes = tax.tax_reversals(usable, inputs.records("customers"), inputs.table("price_list"), placeholder, year)
+        notes, rejected = _tax_notes(inputs, amounts, placeholder, year)
         run.publish(credit_notes=not_yet_posted(notes, posted, "document_id"), quarantine=rejected)
     return run.read("credit_notes").drop("document_id", "items")
 
 
+def tax_reversal_requests(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    amounts: Records | None = None,
+    warehouse: str = defaults.HUB,
+    placeholder: str = "TAX-ADJ",
+    year: str = "FY24",
+    posted: Sequence[str] = (),
+) -> DataFrame:
+    """The two requests that post each tax reversal: create a draft credit note, then set its totals and submit it.
+
+    The notes are those of `tax_reversal_credit_notes`. Publishes the table `requests`, the same as JSON lines in
+    `outbox`, where a note's steps follow each other, and unusable records in `quarantine`. Nothing is sent.
+    Notes in the `requests` tables listed in `posted` are left out.
+    """
+    inputs = Inputs(spark, data)
+    settings = {"amounts": amounts, "warehouse": warehouse, "placeholder": placeholder, "year": year, "posted": posted}
+    run = Run(spark, out, "tax_reversal_requests", inputs=inputs, **settings)
+    if not run.published:
+        notes, rejected = _tax_notes(inputs, amounts, placeholder, year)
+        requests = not_yet_posted(tax.tax_reversal_requests(notes, warehouse), posted, "note_id")
+        paired = run.save("requests", requests).repartition("note_id").sortWithinPartitions("seq", "step")
+        run.publish(outbox=JsonLines(paired, verbatim="body"), quarantine=rejected)
+    return run.read("requests")
+
+
+def match_returns_to_sales(spark: SparkSession, data: Data) -> DataFrame:
+    """Each returned line beside the store's last purchase of the item: credits above the price paid, or for nothing."""
+    headers, lines = _headers_and_lines(spark, data)
+    return returns.matched_returns(corrections.without_adjustments(headers), lines)
+
+
 def tax_summary(spark: SparkSession, data: Data, *, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Taxable value and sales tax by month, warehouse and tax rate, with subtotals."""
     return tax.tax_by_period(*_headers_and_lines(spark, data), zone)

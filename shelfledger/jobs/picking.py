@@ -7,13 +7,16 @@ that a container may have any number of lines. Give both as inputs to carry on f
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger import defaults
 from shelfledger.operators.joins import unlisted
-from shelfledger.plans import picking
+from shelfledger.plans import picking, settlement
+from shelfledger.session import concurrently, materialize
 from shelfledger.sources.inputs import Data, Inputs, Records
-from shelfledger.sources.outputs import Out, Run, not_yet_posted
+from shelfledger.sources.outputs import JsonLines, Out, Run, not_yet_posted
 
 
 def _checked(inputs: Inputs, picks: DataFrame) -> DataFrame:
@@ -45,7 +48,9 @@ def apply_picks(
     run = Run(spark, out, "apply_picks", inputs=inputs, repick_uses=repick_uses, posted=posted)
     if not run.published:
         headers, lines = inputs.containers()
-        checked = run.save("verdicts", _checked(inputs, not_yet_posted(inputs.table("picks"), posted, "seq")))
+        checked = _checked(inputs, not_yet_posted(inputs.table("picks"), posted, "seq"))
+        steps = [partial(run.save, "verdicts", checked), partial(materialize, lines)]
+        checked, lines = concurrently(spark, lambda step: step(), steps)
         run.publish(
             containers=picking.headers_after(headers, checked).select(headers.columns),
             container_lines=picking.lines_after(lines, checked, repick_uses),
@@ -54,6 +59,36 @@ def apply_picks(
     return run.read("container_lines")
 
 
+def settle_picked_requests(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    warehouse: str = defaults.PICK_WAREHOUSE,
+    take_from: Sequence[str] = ("sk_in_shelf",),
+    add_to: Sequence[str] = ("sk_picked",),
+) -> DataFrame:
+    """Record the first accepted pick of each open item request on that request; return the settled requests.
+
+    Publishes them as `settled`, the next `item_requests` snapshot, and the accepted picks that settle nothing in
+    `unused_picks`. `vouchers` holds JSON lines for `move_stock` that take each picked quantity from the buckets
+    `take_from` and add it to `add_to`.
+    """
+    inputs = Inputs(spark, data)
+    legs = dict.fromkeys(take_from, "-") | dict.fromkeys(add_to, "+")
+    run = Run(spark, out, "settle_picked_requests", inputs=inputs, warehouse=warehouse, legs=legs)
+    if not run.published:
+        requests = inputs.table("item_requests")
+        accepted = materialize(_checked(inputs, inputs.table("picks")).where(picking.ACCEPTED))
+        settled = run.save("settled", settlement.settlements(requests, accepted))
+        run.publish(
+            item_requests=settlement.next_requests(requests, settled),
+            unused_picks=settlement.unused_picks(accepted, settled),
+            vouchers=JsonLines(settlement.pick_vouchers(settled, warehouse, legs)),
+        )
+    return run.read("settled")
+
+
 def container_headers_after_picks(spark: SparkSession, data: Data) -> DataFrame:
     """Each container's status, destination, picker and block once all picks are applied."""
     inputs = Inputs(spark, data)

@@ -139,6 +139,11 @@ def _adjustments(invoices: DataFrame) -> DataFrame:
     return invoices.withColumns({"doc_type": doc_type, "original": original}).where("original != ''")
 
 
+def without_adjustments(invoices: DataFrame) -> DataFrame:
+    """The invoices and credit notes for goods that really moved, rather than for a corrected price."""
+    return invoices.where(F.coalesce(F.regexp_extract("print_note_reference", NOTE_PATTERN, 2), F.lit("")) == "")
+
+
 def unpaired_adjustments(invoices: DataFrame) -> DataFrame:
     """Originals that have submitted adjustments, but not exactly one credit note and one invoice."""
     posted = _adjustments(submitted(invoices)).groupBy("original")

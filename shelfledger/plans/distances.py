@@ -22,7 +22,7 @@ from shelfledger.session import materialize
 
 LEG = ["source", "destination"]
 
-# A store changes territory only for a centre that is nearer by more than this many degrees, about 1 km.
+# No store is left with a centre that is farther than its nearest one by more than this many degrees, about 1 km.
 TERRITORY_TOLERANCE = 0.009
 
 
@@ -86,6 +86,15 @@ def answered_cells(records: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def region_fingerprints(records: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per region, 128 bits that change with any record or any road distance. `cells` has at least the answered ones."""
+    stores = records.selectExpr("file_path", "to_json(struct(seq, location, lat, lng)) as fact")
+    roads = cells.where("road_km is not null")
+    facts = stores.union(roads.selectExpr("file_path", "to_json(struct(source_seq, destination_seq, road_km))"))
+    sums = [F.sum(F.xxhash64(F.lit(seed), "fact").cast("decimal(38)")) for seed in range(2)]
+    return facts.groupBy("file_path").agg(F.concat_ws(" ", *sums).alias("fingerprint"))
+
+
 def pending_lookups(records: DataFrame, answers: DataFrame) -> DataFrame:
     """The cells of each region's matrix that come after its last answered one, row by row."""
     first_seen = records.where("location is not null").groupBy("file_path", "location").agg(F.expr("min(seq) as seq"))

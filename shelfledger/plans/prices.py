@@ -41,8 +41,13 @@ def current_prices(price_list: DataFrame) -> DataFrame:
 
 def with_list_prices(lines: DataFrame, price_list: DataFrame) -> DataFrame:
     """Add `list_rate` and `list_retail_rate`: on each list the customer's own price, else the default."""
-    own = current_prices(price_list.where("customer_name is not null"))
-    default = current_prices(price_list.where("customer_name is null")).selectExpr(
+    return with_current_prices(lines, current_prices(price_list))
+
+
+def with_current_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Like `with_list_prices`, for a list that is already reduced to its `current_prices`."""
+    own = prices.where("customer_name is not null")
+    default = prices.where("customer_name is null").selectExpr(
         "item_code", "list_rate as default_rate", "list_retail_rate as default_retail_rate"
     )
     return lookup(lookup(lines, own, ["item_code", "customer_name"]), default, "item_code").selectExpr(
@@ -61,10 +66,15 @@ def with_item_prices(rows: DataFrame, price_list: DataFrame, item_code: str) ->
     return own.withColumns(fallbacks).drop("default")
 
 
+def billed_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """What an audit needs of the lines of the given invoices."""
+    billed = lines.select("line_id", "parent", "idx", "item_code", "qty", "rate", "retail_rate")
+    return with_header(billed, invoices, "customer_name", "is_return")
+
+
 def priced_lines(invoices: DataFrame, lines: DataFrame, price_list: DataFrame) -> DataFrame:
     """The lines of the given invoices, with their customer's list prices beside the billed ones."""
-    billed = lines.select("line_id", "parent", "idx", "item_code", "qty", "rate", "retail_rate")
-    return with_list_prices(with_header(billed, invoices, "customer_name", "is_return"), price_list)
+    return with_list_prices(billed_lines(invoices, lines), price_list)
 
 
 def with_finding(priced: DataFrame) -> DataFrame:

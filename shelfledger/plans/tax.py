@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import local_date
 from shelfledger.functions.columns import first_label, stable_id
 from shelfledger.functions.numbers import net_of_tax, number, total
+from shelfledger.functions.text import json_body
 from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.rejects import Split, split_rejects
-from shelfledger.plans.invoices import submitted, submitted_sales, with_header
+from shelfledger.operators.sequencing import numbered_within
+from shelfledger.plans.invoices import submitted, with_header
 from shelfledger.plans.prices import with_item_prices
-from shelfledger.schemas import MONEY, MONEY_TOTAL, QTY
+from shelfledger.schemas import MONEY, MONEY_TOTAL, QTY, SUBMITTED
 
 RETAIL_TOTALS = ["retail_net_total", "retail_total_taxes_and_charges", "retail_grand_total", "retail_discount_amount"]
 
@@ -27,8 +29,14 @@ def retail_net_total() -> Column:
     return F.sum(net_of_tax("qty * retail_rate", "gst_percentage").cast("decimal(38,12)")).cast("double")
 
 
+def _where_ok(stored: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
+    """New values for the rows whose `status` is 'ok'. Other rows keep what they have, if they have the column."""
+    kept = {name: F.col(name) if name in stored.columns else None for name in values}
+    return {name: F.when(F.expr("status = 'ok'"), value).otherwise(kept[name]) for name, value in values.items()}
+
+
 def retail_totals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Submitted sales invoices with their four retail totals.
+    """All invoices, of which the submitted sales get a `status` and four retail totals.
 
     A plain sum would pass over a line with a missing number. Such a line fails its whole invoice, which
     gets a `reason` and no totals.
@@ -39,31 +47,27 @@ def retail_totals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         total("amount - net_amount", MONEY_TOTAL).alias("tax"),
         total("qty * retail_rate", MONEY_TOTAL).alias("gross"),
     )
+    is_sale = F.expr(f"docstatus = {SUBMITTED} and is_return = 0")
     reason = first_label({"no_net_total": "net_total is null", "unusable_line": "has_unusable_line"})
+    status = F.when(F.isnull(reason), "ok").otherwise("failed")
     values = ["coalesce(net, 0)", "coalesce(tax, 0)", "coalesce(gross, 0)", "net_total - coalesce(net, 0)"]
     return (
-        submitted_sales(invoices)
-        .join(sums, "doc_name", "left")
-        .withColumn("reason", reason)
-        .selectExpr(
-            *invoices.columns,
-            "if(reason is null, 'ok', 'failed') as status",
-            "reason",
-            *[f"if(reason is null, {value}, null) as {name}" for name, value in zip(RETAIL_TOTALS, values)],
-        )
+        invoices.join(sums, "doc_name", "left")
+        .withColumns({"status": F.when(is_sale, status), "reason": F.when(is_sale, reason)})
+        .withColumns(_where_ok(invoices, dict(zip(RETAIL_TOTALS, map(F.expr, values)))))
+        .drop(*sums.columns[1:])
     )
 
 
 def retail_line_values(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of `retail_totals` headers with their net-of-tax values, null on failed invoices."""
+    """All lines, with net-of-tax values on those whose header `retail_totals` could compute."""
     values = {
         "retail_net_rate": net_of_tax("retail_rate", "gst_percentage"),
         "retail_net_amount": net_of_tax("qty * retail_rate", "gst_percentage"),
         "gst_amount": F.expr("amount - net_amount"),
     }
-    usable = F.expr("status = 'ok'")
-    computed = [F.when(usable, value).alias(name) for name, value in values.items()]
-    return with_header(lines, headers, "status").select(*lines.columns, *computed)
+    marked = lines.join(headers.selectExpr("doc_name as parent", "status"), "parent", "left")
+    return marked.select(*lines.columns, "status").withColumns(_where_ok(lines, values)).drop("status")
 
 
 def tax_rate_mismatches(invoices: DataFrame, lines: DataFrame, item_master: DataFrame) -> DataFrame:
@@ -83,10 +87,11 @@ def tax_rate_mismatches(invoices: DataFrame, lines: DataFrame, item_master: Data
 
 
 def tax_amounts(records: DataFrame) -> Split:
-    """The amounts to give back: records with a customer and a number."""
+    """The amounts to give back: records with a customer and a number, each with its `occurrence` in its file."""
     amount = number("tcs", MONEY)
     usable, rejected = split_rejects(records, {"no_customer": "customer is null", "bad_amount": F.isnull(amount)})
-    return Split(usable.select("seq", F.expr("customer as customer_name"), amount.alias("amount")), rejected)
+    amounts = usable.select("seq", "file_path", F.expr("customer as customer_name"), amount.alias("amount"))
+    return Split(numbered_within(amounts, ["file_path", "customer_name", "amount"], "seq", "occurrence"), rejected)
 
 
 def tax_reversals(
@@ -95,9 +100,10 @@ def tax_reversals(
     """One credit note per amount. A note needs a line, so it returns one unit of a placeholder item."""
     abbreviations = keep_last(customers.selectExpr("name as customer_name", "abbreviation", "seq"), "customer_name")
     priced = with_item_prices(amounts, price_list, placeholder)
+    identity = [F.col(name).cast("string") for name in ("file_path", "customer_name", "amount", "occurrence")]
     notes = lookup(priced, abbreviations.drop("seq"), "customer_name").withColumns(
         {
-            "document_id": stable_id("tax reversal", F.lit(year), "customer_name", F.expr("string(seq)")),
+            "document_id": stable_id("tax reversal", F.lit(year), *identity),
             "print_note_reference": F.concat(F.lit(f"TCS reversal {year} "), "abbreviation"),
             "grand_total_new": F.expr(f"cast(-list_rate - amount as {MONEY_TOTAL})"),
         }
@@ -117,6 +123,26 @@ def tax_reversals(
     )
 
 
+def tax_reversal_requests(notes: DataFrame, warehouse: str) -> DataFrame:
+    """Two steps per note. The ERP prices a draft itself, so tax and totals can only be set when it is submitted."""
+    draft = json_body(
+        customer=F.col("customer_name"),
+        is_return=F.lit(1),
+        print_note_reference=F.col("print_note_reference"),
+        source_warehouse=F.lit(warehouse),
+        do_not_submit=F.lit(True),
+        items=F.expr("transform(items, line -> struct(line.item_code, int(line.qty) as qty))"),
+    )
+    totals = ("tcs", "grand_total_new", "rounded_grand_total", "retail_grand_total")
+    # As a variant, a decimal is written without trailing zeros.
+    submission = json_body(**{name: F.col(name).cast("variant") for name in totals})
+    return notes.withColumns({"draft": draft, "submission": submission}).selectExpr(
+        "seq",
+        """stack(2, 1, document_id, 'create_draft', draft, 2, document_id, 'submit', submission)
+           as (step, note_id, operation, body)""",
+    )
+
+
 def tax_by_period(invoices: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
     """Taxable value and tax by local month, warehouse and rate, with subtotals at each level."""
     levels = ["tax_month", "source_warehouse", "gst_percentage"]

@@ -1,26 +1,49 @@
-"""Outputs that grow in numbered increments, each of which is published whole and only once."""
+"""Outputs that grow in numbered increments, each of which is published whole and only once.
+
+Every so many increments of a table are copied into one *archive*, and as many archives into a larger one. Archives
+are partitioned by bucket, so looking something up in a long history reads few folders and only its own buckets.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.sources.filesystem import FileSystem
-from shelfledger.sources.outputs import Out, Run, output_root
+from shelfledger.sources.outputs import Out, Partitioned, Run, output_root
 
-# A keyed table is written whole this often, so that reading it never takes more increments than this.
 COMPACT_EVERY = 32
+HASH_BUCKETS = 256
 
 
 @dataclass(frozen=True)
 class Table:
-    """A growing table. Without a key rows are appended; with one, a key's newest rows replace its older ones."""
+    """A growing table. Without a key rows are appended; with one, a key's newest rows replace its older ones.
+
+    Rows are looked up by the columns `found_by`, or else by the key. Their bucket is a hash of those columns or,
+    if the table has a `day` among them, that day.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
+
+    @property
+    def stored_schema(self) -> str:
+        return f"{self.schema}, increment bigint" if self.key else self.schema
+
+    @property
+    def handle(self) -> Column:
+        """What a row is looked up by. Inside a struct, nulls match each other."""
+        return F.struct(*(self.found_by or self.key))
+
+    @property
+    def bucket(self) -> Column:
+        return F.unix_date("day") if "day" in self.found_by else F.pmod(F.xxhash64(self.handle), F.lit(HASH_BUCKETS))
 
 
 class Increments:
@@ -47,23 +70,51 @@ class Increments:
         return f"{self.folder}/[0-9]*/{table.name}"
 
     def read(self, table: Table, touching: DataFrame | None = None) -> DataFrame:
-        """A table as published so far; of a keyed table, optionally just the keys that occur in `touching`."""
-        last = self.published() - 1
-        if last < 0:
-            return self.spark.createDataFrame([], table.schema).where("false")
-        first = last - last % COMPACT_EVERY if table.key else 0
-        paths = [f"{self.folder}/{_folder_name(number)}/{table.name}" for number in range(first, last + 1)]
-        if not table.key:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-
-        versions = self.spark.read.schema(f"{table.schema}, increment bigint").parquet(*paths)
+        """A table as published so far; optionally just the rows whose lookup columns occur in `touching`."""
+        spans = list(self._spans(table, 0, self.published()))
+        paths = [f"{self.folder}/{_folder_name(first)}/{table.name}" for first, end in spans if end - first == 1]
+        archives = [self._archive(table, first, end).path("rows") for first, end in spans if end - first > 1]
+        buckets = [f"{path}/{name}" for path in archives for name in self._files.children(path) if "=" in name]
+        if touching is not None and buckets:
+            # There are at most as many as there are hash buckets, or days in the calendar.
+            wanted = {str(bucket) for bucket, in touching.select(table.bucket).distinct().collect()}
+            buckets = [path for path in buckets if path.rpartition("=")[2] in wanted]
+        rows = self._stored(table, paths + buckets)
         if touching is not None:
-            # Inside a struct, nulls match each other.
-            key = F.struct(*table.key)
-            touched = touching.select(key.alias("_key")).distinct()
-            versions = versions.withColumn("_key", key).join(touched, "_key", "left_semi")
-        age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("increment")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_key", "_age", "increment")
+            touched = touching.select(table.handle.alias("_handle")).distinct()
+            rows = rows.withColumn("_handle", table.handle).join(touched, "_handle", "left_semi").drop("_handle")
+        return _newest(table, rows).drop("increment")
+
+    def compact(self, table: Table) -> None:
+        """Archive the latest increments of a table, if their number completes an archive. They stay where they are."""
+        end = self.published()
+        first = end - _round_span(end)
+        if end - first > 1 and not (archive := self._archive(table, first, end)).published:
+            paths = [
+                f"{self.folder}/{_folder_name(low)}/{table.name}"
+                if high - low == 1
+                else self._archive(table, low, high).path("rows")
+                for low, high in self._spans(table, first, end)
+            ]
+            rows = _newest(table, self._stored(table, paths))
+            archive.publish(rows=Partitioned(rows.withColumn("archive_bucket", table.bucket), "archive_bucket"))
+
+    def _spans(self, table: Table, first: int, end: int) -> Iterator[tuple[int, int]]:
+        """The fewest archives and single increments that cover the increments from `first` up to `end`."""
+        while end > first:
+            span = _round_span(end)
+            while span > 1 and not self._archive(table, end - span, end).published:
+                span //= COMPACT_EVERY
+            yield end - span, end
+            end -= span
+
+    def _archive(self, table: Table, first: int, end: int) -> Run:
+        return Run(self.spark, f"{self.folder}/archives", f"{table.name}-{first}-{end - 1}")
+
+    def _stored(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], table.stored_schema).where("false")
+        return self.spark.read.schema(table.stored_schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class Increment(Run):
@@ -71,17 +122,27 @@ class Increment(Run):
 
     def __init__(self, tables: Increments, number: int):
         super().__init__(tables.spark, tables.folder, _folder_name(number))
-        self.tables = tables
         self.number = number
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """What to publish for a keyed table so that `rows` replace the earlier rows of their keys."""
-        if self.number and self.number % COMPACT_EVERY == 0:
-            key = F.struct(*table.key)
-            stored = self.tables.read(table).withColumn("_key", key)
-            rows = rows.unionByName(stored.join(rows.select(key.alias("_key")), "_key", "left_anti").drop("_key"))
         return rows.withColumn("increment", F.lit(self.number).cast("bigint"))
 
 
+def _newest(table: Table, versions: DataFrame) -> DataFrame:
+    if not table.key:
+        return versions
+    age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("increment")))
+    return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _round_span(end: int) -> int:
+    """The largest power of `COMPACT_EVERY` that divides a positive number, and 1 for 0."""
+    span = 1
+    while end and end % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return span
+
+
 def _folder_name(number: int) -> str:
     return f"{number:08d}"

@@ -67,10 +67,11 @@ def as_items(rows: DataFrame, table: str) -> DataFrame:
 def put_items(stored: DataFrame, rows: DataFrame, table: str, after: DataFrame | None = None) -> DataFrame:
     """The next snapshot, in which `rows` wholly replace or add items.
 
-    They follow all stored items in scan order, in the order of their own unique, non-negative `seq`.
-    `after` may give the stored `seq` values in a frame that is cheaper to scan than `stored`.
+    An item that is replaced keeps its `seq`. Added ones follow all stored items, in the order of their own
+    unique, non-negative `seq`. `after` may give the stored `seq` values in a frame that is cheaper to scan.
     """
-    items = as_items(rows, table)
     next_seq = (stored if after is None else after).selectExpr("coalesce(max(seq), 0) + 1").scalar()
-    kept = stored.select(SNAPSHOT_COLUMNS).join(items, KEY, "left_anti")
-    return kept.unionByName(items.withColumn("seq", F.col("seq") + next_seq)).select(SNAPSHOT_COLUMNS)
+    items = as_items(rows, table).select(*KEY, F.struct("seq", "env", "table_name", "attrs").alias("put"))
+    values = {name: F.coalesce(f"put.{name}", name) for name in ("env", "table_name", "attrs")}
+    both = stored.select(SNAPSHOT_COLUMNS).join(items, KEY, "full")
+    return both.withColumns({**values, "seq": F.coalesce("seq", F.col("put.seq") + next_seq)}).select(SNAPSHOT_COLUMNS)

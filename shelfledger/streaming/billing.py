@@ -36,6 +36,10 @@ DAILY_TOTALS = Table(
 )
 
 
+def _headers_by_name(invoices: DataFrame) -> DataFrame:
+    return invoices.select("doc_name", "customer_name", "is_return").orderBy("doc_name")
+
+
 def stream_price_audit(spark: SparkSession, data: Data, out: Out = None, *, every: str | None = None) -> DataFrame:
     """Check invoice lines against list prices as they arrive; return each customer's running `totals`.
 
@@ -45,7 +49,10 @@ def stream_price_audit(spark: SparkSession, data: Data, out: Out = None, *, ever
     wrong = f"finding <=> '{prices.WRONG_PRICE}'"
 
     def publish(lines: DataFrame, increment: Increment) -> None:
-        priced = prices.priced_lines(job.inputs.table("invoices"), lines, job.inputs.table("price_list"))
+        # Headers are kept in name order, so the scan skips all outside the range of names that the batch has.
+        named = F.col("doc_name").between(*lines.agg(F.min("parent"), F.max("parent")).first())
+        billed = prices.billed_lines(job.prepared("invoices", _headers_by_name).where(named), lines)
+        priced = prices.with_current_prices(billed, job.prepared("price_list", prices.current_prices))
         # Wrong lines are kept one by one and all others only counted, so one reading serves both tables.
         alert = F.when(F.expr(wrong), F.struct(*priced.columns)).alias("line")
         audited = prices.with_finding(priced).groupBy("customer_name", "finding", alert).count()
@@ -61,9 +68,9 @@ def stream_price_audit(spark: SparkSession, data: Data, out: Out = None, *, ever
         so_far = job.tables.read(AUDIT_TOTALS, touching=audited)
         totals = counted.unionByName(so_far).groupBy("customer_name").agg(*sums)
         alerts = prices.mispriced(audited.where(wrong).select("line.*"))
-        increment.publish(totals=increment.upsert(AUDIT_TOTALS, totals), alerts=alerts)
+        increment.publish(totals=increment.upsert(totals), alerts=alerts)
 
-    job.run(job.source("invoice_lines"), publish)
+    job.run(job.source("invoice_lines"), publish, [AUDIT_TOTALS])
     return job.tables.read(AUDIT_TOTALS).withColumn("excess_billed", F.col("excess_billed").cast(DOCUMENT_TOTAL))
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import seconds_between
 from shelfledger.functions.numbers import total
-from shelfledger.operators.changes import put
-from shelfledger.operators.joins import listed
+from shelfledger.operators.unions import stacked
 from shelfledger.plans import picking
 from shelfledger.schemas import QTY, QTY_TOTAL
 from shelfledger.sources.increments import Increment, Table
@@ -27,6 +26,7 @@ PICK_HISTORY = Table(
     "picks",
     f"""seq bigint, container string, item string, requested_product_code string, qty {QTY}, picked {QTY},
         item_request string, destination string, sk_block string""",
+    found_by=("container",),
 )
 CONTAINER_STATES = Table(
     "states",
@@ -35,13 +35,19 @@ CONTAINER_STATES = Table(
     key=("container",),
 )
 
-_SPAN = f"""first_pick timestamp_ntz, last_pick timestamp_ntz, pick_count bigint, picked_qty {QTY_TOTAL},
-            short_picks bigint"""
-SLOTS = Table("slots", f"picker string, slot timestamp_ntz, {_SPAN}", key=("picker", "slot"))
-SESSIONS = Table("sessions", f"picker string, {_SPAN}", key=("picker",))
+# A session is listed under every day that it touches. One that was merged into another is left without values.
+SESSIONS = Table(
+    "sessions",
+    f"""picker string, first_pick timestamp_ntz, last_pick timestamp_ntz, pick_count bigint, picked_qty {QTY_TOTAL},
+        short_picks bigint, day date""",
+    key=("picker", "day", "first_pick"),
+    found_by=("picker", "day"),
+)
 
 ARRIVALS = Table(
-    "arrivals", "item_request string, creation timestamp_ntz, destination string, seq bigint, picked_at timestamp_ntz"
+    "arrivals",
+    "item_request string, creation timestamp_ntz, destination string, seq bigint, picked_at timestamp_ntz, day date",
+    found_by=("day",),
 )
 WAITS = Table("waits", "seq bigint, item_request string, destination string, wait_seconds decimal(18,6)")
 
@@ -88,25 +94,31 @@ def stream_pick_validation(spark: SparkSession, data: Data, out: Out = None, *,
     def publish(picks: DataFrame, increment: Increment) -> None:
         states = job.tables.read(CONTAINER_STATES, touching=picks)
         starts = increment.save("starts", _starting_states(picks, states, job.inputs.table("containers")))
-        replayed = job.tables.read(PICK_HISTORY).join(starts.where("replay"), "container", "left_semi")
+        replayed = job.tables.read(PICK_HISTORY, touching=starts.where("replay"))
         checked = picking.check_picks(
             picks.unionByName(replayed),
             starts.withColumnRenamed("container", "doc_name"),
             job.inputs.table("item_requests"),
             job.inputs.table("item_master"),
         )
-        increment.publish(states=increment.upsert(CONTAINER_STATES, _advanced_states(starts, checked)), picks=picks)
+        increment.publish(states=increment.upsert(_advanced_states(starts, checked)), picks=picks)
 
-    job.run(job.source("picks").select(picking.CHECKED_COLUMNS), publish)
+    job.run(job.source("picks").select(picking.CHECKED_COLUMNS), publish, [CONTAINER_STATES, PICK_HISTORY])
     return job.tables.read(CONTAINER_STATES).drop("checked_to")
 
 
-def _sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join slots into sessions. A picker has at most one slot per gap of time, however many picks they make."""
-    in_time = Window.partitionBy("picker").orderBy("slot")
-    after_pause = F.expr(f"first_pick > previous_pick + interval {gap_minutes:d} minutes")
+def _days(first: str, last: str) -> Column:
+    """One row for each `day` from one time to another."""
+    return F.expr(f"explode(sequence(date({first}), date({last}))) as day")
+
+
+def _sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join the spans of picks that overlap or that no pause of more than the gap lies between."""
+    in_time = Window.partitionBy("picker").orderBy("first_pick")
+    reached = F.max("last_pick").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = F.expr(f"first_pick > reached + interval {gap_minutes:d} minutes")
     return (
-        slots.withColumn("previous_pick", F.lag("last_pick").over(in_time))
+        spans.withColumn("reached", reached)
         .withColumn("session", F.count_if(after_pause).over(in_time))
         .groupBy("picker", "session")
         .agg(
@@ -120,35 +132,40 @@ def _sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def _slots(picks: DataFrame, gap_minutes: int) -> DataFrame:
+    """Picks summed per picker and slot of time. A slot is as long as the gap, so no session ends within one."""
+    slots = picks.groupBy("picker", F.window("picked_at", f"{gap_minutes:d} minutes")).agg(
+        F.expr("min(picked_at) as first_pick"),
+        F.expr("max(picked_at) as last_pick"),
+        F.expr("count(*) as pick_count"),
+        total("picked", QTY_TOTAL).alias("picked_qty"),
+        F.expr("count_if(picked < qty) as short_picks"),
+    )
+    return slots.drop("window")
+
+
 def stream_picker_sessions(
     spark: SparkSession, data: Data, out: Out = None, *, gap_minutes: int = 15, every: str | None = None
 ) -> DataFrame:
     """Cut each picker's picks into working `sessions`, which end at a pause of more than the gap.
 
-    The stream is summed into time slots as long as the gap, within which no session can end. Sessions are
-    then rebuilt from the slots of the pickers in a batch, so a late pick may join two sessions into one.
+    A batch's new picks are merged with the stored sessions of the same pickers and days, and of no others.
+    A late pick may thus join two sessions into one, however long ago they were.
     """
     job = StreamJob(spark, data, out, "stream_picker_sessions", every, gap_minutes=gap_minutes)
     picks = job.source("picks").where("picker is not null").select("seq", "picker", "picked_at", "qty", "picked")
-    slots = (
-        first_copies(picks, "seq")
-        .groupBy("picker", F.window("picked_at", f"{gap_minutes:d} minutes")["start"].alias("slot"))
-        .agg(
-            F.expr("min(picked_at) as first_pick"),
-            F.expr("max(picked_at) as last_pick"),
-            F.expr("count(*) as pick_count"),
-            total("picked", QTY_TOTAL).alias("picked_qty"),
-            F.expr("count_if(picked < qty) as short_picks"),
-        )
-    )
+    gap, own_days = f"interval {gap_minutes:d} minutes", _days("first_pick", "last_pick")
 
-    def publish(changed: DataFrame, increment: Increment) -> None:
-        changed = increment.save(SLOTS.name, increment.upsert(SLOTS, changed)).drop("increment")
-        current = put(listed(job.tables.read(SLOTS), changed, "picker"), changed, SLOTS.key)
-        increment.publish(sessions=increment.upsert(SESSIONS, _sessions(current, gap_minutes)))
+    def publish(batch: DataFrame, increment: Increment) -> None:
+        slots = increment.save("slots", _slots(batch, gap_minutes))
+        nearby = slots.select("picker", _days(f"first_pick - {gap}", f"last_pick + {gap}"))
+        stored = job.tables.read(SESSIONS, touching=nearby).where("pick_count > 0").drop("day").distinct()
+        merged = _sessions(slots.unionByName(stored), gap_minutes)
+        absorbed = stored.join(merged, ["picker", "first_pick"], "left_anti").select("picker", "first_pick", own_days)
+        increment.publish(sessions=increment.upsert(stacked(merged.select("*", own_days), absorbed)))
 
-    job.run(slots, publish, "update")
-    return job.tables.read(SESSIONS)
+    job.run(first_copies(picks, "seq"), publish, [SESSIONS])
+    return job.tables.read(SESSIONS).where("pick_count > 0 and day = date(first_pick)").drop("day")
 
 
 def _waits(picks: DataFrame, requests: DataFrame, within_hours: int) -> DataFrame:
@@ -161,16 +178,10 @@ def _waits(picks: DataFrame, requests: DataFrame, within_hours: int) -> DataFram
     )
 
 
-def _within_reach(new: DataFrame, within_hours: int) -> Column:
-    """Which earlier arrivals could match a new one, by time alone, so that the scan skips older files."""
-    spans = new.selectExpr(
-        f"string(min(picked_at) - interval {within_hours:d} hours)",
-        "string(max(picked_at))",
-        "string(min(creation))",
-        f"string(max(creation) + interval {within_hours:d} hours)",
-    )
-    bounds = [F.lit(bound).cast("timestamp_ntz") for bound in spans.first()]
-    return F.col("creation").between(*bounds[:2]) | F.col("picked_at").between(*bounds[2:])
+def _days_within_reach(new: DataFrame, within_hours: int) -> DataFrame:
+    """The days on which an earlier arrival could match a new one: before a pick, and after a request."""
+    reach = f"interval {within_hours:d} hours"
+    return new.select(_days(f"coalesce(creation, picked_at - {reach})", f"coalesce(picked_at, creation + {reach})"))
 
 
 def stream_request_pick_delay(
@@ -186,10 +197,10 @@ def stream_request_pick_delay(
     picks = first_copies(job.source("picks").select("seq", "item_request", "picked_at").dropna(), "seq")
 
     def publish(batch: DataFrame, increment: Increment) -> None:
-        new = increment.save(ARRIVALS.name, batch)
-        earlier = job.tables.read(ARRIVALS).where(_within_reach(new, within_hours))
+        new = increment.save(ARRIVALS.name, batch.withColumn("day", F.expr("date(coalesce(creation, picked_at))")))
+        earlier = job.tables.read(ARRIVALS, touching=_days_within_reach(new, within_hours))
         of_new_picks = _waits(new, new.unionByName(earlier), within_hours)
         increment.publish(waits=of_new_picks.unionByName(_waits(earlier, new, within_hours)))
 
-    job.run(requests.unionByName(picks, allowMissingColumns=True), publish)
+    job.run(requests.unionByName(picks, allowMissingColumns=True), publish, [ARRIVALS, WAITS])
     return job.tables.read(WAITS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators import kernels
 from shelfledger.schemas import TABLES
-from shelfledger.session import configure, shuffle_partitions
-from shelfledger.sources.filesystem import FileSystem, file_count
-from shelfledger.sources.increments import Increment, Increments
+from shelfledger.session import configure, materialize, release
+from shelfledger.sources.files import LINE_DIGEST
+from shelfledger.sources.filesystem import FileSystem, file_count, file_list_hash
+from shelfledger.sources.increments import Increment, Increments, Table
 from shelfledger.sources.inputs import Data, Inputs, table_format
 from shelfledger.sources.outputs import InPieces, Out, Run
 
@@ -30,8 +31,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _STARTING = threading.Lock()
 
 Publisher = Callable[[DataFrame, Increment], None]
@@ -44,6 +43,7 @@ class StreamJob:
         self.spark = spark
         self.inputs = Inputs(spark, data)
         self.tables = Increments(spark, out, name)
+        self._prepared: dict[str, tuple[int, DataFrame]] = {}
         self._trigger = {"availableNow": True} if every is None else {"processingTime": every}
         if settings and not (record := Run(spark, self.tables.folder, "settings", **settings)).published:
             record.publish()
@@ -77,10 +77,28 @@ class StreamJob:
             return MAX_FILES_PER_BATCH
         return min(math.ceil(file_count(backlog) / BACKLOG_BATCHES) or 1, MAX_FILES_PER_BATCH)
 
-    def run(self, stream: DataFrame, publish: Publisher, mode: str = "append", **side_outputs: DataFrame) -> None:
+    def prepared(self, table: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A fixed input in the form in which batches look things up. It is made anew only when its files change."""
+        source = self.inputs.table(table)
+        version = file_list_hash(source)
+        if table in self._prepared and self._prepared[table][0] != version:
+            release(self._prepared.pop(table)[1])
+        if table not in self._prepared:
+            self._prepared[table] = version, materialize(prepare(source))
+        return self._prepared[table][1]
+
+    def run(
+        self,
+        stream: DataFrame,
+        publish: Publisher,
+        kept: Sequence[Table],
+        mode: str = "append",
+        **side_outputs: DataFrame,
+    ) -> None:
         """Hand each micro-batch to `publish`, with the increment that bears the batch's number.
 
-        Each side output is a stream of its own, appended to the Parquet folder of its name.
+        The tables in `kept` are archived as they grow. Each side output is a stream of its own, appended to the
+        Parquet folder of its name.
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
@@ -89,6 +107,8 @@ class StreamJob:
                 # The stop came between publishing and the checkpoint. Only the operators' state is missing.
                 batch.write.format("noop").mode("append").save()
             else:
+                for table in kept:
+                    self.tables.compact(table)
                 publish(batch, increment)
 
         folder = self.tables.folder
@@ -110,9 +130,9 @@ class StreamJob:
         """Run a streaming aggregation, upserting the groups that each batch changes; return the table."""
 
         def publish(changed: DataFrame, increment: Increment) -> None:
-            increment.publish(**{table.name: increment.upsert(table, changed)})
+            increment.publish(**{table.name: increment.upsert(changed)})
 
-        self.run(aggregates, publish, "update", **side_outputs)
+        self.run(aggregates, publish, [table], "update", **side_outputs)
         return self.tables.read(table)
 
 
@@ -128,19 +148,15 @@ def first_copies(stream: DataFrame, identity: str) -> DataFrame:
 
 def new_lines(lines: DataFrame) -> DataFrame:
     """A stream of lines without those that are sent again. The state holds a digest per line."""
-    return first_copies(lines.select("seq", "line_text"), "unhex(sha2(line_text, 256))")
+    return first_copies(lines.select("seq", "line_text"), LINE_DIGEST)
 
 
 @contextmanager
 def _settings_for_state(spark: SparkSession) -> Iterator[None]:
     """Change the session just while streams start, which is when they take their own copy of its settings."""
     with _STARTING:
-        before = {name: spark.conf.get(name, None) for name in [*STATE_SETTINGS, _PARTITIONS, _ADAPTIVE_PARTITIONS]}
-        # Every state partition commits in every batch, so there is at most one per core. Shuffles without
-        # state are adaptive and still start from the session's number.
-        partitions = shuffle_partitions(spark)
-        configure(spark, {**STATE_SETTINGS, _ADAPTIVE_PARTITIONS: str(partitions)})
-        spark.conf.set(_PARTITIONS, min(partitions, spark.sparkContext.defaultParallelism))
+        before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+        configure(spark, STATE_SETTINGS)
         try:
             yield
         finally:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import total
-from shelfledger.operators.joins import flag_listed, listed
+from shelfledger.operators.joins import flag_listed
 from shelfledger.operators.rejects import split_rejects
 from shelfledger.operators.unions import stacked
 from shelfledger.plans import stock
@@ -20,6 +20,7 @@ LEDGER = Table(
     "ledger",
     f"""voucher_doc string, warehouse string, item_code string, bucket string, delta {QTY_TOTAL},
         posted_ms bigint, voucher_type string, correlation_id string""",
+    found_by=("voucher_doc",),
 )
 BALANCES = Table(
     "balances",
@@ -37,11 +38,11 @@ def stream_bin_balances(spark: SparkSession, data: Data, out: Out = None, *, eve
     job = StreamJob(spark, data, out, "stream_bin_balances", every)
 
     def publish(lines: DataFrame, increment: Increment) -> None:
-        moves, rejected = stock.voucher_moves(increment.save("vouchers", lines))
+        moves, rejected = stock.voucher_moves(increment.save("vouchers", stock.parse_vouchers(lines)))
         movements = increment.save("movements", stock.with_opening(stock.ledger(moves), job.inputs.table("bins")))
         entries, without_bin = split_rejects(movements, {"no_bin": "opening is null"})
         # A voucher may come as several different lines, in different batches, and still counts once per bin.
-        earlier = listed(job.tables.read(LEDGER), entries, "voucher_doc")
+        earlier = job.tables.read(LEDGER, touching=entries)
         changes = flag_listed(entries, earlier, stock.LEDGER_KEY, "seen").selectExpr(
             *BALANCES.key, "opening", "bigint(not seen) as vouchers", "delta as net_delta"
         )
@@ -56,10 +57,10 @@ def stream_bin_balances(spark: SparkSession, data: Data, out: Out = None, *, eve
             .withColumn("balance", F.expr(f"cast(opening + net_delta as {QTY_TOTAL})"))
         )
         increment.publish(
-            balances=increment.upsert(BALANCES, balances),
+            balances=increment.upsert(balances),
             ledger=entries.drop("opening"),
             quarantine=stacked(rejected, without_bin.drop("opening")),
         )
 
-    job.run(new_lines(job.source("input_files", "movements")), publish)
+    job.run(new_lines(job.source("input_files", "movements")), publish, [LEDGER, BALANCES])
     return job.tables.read(BALANCES)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import from_epoch_millis
 from shelfledger.operators.dedupe import keep_last
+from shelfledger.operators.rejects import Split, split_rejects
 from shelfledger.plans import orders, responses
 from shelfledger.schemas import CSV_BY_POSITION, JSON_LINES, QTY
-from shelfledger.sources.files import csv_by_position, json_lines
+from shelfledger.sources.files import UNREADABLE, csv_by_position, parse_json_lines
 from shelfledger.sources.increments import Table
 from shelfledger.sources.inputs import Data
 from shelfledger.sources.outputs import Out
@@ -41,6 +42,11 @@ def stream_order_item_upserts(
     return job.keep_current(ORDER_ITEMS, latest, quarantine=rejected)
 
 
+def _attempts(lines: DataFrame) -> Split:
+    parsed = parse_json_lines(lines, JSON_LINES["responses"]).withColumn("started", from_epoch_millis("started_ms"))
+    return split_rejects(parsed, UNREADABLE | {"impossible_time": "started is null and started_ms is not null"})
+
+
 def stream_request_failure_alerts(
     spark: SparkSession,
     data: Data,
@@ -51,15 +57,19 @@ def stream_request_failure_alerts(
     failure_share: float = 0.25,
     every: str | None = None,
 ) -> DataFrame:
-    """Count each upload job's requests and failures in `windows`, with an alert where many of them fail."""
+    """Count each upload job's requests and failures in `windows`, with an alert where many of them fail.
+
+    Unreadable lines, and those whose start is no time in the calendar, are appended to `quarantine`.
+    """
     settings = {"window": window, "min_requests": min_requests, "failure_share": failure_share}
     job = StreamJob(spark, data, out, "stream_request_failure_alerts", every, **settings)
-    attempts = json_lines(new_lines(job.source("input_files", "responses")), JSON_LINES["responses"]).accepted
+    lines = job.source("input_files", "responses")
     requests, failures = F.col("requests"), F.col("failures")
     windows = (
-        attempts.withColumn("started", from_epoch_millis("started_ms"))
-        .groupBy("job", F.window("started", window)["start"].alias("window_start"))
+        _attempts(new_lines(lines))
+        .accepted.groupBy("job", F.window("started", window)["start"].alias("window_start"))
         .agg(F.expr("count(*) as requests"), F.expr(f"count_if({responses.FAILED}) as failures"))
         .withColumn("alert", (requests >= min_requests) & (failures >= requests * failure_share))
     )
-    return job.keep_current(FAILURE_WINDOWS, windows)
+    rejected = _attempts(lines).rejected.select("seq", "line_text", "reason")
+    return job.keep_current(FAILURE_WINDOWS, windows, quarantine=rejected)

@@ -10,6 +10,7 @@ from shelfledger.sources import increments
 from shelfledger.sources.increments import Increments, Table
 from shelfledger.sources.landing import land_files
 from shelfledger.streaming import billing, picking, stock, uploads
+from shelfledger.streaming.runner import StreamJob
 from tests.support import (
     WAREHOUSE,
     assert_matches_sql,
@@ -143,12 +144,98 @@ def test_a_stream_refuses_to_carry_on_under_other_settings(spark, small, tmp_pat
         billing.stream_daily_billing(spark, small, tmp_path, zone="UTC")
 
 
-def test_a_keyed_table_is_read_from_its_last_compaction(spark, tmp_path, monkeypatch):
+def test_an_impossible_time_is_quarantined_and_the_stream_goes_on(spark, deliver, tmp_path):
+    starts = [0, 1_680_000_000_000_000_000, -(2**63), None]
+    lines = file_lines("responses", *({"job": "j", "status": 500, "started_ms": start} for start in starts), "{")
+    windows = deliver(uploads.stream_request_failure_alerts, "input_files", lines)
+    assert rows(windows) == [("j", datetime(1970, 1, 1), 1, 1, False)]
+    quarantined = output(spark, tmp_path / "stream_request_failure_alerts/quarantine", "seq", "reason")
+    assert quarantined == [(2, "impossible_time"), (3, "impossible_time"), (5, "unreadable")]
+
+
+def test_state_is_spread_over_the_sessions_own_number_of_partitions(spark, small, tmp_path):
+    session, partitions = spark.newSession(), spark.sparkContext.defaultParallelism + 1
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    billing.stream_daily_billing(session, small, tmp_path)
+    assert len(list(tmp_path.glob("*/checkpoints/increments/state/0/[0-9]*"))) == partitions
+
+
+def test_fixed_lookups_are_prepared_once_and_again_when_their_files_change(spark, tmp_path):
+    write_table(tmp_path / "invoices/0.parquet", "invoices", [{"doc_name": "a"}])
+    job = StreamJob(spark, Locations(invoices=tmp_path / "invoices"), tmp_path, "job", None)
+    first, second = (job.prepared("invoices", lambda table: table.select("doc_name")) for _ in range(2))
+    assert first is second
+    write_table(tmp_path / "invoices/1.parquet", "invoices", [{"doc_name": "b"}])
+    assert rows(job.prepared("invoices", lambda table: table.select("doc_name"))) == [("a",), ("b",)]
+
+
+@pytest.fixture
+def lookups(monkeypatch):
+    """Archives after every two batches, and notes per table the folders that its latest lookup read."""
     monkeypatch.setattr(increments, "COMPACT_EVERY", 2)
+    folders, read = {}, Increments.read
+
+    def recording(tables, table, touching=None):
+        found = read(tables, table, touching)
+        if touching is not None:
+            own = set(found.inputFiles()) - set(touching.inputFiles())
+            folders[table.name] = {path.split("/")[-2] for path in own}
+        return found
+
+    monkeypatch.setattr(Increments, "read", recording)
+    return folders
+
+
+def day_bucket(day):
+    return f"archive_bucket={(datetime(2023, 4, day) - datetime(1970, 1, 1)).days}"
+
+
+def test_archives_hold_the_newest_rows_and_grow_in_steps(spark, tmp_path, lookups):
     table, tables = Table("totals", "key string, value int", key=("key",)), Increments(spark, tmp_path, "job")
-    for changes in ([("a", 1), ("b", 1), (None, 1)], [("a", 2)], [(None, 3), ("c", 3)], [("c", 4)]):
+    for changes in ([("a", 1), ("b", 1), (None, 1)], [("a", 2)], [(None, 3), ("c", 3)], [], [("c", 4)]):
         increment = tables.begin()
-        increment.publish(totals=increment.upsert(table, frame(spark, changes, table.schema)))
+        increment.publish(totals=increment.upsert(frame(spark, changes, table.schema)))
+        tables.compact(table)
     assert rows(tables.read(table)) == [(None, 3), ("a", 2), ("b", 1), ("c", 4)]
-    assert {path.split("/")[-3] for path in tables.read(table).inputFiles()} == {"00000002", "00000003"}
+    assert all("/totals-0-3/" in path or "/00000004/" in path for path in tables.read(table).inputFiles())
     assert rows(tables.read(table, touching=frame(spark, [(None,)], "key string"))) == [(None, 3)]
+    assert len(lookups["totals"] - {"totals"}) == 1
+
+
+def test_a_continued_voucher_reads_one_bucket_of_the_ledger(deliver, lookups):
+    for names, qty in (("abcdef", 1), ("ghijkl", 1), ("c", 2)):
+        lines = file_lines("movements", *(voucher(name, ["+sk_in_shelf"], [("a", qty)]) for name in names))
+        balances = deliver(stock.stream_bin_balances, "input_files", lines, bins=[shelf("a", 0)])
+    assert rows(balances, "vouchers", "balance") == [(12, 14)]
+    assert [name.partition("=")[0] for name in lookups["ledger"]] == ["archive_bucket"]
+
+
+def test_a_late_pick_replays_one_bucket_of_the_history(deliver, lookups):
+    warehouse = {**WAREHOUSE, "containers": [{"doc_name": name} for name in "abcdef"]}
+    early = [pick(seq=1, container="c", item_request="r2", destination="s2")]
+    for picks in (*([pick(seq=base + ord(name), container=name) for name in "abcdef"] for base in (0, 100)), early):
+        states = deliver(picking.stream_pick_validation, "picks", picks, **warehouse)
+    assert rows(states.where("wrong_destination > 0"), "container", "wrong_destination") == [("c", 2)]
+    assert [name.partition("=")[0] for name in lookups["picks"]] == ["archive_bucket"]
+
+
+def test_a_late_pick_reads_only_the_sessions_of_its_days(deliver, lookups):
+    def after(*times):
+        picks = [pick(seq=int(at[:2] + at[3:5] + at[6:]), picker="p", picked_at=f"2023-04-{at}") for at in times]
+        return rows(deliver(picking.stream_picker_sessions, "picks", picks), "first_pick", "pick_count")
+
+    after("01 23:45", "02 00:10", "03 12:00")
+    after("04 23:55", "05 00:05")
+    assert after("01 23:58")[0] == (datetime(2023, 4, 1, 23, 45), 3)
+    assert lookups["sessions"] == {day_bucket(1), day_bucket(2)}
+    assert [count for _, count in after("02 00:20", "04 23:40")] == [4, 1, 3]
+
+
+def test_one_very_late_arrival_does_not_widen_the_scan(deliver, lookups, tmp_path):
+    write_table(tmp_path / "inbox/picks/0.parquet", "picks", [])
+    for days in (range(1, 5), range(5, 10)):
+        requests = [{"doc_name": str(day), "creation": f"2023-04-0{day} 20:00"} for day in days]
+        deliver(picking.stream_request_pick_delay, "item_requests", requests)
+    picks = [pick(seq=day, item_request=str(day), picked_at=f"2023-04-0{day + 1} 06:00") for day in (1, 8)]
+    assert rows(deliver(picking.stream_request_pick_delay, "picks", picks), "wait_seconds") == [(36000,)] * 2
+    assert lookups["arrivals"] == set(map(day_bucket, (1, 2, 8, 9)))
