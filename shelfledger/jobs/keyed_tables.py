@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.operators.joins import listed
 from shelfledger.operators.unions import stacked
 from shelfledger.plans import keyed_tables
 from shelfledger.schemas import NATURAL_KEYS
-from shelfledger.session import concurrently
+from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.inputs import Data, Inputs
 from shelfledger.sources.keyvalue import LIVE
 from shelfledger.sources.outputs import Out, Run, output_root
@@ -34,27 +36,36 @@ def replicate_tables(
 ) -> DataFrame:
     """Copy every table that the destination environment has from the source, by key; return the destination.
 
-    Each table is published on its own as `table-<name>`, with its next `snapshot` and its `counts` of rows
-    read and put, so a stopped copy resumes with the unfinished tables. Excluded tables stay as they are.
+    All unfinished tables are copied in one join. Each is then published on its own as `table-<name>`, with its
+    next `snapshot` and its `counts` of rows read and put, so a stopped copy resumes with the unfinished tables.
+    Excluded tables stay as they are.
     """
-    inputs = Inputs(spark, data)
+    inputs, files = Inputs(spark, data), FileSystem(spark)
     folder = f"{output_root(spark, out)}/replicate_tables"
-    stored = _environment(inputs, destination)
-    incoming = _environment(inputs, source).where(~F.col("table_name").isin(*exclude))
 
-    def copy(table: str) -> str:
+    def run_of(table: str) -> Run:
         settings = {"inputs": inputs, "source": source, "destination": destination, "excluded": table in exclude}
-        run = Run(spark, folder, f"table-{quote(table, safe='')}", **settings)
-        if not run.published:
-            mine = F.col("table_name") == table
-            copied = keyed_tables.replicate(incoming.where(mine), stored.where(mine))
-            snapshot = run.save("snapshot", copied.withColumn("env", F.lit(destination)))
-            run.publish(counts=keyed_tables.copy_counts(snapshot))
-        return run.path("snapshot")
-
-    tables = sorted(stored.agg(F.collect_set("table_name")).first()[0])
+        return Run(spark, folder, f"table-{quote(table, safe='')}", **settings)
+
+    finished = [unquote(name.removeprefix("table-")) for name in files.children(folder) if name.startswith("table-")]
+    runs = [run_of(table) for table in finished]
+    stored = _environment(inputs, destination).where(~F.col("table_name").isin(finished))
+    incoming = listed(_environment(inputs, source).where(~F.col("table_name").isin(*exclude)), stored, "table_name")
+    copied = keyed_tables.replicate(incoming, stored).withColumn("env", F.lit(destination))
+
+    # Any table name makes a safe folder name in hexadecimal.
+    work, part = f"{folder}/_attempt-{uuid.uuid4().hex}", F.concat(F.lit("x"), F.hex("table_name"))
+    copied.withColumn("part", part).write.partitionBy("part").parquet(f"{work}/snapshot")
+    counts = keyed_tables.copy_counts(spark.read.schema(copied.schema).parquet(f"{work}/snapshot"))
+    counts.withColumn("part", part).write.partitionBy("part").parquet(f"{work}/counts")
+    for written in files.children(f"{work}/counts"):
+        if written.startswith("part=x"):
+            runs.append(run := run_of(bytes.fromhex(written.removeprefix("part=x")).decode()))
+            for output in ("snapshot", "counts"):
+                run.adopt(output, f"{work}/{output}/{written}")
+            run.publish()
     layout = "table_name string, hash_key string, range_key string, attrs string, action string"
-    return spark.read.schema(layout).parquet(*concurrently(spark, copy, tables))
+    return spark.read.schema(layout).parquet(*[run.path("snapshot") for run in runs])
 
 
 def environment_drift(spark: SparkSession, data: Data) -> DataFrame:

@@ -22,7 +22,7 @@ def test_a_stopped_copy_resumes_with_the_unfinished_tables(spark, tables, tmp_pa
     with crash_at_publishing("table-rules"):
         keyed_tables.replicate_tables(spark, data, tmp_path, exclude=["secret"])
     finished = set(out.glob("table-*/snapshot/part-*"))
-    assert len(finished) == 2
+    assert [path.parent.parent.name for path in finished] == ["table-..%2Fodd%20name"]
 
     copied = keyed_tables.replicate_tables(spark, data, tmp_path, exclude=["secret"])
     assert finished < set(out.glob("table-*/snapshot/part-*"))

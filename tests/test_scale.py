@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from unittest import mock
 
 import pytest
@@ -21,16 +22,24 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture(scope="module")
-def plan_lines(spread, tmp_path_factory):
-    """The plan of everything that any job writes or returns, in a session where no table counts as small."""
-    data, plans, begin_writing = write_tables(tmp_path_factory.mktemp("empty"), {}), [], DataFrameWriter.__init__
+@contextmanager
+def written_plans():
+    """Collects the plan of everything that is written meanwhile."""
+    plans, begin_writing = [], DataFrameWriter.__init__
 
     def recording(writer, df):
         plans.append(physical_plan(df))
         begin_writing(writer, df)
 
-    with mock.patch.object(DataFrameWriter, "__init__", recording), ThreadPoolExecutor(4) as pool:
+    with mock.patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def plan_lines(spread, tmp_path_factory):
+    """The plan of everything that any job writes or returns, in a session where no table counts as small."""
+    data = write_tables(tmp_path_factory.mktemp("empty"), {})
+    with written_plans() as plans, ThreadPoolExecutor(4) as pool:
         plans += list(pool.map(lambda job: physical_plan(job(spread, data)), all_jobs().values()))
     assert len(plans) > 2 * len(all_jobs())
     return {line for plan in plans for line in plan.splitlines()}
@@ -49,6 +58,27 @@ def test_no_job_has(plan_lines, hazard):
     assert [line for line in plan_lines if re.search(hazard, line)] == []
 
 
+def test_the_only_arrow_steps_are_those_for_graphs_and_clusters(plan_lines):
+    steps = {step for line in plan_lines for step in re.findall(r"In(?:Arrow|Pandas) .*?(\w+)\(", line)}
+    assert "cluster" in steps and steps <= {"link_to_lowest", "relax_block", "cluster"}
+
+
+@pytest.mark.parametrize(
+    ("job", "step", "most"),
+    [
+        ("replicate_tables", "FileScan .*attrs", 2),
+        ("move_stock", "Generate .*parseJson", 1),
+        ("move_stock", "FileScan .*sk_in_shelf.*bins", 1),
+        ("first_load_products", "Generate .*from_json", 1),
+        ("apply_picks", "FileScan .*container_lines", 1),
+    ],
+)
+def test_large_inputs_are_not_read_over_and_over(spark, small, job, step, most):
+    with written_plans() as plans:
+        all_jobs()[job](spark, small)
+    assert 0 < len(re.findall(step, "\n".join(plans))) <= most
+
+
 def test_the_audit_window_reaches_the_scan_and_unused_columns_stay_on_disk(spark, small):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
