@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.operators.joins import listed, unlisted
 from shelfledger.operators.unions import stacked
-from shelfledger.plans import catalog, mirror
-from shelfledger.sources.inputs import Data, Inputs, Source
+from shelfledger.plans import catalog, catalog_repairs, mirror, sync_requests
+from shelfledger.session import materialize
+from shelfledger.sources.inputs import Data, Inputs, Records, Source
 from shelfledger.sources.outputs import JsonLines, Out, Run, output_root
 
 
@@ -22,7 +24,7 @@ def _product_changes(inputs: Inputs) -> DataFrame:
 
 def _variant_changes(inputs: Inputs) -> DataFrame:
     source = mirror.current_variants(catalog.sellable(_derived_variants(inputs)).accepted)
-    return mirror.variant_changes(source.accepted, inputs.items("variants"), inputs.items("products"))
+    return mirror.variant_changes(source, inputs.items("variants"), inputs.items("products"))
 
 
 def _mirror_products(inputs: Inputs, out: Out) -> Run:
@@ -44,7 +46,7 @@ def _mirror_variants(inputs: Inputs, out: Out) -> Run:
     run = Run(inputs.spark, out, "mirror_variants", inputs=inputs)
     if not run.published:
         sellable, unsellable = catalog.sellable(run.save("catalog", _derived_variants(inputs)))
-        source, superseded = mirror.current_variants(sellable)
+        source, superseded = mirror.current_variants(sellable), mirror.superseded_variants(sellable)
         changes = mirror.variant_changes(source, inputs.items("variants"), inputs.items("products"))
         changes = run.save("changes", changes)
         run.publish(
@@ -54,15 +56,44 @@ def _mirror_variants(inputs: Inputs, out: Out) -> Run:
     return run
 
 
-def _link_item_master(inputs: Inputs, out: Out, changes: DataFrame) -> Run:
-    run = Run(inputs.spark, out, "link_item_master", inputs=inputs)
+def _link_item_master(inputs: Inputs, out: Out, links: DataFrame, **settings: object) -> Run:
+    run = Run(inputs.spark, out, "link_item_master", inputs=inputs, **settings)
     if not run.published:
-        links = run.save("links", mirror.item_links(changes))
-        items, without_item = mirror.link_items(inputs.table("item_master"), links)
+        items, without_item = mirror.link_items(inputs.table("item_master"), run.save("links", links))
         run.publish(item_master=items, quarantine=without_item)
     return run
 
 
+def _mirror_both(spark: SparkSession, data: Data, stages: str) -> tuple[Inputs, Run, DataFrame]:
+    """Mirror products and then variants. Returns the inputs in between, the first run and the variant changes."""
+    products = _mirror_products(Inputs(spark, data), stages)
+    inputs = Inputs(spark, data, products=products.path("products"))
+    return inputs, products, _mirror_variants(inputs, stages).read("changes")
+
+
+def _sync_requests(inputs: Inputs, stages: str, products: Run, changes: DataFrame, replies: Records | None) -> Run:
+    run = Run(inputs.spark, stages, "sync_requests", inputs=inputs, replies=replies)
+    if not run.published:
+        assigned = sync_requests.assigned_ids(inputs.records("catalog_replies", [] if replies is None else replies))
+        variants = run.save("changes", sync_requests.with_app_ids(changes, products.read("changes"), assigned))
+        links, items = sync_requests.app_item_links(variants), inputs.table("item_master")
+        requests = sync_requests.all_requests(products.read("changes"), variants, listed(links, items, "item_code"))
+        requests = run.save("requests", requests)
+        created = assigned.selectExpr(*sync_requests.REQUEST_KEY, "'POST' as method")
+        ready = unlisted(requests.where("not held"), created, created.columns).drop("held")
+        outboxes = {
+            f"{entity}_outbox": JsonLines(ready.where(f"entity = '{entity}'"), verbatim="body")
+            for entity in ("product", "variant", "item")
+        }
+        run.publish(
+            **outboxes,
+            held=JsonLines(requests.where("held").drop("held"), verbatim="body"),
+            quarantine=mirror.variants_without_product(changes),
+            without_item=unlisted(links, items, "item_code"),
+        )
+    return run
+
+
 def product_catalog(spark: SparkSession, data: Data) -> DataFrame:
     """The product list with its category paths: one row per named alias row, repeats included."""
     return catalog.product_catalog(Inputs(spark, data).catalog_source("alias_info"))
@@ -138,23 +169,84 @@ def link_item_master(spark: SparkSession, data: Data, out: Out = None) -> DataFr
     Publishes the `links`, the next `item_master`, and in `quarantine` the variants that have no item.
     """
     inputs = Inputs(spark, data)
-    items = _link_item_master(inputs, out, _variant_changes(inputs)).read("item_master")
+    items = _link_item_master(inputs, out, mirror.item_links(_variant_changes(inputs))).read("item_master")
     return items.select("item_code", "product_id_sp", "variant_id_sp", "relinked")
 
 
-def sync_whole_catalog(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
+def sync_whole_catalog(
+    spark: SparkSession, data: Data, out: Out = None, *, replies: Records | None = None
+) -> DataFrame:
     """Mirror products, then variants under the updated products, then item links; return all variants.
 
-    Each stage publishes what its own job does, so a stopped sync resumes at the unfinished stage.
+    Each stage publishes what its own job does, the requests of `catalog_sync_outbox` included, so a stopped sync
+    resumes at the unfinished stage. Given the app's `replies`, as for that job, items are linked to the ids that
+    the app assigned, and an item whose product or variant it did not create stays as it is.
     """
     stages = f"{output_root(spark, out)}/sync_whole_catalog"
-    products = _mirror_products(Inputs(spark, data), stages)
-    inputs = Inputs(spark, data, products=products.path("products"))
-    changes = _mirror_variants(inputs, stages).read("changes")
-    _link_item_master(inputs, stages, changes)
+    inputs, products, changes = _mirror_both(spark, data, stages)
+    confirmed = sync_requests.app_item_links(_sync_requests(inputs, stages, products, changes, replies).read("changes"))
+    links = mirror.item_links(changes) if replies is None else confirmed.where("not held").drop("held")
+    _link_item_master(inputs, stages, links, replies=replies)
     return mirror.variants_after(inputs.items("variants"), changes, products.read("mirrored"))
 
 
+def catalog_sync_outbox(
+    spark: SparkSession, data: Data, out: Out = None, *, replies: Records | None = None
+) -> DataFrame:
+    """Every request of a whole catalog sync, with those `held` that need an id the app has yet to assign.
+
+    Publishes under `sync_requests` the table `requests`, those ready to send as JSON lines in `product_outbox`,
+    `variant_outbox` and `item_outbox`, and the others in `held`. Variants without a product go to `quarantine`,
+    and links `without_item` are reported. Nothing is sent.
+
+    `replies` is a path or a list of (entity, erp_id, status, id). Run again on the same inputs, into another
+    `out`, to release the requests whose ids have all come with status 200. Those creates are not offered again.
+    """
+    stages = f"{output_root(spark, out)}/catalog_sync_outbox"
+    inputs, products, changes = _mirror_both(spark, data, stages)
+    return _sync_requests(inputs, stages, products, changes, replies).read("requests")
+
+
+def repair_item_links(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
+    """Link items to the ids that the store app really assigned; return every item with what happened to it.
+
+    Publishes the next `item_master` and one update request per changed item in `outbox`, and reports
+    `unconfirmed` links and the app's variants `without_item`. Nothing is sent, and no id is invented.
+    """
+    inputs = Inputs(spark, data)
+    run = Run(spark, out, "repair_item_links", inputs=inputs)
+    if not run.published:
+        stored = inputs.table("item_master")
+        links = materialize(catalog_repairs.confirmed_links(inputs.items("variants")))
+        items = run.save("items", catalog_repairs.relinked_items(stored, links))
+        changed = items.where("action in ('linked', 'relinked')")
+        run.publish(
+            item_master=items.select(stored.columns),
+            outbox=JsonLines(changed.select("item_code", *sync_requests.item_link_request()), verbatim="body"),
+            unconfirmed=items.where("action = 'unconfirmed'").select("item_code", "product_id_sp", "variant_id_sp"),
+            without_item=unlisted(links, stored, "item_code").select("item_code", "app.*"),
+        )
+    ids = ["product_id_sp", "variant_id_sp", "old_product_id", "old_variant_id"]
+    return run.read("items").select("item_code", "action", *ids)
+
+
+def merge_duplicate_products(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
+    """Merge products that were created more than once into the last one; return every affected record.
+
+    Publishes the `mapping` from retired to surviving ids, and together the next `products`, `variants`,
+    `order_items`, `rules` and `item_master`. A record whose new key is taken moves to `quarantine`, whole.
+    """
+    inputs = Inputs(spark, data)
+    run = Run(spark, out, "merge_duplicate_products", inputs=inputs)
+    if not run.published:
+        stored = {name: inputs.snapshot(name) for name in ("products", "variants", *catalog_repairs.KEYED_BY_PRODUCT)}
+        items = inputs.table("item_master")
+        retired = run.save("mapping", catalog_repairs.retired_products(stored["products"]))
+        steps = run.save("steps", catalog_repairs.merge_steps(retired, stored, items))
+        run.publish(**catalog_repairs.after_merge(steps, stored, items))
+    return run.read("steps")
+
+
 def catalog_integrity_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Broken links and missing or repeated business keys across products, variants and the item master."""
     inputs = Inputs(spark, data)

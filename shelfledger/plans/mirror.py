@@ -35,6 +35,10 @@ VARIANT_ATTRIBUTES = {
 VARIANT_COLUMNS = {attribute: column for column, attribute in VARIANT_ATTRIBUTES.items()}
 VARIANT_COMPARISONS = {attribute: differs for attribute in VARIANT_COLUMNS if attribute != "erpId"}
 
+_VARIANT_ORDER = ["alias", "picking_category"]
+
+GETS_NEW_PRODUCT = "action = 'create' or array_contains(changed, 'productId')"
+
 
 def new_product_id() -> Column:
     return stable_id("product", "erp_id")
@@ -101,12 +105,17 @@ def next_products(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return _next_snapshot(stored, renamed, "products")
 
 
-def current_variants(catalog: DataFrame) -> Split:
-    """One catalog row per item code, the greatest by alias and picking category, and the rows it supersedes."""
-    current = keep_last(catalog, "erp_id", ["alias", "picking_category"])
-    row_id = F.struct("erp_id", "alias", "picking_category")
-    losers = superseded(catalog.withColumn("row_id", row_id), current.withColumn("row_id", row_id), "row_id")
-    return Split(current, losers.drop("row_id"))
+def current_variants(catalog: DataFrame) -> DataFrame:
+    """One catalog row per item code: the greatest by alias and picking category."""
+    return keep_last(catalog, "erp_id", _VARIANT_ORDER)
+
+
+def superseded_variants(catalog: DataFrame) -> DataFrame:
+    """The rows that `current_variants` passes over. Only the few item codes that have several are joined back."""
+    rank = F.struct(*_VARIANT_ORDER)
+    contested = catalog.groupBy("erp_id").agg(F.max(rank).alias("best"), F.count("*").alias("rivals"))
+    losers = lookup(catalog, contested.where("rivals > 1"), "erp_id", "inner").where(rank < F.col("best"))
+    return losers.select(*catalog.columns, F.lit("superseded").alias("reason"))
 
 
 def variant_changes(source: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
@@ -139,12 +148,13 @@ def variants_without_product(changes: DataFrame) -> DataFrame:
     return changes.where("action = 'reject'").selectExpr(*VARIANT_ATTRIBUTES, "'no_product' as reason")
 
 
-def variant_requests(changes: DataFrame) -> DataFrame:
+def variant_requests(changes: DataFrame, *further: Column) -> DataFrame:
     """A moved variant is addressed through its old product, and carries the new one in its body."""
     collection = url_path("product", F.coalesce("old_product_id", "productId"), "variant")
     member = F.concat(collection, url_path(F.col("variant_id")))
     renamed = changes.where("action != 'reject'").withColumnsRenamed(VARIANT_ATTRIBUTES)
-    return renamed.select(F.expr("erpId as erp_id"), *_create_or_update(collection, member, list(VARIANT_COLUMNS)))
+    columns = _create_or_update(collection, member, list(VARIANT_COLUMNS))
+    return renamed.select(F.expr("erpId as erp_id"), *columns, *further)
 
 
 def next_variants(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -175,7 +185,7 @@ def variants_after(variants: DataFrame, changes: DataFrame, products: DataFrame)
 
 def item_links(changes: DataFrame) -> DataFrame:
     """The ids that the item master has to learn: those of created and moved variants."""
-    relinked = changes.where("action = 'create' or array_contains(changed, 'productId')")
+    relinked = changes.where(GETS_NEW_PRODUCT)
     return relinked.select("erp_id", "product_id", _variant_id()).toDF("item_code", "product_id_sp", "variant_id_sp")
 
 
