@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding and decoding in Spark expressions, for rank files in the tiktoken format.
 
-A text is split into words, and a word is encoded by folding ranked merges over its bytes. The corpus's distinct
-words are counted first. The frequent ones are folded once and broadcast; a word too rare for that bounded list
-is folded where it stands. No occurrence of a word is ever shuffled.
+A text is split into words, and a word is encoded by folding ranked merges over its bytes. Folding is the costly
+step, so each task folds a word only the first time that it meets it: one Arrow step numbers the distinct words, and
+another lays their ids out again in the order of the text. Nothing is shuffled or broadcast.
 """
 
 from __future__ import annotations
@@ -11,26 +11,43 @@ import base64
 import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm import arrays
-from shelfledger.llm.corpus import documents, staged
+from shelfledger.llm.corpus import documents, total
+from shelfledger.session import configure
 
 Ranks = Mapping[bytes, int]
 
 # The split pattern that goes with the public 50k vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# These two bound the broadcast to some tens of megabytes. They affect speed only.
-SHARED_WORDS = 500_000
-SHARED_WORD_BYTES = 32
+# Text per task, the words that a task remembers before it starts afresh, and the words that it handles at once.
+# They affect only speed and memory.
+TASK_BYTES = 128 << 20
+REMEMBERED_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 
-_TOKENS_PER_MAP = 4
+# A task has several Arrow steps, each with buffers in the JVM and in Python. Applied if the session has no value.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
+# In a short word, a pair of pieces fits into one number: its rank, then one bit for each byte that it covers.
+_SHORT_WORD_BYTES = 37
+_SPAN_BITS = _SHORT_WORD_BYTES + 1
+_SPAN = (1 << _SPAN_BITS) - 1
+_NO_MERGE = 1 << 62
+
+# UTF-8 has no such byte, so it merges with nothing.
+_PADDING = b"\xff"
+
+_TOKENS_PER_MAP = 2
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,7 +57,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, shared_words: int = SHARED_WORDS
+    docs: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
 ) -> DataFrame:
     """For each row of (`doc_id`, `text`): `doc_id` and its token `ids`, without special tokens.
 
@@ -49,18 +66,16 @@ def encode(
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"a byte-level vocabulary has a token for every byte, but {len(missing)} are missing")
-    split = F.regexp_extract_all("text", F.lit(_java_pattern(docs.sparkSession, pattern)), 0)
-    words = documents(docs).select("doc_id", F.posexplode_outer(split).alias("place", "word"))
-    folded = word_ids(F.col("word").cast("binary"), ranks)
-
-    counts = words.where(F.octet_length("word") <= SHARED_WORD_BYTES).groupBy("word").count()
-    frequent = _most_frequent(staged(counts.where("count > 1")), shared_words)
-    known = staged(frequent.repartition("word").select("word", folded.alias("ids")))
-
-    encoded = words.join(F.broadcast(known), "word", "left")
-    opens = F.coalesce(F.col("place") == 0, F.lit(True))
-    encoded = encoded.select("doc_id", opens.alias("opens"), F.coalesce("ids", folded).alias("ids"))
-    return encoded.mapInArrow(_join_words, "doc_id long, ids array<int>")
+    if max(ranks.values()) >= _NO_MERGE >> _SPAN_BITS:
+        raise ValueError(f"ranks must be below {_NO_MERGE >> _SPAN_BITS}")
+    spark, docs = configure(docs.sparkSession, ARROW_SETTINGS), documents(docs)
+    tasks = max(spark.sparkContext.defaultParallelism, total(docs, "octet_length(text)") // TASK_BYTES)
+    split = F.regexp_extract_all("text", F.lit(_java_pattern(spark, pattern)), 0)
+    blocks = docs.coalesce(tasks).select("doc_id", split.alias("words")).mapInArrow(
+        partial(_number_words, remembered=remembered_words),
+        "doc_ids array<long>, word_counts binary, numbers binary, known int, new array<binary>",
+    )
+    return blocks.withColumn("new", word_ids(F.col("new"), ranks)).mapInArrow(_lay_out, "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -70,50 +85,106 @@ def decode(ids: Column, ranks: Ranks) -> Column:
         tokens[rank] = base64.b64encode(token).decode()
     # Casts between binary and string keep the bytes as they are, also where a piece cuts a character.
     pieces = _literal(tokens, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
+    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "\ufffd").cast("binary")
 
 
-def word_ids(word: Column, ranks: Ranks) -> Column:
-    """The ids of one word, given as bytes. As in tiktoken, a word that is itself a token is not taken apart."""
-    rank_of = _rank_lookup(ranks)
+def word_ids(words: Column, ranks: Ranks) -> Column:
+    """The ids of each word of an array. Words are UTF-8 bytes, and none is empty."""
+    # Spark searches a map entry by entry, so the rank map is cut by checksum into many short ones.
+    maps = [{} for _ in range(len(ranks) // _TOKENS_PER_MAP)]
+    for token, rank in ranks.items():
+        if token == _PADDING or _PADDING not in token:
+            maps[zlib.crc32(token) % len(maps)][token.hex().upper()] = rank
 
-    def step(state: Column, _: Column) -> Column:
-        pieces = state["pieces"]
-        pair_ranks = F.transform(F.transform(pieces, lambda piece, i: F.concat(piece, F.get(pieces, i + 1))), rank_of)
-        merged = _let(pair_ranks, lambda found: _let(F.array_min(found), lambda best: _merge(pieces, found, best)))
-        return F.when(state["done"], state).otherwise(merged)
+    def folded(table: Column) -> Column:
+        def rank_of(token: Column) -> Column:
+            return table[(F.crc32(token) % len(maps)).cast("int")][F.hex(token)]
 
-    places = F.sequence(F.lit(1), F.length(word), F.lit(1))
-    single_bytes = F.transform(places, lambda place: F.substring(word, place, F.lit(1)))
-    start = F.when(rank_of(word).isNull(), _state(single_bytes, False)).otherwise(_state(F.array(word), True))
-    return F.when(F.length(word) > 0, F.aggregate(places, start, step, lambda end: F.transform(end["pieces"], rank_of)))
+        def ids(word: Column) -> Column:
+            # As in tiktoken, a word that is itself a token is not taken apart.
+            whole = F.when(rank_of(word).isNotNull(), F.array(rank_of(word)))
+            short = _let(F.concat(word, F.lit(_PADDING)), lambda padded: _fold_short(padded, rank_of))
+            return whole.when(F.length(word) <= _SHORT_WORD_BYTES, short).otherwise(_fold_long(word, rank_of))
+
+        return F.transform(words, ids)
+
+    return _let(_literal(maps, "array<map<string, bigint>>"), folded).cast("array<array<int>>")
+
+
+def _fold_short(padded: Column, rank_of: Callable[[Column], Column]) -> Column:
+    """Apply one merge per step, looking up only the two pairs that overlap it.
+
+    Entry i of the state is the pair whose first piece ends with byte i; it covers nothing once that pair has
+    merged. The least entry is the leftmost pair of the best rank.
+    """
+
+    def first_byte(span: Column) -> Column:
+        return F.bit_count(span.bitwiseXOR(span - 1))
+
+    def pair(token: Column, span: Column) -> Column:
+        return F.coalesce(F.shiftleft(rank_of(token), _SPAN_BITS), F.lit(_NO_MERGE)).bitwiseOR(span)
+
+    def pair_over(span: Column) -> Column:
+        return pair(F.substring(padded, first_byte(span), F.bit_count(span)), span)
+
+    def step(pairs: Column, _: Column) -> Column:
+        def merge(best: Column, merged: Column) -> Column:
+            def afterwards(entry: Column) -> Column:
+                grown = _let(entry.bitwiseAND(_SPAN).bitwiseOR(merged), pair_over)
+                return F.when(entry.bitwiseAND(merged) == 0, entry).when(entry == best, _NO_MERGE).otherwise(grown)
 
+            return F.when(best < _NO_MERGE, F.transform(pairs, afterwards)).otherwise(pairs)
 
-def _state(pieces: Column, done: bool) -> Column:
-    return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
+        return _let(F.array_min(pairs), lambda best: _let(best.bitwiseAND(_SPAN), partial(merge, best)))
 
+    def ids(pairs: Column) -> Column:
+        def first_piece(entry: Column, index: Column) -> Column:
+            piece = F.substring(F.substring(padded, 1, index + 1), first_byte(entry), F.lit(_SPAN_BITS))
+            return F.when(entry != _NO_MERGE, rank_of(piece))
 
-def _merge(pieces: Column, pair_ranks: Column, best: Column) -> Column:
-    """The state after merging every pair of the best rank, from left to right."""
+        return F.array_compact(F.transform(pairs, first_piece))
 
-    def joined(marks: Column) -> Column:
-        def merges(index: Column) -> Column:
-            return F.substring(marks, index + 2, F.lit(1)) == F.lit(b"x")
+    def byte_pair(place: Column) -> Column:
+        return pair(F.substring(padded, place, F.lit(2)), F.call_function("shiftleft", F.expr("3L"), place - 1))
 
-        def piece_after(piece: Column, index: Column) -> Column:
-            return F.when(merges(index), F.concat(piece, F.get(pieces, index + 1))).when(~merges(index - 1), piece)
+    places = F.sequence(F.lit(1), F.length(padded) - 1)
+    return F.aggregate(places, F.transform(places, byte_pair), step, ids)
 
-        return F.array_compact(F.transform(pieces, piece_after))
 
-    # One mark per pair. Where equal pairs overlap, as in "aaa", the replacement keeps every other one.
-    marks = F.array_join(F.transform(pair_ranks, lambda rank: F.when(rank == best, "x")), "", ".")
-    marks = F.concat(F.lit("."), F.replace(marks, F.lit("xx"), F.lit("x."))).cast("binary")
-    return F.when(best.isNull(), _state(pieces, True)).otherwise(_state(_let(marks, joined), False))
+def _fold_long(word: Column, rank_of: Callable[[Column], Column]) -> Column:
+    """Apply the best merge wherever it fits in each step, so that the vocabulary bounds the number of steps."""
+
+    def state_of(pieces: Column, done: bool) -> Column:
+        return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
+
+    def step(state: Column, _: Column) -> Column:
+        pieces = state["pieces"]
+
+        def merge(pair_ranks: Column, best: Column) -> Column:
+            # One mark per pair. Where equal pairs overlap, as in "aaa", the replacement keeps every other one.
+            marks = F.array_join(F.transform(pair_ranks, lambda rank: F.when(rank == best, "x")), "", ".")
+            marks = F.concat(F.lit("."), F.replace(marks, F.lit("xx"), F.lit("x."))).cast("binary")
+            return F.when(best.isNull(), state_of(pieces, True)).otherwise(state_of(_let(marks, joined), False))
+
+        def joined(marks: Column) -> Column:
+            def piece_after(piece: Column, index: Column) -> Column:
+                opens, closes = (F.substring(marks, index + shift, F.lit(1)) == F.lit(b"x") for shift in (2, 1))
+                return F.when(opens, F.concat(piece, pieces[index + 1])).when(~closes, piece)
+
+            return F.array_compact(F.transform(pieces, piece_after))
+
+        pairs = F.transform(pieces, lambda piece, index: F.concat(piece, F.get(pieces, index + 1)))
+        merged = _let(F.transform(pairs, rank_of), lambda ranks: _let(F.array_min(ranks), partial(merge, ranks)))
+        return F.when(state["done"], state).otherwise(merged)
+
+    places = F.sequence(F.lit(1), F.length(word))
+    single_bytes = F.transform(places, lambda place: F.substring(word, place, F.lit(1)))
+    return F.aggregate(places, state_of(single_bytes, False), step, lambda end: F.transform(end["pieces"], rank_of))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
 def _literal(value: object, layout: str) -> Column:
@@ -121,15 +192,6 @@ def _literal(value: object, layout: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), layout)
 
 
-def _rank_lookup(ranks: Ranks) -> Callable[[Column], Column]:
-    """Spark searches a map entry by entry, so the rank map is cut by checksum into many short ones."""
-    maps = [{} for _ in range(len(ranks) // _TOKENS_PER_MAP)]
-    for token, rank in ranks.items():
-        maps[zlib.crc32(token) % len(maps)][token.hex().upper()] = rank
-    table = _literal(maps, "array<map<string, int>>")
-    return lambda token: F.try_element_at(F.get(table, (F.crc32(token) % len(maps)).cast("int")), F.hex(token))
-
-
 def _java_pattern(spark: SparkSession, pattern: str) -> str:
     """The pattern with Unicode's white space, and with the letters and numbers that are newer than the JVM."""
     everything = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x40000)]))
@@ -144,34 +206,39 @@ def _java_pattern(spark: SparkSession, pattern: str) -> str:
     return f"(?U){pattern}"
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The words above the lowest count that leaves at most `limit` of them.
-
-    Only the number of words per count is collected: n different counts take n * n / 2 words of text.
-    """
-    taken = 0
-    for count, words in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).collect():
-        taken += words
-        if taken > limit:
-            return counts.where(F.col("count") > count)
-    return counts
-
-
-def _join_words(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """Concatenate the ids of each text's words, which arrive together and in order."""
-
-    def whole_texts(words: pa.Table) -> pa.RecordBatch:
-        starts = np.flatnonzero(words["opens"].to_numpy())
-        ids = arrays.number_lists(words["ids"])
-        ids = arrays.Ragged(ids.values, ids.offsets[np.append(starts, len(words))])
-        return pa.record_batch({"doc_id": words["doc_id"].take(starts).combine_chunks(), "ids": ids.as_lists()})
-
-    waiting = []
+def _number_words(batches: arrays.Batches, remembered: int) -> Iterator[pa.RecordBatch]:
+    """One row per block of texts: the number of each word, and the `new` words, which follow those `known` before."""
+    seen = pa.array([], pa.binary())
     for batch in batches:
-        starts = np.flatnonzero(batch["opens"].to_numpy(zero_copy_only=False))
-        if len(starts):
-            yield whole_texts(pa.Table.from_batches([*waiting, batch[: starts[-1]]]))
-            waiting, batch = [], batch[starts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield whole_texts(pa.Table.from_batches(waiting))
+        counts = batch["words"].value_lengths().to_numpy()
+        for texts in arrays.portions(counts, min(BLOCK_WORDS, remembered)):
+            seen = seen if len(seen) < remembered else seen[:0]
+            words = batch["words"][texts].flatten().cast(pa.binary()).dictionary_encode()
+            met_again = pc.index_in(seen, words.dictionary).fill_null(-1).to_numpy()
+            numbers = np.full(len(words.dictionary), -1, np.int32)
+            numbers[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+            new = words.dictionary.filter(numbers < 0)
+            numbers[numbers < 0] = len(seen) + np.arange(len(new))
+            yield pa.record_batch(
+                {
+                    "doc_ids": pa.ListArray.from_arrays([0, len(counts[texts])], batch["doc_id"][texts]),
+                    "word_counts": [counts[texts].astype(np.int32).tobytes()],
+                    "numbers": [numbers[words.indices.to_numpy()].tobytes()],
+                    "known": pa.array([len(seen)], pa.int32()),
+                    "new": pa.ListArray.from_arrays([0, len(new)], new),
+                }
+            )
+            seen = pa.concat_arrays([seen, new])
+
+
+def _lay_out(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    """The ids of each text, from the blocks of one task in their order, once `new` holds the ids of its words."""
+    table = arrays.Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        new, kept = arrays.number_lists(block["new"].flatten()), table.offsets[: block["known"][0].as_py() + 1]
+        values = np.concatenate([table.values[: kept[-1]], new.values])
+        table = arrays.Ragged(values, np.concatenate([kept, kept[-1] + new.offsets[1:]]))
+        numbers, counts = (np.frombuffer(block[name][0].as_buffer(), np.int32) for name in ("numbers", "word_counts"))
+        words = table.take(numbers)
+        ids = arrays.Ragged(words.values, words.offsets[arrays.offsets_of(counts)])
+        yield pa.record_batch({"doc_id": block["doc_ids"].flatten(), "ids": ids.as_lists()})

@@ -11,10 +11,11 @@ from shelfledger.llm import bpe, queries
 from tests.llm.support import frame, in_any_order, prose
 
 TEXTS = [
-    *(None, "", " ", "a", "\n\n  x \t\n", "don't I'LL we've", "12345 ½ ٣", "\0\x1c\x85  ﻿ a"),
+    *(None, "", " ", "a", "\n\n  x \t\n", "don't I'LL we've", "12345 ½ ٣", "\0\x1c\x85\u00a0\u2003\ufeff a"),
     *("aaa", "aaaaaaa", "a" * 30_001, "=" * 999, " " * 777, "abab" * 400, "<|endoftext|>"),
-    *("naïve é Ünïcödé", "日本語のテキスト、한국어", "👩‍👩‍👧 🙂🙂", "aࡰb \U0001e290c 1\U00016ac02"),
+    *("naïve e\u0301 Ünïcödé", "日本語のテキスト、한국어", "👩\u200d👩\u200d👧 🙂🙂", "a\u0870b \U0001e290c 1\U00016ac02"),
     "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=3_000)),
+    " ".join("".join(random.Random(size).choices("aet", k=size % 40)) for size in range(2_000)),
     prose(1, 25_000),
 ]
 
@@ -28,11 +29,11 @@ def ranks():
     return queries.default_ranks()
 
 
-@pytest.mark.parametrize(("file", "shared_words"), [(queries.RANK_FILE, 100_000), ("byte_bpe_50k.tiktoken", 0)])
-def test_ids_equal_the_library_and_decode_to_the_text(spark, file, shared_words):
+@pytest.mark.parametrize(("file", "remembered"), [(queries.RANK_FILE, 100_000), ("byte_bpe_50k.tiktoken", 9)])
+def test_ids_equal_the_library_and_decode_to_the_text(spark, file, remembered):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], file))
     rows, encoder = [*enumerate(TEXTS), (3, "a"), (3, "b"), (None, "no id")], library(ranks)
-    encoded = bpe.encode(frame(spark, rows), ranks, shared_words=shared_words)
+    encoded = bpe.encode(frame(spark, rows).coalesce(1), ranks, remembered_words=remembered)
     found = encoded.withColumn("text", bpe.decode(F.col("ids"), ranks).cast("string")).collect()
     assert in_any_order(found) == in_any_order((i, encoder.encode_ordinary(t or ""), t or "") for i, t in rows)
 
@@ -52,7 +53,7 @@ def test_decoding_null_and_unknown_ids(spark, ranks):
     lists = [None, [], [ranks[b"a"], None, -1, 10**6], [ranks[b"\xc3"]]]
     ids = spark.createDataFrame(list(zip(lists)), "ids array<int>")
     found = [row[0] for row in ids.select(bpe.decode(F.col("ids"), ranks).alias("bytes")).collect()]
-    assert found == [None, b"", "a���".encode(), b"\xc3"]
+    assert found == [None, b"", "a\ufffd\ufffd\ufffd".encode(), b"\xc3"]
 
 
 def test_an_empty_table(spark, ranks):

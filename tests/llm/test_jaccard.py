@@ -43,7 +43,7 @@ def corpus():
         *(" ".join(chain[start : start + 104]) for start in range(0, 200, 10)),
         *(f"{prose(4, 40)} {prose(100 + extra, extra)}" for extra in range(1, 25)),
         *(long, edited(long, 900, 0), edited(long, 3000, 1)),
-        *("a b c d e f g h", "a b c d e f g h i", "a b c d e f g", "A\tb\nC", "a b c", "a b", "É", "é", "a b"),
+        *("a b c d e f g h", "a b c d e f g h i", "a b c d e f g", "A\tb\nC", "a b c", "a b", "É", "é", "a\u00a0b"),
         *(None, None, "", " \n", " \n"),
     ]
     rows = list(zip(random.Random(0).sample(range(-50, 500), len(texts)), texts))
