@@ -33,6 +33,10 @@ STEM_BYTES = (4, 5, 6, 7)
 # How far apart the two words of a pair are: neighbours, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
 
+# A word that is mentioned once says less than one that is used again. A feature's low bits count its occurrences.
+COUNTED_REPEATS = 3
+_REPEAT = 0b11
+
 # A text is as toxic as its worst passage of this length. Faint cues would otherwise add up in any long text.
 PASSAGE_WORDS = 256
 
@@ -114,17 +118,19 @@ def _occurrences(texts: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
     return starts, *map(np.concatenate, zip(*found))
 
 
-def _distinct(owners: np.ndarray, features: np.ndarray, texts: int) -> Ragged:
-    entries = np.sort(owners << HASH_BITS | features)
-    entries = entries[arrays.run_heads(entries)]
+def _with_repeats(owners: np.ndarray, features: np.ndarray, texts: int) -> Ragged:
+    """Each text's features in ascending order, where a second and a third occurrence are features of their own."""
+    entries = np.sort(owners << HASH_BITS | features & ~_REPEAT)
+    repeat = arrays.ranges(0, arrays.runs(entries)[1])
+    entries = (entries | repeat)[repeat < COUNTED_REPEATS]
     return arrays.grouped(entries & 2 * _HALF - 1, entries >> HASH_BITS, texts)
 
 
 def _examples(sample: list[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The distinct features of each text."""
+    """The features of each text, each at most once."""
     for batch in sample:
         words, word, feature = _occurrences(arrays.text_bytes(batch["text"]))
-        yield from map(_distinct(words.owners[word], feature, len(batch)).row, range(len(batch)))
+        yield from map(_with_repeats(words.owners[word], feature, len(batch)).row, range(len(batch)))
 
 
 def _fit(sample: list[pa.RecordBatch], learner: Ftrl) -> Model:
@@ -159,15 +165,14 @@ def _lift(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.n
 
 def _probabilities(texts: Ragged, model: Model) -> np.ndarray:
     words, word, feature = _occurrences(texts)
-    # A table of low bits rules out most features before the search.
-    weighted = np.flatnonzero(np.isin(feature.astype(np.uint16), model["features"].astype(np.uint16), kind="table"))
-    weighted = weighted[arrays.find(model["features"], feature[weighted]) >= 0]
-    word, feature = word[weighted], feature[weighted]
+    # A table of high bits rules out most features before they are sorted.
+    likely = np.isin(feature >> HASH_BITS - 16, model["features"] >> HASH_BITS - 16, kind="table")
+    word, feature = word[likely], feature[likely]
     # A passage starts at every half of its length, so each word lies in two.
     owner, stride = words.owners[word], PASSAGE_WORDS // 2
     first_passage = arrays.offsets_of(words.lengths // stride + 2)
     passage = first_passage[owner] + (word - words.offsets[owner]) // stride
-    present = _distinct(np.append(passage, passage + 1), np.tile(feature, 2), first_passage[-1])
-    weights = model["weights"][np.searchsorted(model["features"], present.values)]
+    present = _with_repeats(np.append(passage, passage + 1), np.tile(feature, 2), first_passage[-1])
+    weights = np.append(model["weights"], 0)[arrays.find(model["features"], present.values)]
     margins = np.bincount(present.owners, weights, first_passage[-1]) + model["bias"]
     return sigmoid(np.maximum.reduceat(margins, first_passage[:-1]))
