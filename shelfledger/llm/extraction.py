@@ -25,10 +25,10 @@ from shelfledger.llm.training import Model, bounded_sample, fit_on_sample
 SAMPLE_PAGES = 300
 SAMPLE_BYTES = 8 << 20
 
-LAYOUTS = 900
-TRAINING_STEPS = 250
+LAYOUTS = 1200
+TRAINING_STEPS = 300
 BATCH_PAGES = 24
-WIDTH = 16
+WIDTH = 24
 
 WORD_BUCKETS = 64
 
@@ -37,7 +37,7 @@ _TAGS = sorted(BLOCKS)
 _PATH_NAMES = [*_TAGS, *(f"<{tag}>" for tag in _TAGS), *(f"in {name}" for name in REGION_WORDS), "off content"]
 _PATH_INPUTS = {name: place for place, name in enumerate(_PATH_NAMES)}
 
-_MEASURES = 10
+_MEASURES = 11
 
 
 def fit_block_labeller(
@@ -89,7 +89,8 @@ def _vectors(pages: list[list[Block]]) -> arrays.Ragged:
     path_of = [distinct.setdefault(key, len(distinct)) for key in keys]
     paths = np.zeros((len(distinct), len(_PATH_INPUTS)), np.float32)
     for row, (path, innermost, regions) in zip(paths, distinct):
-        names = [*path, f"<{innermost}>", *(f"in {name}" for name in regions)]
+        # A form counts through its region only, since it may be a mere wrapper.
+        names = [*(path - {"form"}), f"<{innermost}>", *(f"in {name}" for name in regions)]
         row[_PATH_INPUTS["off content"]] = bool(regions - CONTENT_REGIONS)
         row[[_PATH_INPUTS[name] for name in names if name in _PATH_INPUTS]] = 1
 
@@ -100,12 +101,12 @@ def _vectors(pages: list[list[Block]]) -> arrays.Ragged:
 
 def _measures(page: list[Block]) -> Iterator[tuple]:
     """A block's length and links, the share of the page's prose around it, and how its path differs from the last."""
-    parents, grandparents = ([enclosing(block, levels) for block in page] for levels in (1, 2))
+    parents = [enclosing(block, 1) for block in page]
     prose = Counter()
     for block, parent in zip(page, parents):
         prose[parent] += prose_chars(block)
     all_prose = prose.total() or 1
-    for index, (block, parent, grandparent) in enumerate(zip(page, parents, grandparents)):
+    for index, (block, parent) in enumerate(zip(page, parents)):
         before, after = max(index - 1, 0), min(index + 1, len(page) - 1)
         yield (
             1,
@@ -113,7 +114,8 @@ def _measures(page: list[Block]) -> Iterator[tuple]:
             block.link_share,
             prose_chars(block) / all_prose,
             prose[parent] / all_prose,
-            prose[grandparent] / all_prose,
+            prose[enclosing(block, 2)] / all_prose,
+            prose[enclosing(block, 3)] / all_prose,
             parent is parents[before],
             parent is parents[after],
             math.tanh((block.element.depth - page[before].element.depth) / 2),

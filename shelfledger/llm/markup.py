@@ -50,25 +50,25 @@ _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) fo
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    """A node of the page. `path` and `regions` gather the block tags and the regions of it and all its ancestors."""
+    """A node of the page. `path` and `regions` gather the block tags and the regions of it and all its ancestors.
 
-    __slots__ = ("name", "parent", "container", "depth", "path", "regions", "hidden")
+    `prose` counts the characters below it that are neither in a link nor in a headline.
+    """
+
+    __slots__ = ("name", "parent", "container", "depth", "path", "regions", "hidden", "prose", "has_headline")
 
     def __init__(self, name: str, parent: Element | None, regions: frozenset, hidden: bool):
-        self.name, self.parent = name, parent
+        self.name, self.parent, self.prose, self.has_headline = name, parent, 0, name == "h1"
         self.container = self if name in BLOCKS or parent is None else parent.container
         self.depth, self.path, self.regions, self.hidden = 0, frozenset(), regions, hidden
         if parent is not None:
             self.depth, self.hidden = parent.depth + (name in BLOCKS), hidden or parent.hidden
             self.path = parent.path | {name} if name in BLOCKS and name not in parent.path else parent.path
-            # Some sites wrap whole pages in a form, or in a container that is named after their menu.
-            inherited = parent.regions - {"form"} if name == "article" else parent.regions
-            self.regions = regions if name == "main" else inherited | regions
 
 
 class Block(NamedTuple):
@@ -95,7 +95,7 @@ class _Page:
 
     def __init__(self):
         self.open = Element("", None, frozenset(), False)
-        self.open_names, self.pieces, self.blocks = Counter(), [], []
+        self.open_names, self.pieces, self.blocks, self.elements = Counter(), [], [], [self.open]
 
     def text(self, raw: str) -> None:
         if not self.open.hidden:
@@ -113,6 +113,7 @@ class _Page:
         elif name not in VOID and not (attributes.endswith("/") and name not in BLOCKS and name != "a"):
             self.open = Element(name, self.open, *_describe(name, attributes))
             self.open_names[name] += 1
+            self.elements.append(self.open)
 
     def end(self, name: str) -> None:
         if name in BLOCKS:
@@ -144,8 +145,23 @@ class _Page:
                 linked = sum(len(text) for text, in_link, _ in self.pieces if in_link)
                 _, _, element = max(self.pieces, key=lambda piece: len(piece[0].strip()))
                 self.blocks.append(Block(" ".join(words), linked / len(whole), element))
+                element.prose += (len(whole) - linked) * ("h1" not in element.path)
             self.pieces = []
 
+    def hand_down_regions(self) -> None:
+        """Give every element the regions of its ancestors, once the whole page is read.
+
+        Some sites wrap everything in a form, or in a container that is named after their sidebar. An element
+        that holds a headline and most of the prose is such a wrapper, whatever it calls itself.
+        """
+        root, *elements = self.elements
+        for element in reversed(elements):
+            element.parent.prose += element.prose
+            element.parent.has_headline |= element.has_headline
+        for element in elements:
+            wraps = element.has_headline and 2 * element.prose > root.prose and element.name != "header"
+            element.regions = element.parent.regions | (element.regions & CONTENT_REGIONS if wraps else element.regions)
+
 
 def text_blocks(html: str) -> list[Block]:
     """The visible text of a page in order, with references decoded and white space reduced to single spaces."""
@@ -162,4 +178,5 @@ def text_blocks(html: str) -> list[Block]:
             page.start(name, tag[3])
     page.text(html[position:])
     page.end_block()
+    page.hand_down_regions()
     return page.blocks

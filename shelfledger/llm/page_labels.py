@@ -16,6 +16,8 @@ from shelfledger.llm.markup import CONTENT_REGIONS, REGION_WORDS, Block, Element
 # Markup, and the label of each text block in it.
 Fragment = tuple[str, list[bool]]
 
+_MOSTLY_LINKS = 0.7
+
 _SEMANTIC_TAGS = {
     "menu": "nav",
     "header": "header",
@@ -40,20 +42,20 @@ def prose_chars(block: Block) -> float:
 
 
 def markup_labels(blocks: list[Block]) -> list[bool]:
-    """Content is what lies in no boilerplate region and in an article or, without one, near the most prose."""
+    """Content lies in no boilerplate region, and in an article, or else in a main region, or else by the most prose."""
     regions = [block.element.regions for block in blocks]
     free = [own <= CONTENT_REGIONS | ({"header"} if "article" in own else set()) for own in regions]
     in_article = [is_free and "article" in own for is_free, own in zip(free, regions)]
-    if any(in_article) or not any(free):
-        return in_article
+    free = [is_free and block.link_share < _MOSTLY_LINKS for is_free, block in zip(free, blocks)]
+    in_main = [is_free and "main" in own for is_free, own in zip(free, regions)]
+    if any(in_article) or any(in_main) or not any(free):
+        return in_article if any(in_article) else in_main
     prose = Counter()
     for block, is_free in zip(blocks, free):
         prose[enclosing(block, 1)] += is_free * prose_chars(block)
     [(densest, _)] = prose.most_common(1)
-    return [
-        is_free and block.link_share < 0.7 and any(enclosing(block, levels) is densest for levels in range(4))
-        for block, is_free in zip(blocks, free)
-    ]
+    near = (any(enclosing(block, levels) is densest for levels in range(4)) for block in blocks)
+    return [is_free and is_near for is_free, is_near in zip(free, near)]
 
 
 class Layout:
@@ -63,9 +65,11 @@ class Layout:
         self.random, self.filler = random.Random(seed), filler
         self.naming = self.random.choice(("tags", "tags", "classes", "classes", "nothing"))
         self.paragraph = self.random.choice(("p", "p", "p", "div"))
+        self.boxed_share = self.random.choice((0, 0, 0.1, 0.1 if self.naming == "nothing" else 1))
 
     def page(self, article: list[str]) -> Fragment:
-        story = self._region("article", self._story(article), named=self._chance(0.75))
+        story = self._story(article)
+        story = _wrap("article", story) if self._chance(0.2) else self._region("article", story, self._chance(0.6))
         columns = [story, *self._some(0.35, self._advert, self._sidebar, self._comments, self._form)]
         if self._chance(0.5):
             columns = [self._region("main", columns)]
@@ -73,8 +77,11 @@ class Layout:
         above = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         below = [*self._some(0.25, self._comments, self._form), *self._some(0.8, self._footer)]
         parts = [*above, *columns, *below, *self._some(0.2, self._notice)]
+        if self._chance(0.1):
+            cells = [(self._words(1, 8), [False]), *parts, (self._words(2, 20), [False])]
+            parts = [_wrap("table", [_wrap("tr", [_wrap("td", [cell])]) for cell in cells])]
         for _ in range(self.random.randrange(3)):
-            parts = [_wrap("div", parts)]
+            parts = [_wrap(self.random.choice(("div", "div", "div", "section", "center")), parts)]
         return _wrap("html", [_wrap("body", parts)]) if self._chance(0.8) else _join(parts)
 
     def _story(self, article: list[str]) -> list[Fragment]:
@@ -91,7 +98,8 @@ class Layout:
                 parts.append(self._leaf(inset, 1, 8 if inset.startswith("h") else 40, True))
             link = f" <a>{self._words(1, 5)}</a>" if self._chance(0.2) else ""
             paragraph = _wrap(self.paragraph, [(escape(text) + link, [True])])
-            parts.append(_wrap(self.random.choice(("section", "div")), [paragraph]) if self._chance(0.1) else paragraph)
+            boxed = _wrap(self.random.choice(("section", "div")), [paragraph])
+            parts.append(boxed if self._chance(self.boxed_share) else paragraph)
             if self.naming != "nothing":
                 parts += self._some(0.03, self._advert, self._sidebar, self._form, self._notice, self._menu)
         return parts + (self._some(0.2, self._footer, self._comments) if self.naming != "nothing" else [])

@@ -22,6 +22,9 @@ DESIGNS = [
     f"""<body class="has-sidebar"><div class="top-menu">{LINKS}</div><div class="post"><h1>Title</h1><p>{FIRST}</p>
     <p>{SECOND}</p></div><div class="comment-list"><div><p>{OTHER}</p></div></div><div class="sidebar">{OTHER}</div>""",
     f"<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div><div>{LINKS}<p>All rights kept</p></div>",
+    f"""<form><div class="content-sidebar-wrap"><nav>{LINKS}</nav><div><h1>Title</h1></div><div><p>{FIRST}</p></div>
+    <div><p>{SECOND}</p></div><aside>{OTHER}</aside></div></form>""",
+    f"<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}<tr><td>All rights kept</table>",
 ]
 
 
