@@ -161,6 +161,9 @@ class _Page:
         for element in elements:
             wraps = element.has_headline and 2 * element.prose > root.prose and element.name != "header"
             element.regions = element.parent.regions | (element.regions & CONTENT_REGIONS if wraps else element.regions)
+            # An article's own header is its headline, and no page header.
+            if "article" in element.regions and "header" not in element.parent.regions:
+                element.regions -= {"header"}
 
 
 def text_blocks(html: str) -> list[Block]:

@@ -44,7 +44,7 @@ def prose_chars(block: Block) -> float:
 def markup_labels(blocks: list[Block]) -> list[bool]:
     """Content lies in no boilerplate region, and in an article, or else in a main region, or else by the most prose."""
     regions = [block.element.regions for block in blocks]
-    free = [own <= CONTENT_REGIONS | ({"header"} if "article" in own else set()) for own in regions]
+    free = [own <= CONTENT_REGIONS for own in regions]
     in_article = [is_free and "article" in own for is_free, own in zip(free, regions)]
     free = [is_free and block.link_share < _MOSTLY_LINKS for is_free, block in zip(free, blocks)]
     in_main = [is_free and "main" in own for is_free, own in zip(free, regions)]
@@ -65,6 +65,7 @@ class Layout:
         self.random, self.filler = random.Random(seed), filler
         self.naming = self.random.choice(("tags", "tags", "classes", "classes", "nothing"))
         self.paragraph = self.random.choice(("p", "p", "p", "div"))
+        self.inset_share = self.random.choice((0, 0.02, 0.12))
         self.boxed_share = self.random.choice((0, 0, 0.1, 0.1 if self.naming == "nothing" else 1))
 
     def page(self, article: list[str]) -> Fragment:
@@ -101,7 +102,7 @@ class Layout:
             boxed = _wrap(self.random.choice(("section", "div")), [paragraph])
             parts.append(boxed if self._chance(self.boxed_share) else paragraph)
             if self.naming != "nothing":
-                parts += self._some(0.03, self._advert, self._sidebar, self._form, self._notice, self._menu)
+                parts += self._some(self.inset_share, self._advert, self._sidebar, self._form, self._notice, self._menu)
         return parts + (self._some(0.2, self._footer, self._comments) if self.naming != "nothing" else [])
 
     def _menu(self) -> Fragment:
