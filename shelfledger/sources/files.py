@@ -24,6 +24,9 @@ from shelfledger.session import materialize
 ORIGIN = ("seq", "file_path", "line_no")
 UNREADABLE = {"unreadable": "unreadable"}
 
+# Within one JSON document, an object can only follow an opening bracket, a comma or a colon.
+_BETWEEN_DOCUMENTS = r"(?<=[^\[,:\s])\s*\n(?=\{)"
+
 # What a line is known by when it is sent again.
 LINE_DIGEST = "unhex(sha2(line_text, 256))"
 
@@ -57,12 +60,14 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, except that each file is one line, however it is indented."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    text = F.ltrim("value", F.lit("\ufeff")).alias("line_text")
-    order = numbered(files.select("_metadata.file_path"), "file_path", "seq")
-    documents = files.select("_metadata.file_path", text).join(order, "file_path")
-    return documents.selectExpr("seq + 1 as seq", "file_path", "1 as line_no", "line_text")
+    """Like `read_lines`, except that a JSON document is one line, however it is indented."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select("_metadata.file_path", "value")
+    between = F.when(F.col("file_path").endswith(".jsonl"), r"\n(?!\z)").otherwise(_BETWEEN_DOCUMENTS)
+    texts = F.split(F.ltrim("value", F.lit("\ufeff")), between)
+    documents = files.select("file_path", F.posexplode(texts).alias("place", "line_text"))
+    origin = ["file_path", "place"]
+    order = numbered(materialize(documents.select(origin)), origin, "seq")
+    return documents.join(order, origin).selectExpr("seq + 1 as seq", "file_path", "place + 1 as line_no", "line_text")
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
