@@ -45,7 +45,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     schedule = census.mapInArrow(
         partial(_schedule, shards=shards), "load long, rotations array<struct<first: long, shards: array<int>>>"
     )
-    ranked = numbered_within(groups, "load", "digest", "rank").join(staged(schedule), "load")
+    # The schedule compresses so well that Spark would take it for small enough to broadcast.
+    ranked = numbered_within(groups, "load", "digest", "rank").join(staged(schedule).hint("merge"), "load")
     ranked = ranked.withColumn("turns", F.expr("element_at(filter(rotations, turns -> turns.first <= rank), -1)"))
     shard = "turns.shards[cast((rank - turns.first) % size(turns.shards) as int)] as shard"
     placed = staged(rows.join(ranked.selectExpr("digest", shard), "digest"))
