@@ -68,14 +68,15 @@ def build_index(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(_index_segments, layout)
 
 
-def search_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Every indexed `row`, as a struct, with the `spans` that `find_secrets` describes.
+def search_index(index: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """Every indexed `row`, as a struct, with its `spans` and, if it has any, its `redacted` text.
 
     A rule is tried only on the texts that satisfy its trigram query, which are all texts if it has none.
     """
     queries = [query_for(rule.pattern) for rule in rules]
     layout = StructType().add("row", index.schema["rows"].dataType.elementType).add("spans", ArrayType.fromDDL(_SPANS))
-    return index.mapInArrow(partial(_search_segments, rules=rules, queries=queries), layout)
+    search = partial(_search_segments, rules=rules, queries=queries, placeholder=placeholder)
+    return index.mapInArrow(search, layout.add("redacted", "string"))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -90,18 +91,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
     """The same rows and columns, with one placeholder in `text` for each run of overlapping spans. Null stays null."""
-
-    def redact(done, span):
-        before = F.concat(F.substring("row.text", done["end"] + 1, span["start"] - done["end"]), F.lit(placeholder))
-        text = F.when(span["start"] >= done["end"], F.concat(done["text"], before)).otherwise(done["text"])
-        return F.struct(text.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done):
-        return F.concat(done["text"], F.substr("row.text", done["end"] + 1))
-
-    text = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), redact, finish)
-    found = search_index(build_index(docs), rules)
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    found = search_index(build_index(docs), rules, placeholder)
+    return found.select(F.col("row").withField("text", F.coalesce("redacted", "row.text")).alias("row")).select("row.*")
 
 
 def _index_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -113,7 +104,7 @@ def _index_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _search_segments(
-    batches: Batches, rules: Sequence[Rule], queries: Sequence[Query]
+    batches: Batches, rules: Sequence[Rule], queries: Sequence[Query], placeholder: str
 ) -> Iterator[pa.RecordBatch]:
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
     layout = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -129,4 +120,14 @@ def _search_segments(
                     if len(match[rule.group] or "") >= rule.min_chars:
                         spans[candidate].append((rule.kind, *match.span()))
         by_start = [sorted(found, key=lambda span: span[1]) for found in spans]
-        yield pa.record_batch({"row": rows, "spans": pa.array(by_start, layout)})
+        redacted = pa.array(map(partial(_redacted, placeholder=placeholder), texts, by_start), pa.string())
+        yield pa.record_batch({"row": rows, "spans": pa.array(by_start, layout), "redacted": redacted})
+
+
+def _redacted(text: str, spans: list[tuple[str, int, int]], placeholder: str) -> str | None:
+    kept, reached = [], 0
+    for _, start, end in spans:
+        if start >= reached:
+            kept.append(text[reached:start])
+        reached = max(reached, end)
+    return placeholder.join([*kept, text[reached:]]) if spans else None

@@ -2,7 +2,6 @@ import hashlib
 import re
 from itertools import product
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
