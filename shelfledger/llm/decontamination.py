@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 
 from shelfledger.llm import arrays, qgrams
 from shelfledger.llm.arrays import Batches
-from shelfledger.llm.corpus import documents
+from shelfledger.llm.corpus import documents, staged
+from shelfledger.session import release
 
 _MATCHES = "doc_id long, item_id long, start long, end long, passages long, edits long"
 
@@ -63,7 +64,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The whole rows in whose `text` `find_contamination` finds nothing."""
-    for block in _blocks(benchmark, matching):
+    stored = []
+    for number, block in enumerate(_blocks(benchmark, matching)):
+        if number:
+            # Passes run one after the other, so that a task never holds more than one block's index.
+            docs = staged(docs)
+            release(*stored)
+            stored = [docs]
         docs = docs.mapInArrow(partial(_keep_clean, **block), docs.schema)
     return docs
 
