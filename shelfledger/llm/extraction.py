@@ -10,7 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,9 @@ WIDTH = 24
 
 WORD_BUCKETS = 64
 
+# Gradients flow through at most this many blocks of a page. Labelling always reads a page whole.
+_TRAINING_BLOCKS = 1_000
+
 # The inputs that a path sets: every enclosing tag, the innermost one, and the kinds of region that they name.
 _TAGS = sorted(BLOCKS)
 _PATH_NAMES = [*_TAGS, *(f"<{tag}>" for tag in _TAGS), *(f"in {name}" for name in REGION_WORDS), "off content"]
@@ -45,7 +48,7 @@ def fit_block_labeller(
 ) -> Model:
     """Train on at most `sample_pages` rows with `html`, and about `sample_bytes`. `page_labels` supplies the labels."""
     sample = bounded_sample(pages.where("html != ''").selectExpr("html as text"), F.col("text"), sample_pages)
-    return fit_on_sample(sample.distinct(), _fit, sample_bytes)
+    return fit_on_sample(sample.distinct(), _fit, sample_pages, sample_bytes)
 
 
 def extract_main_text(pages: DataFrame, model: Model, name: str = "text") -> DataFrame:
@@ -137,7 +140,9 @@ def _fit(sample: list[pa.RecordBatch]) -> Model:
         html, known = Layout(seed, filler).page(article[start : start + random.integers(1, 12)])
         pages.append(text_blocks(html))
         labels.append(known)
-    inputs = _vectors(pages)
+    vectors, offsets = _vectors(pages)
+    cuts = [cut for page in pairwise(offsets) for cut in range(*page, _TRAINING_BLOCKS)]
+    inputs = arrays.Ragged(vectors, np.append(cuts, len(vectors)))
     targets = arrays.Ragged(np.concatenate(labels).astype(np.float32), inputs.offsets)
 
     chosen = random.integers(len(pages), size=(TRAINING_STEPS, BATCH_PAGES))

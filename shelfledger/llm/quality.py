@@ -60,7 +60,8 @@ def fit_quality(
     At most `sample_rows` texts, and about `sample_bytes` of them, are used, which bounds the model. Null and
     other labels are ignored. A text that is labelled several times counts once, with the mean of its labels.
     """
-    return fit_on_sample(labelled_sample(docs, labels, sample_rows), partial(_fit, dimensions=dimensions), sample_bytes)
+    sample = labelled_sample(docs, labels, sample_rows)
+    return fit_on_sample(sample, partial(_fit, dimensions=dimensions), sample_rows, sample_bytes)
 
 
 def score_quality(docs: DataFrame, model: Model, neighbours: int = NEIGHBOURS, name: str = "score") -> DataFrame:

@@ -91,7 +91,8 @@ def fit_toxicity(
     At most `sample_rows` texts, and about `sample_bytes` of them, are used. Null and other labels are ignored.
     A text that is labelled several times counts once, with the mean of its labels.
     """
-    return fit_on_sample(labelled_sample(docs, labels, sample_rows), partial(_fit, learner=learner), sample_bytes)
+    sample = labelled_sample(docs, labels, sample_rows)
+    return fit_on_sample(sample, partial(_fit, learner=learner), sample_rows, sample_bytes)
 
 
 def score_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:

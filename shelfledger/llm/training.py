@@ -28,23 +28,25 @@ def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """At most `rows` distinct labelled texts, each with its mean `label`. Only labels 0 and 1 count."""
+    """The distinct texts of at most `rows` labelled ids, each with its mean `label`. Only labels 0 and 1 count."""
     labels = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     # The sample's size is a setting, so it can be broadcast and the corpus need not be shuffled.
     chosen = documents(docs).join(F.broadcast(bounded_sample(labels, F.col("doc_id"), rows)), "doc_id")
-    return chosen.groupBy("text").agg(F.avg("label").alias("label")).orderBy(text_digest()).limit(rows)
+    return chosen.groupBy("text").agg(F.avg("label").alias("label"))
 
 
-def fit_on_sample(sample: DataFrame, fit: Callable[[list[pa.RecordBatch]], Model], max_bytes: int) -> Model:
-    """Run `fit` in one task, on whole texts in an order that depends on them alone, until `max_bytes` are reached."""
+def fit_on_sample(
+    sample: DataFrame, fit: Callable[[list[pa.RecordBatch]], Model], max_rows: int, max_bytes: int
+) -> Model:
+    """Run `fit` in one task, on whole texts in an order that depends on them alone, until either bound is reached."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        taken, room = [], max_bytes
+        taken, rows, room = [], max_rows, max_bytes
         for batch in batches:
             before = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-            if room > 0:
-                taken.append(batch[: np.searchsorted(before[:-1], room)])
-            room -= before[-1]
+            if rows > 0 and room > 0:
+                taken.append(batch[: min(rows, np.searchsorted(before[:-1], room))])
+            rows, room = rows - len(batch), room - before[-1]
         np.savez(stored := io.BytesIO(), **fit(list(slices(taken))))
         yield pa.record_batch({"model": [stored.getvalue()]})
 
