@@ -59,13 +59,13 @@ def nearest_neighbours(
     def plant(shard: pa.Table) -> pa.Table:
         return _tree_of(shard, leaf_size)
 
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("shard", "dimensions")
-    layout = "shard long, dimensions int, ids array<array<long>>, numbers binary, radii binary"
-    trees = staged(dealt.applyInArrow(plant, layout))
+    dealt = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards))).repartitionById(shards, "shard")
+    layout = "shard int, dimensions int, ids array<array<long>>, numbers binary, radii binary"
+    trees = staged(dealt.groupBy("shard", "dimensions").applyInArrow(plant, layout))
     asking = _usable(queries).hint("rebalance")
     blocks = staged(asking.mapInArrow(_pack, "dimensions int, asking array<long>, numbers binary"))
-    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))))
-    work = trees.unionByName(visits, allowMissingColumns=True).repartitionById(shards, F.col("shard").cast("int"))
+    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    work = trees.unionByName(visits, allowMissingColumns=True).repartitionById(shards, "shard")
     found = work.sortWithinPartitions("dimensions", F.isnull("radii")).mapInArrow(
         partial(_search_shard, k=k, relaxation=relaxation), "query_id long, vec_id long, score double"
     )
