@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,6 @@ from shelfledger.llm import (
     sharding,
     toxicity,
 )
-from shelfledger.llm.arrays import number_lists
 from shelfledger.llm.training import Model
 from shelfledger.session import configure
 
@@ -89,17 +86,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     ranks = default_ranks(tokenizer_dir)
-
-    @F.arrow_udf("string")
-    def ids_digest(column: pa.Array) -> pa.Array:
-        ids = number_lists(column)
-        digests = [hashlib.sha256(ids.row(row).astype("<u4")).hexdigest() for row in range(len(column))]
-        return pa.array(digests, pa.string())
-
+    # Decoding with this vocabulary spells out the ids themselves, as little-endian 32-bit numbers.
+    numerals = {rank.to_bytes(4, "little"): rank for rank in ranks.values()}
     return bpe.encode(table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), numerals), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 
