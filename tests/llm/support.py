@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import text_bytes
+from tests import support
 
 # Names that the operators use for columns of their own.
 CLASHING = """digest text_no first_id copies keys key bucket block core part left right links component n_shingles
@@ -14,7 +15,7 @@ CLASHING = """digest text_no first_id copies keys key bucket block core part lef
 
 def frame(spark, rows, layout="doc_id long, text string"):
     """The rows in three partitions, with extra columns of clashing names."""
-    df = spark.createDataFrame(rows, layout).coalesce(3)
+    df = support.frame(spark, rows, layout).coalesce(3)
     return df.withColumns({name: F.lit("extra") for name in CLASHING if name not in df.columns})
 
 
