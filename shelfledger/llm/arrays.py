@@ -76,7 +76,9 @@ def cut_out(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragg
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any column."""
     heads = np.ones(len(columns[0]), bool)
-    heads[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    np.not_equal(columns[0][1:], columns[0][:-1], out=heads[1:])
+    for column in columns[1:]:
+        heads[1:] |= column[1:] != column[:-1]
     return heads
 
 
@@ -100,6 +102,17 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[places] == wanted, places, -1)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable sorting order of 64-bit hashes, several times faster than `argsort` finds it.
+
+    Each hash lends its low bits to its index, so a plain sort yields an order that is all but right.
+    """
+    index_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes.view(np.uint64) & ~index_bits | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(tagged) & index_bits).view(np.int64)
+    return order[np.argsort(hashes.view(np.uint64)[order], kind="stable")]
+
+
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the published SplitMix64 multipliers."""
     keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

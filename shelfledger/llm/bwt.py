@@ -3,7 +3,7 @@
 A transform has one row per suffix of its strings, in sorted order, and holds the byte before each suffix. An
 end of string sorts before every byte, and ends sort by string number. Merging (Holt and McMillan 2014; Egidi
 and Manzini 2017) never compares suffixes: each pass is a counting sort on those bytes, which orders the rows
-of all shards by one byte more. The pass in which two neighbours part is the length of their common prefix.
+of all shards by two bytes more. The pass in which two neighbours part gives the length of their common prefix.
 """
 
 from __future__ import annotations
@@ -68,34 +68,44 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
     """
     bases = offsets_of([len(shard.preceding) for shard in shards])
     count = bases[-1]
-    preceding = np.concatenate([shard.preceding for shard in shards])
-    longer = np.concatenate([_longer_rows(shard, base) for shard, base in zip(shards, bases)])
-    empty_rows = ranges(bases[:-1], np.array([len(shard.whole_rows) for shard in shards]))
-
-    def extend(rows: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From rows in merged order to the suffixes one byte longer, in merged order, and their block heads."""
-        symbols = preceding[rows]
-        order = np.argsort(symbols, kind="stable")
-        return longer[rows][order], run_heads(symbols[order], blocks[order])
-
-    extendable = np.flatnonzero(longer >= 0)
-    rows, heads = extend(extendable, np.zeros(len(extendable), np.int32))
-    rows, heads = np.concatenate([empty_rows, rows]), np.concatenate([np.ones(len(empty_rows), bool), heads])
-
-    interleave, common, slots = np.empty(count, np.int64), np.full(count, depth, np.int32), np.arange(count)
     # The extra entry answers for -1, the row before a whole string.
-    unsettled = np.append(np.ones(count, bool), False)
-    old_heads = np.zeros(count, bool)
-    for matched in range(depth):
-        interleave[slots] = rows
-        common[slots[heads & ~old_heads]] = matched
-        tied = _in_company(heads)
-        unsettled[rows[~tied]] = False
-        slots, old_heads = slots[tied], heads[tied]
-        feeding = unsettled[longer[rows]]
-        rows, heads = extend(rows[feeding], np.cumsum(heads, dtype=np.int32)[feeding])
-
-    string, length = _locate(longer, empty_rows)
+    longer = np.concatenate([*(_longer_rows(shard, base) for shard, base in zip(shards, bases)), [-1]])
+    string, length = _locate(longer[:-1], ranges(bases[:-1], np.array([len(shard.whole_rows) for shard in shards])))
+
+    # A suffix's first two symbols are those before the two next shorter ones; 0 is the end of its string.
+    first, second = np.zeros((2, count + 1), np.int32)
+    first[longer[:-1]] = np.concatenate([shard.preceding for shard in shards]).astype(np.int32) + 1
+    second[longer[:-1]] = first[:-1]
+    pairs = (first * 257 + second)[:-1]
+    numbering = np.cumsum(np.bincount(pairs) > 0)
+    opening, two_longer = numbering.astype(np.min_scalar_type(numbering[-1]))[pairs], longer[longer]
+
+    def refine(rows: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows come in the order and with the blocks of their tails. Returns their own order and block heads."""
+        symbols = opening.take(rows)
+        order = np.argsort(symbols, kind="stable")
+        return rows.take(order), run_heads(symbols.take(order), blocks.take(order))
+
+    slots, old_heads, unsettled = np.arange(count), np.zeros(count, bool), np.append(np.ones(count, bool), False)
+    interleave, common = np.empty(count, np.int64), np.full(count, depth, np.int32)
+    rows, heads = refine(slots, old_heads)
+    heads |= length[rows] < 2
+    for matched in range(0, depth, 2):
+        common[slots.take(np.flatnonzero(heads > old_heads))] = matched
+        tied = _in_company(heads) if matched + 2 < depth else np.zeros_like(heads)
+        settled = np.flatnonzero(~tied)
+        interleave[slots[settled]], unsettled[rows[settled]] = rows[settled], False
+        slots, old_heads = slots.compress(tied), heads.compress(tied)
+        rows = two_longer.take(rows)
+        feeding = np.flatnonzero(unsettled.take(rows))
+        rows, heads = refine(rows.take(feeding), np.cumsum(heads, dtype=np.int32).take(feeding))
+
+    # Neighbours that a pass parted may still agree in the first of its two bytes.
+    place = offsets_of(np.bincount(string))[string + 1] - 1 - length
+    symbols = np.zeros(count + depth, np.int32)
+    symbols[place] = first[:-1]
+    above, below = (symbols[place[side] + common[1:]] for side in (interleave[:-1], interleave[1:]))
+    common[1:] += (above == below) & (above > 0) & (common[1:] < depth)
     return Merged(string[interleave], length[interleave], common)
 
 

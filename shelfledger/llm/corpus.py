@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import Batches, Ragged, mix, run_heads, runs, scaled, slices, text_bytes
+from shelfledger.llm.arrays import Batches, Ragged, hash_order, mix, run_heads, runs, scaled, slices, text_bytes
 from shelfledger.operators.joins import lookup
 from shelfledger.session import configure, materialize, release, shuffle_partitions
 
@@ -97,14 +97,17 @@ def _deal_keys(batches: Batches, keys_of: Callable[[Ragged], Ragged], buckets: i
 
 def _pack(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Records of a key, a holder and the number of holders that it stands for."""
-    order = np.argsort(keys, kind="stable")
-    order = order[run_heads(keys[order], holders[order])]
+    order = hash_order(keys)
     keys, holders = keys[order], holders[order]
-    starts, counts = runs(keys)
-    leads = holders == np.repeat(np.minimum.reduceat(holders, starts), counts)
-    bucket = scaled(np.where(leads, keys, mix(keys + holders.view(np.uint64))), buckets)
+    distinct = run_heads(keys, holders)
+    keys, holders = keys[distinct], holders[distinct]
+    shared, starts, counts = _repeats(keys)
+    leads = holders[shared] == np.repeat(np.minimum.reduceat(holders[shared], starts), counts)
+    stands_for, bucket, scattered = np.ones(len(keys), np.int64), scaled(keys, buckets), shared[~leads]
+    stands_for[shared] = np.repeat(counts, counts) * leads
+    bucket[scattered] = scaled(mix(keys[scattered] + holders[scattered].view(np.uint64)), buckets)
     order = np.argsort(bucket, kind="stable")
-    records = np.column_stack([keys.view(np.int64), holders, np.repeat(counts, counts) * leads])[order]
+    records = np.column_stack([column[order] for column in (keys.view(np.int64), holders, stands_for)])
     starts, counts = runs(bucket[order])
     # Stored byte plane by byte plane, the nearly constant high bytes compress to nothing.
     planes = [records[start : start + count].view(np.uint8).T.tobytes() for start, count in zip(starts, counts)]
@@ -114,10 +117,18 @@ def _pack(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch
 def _count_holders(bucket: pa.Table) -> pa.Table:
     planes = [np.frombuffer(records, np.uint8).reshape(24, -1) for records in bucket["records"].to_pylist()]
     records = np.ascontiguousarray(np.hstack(planes).T).view(np.int64)
-    keys, text_nos, stands_for = records[np.argsort(records[:, 0], kind="stable")].T
+    order = hash_order(records[:, 0])
+    wanted = records[:, 2] != 1
+    wanted[order[_repeats(records[order, 0])[0]]] = True
+    keys, text_nos, stands_for = records[order[wanted[order]]].T
     starts, counts = runs(keys)
     holders = np.repeat(np.add.reduceat(stands_for, starts), counts)
     lowest = np.repeat(np.minimum.reduceat(text_nos, starts), counts)
-    columns = {"text_no": text_nos, "key": keys, "stands_for": stands_for, "holders": holders, "lowest": lowest}
-    recurring = (holders > 1) | (stands_for == 0)
-    return pa.table({name: column[recurring] for name, column in columns.items()})
+    return pa.table({"text_no": text_nos, "key": keys, "stands_for": stands_for, "holders": holders, "lowest": lowest})
+
+
+def _repeats(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the keys that occur more than once, and the runs of equal keys among those."""
+    heads = run_heads(sorted_keys)
+    places = np.flatnonzero(~(heads & np.roll(heads, -1)))
+    return places, *runs(sorted_keys[places])

@@ -1,11 +1,12 @@
 """Exact removal of passages that an earlier document already has, by merging Burrows-Wheeler transforms.
 
 A *window* is a string of the shortest length that counts as a repeat. One merge over the whole corpus would
-shuffle it once per byte of that length, so the windows are first divided such that equal ones stay together:
+shuffle it in each of dozens of passes, so the windows are first divided such that equal ones stay together:
 
-1. A window's *anchor* is the least hash of the shorter strings in it. Equal windows have equal anchors, and a
-   run of windows with one anchor is a *piece*. A piece whose anchor no other text has cannot hold a repeat.
-2. The other pieces, each once, are dealt into buckets by anchor, and within a bucket into shards.
+1. A window's *anchor* is the least hash of the shorter strings in it, so equal windows have equal anchors. A window
+   whose anchor no other text has cannot be a repeat. The *home* of any other is the lowest text with that anchor.
+2. A run of windows with one home is a *piece*, usually a whole shared passage. Pieces are dealt into buckets by
+   home, and within a bucket into shards. A home that would overfill its bucket is divided further.
 3. A task builds each shard's transform. Another merges those of a bucket, which yields common prefixes and so
    the intervals of suffixes that begin with the same window. All but an interval's earliest document lose it.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +25,32 @@ from pyspark.sql import functions as F
 from shelfledger.llm import arrays, bwt
 from shelfledger.llm.arrays import Batches, Ragged
 from shelfledger.llm.corpus import distinct_texts, documents, recurring_keys, staged, text_digest, total
-from shelfledger.operators.joins import flag_listed
+from shelfledger.operators.unions import stacked
 from shelfledger.session import release, shuffle_partitions
 
 WINDOW_BYTES = 50
 
-BUCKET_BYTES = 400_000
+# The text that is merged at once, on average, and how many times as much a single home may hold.
+BUCKET_BYTES = 120_000
+_CROWDED_BUCKETS = 3
+
 SHARDS = 4
 
-# An anchor with more distinct pieces would overfill its bucket. Its windows are dealt out one by one instead.
-CROWD_PIECES = 2_000
+# The strings in a window that its anchor is the least of. A crowded home is divided by anchors with ever fewer
+# choices, which are longer and more varied. With one choice, every window is its own anchor.
+_ANCHOR_CHOICES = 19
+_FINER_CHOICES = (8, 3, 1)
+
+# An anchor that more texts have is a home of its own from the start, where its many equal pieces are combined.
+_FEW_HOLDERS = 16
+
+# Longer runs are cut into pieces that overlap by a window.
+_PIECE_WINDOWS = 400
+
+_PIECES = "text_no long, first_id long, start long, home long, piece binary"
 
 
-def remove_repeats(docs: DataFrame, *, window: int = WINDOW_BYTES, crowd_pieces: int = CROWD_PIECES) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, window: int = WINDOW_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """For each row of (`doc_id`, `text`): `doc_id`, `n_bytes`, the removed `spans` and the `kept` bytes.
 
     A byte of UTF-8 is removed if it lies in a string of `window` bytes, at least 8, that a document with a
@@ -49,14 +64,15 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_BYTES, crowd_pieces:
         raise ValueError(f"a window has at least 8 bytes, not {window}")
     texts = distinct_texts(docs.where(f"doc_id is not null and octet_length(text) >= {window:d}"))
     firsts = staged(texts.select("text_no", "digest", "first_id"))
-    shared = recurring_keys(texts, partial(_anchors, window=window), keys_per_byte=4 / window)
+    anchors_per_byte = 2 / min(_ANCHOR_CHOICES, window - 6)
+    shared = recurring_keys(texts, partial(_anchors, window=window), anchors_per_byte)
     pieces = staged(
-        texts.select("text_no", "first_id", "text")
-        .join(shared.select("text_no", "keys"), "text_no")
+        texts.selectExpr("text_no", "first_id", "0L as start", "text")
+        .join(shared, "text_no")
         .mapInArrow(partial(_shared_pieces, window=window), _PIECES)
     )
     release(texts, shared)
-    spans = staged(_merged_spans(_covered(pieces, window, crowd_pieces)))
+    spans = staged(_merged_spans(_covered(pieces, window, bucket_bytes)))
     release(pieces)
 
     rows = documents(docs).select("doc_id", text_digest(), F.col("text").cast("binary").alias("bytes"))
@@ -71,56 +87,58 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_BYTES, crowd_pieces:
     return rows.selectExpr("doc_id", "cast(length(bytes) as bigint) as n_bytes", "spans", f"{kept} as kept")
 
 
-_PIECES = "text_no long, first_id long, start long, anchor long, piece binary"
+def _covered(pieces: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """The bytes from `start` to `end` that each text loses to earlier documents; intervals may overlap.
 
-
-def _covered(pieces: DataFrame, window: int, crowd_pieces: int) -> DataFrame:
-    """The bytes from `start` to `end` that each occurrence of a piece loses to earlier documents."""
-    distinct = _distinct(pieces)
-    crowded = staged(distinct.groupBy("anchor").count().where(F.col("count") > crowd_pieces))
-    if not crowded.isEmpty():
-        release(distinct)
-        pieces = _single_windows(flag_listed(pieces, crowded, "anchor", "crowded"), window)
+    A distinct piece is merged, or divided, on behalf of its earliest document. Any later one loses all of it.
+    """
+    places, divided, merged, distinct = [pieces], [], [], _distinct(pieces)
+    for choices in _FINER_CHOICES:
+        loads = distinct.groupBy("home").agg(F.sum("size").alias("load"))
+        crowded = staged(loads.where(F.col("load") > _CROWDED_BUCKETS * bucket_bytes))
+        if crowded.isEmpty():
+            break
+        merged.append(distinct.join(crowded, "home", "left_anti"))
+        divided.append(distinct.drop("piece").join(crowded, "home", "left_semi"))
+        earliest = _beside(pieces.join(crowded, "home", "left_semi"), divided[-1]).where("first_id = earliest_id")
+        pieces = staged(earliest.mapInArrow(partial(_divided_pieces, window=window, choices=choices), _PIECES))
+        places.append(pieces)
         distinct = _distinct(pieces)
 
-    buckets = max(shuffle_partitions(pieces.sparkSession), total(distinct, "length(piece)") // BUCKET_BYTES)
-    dealt = distinct.withColumn("piece_hash", F.xxhash64("piece")).selectExpr(
-        "*", f"pmod(anchor, {buckets}L) as bucket", f"pmod(hash(piece_hash), {SHARDS}) as shard"
-    )
-    transforms = dealt.groupBy("bucket", "shard").applyInArrow(
-        _transform_shard,
-        "bucket long, preceding binary, whole_rows array<long>, "
-        "anchor array<long>, piece_hash array<long>, earliest_id array<long>",
-    )
+    merged = stacked(*merged, distinct)
+    buckets = max(shuffle_partitions(pieces.sparkSession), total(merged, "size") // bucket_bytes)
+    verdicts = stacked(staged(_merge_buckets(merged, buckets, window)), *divided)
+    lost = "inline(if(first_id > earliest_id, array(named_struct('low', 0L, 'high', size)), lost))"
+    covered = _beside(stacked(*places), verdicts).selectExpr("text_no", "start", lost)
+    return covered.selectExpr("text_no", "int(start + low) as start", "int(start + high) as end")
 
-    def merge(shards: pa.Table) -> pa.Table:
-        return _repeated_windows(shards, window)
 
-    verdicts = transforms.groupBy("bucket").applyInArrow(
-        merge, "anchor long, piece_hash long, earliest_id long, low long, high long"
-    )
-    places = pieces.selectExpr(
-        "text_no", "first_id", "start", "anchor", "xxhash64(piece) as piece_hash", "length(piece) as size"
-    )
-    covered = places.join(staged(verdicts), ["anchor", "piece_hash"]).selectExpr(
-        "text_no",
-        "cast(start + if(first_id > earliest_id, 0, low) as int) as start",
-        "cast(start + if(first_id > earliest_id, size, high) as int) as end",
-    )
-    return covered.where("start < end")
+def _distinct(pieces: DataFrame) -> DataFrame:
+    """Equal pieces are combined before the shuffle, so that a passage in very many documents is merged once."""
+    distinct = pieces.groupBy("home", "piece").agg(F.min("first_id").alias("earliest_id"))
+    return staged(distinct.selectExpr("*", "xxhash64(piece) as piece_hash", "bigint(length(piece)) as size"))
 
 
-def _distinct(pieces: DataFrame) -> DataFrame:
-    return staged(pieces.groupBy("anchor", "piece").agg(F.min("first_id").alias("earliest_id")))
+def _beside(pieces: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every occurrence of a piece with what is known about that piece."""
+    return pieces.withColumn("piece_hash", F.xxhash64("piece")).join(findings, ["home", "piece_hash"])
+
 
+def _merge_buckets(distinct: DataFrame, buckets: int, window: int) -> DataFrame:
+    """For each distinct piece, the intervals `lost` to the pieces of earlier documents."""
 
-def _single_windows(pieces: DataFrame, window: int) -> DataFrame:
-    """Cut `crowded` pieces into their windows, each anchored by its own hash."""
-    shifts = F.expr(f"explode(sequence(0, if(crowded, length(piece) - {window:d}, 0)))")
-    cut = F.expr(f"if(crowded, substring(piece, shift + 1, {window:d}), piece)")
-    pieces = pieces.withColumn("shift", shifts).withColumn("piece", cut)
-    anchor = "if(crowded, xxhash64(piece), anchor) as anchor"
-    return staged(pieces.selectExpr("text_no", "first_id", "start + shift as start", anchor, "piece"))
+    def merge(shards: pa.Table) -> pa.Table:
+        return _repeated_intervals(shards, window)
+
+    bucket, shard = F.pmod(F.xxhash64("home"), F.lit(buckets)), F.pmod(F.hash("piece_hash"), F.lit(SHARDS))
+    dealt = distinct.withColumns({"bucket": bucket, "shard": shard})
+    transforms = dealt.groupBy("bucket", "shard").applyInArrow(
+        _transform_shard,
+        "bucket long, preceding binary, whole_rows array<long>, "
+        "home array<long>, piece_hash array<long>, earliest_id array<long>",
+    )
+    layout = "home long, piece_hash long, earliest_id long, size long, lost array<struct<low: long, high: long>>"
+    return transforms.groupBy("bucket").applyInArrow(merge, layout)
 
 
 def _merged_spans(covered: DataFrame) -> DataFrame:
@@ -133,66 +151,90 @@ def _merged_spans(covered: DataFrame) -> DataFrame:
     return spans.groupBy("text_no").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _cut_pieces(texts: Ragged, window: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """Each text's anchors, and for each anchor where its run of windows starts and how many there are."""
-    octets = arrays.mix(arrays.octets(texts.values))
-    octet_count = max(1, window // 16)
-    least = octets
-    for step in range(1, octet_count):
-        least = least[:-8] * arrays.GOLDEN + octets[8 * step :]
-    reach, choices = 1, window - 8 * octet_count + 1
-    while reach < choices:
-        step = min(reach, choices - reach)
+class _Runs(NamedTuple):
+    """Runs of consecutive windows: each one's text, start in the concatenated texts, number of windows, and key."""
+
+    text: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    key: np.ndarray
+
+
+def _anchor_runs(texts: Ragged, window: int, choices: int = _ANCHOR_CHOICES) -> _Runs:
+    """All windows of texts that each have one, in runs of equal anchors."""
+    octets, anchor_bytes = arrays.mix(arrays.octets(texts.values)), max(8, window + 1 - choices)
+    least = octets[anchor_bytes - 8 : len(octets) - 7]
+    for skipped in range(0, anchor_bytes - 8, 8):
+        least = least * arrays.GOLDEN + octets[skipped : skipped + len(least)]
+    reach, strings = 1, window + 1 - anchor_bytes
+    while reach < strings:
+        step = min(reach, strings - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
 
     heads, limits = arrays.run_heads(least), texts.offsets[1:] - window + 1
     heads[texts.offsets[:-1]] = True
     starts = np.flatnonzero(heads)
-    owners = np.searchsorted(texts.offsets, starts, side="right") - 1
+    owners = Ragged(starts, np.searchsorted(starts, texts.offsets)).owners
     counts = np.minimum(np.append(starts[1:], len(least)), limits[owners]) - starts
-    starts, owners, counts = (column[counts > 0] for column in (starts, owners, counts))
-    return arrays.grouped(arrays.mix(least[starts]), owners, len(limits)), starts, counts
+    owners, starts, counts = (column[counts > 0] for column in (owners, starts, counts))
+    return _Runs(owners, starts, counts, arrays.mix(least[starts] + choices).view(np.int64))
 
 
 def _anchors(texts: Ragged, window: int) -> Ragged:
-    return _cut_pieces(texts, window)[0]
+    runs = _anchor_runs(texts, window)
+    return arrays.grouped(runs.key.view(np.uint64), runs.text, len(texts.lengths))
 
 
 def _shared_pieces(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches):
         texts = arrays.text_bytes(batch["text"])
-        anchors, starts, counts = _cut_pieces(texts, window)
-        keys = anchors.values.view(np.int64)
-        shared = arrays.find(np.sort(arrays.number_lists(batch["keys"]).values), keys) >= 0
-        # Periodic text has long runs. Cut so that all windows of a piece overlap, it loses at most one interval.
-        cuts = (counts + window - 1) // window * shared
-        run, skipped = np.repeat(np.arange(len(cuts)), cuts), arrays.ranges(0, cuts) * window
-        owners, starts = anchors.owners[run], starts[run] + skipped
-        lengths = np.minimum(counts[run] - skipped, window) + window - 1
-        yield pa.record_batch(
-            {
-                "text_no": batch["text_no"].take(owners),
-                "first_id": batch["first_id"].take(owners),
-                "start": starts - texts.offsets[owners],
-                "anchor": keys[run],
-                "piece": arrays.cut_out(texts.values, starts, lengths).as_binary(),
-            }
-        )
+        runs = _anchor_runs(texts, window)
+        shared, firsts = np.unique(arrays.number_lists(batch["keys"]).values, return_index=True)
+        places = arrays.find(shared, runs.key)
+        text, start, windows, anchor = (column[places >= 0] for column in runs)
+        listed_at = firsts[places[places >= 0]]
+        holders, lowest = (arrays.number_lists(batch[name]).values[listed_at] for name in ("holders", "lowest"))
+        home = np.where(holders <= _FEW_HOLDERS, lowest, anchor)
+        # Neighbouring runs have had equally many windows left out before them.
+        heads, _ = arrays.runs(home, start - arrays.offsets_of(windows)[:-1])
+        joined = _Runs(text[heads], start[heads], np.add.reduceat(windows, heads), home[heads])
+        yield _as_pieces(batch, texts, joined, window)
+
+
+def _divided_pieces(batches: Batches, window: int, choices: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, "piece"):
+        texts = arrays.text_bytes(batch["piece"])
+        yield _as_pieces(batch, texts, _anchor_runs(texts, window, choices), window)
+
+
+def _as_pieces(batch: pa.RecordBatch, texts: Ragged, runs: _Runs, window: int) -> pa.RecordBatch:
+    cuts = (runs.windows + _PIECE_WINDOWS - 1) // _PIECE_WINDOWS
+    text, start, windows, home = (np.repeat(column, cuts) for column in runs)
+    skipped = arrays.ranges(0, cuts) * _PIECE_WINDOWS
+    lengths = np.minimum(windows - skipped, _PIECE_WINDOWS) + window - 1
+    return pa.record_batch(
+        {
+            "text_no": batch["text_no"].take(text),
+            "first_id": batch["first_id"].take(text),
+            "start": start + skipped + (batch["start"].to_numpy() - texts.offsets[:-1])[text],
+            "home": home,
+            "piece": arrays.cut_out(texts.values, start + skipped, lengths).as_binary(),
+        }
+    )
 
 
 def _transform_shard(shard: pa.Table) -> pa.Table:
     preceding, whole_rows = bwt.transform(arrays.text_bytes(shard["piece"]))
-    lists = {name: shard[name].to_numpy() for name in ("anchor", "piece_hash", "earliest_id")}
+    lists = {name: shard[name].to_numpy() for name in ("home", "piece_hash", "earliest_id")}
     lists, one_row = {"whole_rows": whole_rows, **lists}, np.array([0, len(shard)])
     lists = {name: Ragged(values, one_row).as_lists() for name, values in lists.items()}
     return pa.table({"bucket": shard["bucket"][:1], "preceding": [preceding.tobytes()], **lists})
 
 
-def _repeated_windows(shards: pa.Table, window: int) -> pa.Table:
-    """For each piece, the bytes from `low` to `high` that even its earliest document loses; none if `high` is 0."""
+def _repeated_intervals(shards: pa.Table, window: int) -> pa.Table:
     preceding, whole_rows = arrays.text_bytes(shards["preceding"]), arrays.number_lists(shards["whole_rows"])
     merged = bwt.merge([bwt.Transform(preceding.row(row), whole_rows.row(row)) for row in range(len(shards))], window)
-    pieces = {name: arrays.number_lists(shards[name]).values for name in ("anchor", "piece_hash", "earliest_id")}
+    pieces = {name: arrays.number_lists(shards[name]).values for name in ("home", "piece_hash", "earliest_id")}
 
     continues = merged.common >= window
     in_interval = continues | np.append(continues[1:], False)
@@ -201,9 +243,12 @@ def _repeated_windows(shards: pa.Table, window: int) -> pa.Table:
     starts, counts = arrays.runs(np.cumsum(~continues[in_interval]))
     later = ids > np.repeat(np.minimum.reduceat(ids, starts), counts)
 
-    sizes = np.bincount(merged.string) - 1
-    piece, offset = piece[later], sizes[piece[later]] - suffix_length[later]
-    low, high = sizes.copy(), np.zeros_like(sizes)
-    np.minimum.at(low, piece, offset)
-    np.maximum.at(high, piece, offset + window)
-    return pa.table({**pieces, "low": low, "high": high})
+    # The repeated windows, as places in the concatenated pieces, and then their runs.
+    offsets = arrays.offsets_of(np.bincount(merged.string) - 1)
+    places = np.sort(offsets[piece[later] + 1] - suffix_length[later])
+    starts, counts = arrays.runs(places - np.arange(len(places)))
+    lows = Ragged(places[starts], np.searchsorted(places[starts], offsets))
+    low = lows.values - offsets[lows.owners]
+    intervals = pa.StructArray.from_arrays([low, low + counts + window - 1], ["low", "high"])
+    lost = pa.ListArray.from_arrays(lows.offsets.astype(np.int32), intervals)
+    return pa.table({**pieces, "size": np.diff(offsets), "lost": lost})

@@ -44,9 +44,9 @@ def corpus():
     return [*reversed(rows), rows[8], (None, passage), (None, prose(6, 30)), (500, prose(6, 30)), (500, prose(6, 31))]
 
 
-@pytest.mark.parametrize(("window", "crowd_pieces"), [(50, 2_000), (50, 2), (9, 2_000)])
-def test_equals_brute_force(spread, corpus, window, crowd_pieces):
-    found = remove_repeats(frame(spread, corpus), window=window, crowd_pieces=crowd_pieces)
+@pytest.mark.parametrize(("window", "bucket_bytes"), [(50, 1_000_000), (50, 200), (9, 20_000)])
+def test_equals_brute_force(spread, corpus, window, bucket_bytes):
+    found = remove_repeats(frame(spread, corpus), window=window, bucket_bytes=bucket_bytes)
     assert results(found) == in_any_order(brute_force(corpus, window))
 
 
