@@ -21,6 +21,7 @@ from shelfledger.llm.corpus import documents, staged
 from shelfledger.session import release
 
 _MATCHES = "doc_id long, item_id long, start long, end long, passages long, edits long"
+_SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,10 @@ class Matching:
     """What counts as contamination.
 
     Texts are compared in lower case, with any run of other characters than letters and digits as one space.
-    An item is cut into passages of `passage_chars` that overlap by half or more; a shorter item is one passage.
+    An item's passages are its stretches of `passage_chars` from every offset, or the whole of a shorter item,
+    and all its runs of `passage_words` words that are shorter still.
     A document holds an item if a passage occurs in it with edits to at most `edit_percent` of its characters.
-    Items under `min_chars`, null and empty ones among them, are everyday phrases and match nothing.
+    Items and runs under `min_chars`, null and empty items among them, are everyday phrases and match nothing.
 
     `gram_chars` and `block_chars`, the item text per broadcast, affect only speed.
     """
@@ -40,11 +42,14 @@ class Matching:
     min_chars: int = 32
     gram_chars: int = 8
     block_chars: int = 2_000_000
+    passage_words: int = 13
 
     def __post_init__(self):
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
         if not len(lengths) or qgrams.surviving_grams(lengths, self.budget(lengths), self.gram_chars).min() < 1:
             raise ValueError("these edits could destroy every q-gram of a passage; choose shorter q-grams")
+        if self.passage_words < 1:
+            raise ValueError("a passage needs at least one word")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
         return lengths * self.edit_percent // 100
@@ -54,8 +59,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """A row for each row of (`doc_id`, `text`) and each distinct (`item_id`, `text`) of the benchmark that it holds.
 
     `start` and the exclusive `end`, in code points, enclose the best occurrence of each of the item's `passages`
-    that were found, the first of equals. `edits` is the fewest that any of them needs. A null or empty text
-    holds nothing. Null and repeated ids pass through.
+    that were found, the first of equals, but for outer spaces and edited ends that run on past an excerpt.
+    `edits` is the fewest that any of the longest of them needs. A null or empty text holds nothing. Null and
+    repeated ids pass through.
     """
     docs = documents(docs)
     passes = (docs.mapInArrow(partial(_report, **block), _MATCHES) for block in _blocks(benchmark, matching))
@@ -97,36 +103,48 @@ def _search(
     """For each slice of the input: the slice, the row of each match, and the matches' other columns."""
     item_ids, texts = zip(*items.value)
     item_ids = pa.array(item_ids, pa.int64())
-    passages, item_of = _passages(qgrams.fold([f"{text} " for text in texts], table.value)[0], matching)
+    whole = qgrams.fold([f"{text} " for text in texts], table.value)[0]
+    passages, item_of = _passages(whole, matching)
     if not len(item_of):
         yield from ((batch, item_of, {}) for batch in batches)
         return
-    index = qgrams.PassageIndex(passages, matching.budget(passages.lengths), matching.gram_chars)
+    index = qgrams.PassageIndex(whole, matching.budget(passages.lengths), matching.gram_chars, passages)
+    opens_item = passages.starts == whole.offsets[item_of]
+    closes_item = passages.starts + passages.lengths == whole.offsets[item_of + 1] - 1
     for batch in arrays.slices(batches, limit=4 * arrays.SLICE_BYTES):
         folded, original = qgrams.fold(arrays.decoded(batch["text"]), table.value)
-        found = index.search(folded)
-        best = np.lexsort((found.start, found.edits, found.passage, found.text))
-        best = best[arrays.run_heads(found.text[best], found.passage[best])]
-        row, passage, start, end, edits = (column[best] for column in found)
+        row, passage, start, end, edits = found = index.search(folded)
         firsts, counts = arrays.runs(row, item_of[passage])
+        best = np.lexsort((edits, -passages.lengths[passage], item_of[passage], row))[firsts]
+        # Passages beside an excerpt spend their edits on the text around it, which is no part of the quote.
+        opens, closes = index.intact_ends(folded, found)
+        start = np.where(opens | opens_item[passage], start, np.repeat(start[best], counts))
+        end = np.where(closes | closes_item[passage], end, np.repeat(end[best], counts))
+        start, end = start + (folded.values[start] == _SPACE), end - (folded.values[end - 1] == _SPACE)
         columns = {
             "item_id": item_ids.take(item_of[passage[firsts]]),
             "start": original[np.minimum.reduceat(start, firsts)],
             "end": original[np.maximum.reduceat(end, firsts) - 1] + 1,
             "passages": counts,
-            "edits": np.minimum.reduceat(edits, firsts),
+            "edits": edits[best],
         }
         yield batch, row[firsts], columns
 
 
-def _passages(items: arrays.Ragged, matching: Matching) -> tuple[arrays.Ragged, np.ndarray]:
+def _passages(items: arrays.Ragged, matching: Matching) -> tuple[qgrams.Passages, np.ndarray]:
     """The passages of folded items that end in a space, which is left out, and the item of each."""
-    lengths, stride = items.lengths - 1, max(1, matching.passage_chars // 2)
-    spare = np.maximum(lengths - matching.passage_chars, 0)
-    counts = ((spare + stride - 1) // stride + 1) * (lengths >= matching.min_chars)
-    item = np.repeat(np.arange(len(counts)), counts)
-    starts = items.offsets[item] + np.minimum(arrays.ranges(0, counts) * stride, spare[item])
-    return arrays.cut_out(items.values, starts, np.minimum(lengths[item], matching.passage_chars)), item
+    chars, owners = items.lengths - 1, items.owners
+    longest = np.minimum(chars, matching.passage_chars)
+    stretches = arrays.ranges(items.offsets[:-1], (chars - longest + 1) * (chars >= matching.min_chars))
+    spaces = np.flatnonzero(items.values == _SPACE)
+    ends = spaces[matching.passage_words - 1 :]
+    runs = np.append(0, spaces + 1)[: len(ends)]
+    item, run_chars = owners[runs], ends - runs
+    wanted = (item == owners[ends]) & (run_chars >= matching.min_chars) & (run_chars < longest[item])
+    starts = np.concatenate([stretches, runs[wanted]])
+    lengths = np.concatenate([longest[owners[stretches]], run_chars[wanted]])
+    order = np.argsort(starts, kind="stable")
+    return qgrams.Passages(starts[order], lengths[order]), owners[starts[order]]
 
 
 def _report(batches: Batches, **block) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,14 @@
 A passage of n characters that occurs with at most k edits keeps n + 1 - q * (k + 1) of its q-grams, and they lie
 on at most k + 1 neighbouring diagonals of the alignment matrix. Shared q-grams are therefore counted in
 overlapping bands of diagonals, and only a band that reaches the bound is aligned. No occurrence is missed.
+
+Passages are stretches of items and may overlap freely: a q-gram is indexed once, however many passages have it.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +22,9 @@ from shelfledger.llm.arrays import Ragged
 _HITS = 1 << 20
 _BANDS = 1 << 11
 
+# Characters that are aligned before the bands over their budget are dropped.
+_ROWS = 16
+
 _SPACE = ord(" ")
 
 
@@ -56,7 +62,7 @@ def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
 
 
 class Matches(NamedTuple):
-    """Occurrences as offsets into the concatenated texts. One occurrence may be reported by several bands."""
+    """Occurrences as offsets into the concatenated texts, in the order of text and passage."""
 
     text: np.ndarray
     passage: np.ndarray
@@ -65,84 +71,148 @@ class Matches(NamedTuple):
     edits: np.ndarray
 
 
+class Passages(NamedTuple):
+    """Stretches of the concatenated items, in the order of their starts."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+def _best(found: list[np.ndarray]) -> np.ndarray:
+    """Of stacked `Matches`, the one with the fewest edits for each text and passage, the first of equals."""
+    found = np.hstack([np.zeros((len(Matches._fields), 0), np.int64), *found])
+    text, passage, start, end, edits = found
+    order = np.lexsort((end, start, edits, passage, text))
+    return found[:, order[arrays.run_heads(text[order], passage[order])]]
+
+
 class PassageIndex:
-    """A hash table from q-grams to the places where passages have them."""
+    """A hash table from q-grams to the places where items have them. Without `passages`, each item is one."""
 
-    def __init__(self, passages: Ragged, budgets: np.ndarray, q: int):
-        self.passages, self.budgets, self.q = passages, budgets, q
-        self.bounds = surviving_grams(passages.lengths, budgets, q)
+    def __init__(self, items: Ragged, budgets: np.ndarray, q: int, passages: Passages | None = None):
+        self.points, self.budgets, self.q = items.values, budgets, q
+        self.starts, self.lengths = passages or (items.offsets[:-1], items.lengths)
+        self.bounds = surviving_grams(self.lengths, budgets, q)
         # A band is two strips wide and starts at every strip, so any k + 1 diagonals lie within one band.
-        self.strip, self.longest = int(budgets.max()) + 1, int(passages.lengths.max())
-        places = arrays.ranges(passages.offsets[:-1], passages.lengths - q + 1)
-        hashes = _gram_hashes(passages.values, q)[places]
+        self.strip, self.longest = int(budgets.max()) + 1, int(self.lengths.max())
+        self.lowest_bounds = self._lowest_bounds()
+        places = arrays.ranges(items.offsets[:-1], np.maximum(items.lengths - q + 1, 0))
+        hashes = _gram_hashes(self.points, q)[places]
         order = np.argsort(hashes)
-        self.hashes, self.passage = hashes[order], passages.owners[places[order]].astype(np.int32)
-        self.offset = (places[order] - passages.offsets[self.passage]).astype(np.int32)
+        self.hashes, self.places = hashes[order], places[order]
         self.shift = 32 - min(len(places).bit_length() + 2, 24)
         slot_sizes = np.bincount(self.hashes >> self.shift, minlength=1 << 32 - self.shift)
         self.occupied, self.slots = slot_sizes > 0, arrays.offsets_of(slot_sizes).astype(np.int32)
 
     def search(self, texts: Ragged) -> Matches:
-        """The best alignment in each band that has one within its passage's edit budget."""
-        passage, diagonal = self._dense_bands(texts.values)
-        # Bands run over the concatenated texts, and are aligned once for each text that they touch.
-        reach = np.stack([diagonal, diagonal + 2 * self.strip + self.passages.lengths[passage]])
-        first, last = np.searchsorted(texts.offsets[1:-1], reach, side="right")
-        text = arrays.ranges(first, last - first + 1)
-        bands = np.stack([text, *(np.repeat(column, last - first + 1) for column in (passage, diagonal))])
-        found = [self._align(texts, *bands[:, start : start + _BANDS]) for start in range(0, len(text), _BANDS)]
-        return Matches(*np.hstack([np.zeros((len(Matches._fields), 0), np.int64), *found]))
-
-    def _dense_bands(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the lowest diagonal of each band with as many shared q-grams as the lemma demands."""
+        """The best occurrence of each passage in each text that has one within the passage's edit budget."""
+        found = []
+        for passage, diagonal in self._dense_bands(texts.values):
+            # Bands run over the concatenated texts, and are aligned once for each text that they touch.
+            reach = np.stack([diagonal, diagonal + 2 * self.strip + self.lengths[passage]])
+            first, last = np.searchsorted(texts.offsets[1:-1], reach, side="right")
+            text = arrays.ranges(first, last - first + 1)
+            bands = np.stack([text, *(np.repeat(column, last - first + 1) for column in (passage, diagonal))])
+            steps = range(0, len(text), _BANDS)
+            found.append(_best([self._align(texts, *bands[:, start : start + _BANDS]) for start in steps]))
+        return Matches(*_best(found))
+
+    def intact_ends(self, texts: Ragged, found: Matches) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each occurrence opens with the first q-gram of its passage, and whether it closes with the last."""
+        start = self.starts[found.passage]
+        end = start + self.lengths[found.passage]
+        opens = [self.points[start + step] == texts.values[found.start + step] for step in range(self.q)]
+        closes = [self.points[end + step] == texts.values[found.end + step] for step in range(-self.q, 0)]
+        return np.all(opens, axis=0), np.all(closes, axis=0)
+
+    def _lowest_bounds(self) -> np.ndarray:
+        """For the q-gram at each place, the lowest bound of a passage that has it."""
+        lowest = np.full(len(self.points), self.bounds.max(), np.int32)
+        for bound in np.unique(self.bounds)[:-1][::-1]:
+            chosen = self.bounds == bound
+            lowest[arrays.ranges(self.starts[chosen], self._grams_before_next(chosen))] = bound
+        return lowest
+
+    def _grams_before_next(self, chosen: np.ndarray) -> np.ndarray:
+        """How many q-grams the chosen passages cover from the start of each to the start of the next."""
+        starts = self.starts[chosen]
+        ends = np.maximum.accumulate(starts + self.lengths[chosen] - self.q + 1)
+        return np.minimum(ends, np.append(starts[1:], ends[-1])) - starts
+
+    def _shared_grams(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions: the places of equal q-grams in the items, and in `points`."""
         hashes = _gram_hashes(points, self.q)
         slot = (hashes >> self.shift).astype(np.intp)
         places = np.flatnonzero(self.occupied.take(slot))
         hashes, first = hashes[places], self.slots[slot[places]]
         counts = self.slots[slot[places] + 1] - first
-        strips = (len(points) + self.longest) // self.strip + 2
-        bands = [np.zeros(0, np.int64)]
         for portion in arrays.portions(counts, _HITS):
             # Reading on for the length of a band puts each band wholly into some portion.
             portion = slice(portion.start, portion.stop + self.longest + 2 * self.strip)
             entry = arrays.ranges(first[portion], counts[portion])
             equal = self.hashes[entry] == np.repeat(hashes[portion], counts[portion])
-            entry, place = entry[equal], np.repeat(places[portion], counts[portion])[equal]
-            strip = (place - self.offset[entry] + self.longest) // self.strip
-            cells = np.sort(self.passage[entry].astype(np.int64) * strips + strip)
-            starts, hits = arrays.runs(cells)
-            cells = cells[starts]
-            hits[:-1] += hits[1:] * (np.diff(cells) == 1)
-            bands.append(cells[hits >= self.bounds[cells // strips]])
-        passage, strip = np.divmod(np.unique(np.concatenate(bands)), strips)
-        return passage, strip * self.strip - self.longest
+            yield self.places[entry[equal]], np.repeat(places[portion], counts[portion])[equal]
+
+    def _dense_bands(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions: the passage and lowest diagonal of each band with as many q-grams as the lemma demands."""
+        size, width = len(self.points), 2 * self.strip
+        bits = (size + self.longest).bit_length()
+        for ours, theirs in self._shared_grams(points):
+            for shift in (size, size + self.strip):
+                hits = np.sort((theirs - ours + shift) // width << bits | ours)
+                for passage, band in self._dense_passages(hits, bits):
+                    yield passage, band * width - shift + self.starts[passage]
+
+    def _dense_passages(self, hits: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages that reach their bound, and in which band. Sorted hits are a band above `bits` of place."""
+        place, reach = hits & (1 << bits) - 1, self.longest - self.q
+        padded = np.append(hits, np.full(self.bounds.max(), np.iinfo(np.int64).max))
+        leads = np.flatnonzero(padded[np.arange(len(hits)) + self.lowest_bounds[place] - 1] - hits <= reach)
+        # A passage is counted from its first hit, so a hit leads those that start after the hit before it.
+        gaps = np.where(leads > 0, hits[leads] - hits[leads - 1], reach + 1).clip(max=reach + 1)
+        first, stop = np.searchsorted(self.starts, [place[leads] - gaps, place[leads]], side="right")
+        counts = stop - first
+        for portion in arrays.portions(counts, _HITS):
+            passage, lead = arrays.ranges(first[portion], counts[portion]), np.repeat(leads[portion], counts[portion])
+            room = self.starts[passage] + self.lengths[passage] - self.q - place[lead]
+            dense = padded[lead + self.bounds[passage] - 1] - hits[lead] <= room
+            yield passage[dense], hits[lead[dense]] >> bits
 
     def _align(self, texts: Ragged, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Banded edit distance of whole passages to any stretch of text, all bands in step.
 
-        Before its first and after its last shared q-gram an alignment may leave the band by its budget, so a
-        strip is added on both sides. A cell holds its cost times the band's width, plus the column of its start.
+        An alignment within its budget lies wholly in some band, which then has all its q-grams. A cell holds its
+        cost times the band's width, plus the column of its start.
         """
-        width, lengths = 4 * self.strip, self.passages.lengths[passage]
-        left = diagonal - self.strip
-        places = left[:, None] + np.arange(width + self.longest)
+        width, starts, lengths = 2 * self.strip, self.starts[passage], self.lengths[passage]
         low, high = texts.offsets[text], texts.offsets[text + 1]
-        theirs = texts.values.take(places, mode="clip") * ((places >= low[:, None]) & (places < high[:, None]))
-        ours = self.passages.values.take(self.passages.offsets[passage][:, None] + np.arange(self.longest), mode="clip")
-
-        columns = np.arange(width, dtype=np.int32)
         too_costly = (self.budgets[passage] + 1) * width
-        cells, alive = np.tile(columns, (len(text), 1)), np.arange(len(text))
+        columns = np.arange(width, dtype=np.min_scalar_type((self.longest + width) * width))
+        cells, alive = np.repeat(columns[:, None], len(text), axis=1), np.arange(len(text))
         best, last_column = too_costly.copy(), np.zeros(len(text), np.int64)
-        for row in range(self.longest):
-            steps = cells + (theirs[alive, row : row + width] != ours[alive, row, None]) * np.int32(width)
-            np.minimum(steps[:, :-1], cells[:, 1:] + width, out=steps[:, :-1])
-            cells = np.minimum.accumulate(steps - columns * width, axis=1) + columns * width
-            least, ended = cells.min(axis=1), lengths[alive] == row + 1
-            best[alive[ended]], last_column[alive[ended]] = least[ended], cells[ended].argmin(axis=1)
-            going_on = ~ended & (least < too_costly[alive])
-            cells, alive = cells[going_on], alive[going_on]
+        for top in range(0, self.longest, _ROWS):
+            rows = np.arange(top, top + _ROWS + width)[:, None]
+            places, rest = diagonal[alive] + rows, lengths[alive] - top
+            theirs = texts.values.take(places, mode="clip") * ((places >= low[alive]) & (places < high[alive]))
+            ours = self.points.take(starts[alive] + rows[:_ROWS], mode="clip")
+            for row in range(_ROWS):
+                cells = self._next_row(cells, theirs[row : row + width] != ours[row])
+                if len(ended := np.flatnonzero(rest == row + 1)):
+                    last = cells.take(ended, axis=1)
+                    best[alive[ended]], last_column[alive[ended]] = last.min(axis=0), last.argmin(axis=0)
+            going_on = (rest > _ROWS) & (cells.min(axis=0) < too_costly[alive])
+            cells, alive = cells.compress(going_on, axis=1), alive[going_on]
             if not len(alive):
                 break
-        start, end = np.maximum(left + best % width, low), np.minimum(left + last_column + lengths, high)
+        start, end = np.maximum(diagonal + best % width, low), np.minimum(diagonal + last_column + lengths, high)
         return np.stack([text, passage, start, end, best // width])[:, best < too_costly]
+
+    def _next_row(self, cells: np.ndarray, differs: np.ndarray) -> np.ndarray:
+        """The cells, by column and band, after one more character of each passage."""
+        edit = cells.dtype.type(len(cells))
+        steps = cells + differs * edit
+        np.minimum(steps[:-1], cells[1:] + edit, out=steps[:-1])
+        # Doubling gaps add up to any run of insertions that a budget allows.
+        for gap in (1 << power for power in range((self.strip - 1).bit_length())):
+            np.minimum(steps[gap:], steps[:-gap] + gap * edit, out=steps[gap:])
+        return steps

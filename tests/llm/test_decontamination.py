@@ -75,6 +75,39 @@ def test_copies_edits_and_excerpts_are_found(spark, block_chars):
     assert quoted[13] in ESSAY
 
 
+@pytest.mark.parametrize("unit", ["characters", "words"])
+def test_excerpts_are_found_at_every_offset(spark, unit):
+    parts, size, between = (ESSAY, 128, "") if unit == "characters" else (ESSAY.split(), 13, " ")
+    excerpts = [between.join(parts[at : at + size]) for at in range(len(parts) - size + 1)]
+    rows = [(at, f"{prose(4, 20)} {excerpt} {prose(5, 20)}") for at, excerpt in enumerate(excerpts)]
+    docs = frame(spark, rows)
+    found = find_contamination(docs, benchmark(spark)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(at, 2) for at, _ in rows]
+    assert all(excerpts[row.doc_id].strip() in rows[row.doc_id][1][row.start : row.end] for row in found)
+    assert drop_contaminated(docs, benchmark(spark)).count() == 0
+
+
+def test_every_passage_within_its_budget_is_counted(spark):
+    draw, item = random.Random(0), prose(6, 26)
+    words = item.split()
+    passages = [item[at : at + 128] for at in range(len(item) - 127)]
+    passages += [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    # The damaged excerpts are made up for the test.
+    rows, expected = [], {}
+    for doc_id in range(16):
+        text = item[draw.randrange(30) :][: draw.randint(50, 150)]
+        for _ in range(draw.randrange(16)):
+            at = draw.randrange(len(text))
+            text = " ".join((text[:at] + "x" * draw.randrange(2) + text[at + draw.randrange(2) :]).split())
+        rows.append((doc_id, text))
+        held = [(-len(each), edits) for each in passages if (edits := fewest_edits(each, text)) <= len(each) // 10]
+        if held:
+            expected[doc_id] = (len(held), min(held)[1])
+    found = find_contamination(frame(spark, rows).coalesce(1), benchmark(spark, [*ITEMS, (6, item)])).collect()
+    assert {row.doc_id: (row.passages, row.edits) for row in found} == expected
+    assert 4 < len(expected) < len(rows)
+
+
 def test_only_clean_rows_stay(spark):
     docs = frame(spark, ROWS)
     kept = drop_contaminated(docs, benchmark(spark), Matching(block_chars=500))
