@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus, also where they were reformatted, lightly edited or quoted in part.
 
-Items are indexed in blocks of bounded size. Each block is broadcast for one pass over the corpus, which is
-never shuffled.
+Items are indexed in blocks of bounded size. Spark packs them into a table on shared storage, and the tasks of
+each pass over the corpus read one block from there. The corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -9,18 +9,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfledger.llm import arrays, qgrams
 from shelfledger.llm.arrays import Batches
 from shelfledger.llm.corpus import documents, staged
-from shelfledger.session import release
+from shelfledger.operators.sequencing import batch_of, preceding
+from shelfledger.session import release, scratch_folder
+from shelfledger.sources.filesystem import FileSystem
 
 _MATCHES = "doc_id long, item_id long, start long, end long, passages long, edits long"
+_BLOCK = "_items array<struct<item_id: long, text: string>>"
 _SPACE = ord(" ")
 
 
@@ -34,7 +39,7 @@ class Matching:
     A document holds an item if a passage occurs in it with edits to at most `edit_percent` of its characters.
     Items and runs under `min_chars`, null and empty items among them, are everyday phrases and match nothing.
 
-    `gram_chars` and `block_chars`, the item text per broadcast, affect only speed.
+    `gram_chars` and `block_chars`, the item text per pass, affect only speed.
     """
 
     passage_chars: int = 128
@@ -64,12 +69,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     repeated ids pass through.
     """
     docs = documents(docs)
-    passes = (docs.mapInArrow(partial(_report, **block), _MATCHES) for block in _blocks(benchmark, matching))
+    report = partial(_report, table=_folding_table(docs), matching=matching)
+    passes = (_with_block(docs, block).mapInArrow(report, _MATCHES) for block in _blocks(benchmark, matching))
     return reduce(DataFrame.union, passes, docs.sparkSession.createDataFrame([], _MATCHES).limit(0))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The whole rows in whose `text` `find_contamination` finds nothing."""
+    keep_clean = partial(_keep_clean, table=_folding_table(docs), matching=matching)
     stored = []
     for number, block in enumerate(_blocks(benchmark, matching)):
         if number:
@@ -77,33 +84,56 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
             docs = staged(docs)
             release(*stored)
             stored = [docs]
-        docs = docs.mapInArrow(partial(_keep_clean, **block), docs.schema)
+        docs = _with_block(docs, block).mapInArrow(keep_clean, docs.schema)
     return docs
 
 
-def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict]:
-    """Broadcast the items block by block, so that only one block is ever in memory."""
-    context = benchmark.sparkSession.sparkContext
-    common = {"table": context.broadcast(qgrams.folding_table()), "matching": matching}
+def _folding_table(docs: DataFrame) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(qgrams.folding_table())
+
+
+def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[DataFrame]:
+    """Store the distinct items in blocks, and yield each block as a table of one row."""
+    spark = benchmark.sparkSession
     items = benchmark.selectExpr("cast(item_id as bigint)", "text").where(f"length(text) >= {matching.min_chars:d}")
-    block, chars = [], 0
-    for item_id, text in items.distinct().toLocalIterator():
-        block.append((item_id, text))
-        chars += len(text)
-        if chars >= matching.block_chars:
-            yield {"items": context.broadcast(block), **common}
-            block, chars = [], 0
-    if block:
-        yield {"items": context.broadcast(block), **common}
+    placed = preceding(items.distinct(), [], ["item_id", "text"], chars=(F.sum, "length(text)"))
+    blocks = placed.groupBy(batch_of("coalesce(chars, 0)", matching.block_chars).alias("block"))
+    folder = f"{scratch_folder(spark)}/blocks"
+    blocks.agg(F.collect_list(F.struct("item_id", "text")).alias("_items")).write.parquet(folder, partitionBy="block")
+    for name in FileSystem(spark).children(folder):
+        if name.startswith("block="):
+            yield spark.read.schema(_BLOCK).parquet(f"{folder}/{name}").coalesce(1)
+
+
+def _with_block(docs: DataFrame, block: DataFrame) -> DataFrame:
+    """The same rows with a last column that holds the block's items in the first row of each partition.
+
+    The hint has every task read the block's one row itself, from any storage that Spark can read.
+    """
+    # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
+    items = F.when(F.monotonically_increasing_id() % (1 << 33) == 0, block["_items"])
+    return docs.crossJoin(block.hint("shuffle_replicate_nl")).select(docs["*"], items.alias("_items"))
+
+
+def _split_block(batches: Batches) -> tuple[pa.StructArray | None, Batches]:
+    """A partition of `_with_block` as its items, None if it has no rows, and its documents."""
+    batches = iter(batches)
+    if (first := next(batches, None)) is None:
+        return None, batches
+    # The items are copied, so that they do not keep the first batch in memory.
+    items = pa.concat_arrays([first.columns[-1][0].values])
+    return items, (batch.select(range(batch.num_columns - 1)) for batch in chain(iter([first]), batches))
 
 
 def _search(
-    batches: Batches, items: Broadcast, table: Broadcast, matching: Matching
+    batches: Batches, table: Broadcast, matching: Matching
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
-    """For each slice of the input: the slice, the row of each match, and the matches' other columns."""
-    item_ids, texts = zip(*items.value)
-    item_ids = pa.array(item_ids, pa.int64())
-    whole = qgrams.fold([f"{text} " for text in texts], table.value)[0]
+    """For each slice of the documents in `_with_block`: the slice, the row of each match, and their other columns."""
+    items, batches = _split_block(batches)
+    if items is None:
+        return
+    item_ids, texts = items.flatten()
+    whole = qgrams.fold([f"{text} " for text in arrays.decoded(texts)], table.value)[0]
     passages, item_of = _passages(whole, matching)
     if not len(item_of):
         yield from ((batch, item_of, {}) for batch in batches)
@@ -147,12 +177,12 @@ def _passages(items: arrays.Ragged, matching: Matching) -> tuple[qgrams.Passages
     return qgrams.Passages(starts[order], lengths[order]), owners[starts[order]]
 
 
-def _report(batches: Batches, **block) -> Iterator[pa.RecordBatch]:
-    for batch, rows, columns in _search(batches, **block):
+def _report(batches: Batches, **settings) -> Iterator[pa.RecordBatch]:
+    for batch, rows, columns in _search(batches, **settings):
         if len(rows):
             yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **columns})
 
 
-def _keep_clean(batches: Batches, **block) -> Iterator[pa.RecordBatch]:
-    for batch, rows, _ in _search(batches, **block):
+def _keep_clean(batches: Batches, **settings) -> Iterator[pa.RecordBatch]:
+    for batch, rows, _ in _search(batches, **settings):
         yield batch.filter(~np.isin(np.arange(len(batch)), rows))

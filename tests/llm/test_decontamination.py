@@ -115,6 +115,23 @@ def test_only_clean_rows_stay(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == ROWS[6:]
 
 
+def test_items_are_neither_fetched_nor_broadcast(spark, monkeypatch):
+    docs, items, passed = frame(spark, ROWS), benchmark(spark), []
+    broadcast, collect = spark.sparkContext.broadcast, type(docs).collect
+
+    def noted(value):
+        passed.append(repr(value))
+        return value
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: broadcast(noted(value)))
+    for fetch in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(type(docs), fetch, lambda df: noted(collect(df)))
+    results = [job(docs, items, Matching(block_chars=1)) for job in (find_contamination, drop_contaminated)]
+    assert not any(QUESTION in value or ESSAY in value for value in passed)
+    assert not any("Broadcast" in df._jdf.queryExecution().executedPlan().toString() for df in results)
+    assert [df.count() for df in results] == [6, 6]
+
+
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), benchmark(spark)).collect() == []
     assert find_contamination(frame(spark, ROWS), benchmark(spark, [])).collect() == []
