@@ -24,3 +24,46 @@ reached AS (
 SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS t, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+),
+judged AS (
+    SELECT part,
+           concat(if(len(w) < 200, 'A', ''),
+                  if(100 * list_unique(w) < 50 * len(w), 'B', ''),
+                  if(100 * len(regexp_extract_all(t, '[A-Z]')) > 3 * length(t), 'C', ''),
+                  if(regexp_matches(t, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY t), 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+orders AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE list_unique([a.x, b.x, c.x, d.x, e.x]) = 5
+),
+fates AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS alive
+    FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL), orders, (SELECT range::INT AS step FROM range(1, 6))
+),
+counts AS (
+    SELECT part, filter_order, step,
+           sum(if(alive AND NOT fails, n, 0))::BIGINT AS kept,
+           sum(if(alive AND fails, n, 0))::BIGINT AS removed,
+           sum(if(fails AND NOT alive, n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(alive AND fails AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(alive AND fails AND toxic, n, 0))::BIGINT AS toxic_lost,
+           letter
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counts
+"""

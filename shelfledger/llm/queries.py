@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from shelfledger.llm import (
     bpe,
     decontamination,
     extraction,
+    filter_audit,
     jaccard,
     neighbours,
+    privacy,
     quality,
     repeats,
     secrets,
@@ -98,20 +101,13 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest for the base rules, and the spans of all rules."""
-    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    return _span_report(found, [rule.kind for rule in secrets.BASE_RULES])
 
-    def of_kinds(*wanted: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    return secrets.find_secrets(table(spark, folder, "documents")).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest for the four fixed forms, and all spans to sanitise."""
+    return _span_report(privacy.find_personal_data(table(spark, folder, "documents")), privacy.BASE_KINDS)
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,6 +128,26 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of five quality filters removes at every step of every order."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return table(spark, folder, "labels").where(f"not ({HELD_OUT})").select("doc_id", F.col(column).alias("label"))
 
