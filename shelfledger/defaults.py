@@ -13,3 +13,15 @@ HUB = "HUB-A"
 
 # Requests that the store app accepts at once.
 UPLOAD_BATCH = 600
+
+# Items that a key-value table takes in one write, and product SKUs that the warehouse system takes in one upload.
+WRITE_BATCH = 25
+SKU_BATCH = 1000
+
+# What a new member of the field staff gets before their phone number, and as their role.
+DIAL_CODE = "+91"
+FIELD_ROLE = "SAE"
+
+# The sender of the issues that the store app raises, and the order limit that every store should have.
+APP_SENDER = "app@stores.example"
+LIMIT_FLOOR = 40

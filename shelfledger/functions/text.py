@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from shelfledger.functions.columns import ColumnOrName
+from shelfledger.functions.columns import ColumnOrName, expression
 
 # A comma and the cell after it: either quoted, with inner quotes doubled, or bare.
 _QUOTED = r'[^"]*+(?:""[^"]*+)*+'
@@ -16,8 +16,7 @@ _CELL = rf',("{_QUOTED}"(?=,|\z)|[^,]*+)'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# No JSON text of this size comes near the size limit of a variant.
-_ALWAYS_FITS_BYTES = 1 << 20
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _raw_cells(line: ColumnOrName) -> Column:
@@ -40,9 +39,14 @@ def csv_cell_count(line: ColumnOrName) -> Column:
     return F.array_size(F.when(has_quotes, _raw_cells(line)).otherwise(F.split(line, ",")))
 
 
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a CSV line that begins a record stops inside a quoted cell, which the next line then continues."""
-    return F.rlike(line, F.lit(rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'))
+def quoting_at_end(line: Column) -> Column:
+    """How a CSV line that begins a record ends: 'closed', still 'open' in a quoted cell, or 'broken'.
+
+    It is broken if something other than a comma or the line's end follows the quote that closes a cell.
+    """
+    cell = rf'(?:"{_QUOTED}"|(?!")[^,]*+)'
+    closed = ~line.contains('"') | line.rlike(rf"\A(?:{cell},)*+{cell}\r?\z")
+    return F.when(closed, "closed").when(line.rlike(rf'\A(?:{cell},)*+"{_QUOTED}\z'), "open").otherwise("broken")
 
 
 def _enclosed(text: ColumnOrName) -> tuple[Column, Column]:
@@ -57,7 +61,7 @@ def _enclosed(text: ColumnOrName) -> tuple[Column, Column]:
 
 
 def json_object(text: ColumnOrName) -> Column:
-    """Text that is exactly one valid JSON object, as a variant; otherwise null.
+    """Text that is exactly one valid JSON object, as a variant; otherwise null, whatever its size.
 
     A valid object that is too large for a variant is an error. `json_elements` has no such limit.
     """
@@ -71,16 +75,22 @@ def json_elements(text: ColumnOrName, member: str) -> Column:
     enclosed, mark = _enclosed(text)
     parsed = F.from_json(enclosed, f"array<struct<`{member}`: array<variant>, mark: string>>", _STRICT_JSON)
     whole = F.filter(F.array(parsed), lambda parts: F.get(parts, 1)["mark"] == mark)
-    elements = F.transform(whole, lambda parts: F.coalesce(parts[0][member], F.array()))
+    # The parser carries on after a fault inside the member, which then looks like a member that is no array.
+    elements = F.transform(whole, lambda parts: F.coalesce(parts[0][member], F.when(_is_object(text), F.array())))
     return F.coalesce(F.get(elements, 0), _refusal_if_valid(text))
 
 
+def _is_object(text: ColumnOrName) -> Column:
+    """Whether text is one valid object. It is only skimmed, by the strict rules, so no value has to fit anywhere."""
+    enclosed, mark = _enclosed(text)
+    skimmed = F.from_json(F.concat(F.lit('{"text":'), enclosed, F.lit(',"read":true}')), "read boolean", _STRICT_JSON)
+    return skimmed["read"] & (F.get_json_object(enclosed, "$[1].mark") == mark)
+
+
 def _refusal_if_valid(text: ColumnOrName) -> Column:
     """For a text that could not be parsed: an error if only its size can be to blame, and otherwise null."""
-    enclosed, mark = _enclosed(text)
-    too_large = (F.octet_length(text) > _ALWAYS_FITS_BYTES) & (F.get_json_object(enclosed, "$[1].mark") == mark)
     message = F.concat(F.lit("valid JSON is too large to read: "), F.left(text, F.lit(80)))
-    return F.when(too_large, F.raise_error(message))
+    return F.when(_is_object(text), F.raise_error(message))
 
 
 def json_text(document: ColumnOrName, path: str) -> Column:
@@ -103,15 +113,31 @@ def json_value(document: ColumnOrName, path: str, dtype: DataType) -> Column:
     return F.when(F.isnull(json_text(document, path)), F.try_variant_get(document, path, "string").try_cast(dtype))
 
 
+def compact_json(text: ColumnOrName) -> Column:
+    """Valid JSON text without the white space between its tokens, and otherwise as it was written."""
+    return F.regexp_replace(text, rf"({_JSON_STRING})|[ \t\r\n]++", "$1")
+
+
+def exact_json_object(text: ColumnOrName) -> Column:
+    """Like `json_object`, except that every bare number is boxed as text, so that it keeps its spelling."""
+    up_to_number = rf'\G((?:{_JSON_STRING}|[^"0-9-])*+)'
+    bare_number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    return json_object(F.regexp_replace(text, up_to_number + bare_number, r'$1[{"\\u0000number":"$2"}]'))
+
+
+def exact_json_text(document: Column) -> Column:
+    """An `exact_json_object` as text: numbers as written, no white space, and members in code point order."""
+    # A variant sorts names by UTF-16 unit. With each UTF-8 byte read as a character, that is by code point.
+    bytewise = F.to_json(F.parse_json(F.decode(F.to_json(document).cast("binary"), "ISO-8859-1")))
+    return F.regexp_replace(F.encode(bytewise, "ISO-8859-1").cast("string"), r'\[\{"\\u0000number":"([^"]*)"\}\]', "$1")
+
+
 def canonical_json(text: ColumnOrName) -> Column:
     """One spelling for all texts of the same JSON object: members sorted, no white space.
 
-    Bare numbers are compared as written, so each is first boxed as text. Unreadable text gives null.
+    Bare numbers are compared as written. Unreadable text gives null.
     """
-    up_to_number = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)'
-    bare_number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-    boxed = F.regexp_replace(text, up_to_number + bare_number, r'$1[{"\\u0000number":"$2"}]')
-    return F.to_json(json_object(boxed))
+    return F.to_json(exact_json_object(text))
 
 
 def sparse_body(fields: Iterable[str], present: ColumnOrName) -> Column:
@@ -127,7 +153,23 @@ def sparse_body(fields: Iterable[str], present: ColumnOrName) -> Column:
 
 def json_body(**members: Column) -> Column:
     """A request body as JSON text, with its members in the order given and nulls kept."""
-    return F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]), {"ignoreNullFields": "false"})
+    return json_text_of(F.struct(*[value.alias(name) for name, value in members.items()]))
+
+
+def plain_fields(*names: str, **renamed: ColumnOrName) -> Column:
+    """Columns as a struct whose numbers come out in JSON without trailing fractional zeros: 10, 10.5."""
+    values = {**{name: name for name in names}, **renamed}
+    return F.struct(*[expression(value).cast("variant").alias(name) for name, value in values.items()])
+
+
+def json_text_of(value: Column) -> Column:
+    """A struct or an array as JSON text in which nulls stay."""
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def json_list(texts: Column) -> Column:
+    """An array of JSON texts as one JSON list of those that are not null."""
+    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
 
 
 def url_path(*segments: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Checking control files before an upload, and reading the responses after it."""
+"""Landing and checking control files before an upload, and reading the responses after it."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.operators.rejects import Split
 from shelfledger.plans import control_files, responses
 from shelfledger.schemas import JSON_LINES
+from shelfledger.sources import landing
 from shelfledger.sources.files import distinct_lines, json_lines
-from shelfledger.sources.inputs import Data, Inputs
+from shelfledger.sources.inputs import Data, Inputs, Locations
 from shelfledger.sources.outputs import Out, Run
 
 
@@ -17,6 +18,17 @@ def _attempts(inputs: Inputs) -> Split:
     return json_lines(distinct_lines(inputs.lines("responses")), JSON_LINES["responses"])
 
 
+def land_inbox_files(spark: SparkSession, data: Data, out: Out = None, *, inbox: str | None = None) -> DataFrame:
+    """Land an inbox of real CSV, JSON and log files as one table of ordered records; return all that were ever landed.
+
+    `inbox`, by default the folder of that name in `data`, has a folder per kind of file. Every run publishes the new
+    files as an increment of `<out>/land_files`: their `records`, the sound ones as `input_files` for other jobs to
+    read, the broken ones in `quarantine`, and in `files` how many of each file were read, landed and quarantined.
+    """
+    landed = landing.land(spark, inbox or f"{Locations.of(data).root}/inbox", out).read(landing.RECORDS)
+    return landed.selectExpr("file_path", "record_no", "record_text", "reason is not null as broken")
+
+
 def validate_control_files(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
     """Count the empty, short, long and repeated lines of every CSV control file.
 

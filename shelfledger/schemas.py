@@ -17,7 +17,8 @@ MONEY_TOTAL = "decimal(28,6)"
 QTY_TOTAL = "decimal(28,3)"
 DOCUMENT_TOTAL = "decimal(28,2)"
 
-# The `docstatus` of a document that is in force; 0 is a draft and 2 is cancelled.
+# The `docstatus` of a document that can be edited, and of one that is in force; 2 is cancelled.
+DRAFT = 0
 SUBMITTED = 1
 
 # The quantity columns of a bin, in the order in which goods pass through them.
@@ -107,6 +108,7 @@ CSV_BY_POSITION = {
     "putaway_lines": ("parent", "item_code", "qty"),
     "putaway_receipts": ("parent",),
     "road_distances": ("source", "destination", "status", "km"),
+    "route_pairs": ("source", "destination"),
     "stock_reversals": ("item_code", "qty"),
     "store_locations": ("location", "lat", "lng"),
     "tax_amounts": ("customer", "tcs"),

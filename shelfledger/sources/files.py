@@ -14,26 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfledger.functions.columns import evaluated_once, nonblank
-from shelfledger.functions.text import csv_cells, ends_in_quotes, json_elements, json_object, json_value
+from shelfledger.functions.text import csv_cells, json_elements, json_object, json_value
 from shelfledger.operators.joins import lookup
-from shelfledger.operators.nesting import ordered_list
 from shelfledger.operators.rejects import Split, split_rejects
-from shelfledger.operators.sequencing import numbered, preceding
+from shelfledger.operators.sequencing import numbered
 from shelfledger.session import materialize
+from shelfledger.sources.documents import DOCUMENT, array_elements, scan_pieces
+from shelfledger.sources.quoting import whole_records
 
 ORIGIN = ("seq", "file_path", "line_no")
 UNREADABLE = {"unreadable": "unreadable"}
-
-# Within one JSON document, an object can only follow an opening bracket, a comma or a colon.
-_BETWEEN_DOCUMENTS = r"(?<=[^\[,:\s])\s*\n(?=\{)"
+BROKEN_QUOTING = "broken_quoting"
 
 # What a line is known by when it is sent again.
 LINE_DIGEST = "unhex(sha2(line_text, 256))"
 
 
-def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of text files, with what it takes to put them in order. Large files are read in splits."""
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+def scan_lines(spark: SparkSession, paths: str | list[str], only: Column | str = "true") -> DataFrame:
+    """The lines of text files, with what it takes to put them in order. Large files are read in splits.
+
+    A condition on `_metadata` in `only` spares the other files from being opened.
+    """
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(only).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start",
         "monotonically_increasing_id() as arrival",
@@ -54,46 +56,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return without_carriage_return(number_lines(scan_lines(spark, path)))
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, except that a record with line breaks in quoted cells is one line, numbered as its first."""
-    return whole_records(materialize(number_lines(scan_lines(spark, path))))
-
-
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, except that a JSON document is one line, however it is indented."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select("_metadata.file_path", "value")
-    between = F.when(F.col("file_path").endswith(".jsonl"), r"\n(?!\z)").otherwise(_BETWEEN_DOCUMENTS)
-    texts = F.split(F.ltrim("value", F.lit("\ufeff")), between)
-    documents = files.select("file_path", F.posexplode(texts).alias("place", "line_text"))
-    origin = ["file_path", "place"]
-    order = numbered(materialize(documents.select(origin)), origin, "seq")
-    return documents.join(order, origin).selectExpr("seq + 1 as seq", "file_path", "place + 1 as line_no", "line_text")
+def read_csv_lines(spark: SparkSession, path: str) -> Split:
+    """Like `read_lines`, except that a record with line breaks in quoted cells is one line, numbered as its first.
 
-
-def whole_records(lines: DataFrame) -> DataFrame:
-    """Join CSV lines that continue a quoted cell to the line on which their record begins.
-
-    Whether a line begins inside quotes depends on all earlier ones, yet no task reads a whole file. A line
-    keeps that state, flips it, or sets it regardless; so it is the last one set, flipped as often as since.
+    A line whose quoted cell never closes properly is set aside, and reading goes on with the next.
     """
-    text = F.col("line_text")
-    opens, stays_open = ends_in_quotes(text), ends_in_quotes(F.concat(F.lit('"'), text))
-    if lines.where(opens).isEmpty():
-        return without_carriage_return(lines)
-    flips = (F.sum, (opens & ~stays_open).cast("int"))
-    traced = preceding(lines, "file_path", "seq", flips=flips).fillna({"flips": 0})
-    setting = F.when(opens == stays_open, F.struct("seq", (opens.cast("int") + F.col("flips")).alias("flips")))
-    traced = preceding(traced, "file_path", "seq", setting=(F.max, setting))
-    traced = traced.withColumn("begins", F.expr("if((coalesce(setting.flips, 0) + flips) % 2 = 0, seq, null)"))
-    traced = preceding(traced, "file_path", "seq", began=(F.max, "begins"))
-    records = traced.groupBy("file_path", F.coalesce("begins", "began").alias("first_seq")).agg(
-        F.min("line_no").alias("line_no"), F.array_join(ordered_list("line_text", "seq"), "\n").alias("line_text")
-    )
-    return without_carriage_return(records.withColumnRenamed("first_seq", "seq").select(lines.columns))
+    records = without_carriage_return(whole_records(materialize(number_lines(scan_lines(spark, path)))))
+    return Split(*[side.drop("broken") for side in split_rejects(records, {BROKEN_QUOTING: "broken"})])
 
 
 def without_carriage_return(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+    shortened = "if(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text)"
+    return lines.withColumn("line_text", F.expr(shortened))
 
 
 def _record_cells(lines: DataFrame) -> DataFrame:
@@ -127,7 +101,7 @@ def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
 
 
 def json_array_records(documents: DataFrame, member: str, schema: str) -> Split:
-    """The records in one array of each document, with their `place` in it, and the unreadable documents.
+    """The records in one array of each one-line document, with their `place` in it, and the unreadable documents.
 
     A document of any size is parsed once. Its records are then stored, and read by any number of tasks.
     """
@@ -143,6 +117,15 @@ def json_array_records(documents: DataFrame, member: str, schema: str) -> Split:
     return Split(records.drop("line_text"), unreadable.select(*ORIGIN, "line_text", "reason"))
 
 
+def read_array_records(spark: SparkSession, path: str, member: str, schema: str) -> Split:
+    """Like `json_array_records` for the documents in real files, each of which is read by any number of tasks."""
+    verdicts, elements = array_elements(scan_pieces(spark, path), member, several=True)
+    documents = numbered(verdicts, DOCUMENT).withColumn("seq", F.col("position") + 1)
+    parsed = lookup(elements, documents, DOCUMENT).select("*", evaluated_once(F.parse_json("element")).alias("record"))
+    unreadable = documents.where("not valid").selectExpr(*ORIGIN, "beginning as line_text", "'unreadable' as reason")
+    return Split(parsed.select(*ORIGIN, "place", *_fields("record", schema)), unreadable)
+
+
 def json_lines(lines: DataFrame, schema: str) -> Split:
     """The records of the readable lines, and the unreadable lines."""
     readable, unreadable = split_rejects(parse_json_lines(lines, schema), UNREADABLE)

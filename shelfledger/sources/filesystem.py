@@ -20,6 +20,11 @@ class FileSystem:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its file system."""
+        system, resolved = self._resolve(path)
+        return system.makeQualified(resolved).toString()
+
     def is_file(self, path: str) -> bool:
         system, resolved = self._resolve(path)
         return system.isFile(resolved)

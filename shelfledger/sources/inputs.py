@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger import schemas
 from shelfledger.operators.rejects import Split
+from shelfledger.operators.unions import stacked
 from shelfledger.session import configure
 from shelfledger.sources import files, keyvalue
+from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.outputs import setting_text
 
 Source = str | os.PathLike | DataFrame
@@ -67,11 +71,15 @@ def table_format(path: str) -> str:
 
 
 class Inputs:
-    """Reads inputs from their locations, always with a declared schema."""
+    """Reads inputs from their locations, always with a declared schema.
+
+    Lines of real CSV files whose quoting is broken are kept by kind in `broken_lines`, for the job's quarantine.
+    """
 
     def __init__(self, spark: SparkSession, data: Data, **elsewhere: Source | None):
         self.spark = configure(spark)
         self.locations = Locations.of(data).replacing(**elsewhere)
+        self.broken_lines: dict[str, DataFrame] = {}
 
     def __repr__(self) -> str:
         return repr(self.locations)
@@ -90,6 +98,26 @@ class Inputs:
         """A table in Parquet, or in ORC or JSON lines if its path ends that way."""
         return self._read(name, name)
 
+    def query(self, text: str, parameters: Mapping[str, object]) -> DataFrame:
+        """The rows of one SQL query over the input tables, which it may name outright or by `identifier(:name)`.
+
+        Parameters are bound as values, so nothing inside one changes the statement. The tables are known only within
+        the query, and it runs as a subquery, where anything that would alter data is a syntax error.
+        """
+        named = {*re.findall(r"\w+", text.lower()), *(str(value).lower() for value in parameters.values())}
+        tables = {name: self.table(name) for name in schemas.TABLES if name in named and self.has(name)}
+        definitions = ", ".join(f"{name} as (select * from {{{name}}})" for name in tables)
+        statement = f"select * from (\n{text.rstrip().removesuffix(';')}\n)"
+        if tables:
+            statement = f"with {definitions} {statement.replace('{', '{{').replace('}', '}}')}"
+        return self.spark.sql(statement, args=dict(parameters), **tables)
+
+    def has(self, name: str) -> bool:
+        """Whether an input is given, or lies in the folder of tables."""
+        if name in self.locations.elsewhere:
+            return True
+        return self.locations.root is not None and FileSystem(self.spark).exists(self.locations.source(name))
+
     def catalog_source(self, name: str) -> DataFrame:
         """One of the analytical tables stacked in `catalog_sources`."""
         return self.table("catalog_sources").where(F.col("source_table") == name)
@@ -115,26 +143,37 @@ class Inputs:
             lines = exploded.selectExpr("doc_name as container", "place + 1 as line_no", "line.*")
         return stored.drop("container_lines"), lines
 
-    def lines(self, kind: str) -> DataFrame:
+    def lines(self, kind: str, given: Source | None = None) -> DataFrame:
         """The lines of all files of a kind: from the files themselves, or as landed in `input_files`."""
-        source = self.locations.elsewhere.get(f"{kind}_files")
+        source = self.locations.elsewhere.get(f"{kind}_files") if given is None else given
         if source is None:
             return self.table("input_files").where(F.col("file_kind") == kind).drop("file_kind")
         if isinstance(source, DataFrame):
             return source
-        if kind == "new_products":
-            return files.read_documents(self.spark, source)
-        return (files.read_csv_lines if kind in schemas.CSV_KINDS else files.read_lines)(self.spark, source)
+        if kind not in schemas.CSV_KINDS:
+            return files.read_lines(self.spark, os.fspath(source))
+        lines, broken = files.read_csv_lines(self.spark, os.fspath(source))
+        if count := broken.count():
+            logging.getLogger(__name__).warning("%d lines of %s have broken quoting and are set aside", count, source)
+            self.broken_lines[kind] = broken
+        return lines
 
     def new_products(self) -> Split:
         """The products that the JSON documents list, and the unreadable documents."""
-        return files.json_array_records(self.lines("new_products"), "data", schemas.JSON_LINES["new_products"])
+        source, layout = self.locations.elsewhere.get("new_products_files"), schemas.JSON_LINES["new_products"]
+        if isinstance(source, str):
+            return files.read_array_records(self.spark, source, "data", layout)
+        return files.json_array_records(self.lines("new_products"), "data", layout)
 
     def records(self, kind: str, given: Records | None = None) -> DataFrame:
         """The records of a kind of CSV file. `given` stands in for it: a path, or a list of records."""
         columns = schemas.CSV_BY_HEADER.get(kind) or schemas.CSV_BY_POSITION[kind]
         if isinstance(given, (list, tuple)):
             return files.worklist(self.spark, given, columns)
-        source = self if given is None else Inputs(self.spark, self.locations, **{f"{kind}_files": given})
         parse = files.csv_by_header if kind in schemas.CSV_BY_HEADER else files.csv_by_position
-        return parse(source.lines(kind), columns)
+        return parse(self.lines(kind, given), columns)
+
+    def all_records(self, kind: str) -> DataFrame:
+        """Like `records`, for a job that accounts for broken lines itself: they have a `line_text`, and no cells."""
+        records = self.records(kind).withColumn("line_text", F.lit(None).cast("string"))
+        return stacked(records, self.broken_lines.pop(kind).drop("reason")) if kind in self.broken_lines else records

@@ -1,36 +1,124 @@
-"""Filling `input_files` from an inbox of real files."""
+"""Filling `input_files` from an inbox of real files.
+
+Each line of a file is a record, except that a `.csv` record goes on while a quoted cell does, and that the records
+of a `.json` file are the elements of its array `data`. Empty lines between records are none.
+"""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.schemas import CSV_KINDS, FILE_KINDS, TABLES
-from shelfledger.session import materialize
-from shelfledger.sources.files import number_lines, scan_lines, whole_records, without_carriage_return
-from shelfledger.sources.filesystem import FileSystem
+from shelfledger.functions.text import compact_json
+from shelfledger.operators.joins import lookup, unlisted
+from shelfledger.operators.sequencing import numbered
+from shelfledger.operators.unions import stacked
+from shelfledger.schemas import FILE_KINDS, TABLES
+from shelfledger.session import concurrently, configure, materialize
+from shelfledger.sources.documents import array_elements, scan_pieces
+from shelfledger.sources.files import BROKEN_QUOTING, number_lines, scan_lines, without_carriage_return
 from shelfledger.sources.increments import Increments, Table
+from shelfledger.sources.outputs import Out
+from shelfledger.sources.quoting import whole_records
+
+_RECORD = "seq bigint, file_kind string, file_path string, line_no int, record_no bigint, record_text string"
 
 LINES = Table("input_files", TABLES["input_files"])
-FILES = Table("files", "file_path string, last_seq bigint")
+RECORDS = Table("records", f"{_RECORD}, reason string")
+FILES = Table(
+    "files", "file_path string, last_seq bigint, records_read bigint, records_landed bigint, records_quarantined bigint"
+)
+
+# The member of a JSON document that lists its records.
+RECORD_ARRAY = "data"
+
+_CSV_FILE = r"\.csv(\.gz|\.bz2)?\z"
 
 
 def land_files(spark: SparkSession, inbox: str | os.PathLike, out: str | os.PathLike) -> str:
-    """Append the lines of the new files in `<inbox>/<kind>` after all earlier ones; return the table's path.
+    """Append the records of the new files in `<inbox>/<kind>` after all earlier ones; return the table's path."""
+    return land(spark, inbox, out).pattern(LINES)
 
-    A file is known by its path and is landed once, so it must be complete when it appears in the inbox.
+
+def land(spark: SparkSession, inbox: str | os.PathLike, out: Out) -> Increments:
+    """Publish the inbox's new files as one increment of `records`, `input_files`, `quarantine` and `files`.
+
+    A file is known by its path and is landed once, so it must be complete when it appears in the inbox; one of no
+    bytes has not appeared yet. In `input_files`, each element of a JSON document is a small document of its own.
     """
-    tables = Increments(spark, out, "land_files")
-    inbox = os.fspath(inbox)
-    folders = [f"{inbox}/{kind}" for kind in FileSystem(spark).children(inbox) if kind in FILE_KINDS]
-    landed = tables.read(FILES)
+    tables, inbox = Increments(configure(spark), out, "land_files"), os.fspath(inbox)
+    landed, increment = tables.read(FILES), tables.begin()
     last_seq = landed.selectExpr("coalesce(max(last_seq), 0)").first()[0]
-    lines = materialize(number_lines(scan_lines(spark, folders).join(landed, "file_path", "left_anti")))
-    kind = F.expr("split_part(file_path, '/', -2)")
-    is_csv = kind.isin(*CSV_KINDS)
-    lines = whole_records(lines.where(is_csv)).union(without_carriage_return(lines.where(~is_csv)))
-    new = lines.withColumns({"seq": F.col("seq") + last_seq, "file_kind": kind})
-    tables.begin().publish(input_files=new, files=new.groupBy("file_path").agg(F.expr("max(seq) as last_seq")))
-    return tables.pattern(LINES)
+    entries = materialize(stacked(*concurrently(spark, lambda read: read(spark, inbox, landed), (_lines, _elements))))
+    records = increment.save(RECORDS.name, _in_order(entries.where("is_record"), last_seq))
+
+    document = F.concat(F.lit(f'{{"{RECORD_ARRAY}":['), "record_text", F.lit("]}"))
+    line_text = F.when(F.col("file_path").endswith(".json"), document).otherwise(F.col("record_text"))
+    lines = records.where("reason is null").withColumn("line_text", line_text)
+    increment.publish(
+        input_files=lines.select("seq", "file_kind", "file_path", "line_no", "line_text"),
+        quarantine=records.where("reason is not null"),
+        files=_file_report(entries, records),
+    )
+    return tables
+
+
+def _lines(spark: SparkSession, inbox: str, landed: DataFrame) -> DataFrame:
+    scanned = scan_lines(spark, inbox, ~F.col("_metadata.file_name").endswith(".json"))
+    lines = materialize(number_lines(unlisted(scanned, landed, "file_path")))
+    is_csv = F.col("file_path").rlike(_CSV_FILE)
+    return without_carriage_return(stacked(whole_records(lines.where(is_csv)), lines.where(~is_csv))).selectExpr(
+        "file_path",
+        "seq as place",
+        "line_no",
+        "line_text as record_text",
+        f"if(broken, '{BROKEN_QUOTING}', null) as reason",
+        "line_text != '' as is_record",
+    )
+
+
+def _elements(spark: SparkSession, inbox: str, landed: DataFrame) -> DataFrame:
+    """Every document's elements, and a row for the document itself, which is a record only if it is broken."""
+    pieces = scan_pieces(spark, inbox, pathGlobFilter="*.json")
+    verdicts, elements = array_elements(pieces, RECORD_ARRAY, several=False, skip=landed)
+    reason = "case when not valid then 'unreadable' when not has_array then 'no_records' end as reason"
+    compact = elements.select("file_path", "place", compact_json("element").alias("record_text"))
+    return stacked(
+        verdicts.selectExpr("file_path", "-1L as place", reason, "not has_array as is_record"),
+        compact.withColumn("is_record", F.lit(True)),
+    )
+
+
+def _in_order(records: DataFrame, last_seq: int) -> DataFrame:
+    """Records numbered over all files and within each. A file's kind is the nearest folder that names one."""
+    ordered = numbered(records, ["file_path", "place"])
+    starts = ordered.groupBy("file_path").agg(F.min("position").alias("first"))
+    named = F.filter(F.split("file_path", "/"), lambda folder: folder.isin(*sorted(FILE_KINDS)))
+    kind = F.coalesce(F.try_element_at(named, F.lit(-1)), F.expr("split_part(file_path, '/', -2)"))
+    return lookup(ordered, starts.withColumn("file_kind", kind), "file_path").selectExpr(
+        f"position + {last_seq + 1:d} as seq",
+        "file_kind",
+        "file_path",
+        "coalesce(line_no, int(position - first + 1)) as line_no",
+        "position - first + 1 as record_no",
+        "record_text",
+        "reason",
+    )
+
+
+def _file_report(entries: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file, the records that were read beside those that were written. Any difference fails the run."""
+    read = entries.groupBy("file_path").agg(F.expr("count_if(is_record) as read"))
+    written = records.groupBy("file_path").agg(
+        F.expr("max(seq) as last_seq"), F.expr("count(*) as written"), F.expr("count(reason) as broken")
+    )
+    lost = "raise_error(concat('the records of ', file_path, ' do not add up'))"
+    return read.join(written, "file_path", "left").fillna(0, ["written", "broken"]).selectExpr(
+        "file_path",
+        "last_seq",
+        f"if(read = written, read, {lost}) as records_read",
+        "written - broken as records_landed",
+        "broken as records_quarantined",
+    )

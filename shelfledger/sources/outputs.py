@@ -12,12 +12,14 @@ import os
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import unlisted
+from shelfledger.operators.unions import stacked
 from shelfledger.session import concurrently, scratch_folder
 from shelfledger.sources.filesystem import FileSystem
 
@@ -82,23 +84,35 @@ class InPieces:
 
 @dataclass(frozen=True)
 class Partitioned:
-    """A table with one folder per value of a column."""
+    """A table with one folder per value of a column, whose files are sorted by `order`."""
 
     rows: DataFrame
     column: str
+    order: Sequence[str] = ()
 
     def write(self, path: str) -> None:
-        self.rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(path)
+        spread = self.rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.order)
+        spread.write.partitionBy(self.column).parquet(path)
 
 
-Output = DataFrame | JsonLines | Csv | InPieces | Partitioned
+class Writable(Protocol):
+    def write(self, path: str) -> None: ...
+
+
+Output = DataFrame | Writable
+
+
+def outbox(requests: DataFrame, together: Sequence[str], *then: str, verbatim: str | None = "body") -> JsonLines:
+    """Requests in sending order across all files. Those that agree in `together` are never split between two."""
+    return JsonLines(requests.repartitionByRange(*together).sortWithinPartitions(*together, *then), verbatim)
 
 
 class Run:
     """The outputs of one job under `<out>/<name>`.
 
     Without `out` they go to scratch space and last as long as the application. `settings` are kept
-    with the outputs, so that a run with other settings is not mistaken for a restart.
+    with the outputs, so that a run with other settings is not mistaken for a restart. Lines that the
+    setting `inputs` had to set aside while reading are added to the `quarantine`.
     """
 
     def __init__(self, spark: SparkSession, out: Out, name: str, **settings: object):
@@ -109,6 +123,7 @@ class Run:
         self._files = FileSystem(spark)
         self._settings = json.dumps(settings, default=setting_text, indent=2, sort_keys=True) if settings else None
         self._schemas = {}
+        self._broken_lines = getattr(settings.get("inputs"), "broken_lines", {})
         self.published = self._files.exists(self.folder)
         if self.published and self._settings:
             earlier = self._files.read_text(self.path(SETTINGS_FILE))
@@ -118,8 +133,12 @@ class Run:
     def path(self, output: str) -> str:
         return f"{self.folder}/{output}"
 
+    def draft(self, output: str) -> str:
+        """Where an output lies until it is published."""
+        return f"{self._attempt}/{output}"
+
     def _write(self, name: str, output: Output) -> None:
-        path = f"{self._attempt}/{name}"
+        path = self.draft(name)
         if isinstance(output, DataFrame):
             output.write.parquet(path)
             self._schemas[name] = output.schema
@@ -129,16 +148,24 @@ class Run:
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table now, for other outputs to be derived from. The result is valid until `publish`."""
         self._write(name, table)
-        return self.spark.read.schema(table.schema).parquet(f"{self._attempt}/{name}")
+        return self.spark.read.schema(table.schema).parquet(self.draft(name))
 
     def adopt(self, name: str, folder: str) -> None:
         """Take as an output a folder that this job has just written under the same root."""
         self._files.make_folder(self._attempt)
-        self._files.rename(folder, f"{self._attempt}/{name}")
+        self._files.rename(folder, self.draft(name))
+
+    def write(self, **outputs: Output) -> None:
+        """Write outputs side by side, without making them visible yet."""
+        if "quarantine" in outputs:
+            outputs["quarantine"] = stacked(outputs["quarantine"], *self._broken_lines.values())
+        concurrently(self.spark, lambda name: self._write(name, outputs[name]), outputs)
 
     def publish(self, **outputs: Output) -> None:
         """Write the remaining outputs and make everything visible at once."""
-        concurrently(self.spark, lambda name: self._write(name, outputs[name]), outputs)
+        self.write(**outputs)
+        if self._broken_lines and "quarantine" not in self._schemas:
+            self._write("quarantine", stacked(*self._broken_lines.values()))
         if self._settings:
             self._files.write_text(f"{self._attempt}/{SETTINGS_FILE}", self._settings)
         self._files.rename(self._attempt, self.folder)

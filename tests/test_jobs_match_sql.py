@@ -23,6 +23,9 @@ ESTIMATING_JOBS = {
     "store_territories",
 }
 
+# This one reads real files and no table; `test_real_files.py` compares it with plain readers.
+FILE_JOBS = {"land_inbox_files"}
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def outcomes(request, spark, spread, test_data, tmp_path_factory):
@@ -51,7 +54,7 @@ def test_job_returns_what_its_sql_states(outcomes, job):
 
 
 def test_only_estimates_go_without_sql():
-    assert set(JOBS) - set(EXACT_JOBS) == ESTIMATING_JOBS
+    assert set(JOBS) - set(EXACT_JOBS) == ESTIMATING_JOBS | FILE_JOBS
 
 
 @pytest.mark.parametrize(

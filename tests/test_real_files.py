@@ -2,13 +2,39 @@
 
 import csv
 import json
+import re
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelfledger import Locations
-from shelfledger.jobs import catalog_loads
+from shelfledger.jobs import catalog_loads, uploads
+from shelfledger.session import configure
+from shelfledger.sources import documents
+from shelfledger.sources.files import read_csv_lines
 from shelfledger.sources.inputs import Inputs
 from shelfledger.sources.landing import land_files
-from tests.support import output, rows
+from tests.plain_readers import plain_csv_records, plain_elements
+from tests.support import crash_at_publishing, file_lines, output, rows
+
+
+@pytest.fixture
+def splitting(spread):
+    """A session that reads even small files in many splits, and hands them to Python in many batches."""
+    session = configure(spread.newSession())
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    session.conf.set("spark.sql.files.maxPartitionNum", "12")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def write_files(folder, texts):
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
 
 
 def test_quoted_line_breaks_survive_splits_and_landing(spread, tmp_path):
@@ -55,3 +81,139 @@ def test_a_document_of_150_megabytes_loads_every_product(spark, tmp_path):
     (tmp_path / "range.json").write_text(json.dumps({"data": products}))
     assert (tmp_path / "range.json").stat().st_size > 150_000_000
     assert catalog_loads.first_load_products(spark, Locations(new_products_files=tmp_path)).count() == len(products)
+
+
+def test_one_stray_quote_costs_one_line(spark, tmp_path):
+    lines = ["name,by,product,subject", 'i0,me,p,"5 inch', *(f"i{n},me,p,text" for n in range(1, 1000))]
+    write_files(tmp_path, {"issues/a.csv": "\n".join(lines), "products/a.json": "{}"})
+    folders = {name: tmp_path / name for name in ("issues", "products")}
+    assert catalog_loads.import_multiline_files(spark, Locations(), tmp_path, **folders).count() == 999
+    quarantine = output(spark, tmp_path / "import_multiline_files/quarantine", "line_no", "line_text", "reason")
+    assert quarantine == [(2, lines[1], "broken_quoting")]
+
+
+def test_any_mix_of_quotes_is_read_as_one_pass_through_the_file_would(splitting, tmp_path):
+    # Deliberately broken files, made up for the test.
+    draw = Random(1)
+    alphabets = [['"', ",", "\n", "a"], ['"\n', ',"', '",', "\n", "a", '""', "\r\n"], ['"\n', '"\n', "a\n", 'b,"\n']]
+    texts = {f"{n}.csv": "".join(draw.choices(alphabets[n % 3], k=draw.choice([3, 30, 700]))) for n in range(90)}
+    texts |= {"chain.csv": '"\n' * 301, "long.csv": 'a,"' + "line\n" * 500 + '"\nb,"never\nclosed'}
+    sound, broken = read_csv_lines(splitting, write_files(tmp_path, texts))
+    columns = ["substring_index(file_path, '/', -1)", "line_no", "line_text"]
+    expected = [(name, *record) for name, text in texts.items() for record in plain_csv_records(text)]
+    assert sorted(rows(sound, *columns, "false") + rows(broken, *columns, "true")) == sorted(expected)
+
+
+def random_value(draw, depth):
+    if depth and draw.random() < 0.6:
+        values = [random_value(draw, depth - 1) for _ in range(draw.randint(0, 4))]
+        return draw.choice([values, dict(zip(["data", "a,", '"', "]"], values))])
+    text = "".join(draw.choices('a,"\\[]{}: \né🙂', k=draw.choice([0, 3, 90])))
+    return draw.choice([text, text, None, True, -1.5e300, 7])
+
+
+def test_documents_in_many_blocks_are_judged_and_cut_as_a_strict_parser_would(splitting, tmp_path):
+    # Half of these documents are deliberately corrupted, and all are made up for the test.
+    draw, texts = Random(2), {}
+    for n in range(160):
+        members = [("data", [random_value(draw, 3) for _ in range(draw.randint(0, 6))]), ("z", random_value(draw, 2))]
+        members = dict(draw.sample([*members, ("meta", random_value(draw, 2))], 3))
+        text = json.dumps(members, indent=draw.choice([None, 0, 2]), ensure_ascii=n % 3 == 0)
+        place = draw.choice([match.start() for match in re.finditer(r'[][{},:"]', text)])
+        faulty = text[:place] + draw.choice(["", *'[]{},:"\\1']) + text[place + draw.randint(0, 1) :]
+        texts[f"{n}.json"] = faulty if n % 2 else text
+    special = [
+        *('{"data":[1]},', '﻿{"data":[1]},', '﻿ {"data":[ ]}\n', '{"data":[1,]}', '{"data":[,1]}', ",", "\n"),
+        *('{"data":[1],"data":null}', '{"data":7,"d\\u0061ta":[2]}', '{"data":[1],"data":[2,3]}', "[[1]]", "{}{}"),
+        *('{"data":[1}}', '{"data":[1,"a":2,3]}', '{"x":{"a":1,2,"b":3},"data":[]}', '{"data":{"a":[1]}}', "{'a':1}"),
+        *('{"data":[1] [2]}', '{"data":[1]5}', '{"data":["a\tb"]}', '{"data":[NaN]}', '{"data":[1]} x', "7", "{,}"),
+    ]
+    texts |= {f"special{n}.json": text for n, text in enumerate(special)}
+    pieces = documents.scan_pieces(splitting, write_files(tmp_path, texts))
+    verdicts, elements = documents.array_elements(pieces, "data", several=False, block_bytes=40)
+
+    name = "substring_index(file_path, '/', -1)"
+    found = {file: [] if has_array else None for file, has_array in rows(verdicts, name, "has_array")}
+    for file, _, element in rows(elements, name, "place", "element"):
+        found[file].append(json.loads(element))
+    assert found == {file: plain_elements(text) for file, text in texts.items()}
+    assert 60 < sum(array is None for array in found.values()) < 110
+
+
+def test_a_broken_document_does_not_take_the_next_ones_in_its_file_along(splitting, tmp_path):
+    listed = [{"data": [{"erpId": f"{n}.{m}", "name": "a,\n{b"} for m in range(n % 7)]} for n in range(40)]
+    plain, spaced = ([json.dumps(document, indent=indent) for document in listed] for indent in (None, 2))
+    # One document of each file is cut off on purpose, inside a string.
+    plain[5], spaced[5] = (text[: text.rindex("b")] for text in (plain[5], spaced[5]))
+    folder = write_files(tmp_path, {"a.json": "\n".join(spaced), "b.jsonl": "\n".join(plain) + "\n"})
+    products, unreadable = Inputs(splitting, Locations(new_products_files=folder)).new_products()
+    keys = [product["erpId"] for document in listed[:5] + listed[6:] for product in document["data"]]
+    assert [key for _, _, key in rows(products, "seq", "place", "erpId")] == keys * 2
+    assert rows(unreadable, "seq", "line_no") == [(6, 6), (46, 6)]
+
+
+def test_one_large_document_is_read_by_many_tasks_and_no_row_holds_it(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"a.json": json.dumps({"data": [{"n": n, "s": "x" * 80} for n in range(60_000)]})})
+    session, stored, materialize = configure(spark.newSession()), [], documents.materialize
+
+    def measured(df):
+        table = materialize(df)
+        stored.append((len(table.inputFiles()), table.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0]))
+        return table
+
+    monkeypatch.setattr(documents, "materialize", measured)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    elements = documents.array_elements(documents.scan_pieces(session, folder), "data", several=False).elements
+    assert [json.loads(text)["n"] for _, text in rows(elements, "place", "element")] == list(range(60_000))
+    assert stored[0][0] >= 6 and max(widest for _, widest in stored) < 2 * documents.BLOCK_BYTES
+
+
+def test_an_inbox_is_landed_once_for_other_jobs_to_read(spark, tmp_path):
+    products = json.dumps({"data": [{"erpId": "a", "name": "green  tea"}, {"erpId": "b", "price": 1.0}]}, indent=1)
+    first = {
+        "issues/a.csv": 'name\r\n"two\nlines"\r\n\r\n"5 inch\r\nlast',
+        "new_products/2023/a.json": products.replace("1.0", "1.00e0"),
+        "new_products/b.json": products[:-3],
+        "new_products/c.json": '{"data": []}',
+        "run_log/a.log": 'an "open quote\n\n"\n',
+    }
+    inbox = write_files(tmp_path / "inbox", first)
+    with crash_at_publishing("00000000"):
+        uploads.land_inbox_files(spark, tmp_path, tmp_path)
+    uploads.land_inbox_files(spark, tmp_path, tmp_path)
+    write_files(tmp_path / "inbox", {"new_products/0.json": "{}"})
+    landed = uploads.land_inbox_files(spark, Locations(), tmp_path, inbox=inbox)
+
+    name = "substring_index(file_path, '/', -1)"
+    assert rows(landed, name, "record_no", "record_text", "broken") == [
+        ("0.json", 1, None, True),
+        ("a.csv", 1, "name", False),
+        ("a.csv", 2, '"two\nlines"', False),
+        ("a.csv", 3, '"5 inch', True),
+        ("a.csv", 4, "last", False),
+        ("a.json", 1, '{"erpId":"a","name":"green  tea"}', False),
+        ("a.json", 2, '{"erpId":"b","price":1.00e0}', False),
+        ("a.log", 1, 'an "open quote', False),
+        ("a.log", 2, '"', False),
+        ("b.json", 1, None, True),
+    ]
+    out = tmp_path / "land_files/0*"
+    reasons = [("0.json", 1, "no_records"), ("a.csv", 5, "broken_quoting"), ("b.json", 1, "unreadable")]
+    assert output(spark, out / "quarantine", name, "line_no", "reason") == reasons
+    assert output(spark, out / "files", name, "records_read", "records_landed", "records_quarantined") == [
+        *(("0.json", 1, 0, 1), ("a.csv", 4, 3, 1), ("a.json", 2, 2, 0)),
+        *(("a.log", 2, 2, 0), ("b.json", 1, 0, 1), ("c.json", 0, 0, 0)),
+    ]
+    loaded = catalog_loads.first_load_products(spark, Locations(input_files=out / "input_files"))
+    assert rows(loaded, "erp_id", "name") == [("a", "green  tea"), ("b", None)]
+
+
+@pytest.mark.parametrize("size", [100, 2_000_000])
+def test_broken_json_is_quarantined_at_any_size(spark, tables, tmp_path, size):
+    # Deliberately broken lines, made up for the test: single quotes, and a raw tab.
+    broken = ["{'body':'" + "x" * size + "'}", '{"data":["' + "x" * size + '\t"]}', '{"data":["' + "x" * size + "\t]}"]
+    data = tables(input_files=file_lines("responses", *broken, {"job": "j"}) + file_lines("new_products", *broken))
+    assert rows(uploads.request_outcome_report(spark, data, tmp_path), "job") == [("j",)]
+    assert catalog_loads.first_load_products(spark, data, tmp_path).isEmpty()
+    for job in ("request_outcome_report", "first_load_products"):
+        assert output(spark, tmp_path / job / "quarantine", "reason") == [("unreadable",)] * 3

@@ -3,6 +3,7 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -39,6 +40,9 @@ def written_plans():
 def plan_lines(spread, tmp_path_factory):
     """The plan of everything that any job writes or returns, in a session where no table counts as small."""
     data = write_tables(tmp_path_factory.mktemp("empty"), {})
+    (inbox := Path(data, "inbox/issues")).mkdir(parents=True)
+    (inbox / "a.csv").write_text('"two\nlines"')
+    (inbox / "a.json").write_text('{"data": [1]}')
     with written_plans() as plans, ThreadPoolExecutor(4) as pool:
         plans += list(pool.map(lambda job: physical_plan(job(spread, data)), all_jobs().values()))
     assert len(plans) > 2 * len(all_jobs())
@@ -58,9 +62,10 @@ def test_no_job_has(plan_lines, hazard):
     assert [line for line in plan_lines if re.search(hazard, line)] == []
 
 
-def test_the_only_arrow_steps_are_those_for_graphs_and_clusters(plan_lines):
+def test_the_only_arrow_steps_are_those_for_graphs_clusters_and_json_files(plan_lines):
     steps = {step for line in plan_lines for step in re.findall(r"In(?:Arrow|Pandas) .*?(\w+)\(", line)}
-    assert "cluster" in steps and steps <= {"link_to_lowest", "relax_block", "cluster"}
+    known = {"link_to_lowest", "relax_block", "label_block", "cluster", "gather_blocks", "cut_blocks"}
+    assert "cluster" in steps and steps <= known
 
 
 @pytest.mark.parametrize(
