@@ -30,7 +30,8 @@ def _findings(inputs: Inputs, candidates: DataFrame) -> DataFrame:
     return corrections.findings(candidates, inputs.table("invoice_lines"), inputs.table("price_list"))
 
 
-def _all_wrong_lines(inputs: Inputs, window: Sequence[str], zone: str) -> DataFrame:
+def all_wrong_lines(inputs: Inputs, window: Sequence[str], zone: str) -> DataFrame:
+    """The lines to correct on both the window's invoices and its credit notes."""
     candidates = stacked(*[choose(inputs, window, zone).select(_AUDITED) for choose in (_invoices, _credit_notes)])
     return corrections.correctable(_findings(inputs, candidates)).accepted
 
@@ -134,7 +135,7 @@ def correction_document_lines(
     inputs = Inputs(spark, data)
     run = Run(spark, out, "correction_document_lines", inputs=inputs, window=window, zone=zone, warehouse=warehouse)
     if not run.published:
-        lines = run.save("lines", corrections.correction_lines(_all_wrong_lines(inputs, window, zone)))
+        lines = run.save("lines", corrections.correction_lines(all_wrong_lines(inputs, window, zone)))
         run.publish(requests=JsonLines(corrections.correction_requests(lines, warehouse)))
     return run.read("lines").drop("idx")
 
@@ -143,7 +144,7 @@ def correction_summary(
     spark: SparkSession, data: Data, *, window: Sequence[str] = defaults.AUDIT_WINDOW, zone: str = defaults.LOCAL_ZONE
 ) -> DataFrame:
     """The totals of correcting the window's invoices and its credit notes. A negative excess charges more."""
-    wrong = _all_wrong_lines(Inputs(spark, data), window, zone)
+    wrong = all_wrong_lines(Inputs(spark, data), window, zone)
     return corrections.totals_by_audit(corrections.correction_totals(wrong))
 
 

@@ -48,7 +48,7 @@ def sku_upload_batches(
     out: Out = None,
     *,
     warehouse: str = defaults.HUB,
-    product_batch_size: int = 1000,
+    product_batch_size: int = defaults.SKU_BATCH,
     product_batches_per_run: int = 100,
     product_skip: int = 0,
     variant_batch_size: int = 1,

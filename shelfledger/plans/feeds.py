@@ -14,11 +14,14 @@ THRESHOLD_QUANTITY = 1
 SCAN_PICKING = "Scanable"
 
 
+def sku_barcodes(variants: DataFrame) -> DataFrame:
+    return variants.groupBy(F.expr("productId as sku_code"), "barcode").agg(F.expr("min(seq) as first_seen"))
+
+
 def product_skus(products: DataFrame, variants: DataFrame) -> DataFrame:
     """One SKU per product, with its distinct barcodes in first-seen order. A null barcode is an empty token."""
-    barcodes = variants.groupBy(F.expr("productId as sku_code"), "barcode").agg(F.expr("min(seq) as first_seen"))
     skus = products.selectExpr("hash_key as sku_code", "name as sku_desc", "seq")
-    return with_children(skus, barcodes, "sku_code", "barcodes", "barcode", "first_seen").selectExpr(
+    return with_children(skus, sku_barcodes(variants), "sku_code", "barcodes", "barcode", "first_seen").selectExpr(
         "sku_code",
         "sku_desc",
         f"{THRESHOLD_QUANTITY} as threshold_quantity",
