@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
@@ -72,6 +74,13 @@ def overlay_inside(stored: Column, patch: Column) -> Column:
     return F.map_zip_with(stored, patch, merged)
 
 
+def with_member(document: Column, path: Sequence[str], value: Column) -> Column:
+    """An object in which the member at a path of plain names is set to a variant, and everything else is kept."""
+    name, *deeper = path
+    inner = with_member(F.try_variant_get(document, f"$.{name}", "variant"), deeper, value) if deeper else value
+    return F.to_variant_object(overlay(members(document), F.create_map(F.lit(name), inner)))
+
+
 def _nodes(path: Column, tagged: Column) -> Column:
     return F.transform(
         F.map_entries(members(tagged)),

@@ -9,17 +9,24 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger import defaults
+from shelfledger.operators.hash_tree import LEAF_ROWS
 from shelfledger.operators.joins import listed
 from shelfledger.operators.unions import stacked
-from shelfledger.plans import keyed_tables
+from shelfledger.plans import invoices, keyed_tables
 from shelfledger.schemas import NATURAL_KEYS
+from shelfledger.session import materialize
+from shelfledger.sources import bucketing
 from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.inputs import Data, Inputs
 from shelfledger.sources.keyvalue import LIVE
-from shelfledger.sources.outputs import Out, Run, output_root
+from shelfledger.sources.outputs import Out, Run, outbox, output_root
 
 STAGING = "staging"
 
+# The hash key of each bucketed table, and its range keys.
+INVOICE_KEYS = {"invoices": ["doc_name"], "invoice_lines": ["parent", "idx", "line_id"]}
+
 
 def _environment(inputs: Inputs, name: str) -> DataFrame:
     return inputs.table("kv_export").where(F.col("env") == name)
@@ -68,6 +75,47 @@ def replicate_tables(
     return spark.read.schema(layout).parquet(*[run.path("snapshot") for run in runs])
 
 
+def replication_write_batches(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    source: str = LIVE,
+    destination: str = STAGING,
+    exclude: Sequence[str] = ("store_prices",),
+    batch_size: int = defaults.WRITE_BATCH,
+    put_equal: bool = False,
+    leaf_rows: int = LEAF_ROWS,
+) -> DataFrame:
+    """The batches of puts that give the destination what `replicate_tables` would, writing only what differs.
+
+    Trees of hashes find the key ranges, of about `leaf_rows` items, in which the environments differ, and only those
+    are joined. With `put_equal` every item is put. Publishes the `items` to put, one request per batch as JSON lines
+    in `outbox`, and the `counts` of each table. Nothing is sent or deleted.
+    """
+    inputs = Inputs(spark, data)
+    settings = {"source": source, "destination": destination, "exclude": exclude, "batch_size": batch_size}
+    run = Run(spark, out, "replication_write_batches", inputs=inputs, put_equal=put_equal, **settings)
+    if not run.published:
+        wanted = ~F.col("table_name").isin(*exclude)
+        stored = _environment(inputs, destination).where(wanted)
+        tables = materialize(stored.select("table_name").distinct())
+        incoming = _environment(inputs, source).where(wanted).join(tables, "table_name", "left_semi")
+        if put_equal:
+            puts = compared = materialize(keyed_tables.compared_items(incoming, stored))
+            sizes = compared.groupBy("table_name").agg(F.expr("count(*) as items_read"))
+        else:
+            *unequal, sizes = keyed_tables.unequal_ranges(incoming, stored, leaf_rows)
+            compared = materialize(keyed_tables.compared_items(*unequal))
+            puts = compared.where("not equal")
+        items = run.save("items", keyed_tables.in_write_batches(puts, batch_size))
+        run.publish(
+            outbox=outbox(keyed_tables.put_requests(items), ["table_name", "batch_no"], verbatim=None),
+            counts=keyed_tables.write_counts(tables, sizes, compared, items),
+        )
+    return run.read("items")
+
+
 def environment_drift(spark: SparkSession, data: Data) -> DataFrame:
     """How far each key-value table in staging has drifted from live."""
     inputs = Inputs(spark, data)
@@ -103,6 +151,24 @@ def write_keyed_table(spark: SparkSession, data: Data, out: Out = None) -> DataF
     return run.read("table").select("parent", "idx", "line_id", "item_code", "qty", "rate", "displaced")
 
 
+def store_bucketed_invoices(
+    spark: SparkSession, data: Data, out: Out = None, *, bucket_rows: int = bucketing.BUCKET_ROWS
+) -> DataFrame:
+    """Store invoices and their lines in matching buckets by invoice; return each one's summary, made without a shuffle.
+
+    Publishes `invoices` and `invoice_lines`, and beside each an overflow for invoices of more than `bucket_rows`
+    rows. `sources.bucketing.open_stored` declares them to the catalog of any session, for lookups and joins by key.
+    """
+    inputs = Inputs(spark, data)
+    run = Run(spark, out, "store_bucketed_invoices", inputs=inputs, bucket_rows=bucket_rows)
+    if not run.published:
+        keyed = {name: (inputs.table(name), key) for name, key in INVOICE_KEYS.items()}
+        bucketing.store_together(run, bucket_rows, **keyed)
+        run.publish()
+    stored = [bucketing.open_stored(spark, run.folder, name, key) for name, key in INVOICE_KEYS.items()]
+    return bucketing.per_key(invoices.document_summaries, *stored)
+
+
 def validate_table_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Natural keys that are null or repeated in the input tables, with each key as JSON.
 

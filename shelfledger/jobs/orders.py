@@ -9,10 +9,13 @@ from shelfledger import defaults
 from shelfledger.operators.changes import put
 from shelfledger.operators.joins import listed
 from shelfledger.operators.sequencing import numbered
+from shelfledger.operators.unions import stacked
 from shelfledger.plans import orders
+from shelfledger.session import materialize
+from shelfledger.sources.editions import KeyedTable
 from shelfledger.sources.inputs import Data, Inputs, Records
 from shelfledger.sources.keyvalue import SNAPSHOT_COLUMNS, with_attributes
-from shelfledger.sources.outputs import JsonLines, Out, Run
+from shelfledger.sources.outputs import JsonLines, Out, Run, output_root
 
 
 def items_of_orders(spark: SparkSession, data: Data, *, listed_orders: Records | None = None) -> DataFrame:
@@ -66,8 +69,42 @@ def purge_replenishment_items(
     return orders.order_rows(with_attributes(run.read("order_items"), "order_items"))
 
 
+def refresh_replenishment_orders(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    table: str | None = None,
+    listed_orders: Records | None = None,
+    lines: Records | None = None,
+) -> DataFrame:
+    """Purge the listed orders and load new replenishment lines in a stored table; return the net changes.
+
+    `table` is the folder of a `KeyedTable`, by default `<out>/order_items`; if there is none yet, the export is stored
+    there first. Only buckets with a listed or loaded order are read, and only those that change are written. Each run
+    publishes one edition, with its `changes`, which `KeyedTable.undo` reverts, and rejected records in `quarantine`.
+    """
+    inputs, stored = Inputs(spark, data), KeyedTable(spark, table or f"{output_root(spark, out)}/order_items")
+    if not stored.exists:
+        stored.create(orders.keyed_items(inputs.snapshot("order_items")), orders.ITEM_KEY)
+    accepted, rejected = orders.replenishment_lines(inputs.records("order_items", lines))
+    wanted, winners = inputs.records("listed_orders", listed_orders), materialize(orders.latest_lines(accepted))
+    changes = stored.update(
+        wanted.select("order_id").union(winners.select("order_id")),
+        lambda items: orders.refreshed(items, wanted, winners),
+        orders.ITEM_VALUES,
+        quarantine=stacked(rejected, *inputs.broken_lines.values()),
+    )
+    return orders.item_changes(changes)
+
+
 def raise_store_limits(
-    spark: SparkSession, data: Data, out: Out = None, *, product_levels: Records | None = None, floor: int = 40
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    product_levels: Records | None = None,
+    floor: int = defaults.LIMIT_FLOOR,
 ) -> DataFrame:
     """Raise the stores' order limits for the listed products to a floor; return every rule's limit.
 
@@ -82,6 +119,29 @@ def raise_store_limits(
     return run.read("limits")
 
 
+def rule_limit_requests(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    product_levels: Records | None = None,
+    floor: int = defaults.LIMIT_FLOOR,
+) -> DataFrame:
+    """The update requests that raise the stores' order limits: each the whole rule, with only its limit changed.
+
+    `product_levels` is a path or a list. Publishes the table `requests`, the same as JSON lines in `outbox`, and the
+    listed products' other rules as `skipped`. Nothing is sent.
+    """
+    inputs = Inputs(spark, data)
+    run = Run(spark, out, "rule_limit_requests", inputs=inputs, product_levels=product_levels, floor=floor)
+    if not run.published:
+        products = inputs.records("limit_products", product_levels)
+        rules, skipped = orders.rules_to_raise(inputs.snapshot("rules"), products, floor)
+        requests = run.save("requests", orders.limit_requests(rules, floor))
+        run.publish(outbox=JsonLines(requests, verbatim="body"), skipped=skipped)
+    return run.read("requests")
+
+
 def replenishment_shortfall(spark: SparkSession, data: Data, *, warehouse: str = defaults.PICK_WAREHOUSE) -> DataFrame:
     """Products for which replenishment, once loaded, asks more than the warehouse has on its shelves."""
     inputs = Inputs(spark, data)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import all_labels, as_list, differs, expression
+from shelfledger.functions.columns import all_labels, as_list, differs, expression, first_label
 from shelfledger.operators.joins import Keys, lookup
 
 
@@ -54,6 +54,19 @@ def put(target: DataFrame, rows: DataFrame, on: Keys) -> DataFrame:
     ).select(*on, "_row.*", "action")
 
 
+def net_changes(before: DataFrame, after: DataFrame, on: Keys, compared: Sequence[str] | None = None) -> DataFrame:
+    """The keys whose rows differ between two states of a table, in the `compared` columns or else in any.
+
+    `action` is 'insert', 'delete' or 'update'. The structs `old` and `new` hold the rows, and are null for none.
+    """
+    on = as_list(on)
+    values = [name for name in before.columns if name not in on]
+    old, new = (rows.select(*on, F.struct(*values).alias(name)) for name, rows in (("old", before), ("new", after)))
+    same = " and ".join(f"old.{name} <=> new.{name}" for name in compared or values)
+    action = first_label({"insert": "old is null", "delete": "new is null", "update": f"not ({same})"})
+    return old.join(new, on, "full").select(*on, action.alias("action"), "old", "new").where("action is not null")
+
+
 def update_where(df: DataFrame, condition: Column | str, values: Mapping[str, object]) -> DataFrame:
     """Set columns to constants or expressions on the rows that meet a condition. Types are kept."""
     condition, types = expression(condition), dict(df.dtypes)

@@ -39,6 +39,23 @@ def nested_documents(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     return with_children(headers, children, "doc_name", "doc_lines", line, ["idx", "line_id"])
 
 
+def document_summaries(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every invoice with the number of its lines and of their distinct items, and what the lines come to."""
+    sums = lines.groupBy("parent").agg(
+        F.expr("count(*) as line_count"),
+        F.expr("count(distinct item_code) as item_count"),
+        F.expr("sum(amount) as line_total"),
+    )
+    return invoices.join(sums, F.expr("doc_name = parent"), "left").selectExpr(
+        "doc_name",
+        "customer_name",
+        "grand_total",
+        "coalesce(line_count, 0) as line_count",
+        "coalesce(item_count, 0) as item_count",
+        f"cast(coalesce(line_total, 0) as {MONEY_TOTAL}) as line_total",
+    )
+
+
 def commit_batches(invoices: DataFrame, batch_size: int) -> DataFrame:
     """Submitted sales invoices cut into consecutive batches by name."""
     names = numbered(submitted_sales(invoices).select("doc_name"), "doc_name")

@@ -11,8 +11,12 @@ from shelfledger.functions.columns import evaluated_once, first_label
 from shelfledger.functions.tagged import descendants
 from shelfledger.functions.text import canonical_json, json_object
 from shelfledger.operators.changes import put
+from shelfledger.operators.dedupe import keep_last
+from shelfledger.operators.hash_tree import HashTree
+from shelfledger.operators.nesting import ordered_list
 from shelfledger.operators.rejects import Split, split_rejects
-from shelfledger.session import materialize
+from shelfledger.operators.sequencing import batch_of, numbered_within
+from shelfledger.session import concurrently, materialize, release
 
 ITEM_KEY = ["table_name", "hash_key", "range_key"]
 SCALAR_TAGS = ("S", "N", "BOOL", "NULL")
@@ -32,6 +36,51 @@ def copy_counts(copied: DataFrame) -> DataFrame:
     )
 
 
+def unequal_ranges(source: DataFrame, destination: DataFrame, leaf_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items of either side in the key ranges where the two differ, and the source's `items_read` per table."""
+    largest = source.groupBy("table_name").count().agg(F.max("count")).first()[0] or 0
+    shape = HashTree("table_name", ITEM_KEY[1:], ["attrs"], "seq", HashTree.bits_for(largest, leaf_rows))
+    ours, theirs = concurrently(source.sparkSession, shape.build, (source, destination))
+    leaves = shape.differing_leaves(ours, theirs)
+    release(theirs)
+    sizes = ours.where("bits = 0").selectExpr("table_name", "rows as items_read")
+    return shape.rows_in(source, leaves), shape.rows_in(destination, leaves), sizes
+
+
+def compared_items(source: DataFrame, destination: DataFrame) -> DataFrame:
+    """The source's latest item of each key, with the `action` of putting it, and whether the stored one is `equal`."""
+    ours, theirs = (keep_last(items.select(*ITEM_KEY, "seq", "attrs"), ITEM_KEY) for items in (source, destination))
+    return ours.join(theirs.selectExpr(*ITEM_KEY, "struct(attrs) as stored"), ITEM_KEY, "left").selectExpr(
+        *ours.columns,
+        "if(stored is null, 'added', 'replaced') as action",
+        "stored is not null and stored.attrs <=> attrs as equal",
+    )
+
+
+def in_write_batches(puts: DataFrame, batch_size: int) -> DataFrame:
+    """Each table's items in consecutive batches, in the order of their `seq`."""
+    placed = numbered_within(puts, "table_name", "seq").withColumn("batch_no", batch_of("position", batch_size))
+    return placed.selectExpr(*ITEM_KEY, "action", "attrs", "batch_no", f"int(position % {batch_size:d}) as slot")
+
+
+def put_requests(batched: DataFrame) -> DataFrame:
+    """One request per batch. Attributes stay text, since they are passed on even if they are no valid JSON."""
+    items = ordered_list("struct(hash_key, range_key, attrs)", "slot")
+    return batched.groupBy("table_name", "batch_no").agg(items.alias("items"))
+
+
+def write_counts(tables: DataFrame, sizes: DataFrame, compared: DataFrame, batched: DataFrame) -> DataFrame:
+    """Per table: the items read, those that had to be compared one by one, those that are equal, and those put."""
+    checked = compared.groupBy("table_name")
+    checked = checked.agg(F.expr("count(*) as items_compared"), F.expr("count_if(not equal) as unequal"))
+    written = batched.groupBy("table_name").agg(F.expr("count(*) as items_put"), F.expr("max(batch_no) + 1 as batches"))
+    for counts in (sizes, checked, written):
+        tables = tables.join(counts, "table_name", "left")
+    return tables.fillna(0).selectExpr(
+        "table_name", "items_read", "items_compared", "items_read - unequal as items_equal", "items_put", "batches"
+    )
+
+
 def drift(live: DataFrame, staging: DataFrame) -> DataFrame:
     """Per table, how many keys are on one side only, and how the attributes of the others compare."""
     both = live.selectExpr(*ITEM_KEY, "struct(attrs) as live").join(

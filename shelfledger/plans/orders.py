@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
+from shelfledger.functions.columns import evaluated_once
 from shelfledger.functions.numbers import number, total
-from shelfledger.functions.text import request, url_path
+from shelfledger.functions.tagged import tag, with_member
+from shelfledger.functions.text import exact_json_object, exact_json_text, request, url_path
+from shelfledger.operators.changes import put
 from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.joins import flag_listed, listed
 from shelfledger.operators.rejects import Split, split_rejects
 from shelfledger.schemas import QTY, QTY_TOTAL, SHELF
-from shelfledger.sources.keyvalue import KEY, put_items, update_items, with_attributes
+from shelfledger.sources.keyvalue import KEY, as_items, put_items, update_items, with_attributes
 
 # The order type of automatic replenishment, and how the location level of a store's rule begins.
 REPLENISHMENT = "ARS"
 STORE_LEVEL = "STORE"
 
 ITEM_KEY = ["order_id", "product_id"]
+ITEM_VALUES = ["store", "requested_quantity", "stock_order_type"]
 
 # Where each column of an order item is kept in a key-value item.
 _STORED_AS = {
@@ -69,6 +74,26 @@ def without_replenishment(stored: DataFrame, orders: DataFrame) -> DataFrame:
     return stored.join(deleted.select("seq"), "seq", "left_anti")
 
 
+def keyed_items(snapshot: DataFrame) -> DataFrame:
+    """The last exported item of each key, with its typed attributes beside the whole `attrs`."""
+    latest = with_attributes(keep_last(snapshot.select(*KEY, "seq", "attrs"), KEY), "order_items")
+    return latest.select(*_STORED_AS.values(), "attrs").toDF(*_STORED_AS, "attrs")
+
+
+def refreshed(items: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """`keyed_items` once the listed stores' orders have lost their replenishment items, and the lines are put."""
+    purged = listed(items.where(f"stock_order_type = '{REPLENISHMENT}'"), orders, ["store", "order_id"])
+    loaded = keyed_items(as_items(lines.withColumnsRenamed(_STORED_AS), "order_items"))
+    return put(items.join(purged, ITEM_KEY, "left_anti"), loaded, ITEM_KEY)
+
+
+def item_changes(changes: DataFrame) -> DataFrame:
+    """A log of changes to `keyed_items`, with a column for each attribute before and after."""
+    short = dict(zip(ITEM_VALUES, ("store", "quantity", "type")))
+    values = [f"{side}.{name} as {side}_{short[name]}" for side in ("old", "new") for name in ITEM_VALUES]
+    return changes.selectExpr(*ITEM_KEY, "action", *values)
+
+
 def delete_requests(orders: DataFrame) -> DataFrame:
     path = url_path("store", F.col("store"), "order", F.col("order_id"), "items")
     body = F.expr(f"struct('{REPLENISHMENT}' as stockOrderType)")
@@ -110,3 +135,30 @@ def raise_limits(rules: DataFrame, products: DataFrame, floor: int) -> DataFrame
 def next_rules(stored: DataFrame, limits: DataFrame) -> DataFrame:
     raised = limits.where("raised").selectExpr("location_level", "product_level", "struct(max_limit as value)")
     return update_items(stored, raised.toDF(*KEY, "maxLimit"), "rules", inside=True)
+
+
+def rules_to_raise(stored: DataFrame, products: DataFrame, floor: int) -> Split:
+    """The listed products' latest rules: those whose limit is to be raised, and the others with the reason."""
+    wanted = listed(stored, products.selectExpr("product_level as range_key"), "range_key")
+    rules = with_attributes(keep_last(wanted.select(*KEY, "seq", "attrs"), KEY), "rules").selectExpr(
+        "hash_key as location_level", "range_key as product_level", "maxLimit.value as old_limit", "attrs"
+    )
+    reasons = {
+        "not_a_store": f"not startswith(location_level, '{STORE_LEVEL}')",
+        "no_limit": "old_limit is null",
+        "high_enough": f"old_limit >= {floor:d}",
+    }
+    return split_rejects(rules, reasons)
+
+
+def limit_requests(rules: DataFrame, floor: int) -> DataFrame:
+    """Each rule as a `body`. The app replaces a rule whole, so all but the limit is sent back exactly as stored."""
+    changes = {
+        ("locationLevel",): tag(F.col("location_level"), StringType()),
+        ("productLevel",): tag(F.col("product_level"), StringType()),
+        ("maxLimit", "M", "value"): tag(F.lit(floor), LongType()),
+    }
+    rules = rules.withColumn("rule", evaluated_once(exact_json_object("attrs")))
+    for path, value in changes.items():
+        rules = rules.withColumn("rule", with_member(F.col("rule"), path, value))
+    return rules.select("location_level", "product_level", "old_limit", exact_json_text(F.col("rule")).alias("body"))
