@@ -6,10 +6,12 @@ They take and return Arrow data, and travel with the job, so executors need not
 from __future__ import annotations
 
 import heapq
+import math
 import sys
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby, product
+from itertools import compress, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +93,71 @@ def relax_block(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(list(settled.values()), seeds.schema)
 
 
+def label_block(edges: pa.Table) -> pa.Table:
+    """Label the nodes of a block that are not held, and replace its edges by shortcuts between those that are.
+
+    A node first lists the held nodes that it reaches, or is reached from, without passing another. Routes that
+    avoid them all are covered by pruned landmark labelling (Akiba et al. 2013), busiest hub first.
+    """
+    links, held = {"in": defaultdict(dict), "out": defaultdict(dict)}, set()
+    for start, end, cost, *flags in _rows(edges, "source", "destination", "cost", "source_held", "destination_held"):
+        links["in"][start][end] = links["out"][end][start] = cost
+        held.update(compress((start, end), flags))
+    labels = {side: defaultdict(dict) for side in ("in", "out", "shortcut")}
+    for hub, side in product(held, links):
+        for node, cost in _direct_routes(hub, links[side], held):
+            if node not in held or side == "in":
+                labels["shortcut" if node in held else side][node][hub] = cost
+
+    def importance(node: str) -> tuple:
+        # Ties go by lot: taking the nodes of a chain in order would give each a label as long as the chain.
+        return -len(links["in"][node]) - len(links["out"][node]), zlib.crc32(node.encode()), node
+
+    done = set(held)
+    for hub in sorted({*links["in"], *links["out"]} - held, key=importance):
+        done.add(hub)
+        for side, opposite in (("in", "out"), ("out", "in")):
+            _spread_hub(hub, links[side], labels[side], labels[opposite][hub], done)
+    entries = [
+        (side, node, hub, cost, hub in held)
+        for side, by_node in labels.items()
+        for node, label in by_node.items()
+        for hub, cost in label.items()
+    ]
+    return pa.table(dict(zip(("side", "node", "hub", "cost", "held"), zip(*entries))))
+
+
+def _direct_routes(start: str, links: dict, held: set) -> Iterator[tuple[str, int]]:
+    """The nodes, `start` included, to which a best route from it passes no other held node, with its cost."""
+    queue, direct, best = [(0, False, start)], 1, {start: (0, False)}
+    while direct:
+        cost, passed, node = heapq.heappop(queue)
+        direct -= not passed
+        if best[node] == (cost, passed):
+            if not passed:
+                yield node, cost
+            passed = passed or (node in held and node != start)
+            for onward, step in links.get(node, {}).items():
+                if (route := (cost + step, passed)) < best.get(onward, (math.inf,)):
+                    best[onward] = route
+                    direct += not passed
+                    heapq.heappush(queue, (*route, onward))
+
+
+def _spread_hub(hub: str, links: dict, labels: dict, own: dict, done: set) -> None:
+    """Add a hub to the label of every node to which the earlier hubs know no route as good."""
+    queue, best = [(0, hub)], {hub: 0}
+    while queue:
+        cost, node = heapq.heappop(queue)
+        label = labels[node]
+        if cost == best[node] and all(own[shared] + label[shared] > cost for shared in own.keys() & label.keys()):
+            label[hub] = cost
+            for onward, step in links.get(node, {}).items():
+                if cost + step < best.get(onward, math.inf) and onward not in done:
+                    best[onward] = cost + step
+                    heapq.heappush(queue, (cost + step, onward))
+
+
 def _lloyd(
     points: np.ndarray, weights: np.ndarray, k: int, seed: int, tolerance: float, slack: float
 ) -> tuple[float, np.ndarray]:

@@ -14,6 +14,7 @@ from shelfledger.functions.numbers import number
 from shelfledger.operators.clustering import cluster_groups
 from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.graph import nearest_origins
+from shelfledger.operators.hub_labels import hub_labels, least_costs
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.matrix import matrix_cells
 from shelfledger.operators.neighbors import nearest_neighbors
@@ -139,6 +140,28 @@ def depot_distances(records: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def route_labels(legs: DataFrame, answers: DataFrame, records: DataFrame, block_edges: int) -> DataFrame:
+    """Hub labels, in metres, over the `road_legs` that have a distance.
+
+    Stores that were asked about in one file are labelled together, and near ones within a large file. That, and the
+    location `records`, only affect speed.
+    """
+    mentions = answers.selectExpr("explode(array(source, destination)) as node", "file_path", "seq")
+    asked = mentions.groupBy("node").agg(F.expr("mode(file_path, true) as area"), F.min("seq").alias("seq"))
+    points = _placed(records).groupBy(F.expr("location as node")).agg(F.min(z_order("lat", "lng")).alias("cell"))
+    places = asked.join(points, "node", "left").select("node", "area", F.struct("cell", "seq").alias("locality"))
+    edges = legs.where("road_km >= 0").selectExpr(*LEG, "bigint(road_km * 1000) as cost")
+    return hub_labels(edges, places, block_edges)
+
+
+def pair_routes(pairs: DataFrame, legs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each pair once, with the distance of its own leg and of its shortest route."""
+    direct = pairs.select(LEG).dropna().distinct().join(legs.where("road_km >= 0"), LEG, "left")
+    return least_costs(direct, labels).selectExpr(
+        *LEG, "road_km as direct_km", "cast(cost * 0.001 as decimal(28,3)) as route_km"
+    )
+
+
 def territories(records: DataFrame, size: int) -> DataFrame:
     """Each region's stores grouped into compact territories of about `size` stores on average."""
     stores = _placed(records).selectExpr("seq", "location", "file_path as group", "lat as x", "lng as y")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.text import json_body, request, url_path
 from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.joins import flag_listed, lookup
+from shelfledger.operators.sequencing import batch_of, numbered
 
 
 def tag_subjects(records: DataFrame, item_master: DataFrame, done: DataFrame, raised_by: str) -> DataFrame:
@@ -26,3 +28,14 @@ def tag_subjects(records: DataFrame, item_master: DataFrame, done: DataFrame, ra
         .withColumn("subject", F.expr("if(tagged, concat(prefix, coalesce(subject, '')), subject)"))
         .select(*issues.columns, "barcode", "tagged")
     )
+
+
+def subject_requests(issues: DataFrame, raised_by: str, batch_size: int) -> DataFrame:
+    """An update request for each tagged issue.
+
+    Batches are cut from all the sender's issues, so their numbers stay the same as more and more are finished.
+    """
+    own = numbered(issues.where(F.col("raised_by") == raised_by).select("name", "subject", "tagged", "seq"), "seq")
+    put = request("PUT", url_path("api", "resource", "Issue", F.col("name")), json_body(subject=F.col("subject")))
+    batch_no = batch_of("position", batch_size).alias("batch_no")
+    return own.where("tagged").select("name", F.expr("position + 1 as issue_no"), batch_no, *put)
