@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import in_window
 from shelfledger.functions.columns import first_label
 from shelfledger.functions.numbers import total
+from shelfledger.functions.text import json_list, json_text_of, plain_fields
 from shelfledger.operators.changes import put
 from shelfledger.operators.dedupe import keep_last
+from shelfledger.operators.joins import lookup
+from shelfledger.operators.nesting import ordered_list
 from shelfledger.operators.rejects import Split
-from shelfledger.operators.sequencing import numbered
+from shelfledger.operators.sequencing import batch_of, numbered
 from shelfledger.plans.invoices import submitted, with_header
 from shelfledger.schemas import QTY_TOTAL, SHELF
 from shelfledger.sources.keyvalue import put_items
@@ -36,20 +39,50 @@ def _stored_rows(items: DataFrame) -> DataFrame:
     return items.select(*_STORED_AS.values()).toDF(*_STORED_AS)
 
 
-def publishable(bins: DataFrame, item_master: DataFrame, warehouse: str, label: str) -> Split:
-    """A warehouse's stock by variant id, and its bins whose item has none.
-
-    Available stock is the whole shelf: the app is given the reserved quantity beside it.
-    """
-    stocked = bins.where(F.col("warehouse") == warehouse).selectExpr(
+def _stocked(bins: DataFrame, warehouse: str) -> DataFrame:
+    """Available stock is the whole shelf: the app is given the reserved quantity beside it."""
+    return bins.where(F.col("warehouse") == warehouse).selectExpr(
         "item_code", "doc_name as erp_id", f"{SHELF} as available_qty", "sk_reserved as reserved_qty"
     )
-    links = item_master.where("variant_id_sp != ''").selectExpr("item_code", "variant_id_sp as variant_id")
+
+
+def _links(item_master: DataFrame) -> DataFrame:
+    return item_master.where("variant_id_sp != ''").selectExpr("item_code", "variant_id_sp as variant_id")
+
+
+def publishable(bins: DataFrame, item_master: DataFrame, warehouse: str, label: str) -> Split:
+    """A warehouse's stock by variant id, and its bins whose item has none."""
+    stocked, links = _stocked(bins, warehouse), _links(item_master)
     rows = keep_last(stocked.join(links, "item_code"), "variant_id", "erp_id").withColumn("warehouse", F.lit(label))
     unlinked = stocked.join(links, "item_code", "left_anti").withColumn("reason", F.lit("no_variant_id"))
     return Split(rows, unlinked)
 
 
+def batched_bins(bins: DataFrame, item_master: DataFrame, warehouse: str, batch_size: int) -> DataFrame:
+    """All bins of a warehouse in batches by name, with a `reason` on those that give nothing to write.
+
+    Only the last bin of a variant is written, so no batch repeats a key and the batches may be sent in any order.
+    """
+    linked = numbered(_stocked(bins, warehouse).join(_links(item_master), "item_code", "left"), "erp_id")
+    last = linked.groupBy("variant_id").agg(F.expr("max(position) as last_position"))
+    reason = first_label({"no_variant_id": "variant_id is null", "superseded": "position < last_position"})
+    judged = lookup(linked, last, "variant_id").withColumn("reason", reason)
+    return judged.withColumn("batch_no", batch_of("position", batch_size)).drop("position", "last_position")
+
+
+def write_batches(batched: DataFrame, label: str) -> DataFrame:
+    """Per batch of `batched_bins`: what became of its bins, and the items to put as a JSON list."""
+    attributes = {stored: name for name, stored in _STORED_AS.items() if name not in _KEY}
+    item = json_text_of(plain_fields(variantId="variant_id", warehouse=F.lit(label), **attributes))
+    return batched.groupBy("batch_no").agg(
+        F.expr("int(count(*)) as bin_count"),
+        F.expr("int(count_if(reason = 'no_variant_id')) as unlinked"),
+        F.expr("int(count_if(reason = 'superseded')) as superseded"),
+        F.expr("int(count_if(reason is null)) as puts"),
+        json_list(ordered_list(F.when(F.isnull("reason"), item), "erp_id")).alias("body"),
+    )
+
+
 def inventory_after(items: DataFrame, rows: DataFrame) -> DataFrame:
     """The whole inventory once the rows have replaced or joined the stored items."""
     return put(_stored_rows(items), rows, _KEY).selectExpr(*_STORED_AS, "action != 'kept' as published")
