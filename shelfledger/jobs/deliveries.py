@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger import defaults
 from shelfledger.plans import deliveries
+from shelfledger.session import materialize
 from shelfledger.sources.inputs import Data, Inputs
-from shelfledger.sources.outputs import Out, Run
+from shelfledger.sources.outputs import Out, Run, outbox
 
 # Rows that fit on a spreadsheet under its header.
 EXPORT_LIMIT = 1_048_575
 
+NOTES_OF_WINDOW = """
+    select doc_name from identifier(:table)
+    where creation >= convert_timezone(:zone, 'UTC', to_timestamp_ntz(:start))
+      and creation < convert_timezone(:zone, 'UTC', to_timestamp_ntz(:end))"""
+
 
 def reprice_delivery_notes(
     spark: SparkSession,
@@ -40,6 +46,67 @@ def reprice_delivery_notes(
     return run.read("lines")
 
 
+def delivery_repricing_requests(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    window: Sequence[str] = defaults.AUDIT_WINDOW,
+    cutoff: str = defaults.REPRICING_CUTOFF,
+    zone: str = defaults.LOCAL_ZONE,
+) -> DataFrame:
+    """The three requests that post each repriced note: reopen it, save its lines and totals, and submit it again.
+
+    Publishes the table `requests`, and the same as JSON lines in `outbox`, where a note's three are adjacent. A note
+    that cannot be repriced whole is not reopened, and is listed in `quarantine`. Nothing is sent.
+    """
+    inputs = Inputs(spark, data)
+    run = Run(spark, out, "delivery_repricing_requests", inputs=inputs, window=window, cutoff=cutoff, zone=zone)
+    if not run.published:
+        chosen = inputs.table("delivery_notes").where(deliveries.due_for_repricing(window, cutoff, zone))
+        priced = run.save("priced", deliveries.priced_note_lines(chosen, inputs.table("price_list")))
+        priced, rejected = deliveries.repriceable(priced)
+        lines = deliveries.rebuilt_lines(priced, inputs.table("item_master"))
+        requests = deliveries.repricing_requests(chosen.join(rejected, "doc_name", "left_anti"), lines)
+        run.publish(outbox=outbox(run.save("requests", requests), ["note_no"], "step"), quarantine=rejected)
+    return run.read("requests")
+
+
+def price_fix_worklist(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    selection: str = NOTES_OF_WINDOW,
+    parameters: Mapping[str, object] | Sequence[str] = (),
+    window: Sequence[str] = defaults.AUDIT_WINDOW,
+    cutoff: str = defaults.REPRICING_CUTOFF,
+    zone: str = defaults.LOCAL_ZONE,
+) -> DataFrame:
+    """For the delivery notes that a SQL query selects: whether repricing, invoice correction, both or none cover each.
+
+    `selection` is a query over the input tables that returns `doc_name`, as often as it likes. It may use the named
+    parameters `table`, `start`, `end` and `zone`, and any in `parameters`: a mapping, or texts of the form NAME=VALUE.
+    Publishes the `worklist`, the notes with wrong lines that stay `uncovered`, and those `covered_twice`.
+    """
+    inputs = Inputs(spark, data)
+    given = parameters if isinstance(parameters, Mapping) else dict(text.split("=", 1) for text in parameters)
+    values = {"table": "delivery_notes", "start": window[0], "end": window[1], "zone": zone, **given}
+    settings = {"inputs": inputs, "selection": selection, "parameters": values, "cutoff": cutoff, "zone": zone}
+    run = Run(spark, out, "price_fix_worklist", **settings)
+    if not run.published:
+        # Once the selection's true size is known, the notes need not be shuffled to meet it.
+        wanted = materialize(inputs.query(selection, values).select("doc_name").distinct())
+        notes = materialize(inputs.table("delivery_notes").join(wanted, "doc_name", "left_semi"))
+        coverage = deliveries.fix_coverage(notes, inputs.table("invoices"), inputs.table("price_list"), cutoff, zone)
+        worklist = run.save("worklist", coverage)
+        run.publish(
+            uncovered=worklist.where("covered_by = 'none' and wrong_lines > 0"),
+            covered_twice=worklist.where("covered_by = 'both'"),
+        )
+    return run.read("worklist")
+
+
 def repricing_report(
     spark: SparkSession,
     data: Data,

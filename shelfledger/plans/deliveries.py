@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import in_window, local_date, stored_time, week_start
 from shelfledger.functions.columns import first_label
 from shelfledger.functions.numbers import document_total, total
+from shelfledger.functions.text import json_body, plain_fields
 from shelfledger.operators.changes import update_from
-from shelfledger.operators.nesting import with_children
+from shelfledger.operators.nesting import ordered_list, with_children
 from shelfledger.operators.rejects import Split
 from shelfledger.operators.sequencing import numbered
 from shelfledger.operators.unions import stacked
 from shelfledger.plans.invoices import submitted, submitted_sales, with_header
 from shelfledger.plans.prices import OFF_LIST_PRICE, UNPRICED, with_list_prices
 from shelfledger.plans.tax import retail_net_total
-from shelfledger.schemas import DOCUMENT_TOTAL, MONEY, MONEY_TOTAL, QTY_TOTAL, SUBMITTED
+from shelfledger.schemas import DOCUMENT_TOTAL, DRAFT, MONEY, MONEY_TOTAL, QTY_TOTAL, SUBMITTED
 
 # The status tracker's flag for a note that is not yet reconciled.
 OPEN = 0
@@ -76,6 +77,45 @@ def next_notes(notes: DataFrame, due: Column, rejected: DataFrame, lines: DataFr
     return update_from(notes, rebuilt, "doc_name", "repriced", where=due).drop("repriced")
 
 
+def repricing_requests(repriced: DataFrame, lines: DataFrame) -> DataFrame:
+    """Three requests per note, newest note first: reopen it, save its rebuilt lines and totals, and submit it."""
+    notes = numbered(repriced.select("doc_name", "customer_name", "creation"), [F.desc("creation"), "doc_name"])
+    contents = lines.groupBy("doc_name").agg(
+        ordered_list(F.struct(*LINE_FIELDS), "line_no").alias("items"),
+        document_total("qty * rate").alias("grand_total"),
+        total("qty * retail_rate", MONEY_TOTAL).alias("retail_grand_total"),
+    )
+    items = F.transform(
+        F.coalesce("items", F.array()), lambda line: plain_fields(**{name: line[name] for name in LINE_FIELDS})
+    )
+    totals = {name: F.zeroifnull(name).cast("variant") for name in ("grand_total", "retail_grand_total")}
+    bodies = {
+        "reopen": json_body(docstatus=F.lit(DRAFT)),
+        "save": json_body(customer=F.col("customer_name"), items=items, **totals),
+        "submit": json_body(docstatus=F.lit(SUBMITTED)),
+    }
+    steps = [F.struct(F.lit(name).alias("operation"), body.alias("body")) for name, body in bodies.items()]
+    requests = notes.join(contents, "doc_name", "left").select("doc_name", "position", F.posexplode(F.array(*steps)))
+    return requests.selectExpr("doc_name", "pos + 1 as step", "position + 1 as note_no", "col.*")
+
+
+def fix_coverage(notes: DataFrame, invoices: DataFrame, price_list: DataFrame, cutoff: str, zone: str) -> DataFrame:
+    """Each note's wrong and unpriced lines and its invoices, and which of the two price fixes reach it."""
+    lines = priced_note_lines(notes, price_list).groupBy("doc_name")
+    lines = lines.agg(
+        F.expr("count_if(fault is null and price_changed) as wrong_lines"), F.expr("count(fault) as unpriced_lines")
+    )
+    sales = invoices.where("is_return = 0").selectExpr("delivery_challan as doc_name")
+    billed = sales.join(notes, "doc_name", "left_semi").groupBy("doc_name").agg(F.expr("count(*) as invoice_count"))
+    counts = ["wrong_lines", "unpriced_lines", "invoice_count"]
+    counted = notes.join(lines, "doc_name", "left").join(billed, "doc_name", "left").fillna(0, counts)
+
+    still_open = (F.col("creation") < stored_time(cutoff, zone)) & F.array_contains("recon_completed", OPEN)
+    repriced, corrected = still_open & (F.col("unpriced_lines") == 0), F.col("invoice_count") > 0
+    fixes = {"both": repriced & corrected, "repricing": repriced, "invoice_correction": corrected, "none": "true"}
+    return counted.select("doc_name", "customer_name", "creation", *counts, first_label(fixes).alias("covered_by"))
+
+
 def price_changes(priced: DataFrame) -> DataFrame:
     return priced.where("price_changed").selectExpr(
         "doc_name",
