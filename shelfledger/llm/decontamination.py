@@ -6,7 +6,7 @@ each pass over the corpus read one block from there. The corpus is never shuffle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -26,8 +26,12 @@ from shelfledger.sources.filesystem import FileSystem
 
 _MATCHES = "doc_id long, item_id long, start long, end long, passages long, edits long"
 _BLOCK = "_items array<struct<item_id: long, text: string>>"
+_COLUMNS = ("row", "item_id", "start", "end", "passages", "edits")
 _SPACE = ord(" ")
 
+# From folded texts to `_COLUMNS`, with items by their place in the block and offsets into the folded texts.
+Finder = Callable[[arrays.Ragged], dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -37,7 +41,8 @@ class Matching:
     An item's passages are its stretches of `passage_chars` from every offset, or the whole of a shorter item,
     and all its runs of `passage_words` words that are shorter still.
     A document holds an item if a passage occurs in it with edits to at most `edit_percent` of its characters.
-    Items and runs under `min_chars`, null and empty items among them, are everyday phrases and match nothing.
+    An item under `min_chars` has to occur exactly and as whole words, and a run that short is no passage. Every item
+    that has a word is searched for, so leave everyday phrases such as "yes" out of the benchmark.
 
     `gram_chars` and `block_chars`, the item text per pass, affect only speed.
     """
@@ -66,7 +71,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     `start` and the exclusive `end`, in code points, enclose the best occurrence of each of the item's `passages`
     that were found, the first of equals, but for outer spaces and edited ends that run on past an excerpt.
     `edits` is the fewest that any of the longest of them needs. A null or empty text holds nothing. Null and
-    repeated ids pass through.
+    repeated ids pass through. Texts of any length are searched whole, and an empty table on either side gives no rows.
     """
     docs = documents(docs)
     report = partial(_report, table=_folding_table(docs), matching=matching)
@@ -75,9 +80,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The whole rows in whose `text` `find_contamination` finds nothing."""
+    """The whole rows, whatever their other columns, in whose `text` `find_contamination` finds nothing."""
     keep_clean = partial(_keep_clean, table=_folding_table(docs), matching=matching)
-    stored = []
+    docs, stored = docs.selectExpr("struct(*) as row"), []
     for number, block in enumerate(_blocks(benchmark, matching)):
         if number:
             # Passes run one after the other, so that a task never holds more than one block's index.
@@ -85,7 +90,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
             release(*stored)
             stored = [docs]
         docs = _with_block(docs, block).mapInArrow(keep_clean, docs.schema)
-    return docs
+    return docs.select("row.*")
 
 
 def _folding_table(docs: DataFrame) -> Broadcast:
@@ -95,7 +100,7 @@ def _folding_table(docs: DataFrame) -> Broadcast:
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[DataFrame]:
     """Store the distinct items in blocks, and yield each block as a table of one row."""
     spark = benchmark.sparkSession
-    items = benchmark.selectExpr("cast(item_id as bigint)", "text").where(f"length(text) >= {matching.min_chars:d}")
+    items = benchmark.selectExpr("cast(item_id as bigint)", "text").where("text != ''")
     placed = preceding(items.distinct(), [], ["item_id", "text"], chars=(F.sum, "length(text)"))
     blocks = placed.groupBy(batch_of("coalesce(chars, 0)", matching.block_chars).alias("block"))
     folder = f"{scratch_folder(spark)}/blocks"
@@ -126,23 +131,31 @@ def _split_block(batches: Batches) -> tuple[pa.StructArray | None, Batches]:
 
 
 def _search(
-    batches: Batches, table: Broadcast, matching: Matching
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
-    """For each slice of the documents in `_with_block`: the slice, the row of each match, and their other columns."""
-    items, batches = _split_block(batches)
-    if items is None:
-        return
+    items: pa.StructArray, batches: Batches, table: Broadcast, matching: Matching
+) -> Iterator[tuple[pa.RecordBatch, list[dict]]]:
+    """Each slice of the documents with its matches, as sets of columns that include their `row` and `item_id`."""
     item_ids, texts = items.flatten()
     whole = qgrams.fold([f"{text} " for text in arrays.decoded(texts)], table.value)[0]
-    passages, item_of = _passages(whole, matching)
-    if not len(item_of):
-        yield from ((batch, item_of, {}) for batch in batches)
-        return
-    index = qgrams.PassageIndex(whole, matching.budget(passages.lengths), matching.gram_chars, passages)
-    opens_item = passages.starts == whole.offsets[item_of]
-    closes_item = passages.starts + passages.lengths == whole.offsets[item_of + 1] - 1
+    finders = [finder for make in (_edited_finder, _exact_finder) if (finder := make(whole, matching))]
     for batch in arrays.slices(batches, limit=4 * arrays.SLICE_BYTES):
         folded, original = qgrams.fold(arrays.decoded(batch["text"]), table.value)
+        matches = [find(folded) for find in finders]
+        for columns in matches:
+            columns["item_id"] = item_ids.take(columns["item_id"])
+            columns["start"], columns["end"] = original[columns["start"]], original[columns["end"] - 1] + 1
+        yield batch, matches
+
+
+def _edited_finder(items: arrays.Ragged, matching: Matching) -> Finder | None:
+    """Finds passages of the items that are long enough to have some."""
+    passages, item_of = _passages(items, matching)
+    if not len(item_of):
+        return None
+    index = qgrams.PassageIndex(items, matching.budget(passages.lengths), matching.gram_chars, passages)
+    opens_item = passages.starts == items.offsets[item_of]
+    closes_item = passages.starts + passages.lengths == items.offsets[item_of + 1] - 1
+
+    def find(folded: arrays.Ragged) -> dict[str, np.ndarray]:
         row, passage, start, end, edits = found = index.search(folded)
         firsts, counts = arrays.runs(row, item_of[passage])
         best = np.lexsort((edits, -passages.lengths[passage], item_of[passage], row))[firsts]
@@ -151,14 +164,28 @@ def _search(
         start = np.where(opens | opens_item[passage], start, np.repeat(start[best], counts))
         end = np.where(closes | closes_item[passage], end, np.repeat(end[best], counts))
         start, end = start + (folded.values[start] == _SPACE), end - (folded.values[end - 1] == _SPACE)
-        columns = {
-            "item_id": item_ids.take(item_of[passage[firsts]]),
-            "start": original[np.minimum.reduceat(start, firsts)],
-            "end": original[np.maximum.reduceat(end, firsts) - 1] + 1,
-            "passages": counts,
-            "edits": edits[best],
-        }
-        yield batch, row[firsts], columns
+        extent = np.minimum.reduceat(start, firsts), np.maximum.reduceat(end, firsts)
+        return dict(zip(_COLUMNS, (row[firsts], item_of[passage[firsts]], *extent, counts, edits[best])))
+
+    return find
+
+
+def _exact_finder(items: arrays.Ragged, matching: Matching) -> Finder | None:
+    """Finds the short items, each as a passage without edits that includes the spaces around it."""
+    short = np.flatnonzero((items.lengths > 0) & (items.lengths <= matching.min_chars))
+    if not len(short):
+        return None
+    words, offsets = items.take(short)
+    spaced = arrays.Ragged(np.insert(words, offsets[:-1], _SPACE), offsets + np.arange(len(offsets)))
+    index = qgrams.PassageIndex(spaced, np.zeros(len(short), np.int64), min(matching.gram_chars, spaced.lengths.min()))
+
+    def find(folded: arrays.Ragged) -> dict[str, np.ndarray]:
+        padded = np.insert(folded.values, np.repeat(folded.offsets, 2)[1:-1], _SPACE)
+        found = index.search(arrays.Ragged(padded, folded.offsets + 2 * np.arange(len(folded.offsets))))
+        extent = found.start - 2 * found.text, found.end - 2 * found.text - 2
+        return dict(zip(_COLUMNS, (found.text, short[found.passage], *extent, np.ones_like(found.text), found.edits)))
+
+    return find
 
 
 def _passages(items: arrays.Ragged, matching: Matching) -> tuple[qgrams.Passages, np.ndarray]:
@@ -178,11 +205,17 @@ def _passages(items: arrays.Ragged, matching: Matching) -> tuple[qgrams.Passages
 
 
 def _report(batches: Batches, **settings) -> Iterator[pa.RecordBatch]:
-    for batch, rows, columns in _search(batches, **settings):
-        if len(rows):
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **columns})
+    items, batches = _split_block(batches)
+    for batch, matches in () if items is None else _search(items, batches, **settings):
+        for columns in matches:
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(columns.pop("row")), **columns})
 
 
 def _keep_clean(batches: Batches, **settings) -> Iterator[pa.RecordBatch]:
-    for batch, rows, _ in _search(batches, **settings):
-        yield batch.filter(~np.isin(np.arange(len(batch)), rows))
+    items, batches = _split_block(batches)
+    with_text = (batch.append_column("text", batch["row"].field("text")) for batch in batches)
+    for batch, matches in () if items is None else _search(items, with_text, **settings):
+        clean = np.ones(len(batch), bool)
+        for columns in matches:
+            clean[columns["row"]] = False
+        yield batch.select(["row"]).filter(clean)

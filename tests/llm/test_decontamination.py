@@ -69,8 +69,9 @@ def test_copies_edits_and_excerpts_are_found(spark, block_chars):
     docs = frame(spark, ROWS).coalesce(1)
     found = find_contamination(docs, benchmark(spark), Matching(block_chars=block_chars)).collect()
     expected = [(10, 1, 0), (11, 1, 0), (12, 1, 4), (13, 2, 0), (None, 1, 0), (None, 1, 0)]
-    assert in_any_order((row.doc_id, row.item_id, row.edits) for row in found) == expected
-    quoted = {row.doc_id: dict(ROWS)[row.doc_id][row.start : row.end] for row in found}
+    expected += [(doc_id, 4, 0) for doc_id in (10, 11, None, None)]
+    assert in_any_order((row.doc_id, row.item_id, row.edits) for row in found) == in_any_order(expected)
+    quoted = {row.doc_id: dict(ROWS)[row.doc_id][row.start : row.end] for row in found if row.item_id != 4}
     assert (quoted[10], quoted[11]) == (QUESTION, dict(ROWS)[11])
     assert quoted[13] in ESSAY
 
@@ -108,8 +109,18 @@ def test_every_passage_within_its_budget_is_counted(spark):
     assert 4 < len(expected) < len(rows)
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    items = ["What is the capital of Burundi?", "x", "b" * 31, "c" * 32]
+    texts = ["🙂 WHAT is the capital\nof Burundi", "what is the capital of Burundian", "x", "", "ax xa", "a, x."]
+    texts += ["b" * 31, "b" * 32, "b" * 30, "c" * 30, None]
+    docs = frame(spark, list(enumerate(texts))).coalesce(1)
+    found = find_contamination(docs, benchmark(spark, list(enumerate(items))))
+    expected = [(0, 0, 2, 32), (2, 1, 0, 1), (5, 1, 3, 4), (6, 2, 0, 31), (9, 3, 0, 30)]
+    assert sorted(row[:4] for row in found.collect()) == expected
+
+
 def test_only_clean_rows_stay(spark):
-    docs = frame(spark, ROWS)
+    docs = frame(spark, ROWS).selectExpr("*", "1 as _items")
     kept = drop_contaminated(docs, benchmark(spark), Matching(block_chars=500))
     assert kept.dtypes == docs.dtypes
     assert in_any_order(kept.select("doc_id", "text").collect()) == ROWS[6:]
@@ -129,13 +140,13 @@ def test_items_are_neither_fetched_nor_broadcast(spark, monkeypatch):
     results = [job(docs, items, Matching(block_chars=1)) for job in (find_contamination, drop_contaminated)]
     assert not any(QUESTION in value or ESSAY in value for value in passed)
     assert not any("Broadcast" in df._jdf.queryExecution().executedPlan().toString() for df in results)
-    assert [df.count() for df in results] == [6, 6]
+    assert [df.count() for df in results] == [10, 6]
 
 
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), benchmark(spark)).collect() == []
     assert find_contamination(frame(spark, ROWS), benchmark(spark, [])).collect() == []
-    assert drop_contaminated(frame(spark, ROWS), benchmark(spark, ITEMS[3:])).count() == len(ROWS)
+    assert drop_contaminated(frame(spark, ROWS), benchmark(spark, ITEMS[3::2])).count() == len(ROWS)
 
 
 def test_settings_that_could_miss_a_match_are_refused():
