@@ -12,6 +12,7 @@ import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,8 @@ def word_ids(words: Column, ranks: Ranks) -> Column:
         if token == _PADDING or _PADDING not in token:
             maps[zlib.crc32(token) % len(maps)][token.hex().upper()] = rank
 
+    at_once = merges_in_rank_order(ranks)
+
     def folded(table: Column) -> Column:
         def rank_of(token: Column) -> Column:
             return table[(F.crc32(token) % len(maps)).cast("int")][F.hex(token)]
@@ -104,13 +107,28 @@ def word_ids(words: Column, ranks: Ranks) -> Column:
             # As in tiktoken, a word that is itself a token is not taken apart.
             whole = F.when(rank_of(word).isNotNull(), F.array(rank_of(word)))
             short = _let(F.concat(word, F.lit(_PADDING)), lambda padded: _fold_short(padded, rank_of))
-            return whole.when(F.length(word) <= _SHORT_WORD_BYTES, short).otherwise(_fold_long(word, rank_of))
+            return whole.when(F.length(word) <= _SHORT_WORD_BYTES, short).otherwise(_fold_long(word, rank_of, at_once))
 
         return F.transform(words, ids)
 
     return _let(_literal(maps, "array<map<string, bigint>>"), folded).cast("array<array<int>>")
 
 
+def merges_in_rank_order(ranks: Ranks) -> bool:
+    """Whether no merge ever makes a pair of a better rank, as holds for any vocabulary that was learnt by merging.
+
+    If one did within some word, it would also do so within the better token alone.
+    """
+    for token in ranks:
+        pieces, last = [token[place : place + 1] for place in range(len(token))], -1
+        while pairs := [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(pieces)) if a + b in ranks]:
+            rank, place = min(pairs)
+            if rank < last:
+                return False
+            pieces[place : place + 2], last = [pieces[place] + pieces[place + 1]], rank
+    return True
+
+
 def _fold_short(padded: Column, rank_of: Callable[[Column], Column]) -> Column:
     """Apply one merge per step, looking up only the two pairs that overlap it.
 
@@ -151,8 +169,11 @@ def _fold_short(padded: Column, rank_of: Callable[[Column], Column]) -> Column:
     return F.aggregate(places, F.transform(places, byte_pair), step, ids)
 
 
-def _fold_long(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """Apply the best merge wherever it fits in each step, so that the vocabulary bounds the number of steps."""
+def _fold_long(word: Column, rank_of: Callable[[Column], Column], at_once: bool) -> Column:
+    """Apply the best merge in each step: only the leftmost, or `at_once` wherever it fits.
+
+    For `merges_in_rank_order` both come to the same, and the vocabulary then bounds the number of steps.
+    """
 
     def state_of(pieces: Column, done: bool) -> Column:
         return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
@@ -163,7 +184,8 @@ def _fold_long(word: Column, rank_of: Callable[[Column], Column]) -> Column:
         def merge(pair_ranks: Column, best: Column) -> Column:
             # One mark per pair. Where equal pairs overlap, as in "aaa", the replacement keeps every other one.
             marks = F.array_join(F.transform(pair_ranks, lambda rank: F.when(rank == best, "x")), "", ".")
-            marks = F.concat(F.lit("."), F.replace(marks, F.lit("xx"), F.lit("x."))).cast("binary")
+            kept = F.replace(marks, F.lit("xx"), F.lit("x.")) if at_once else F.left(marks, F.instr(marks, "x"))
+            marks = F.concat(F.lit("."), kept).cast("binary")
             return F.when(best.isNull(), state_of(pieces, True)).otherwise(state_of(_let(marks, joined), False))
 
         def joined(marks: Column) -> Column:

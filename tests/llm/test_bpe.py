@@ -49,6 +49,14 @@ def test_no_merge_makes_a_pair_of_a_better_rank(ranks):
         assert applied == sorted(applied)
 
 
+def test_short_and_long_words_follow_one_rule_for_any_ranks(spark, ranks):
+    disordered = {bytes([byte]): byte for byte in range(256)} | {b"aba": 256, b"ab": 257}
+    assert bpe.merges_in_rank_order(ranks) and not bpe.merges_in_rank_order(disordered)
+    rows = list(enumerate(["abab" + "z" * 33, "abab" + "z" * 34, "ab" * 200, "z" * 99]))
+    expected = [(doc_id, library(disordered).encode_ordinary(text)) for doc_id, text in rows]
+    assert in_any_order(bpe.encode(frame(spark, rows), disordered).collect()) == expected
+
+
 def test_decoding_null_and_unknown_ids(spark, ranks):
     lists = [None, [], [ranks[b"a"], None, -1, 10**6], [ranks[b"\xc3"]]]
     ids = spark.createDataFrame(list(zip(lists)), "ids array<int>")
