@@ -42,10 +42,17 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A key runs to its END line, whatever lies between. Without one it is its headers and its lines of base 64, the last
+# of which may be short. Inside a JSON string, line breaks and slashes are escaped.
+_BREAK, _BASE64 = r"(?:\s|\\++[nr])++", r"(?:[A-Za-z0-9+/=]|\\/)"
+_KEY_TO_END = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,32}-----"
+_KEY_HEADER = rf"{_BREAK}(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
+_CUT_OFF_KEY = rf"""(?:{_KEY_HEADER})*+(?:(?:{_BREAK})?{_BASE64}{{16,}}+)++(?:{_BREAK}{_BASE64}++(?![^\r\n\\"']))?"""
+
 # Credentials in publicly documented formats.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,32}-----)?"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----(?:{_KEY_TO_END}|{_CUT_OFF_KEY})?"),
     Rule("github", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),

@@ -1,4 +1,5 @@
 import hashlib
+import json
 import re
 from itertools import product
 
@@ -47,6 +48,17 @@ def test_redaction_replaces_overlapping_spans_once(spark):
     assert dict(redacted.select("doc_id", "text").collect()) == {1: "é #, # 🙂", 2: None, 3: "", 4: "clean", None: "#"}
 
 
+def test_no_part_of_a_private_key_survives(spark):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "\n-----END RSA PRIVATE KEY-----"
+    body, headers = ("bWFk/SB1" * 8 + "\n") * 3 + "cA==", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A\n\n"
+    keys = [begin + top + body + bottom for top, bottom in product(("", headers), ("", end))]
+    texts = [f"key:\n{key}\nThe text goes on." for key in keys] + [json.dumps({"key": key, "n": 1}) for key in keys]
+    texts.append(f"{begin}is how it starts")
+    redacted = secrets.redact_secrets(frame(spark, list(enumerate(texts))), placeholder="#")
+    expected = ["key:\n#\nThe text goes on."] * 4 + ['{"key": "#", "n": 1}'] * 4 + ["#\nis how it starts"]
+    assert [row.text for row in sorted(redacted.collect())] == expected
+
+
 def test_a_stored_index_serves_new_rules(spark, tmp_path):
     secrets.build_index(frame(spark, [(1, "pin 1234"), (2, "no pin")])).write.parquet(f"{tmp_path}/index")
     found = secrets.search_index(spark.read.parquet(f"{tmp_path}/index"), [secrets.Rule("pin", r"pin \d{4}")])
