@@ -56,7 +56,8 @@ def extract_main_text(pages: DataFrame, model: Model, name: str = "text") -> Dat
 
     References are decoded, and white space within a block becomes one space. Scripts, styles and hidden
     elements have no blocks. Markup may be broken or cut off. A null page, or one without content, gives ''.
-    Rows are handled on their own, and a column that already has the name is replaced.
+    Rows are handled on their own and whole, however long, so repeated ones pass through and no rows give no rows.
+    A column that already has the name is replaced.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
@@ -145,7 +146,7 @@ def _fit(sample: list[pa.RecordBatch]) -> Model:
     inputs = arrays.Ragged(vectors, np.append(cuts, len(vectors)))
     targets = arrays.Ragged(np.concatenate(labels).astype(np.float32), inputs.offsets)
 
-    chosen = random.integers(len(pages), size=(TRAINING_STEPS, BATCH_PAGES))
+    chosen = random.integers(len(cuts), size=(TRAINING_STEPS, BATCH_PAGES))
     batches = ((*inputs.take(rows), targets.take(rows).values) for rows in chosen)
     model = lstm.initial_weights(inputs.values.shape[1], WIDTH, random)
     return lstm.train(model, batches, np.linspace(0.03, 0.001, TRAINING_STEPS).tolist())

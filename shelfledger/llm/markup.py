@@ -41,12 +41,22 @@ REGION_WORDS = {
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 CONTENT_REGIONS = frozenset(("main", "article"))
 
+# Those of these words that may just as well be what a chapter is about, and so end up in its id.
+_TOPICS = frozenset(
+    """alert complementary consent copyright dialog discussion form login menu modal navigation overlay rail
+    recommended related search share sharing social trending""".split()
+)
+
+# A form that has a heading and this much prose is more than fields and their labels.
+_FORM_PROSE = 200
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
     re.DOTALL,
 )
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
+_BUTTON_TAG = re.compile(r"<(/?)button(?=[\s/>])|\Z", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
@@ -57,13 +67,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """A node of the page. `path` and `regions` gather the block tags and the regions of it and all its ancestors.
 
-    `prose` counts the characters below it that are neither in a link nor in a headline.
+    `prose` counts the characters below it that are neither in a link nor in a headline, and `own_prose` those of them
+    in its own paragraphs. `topics` are the regions that its id names by a word that could also be its subject.
     """
 
-    __slots__ = ("name", "parent", "container", "depth", "path", "regions", "hidden", "prose", "has_headline")
+    __slots__ = (
+        *("name", "parent", "container", "depth", "path", "regions", "topics", "hidden"),
+        *("prose", "own_prose", "has_headline", "has_heading"),
+    )
 
-    def __init__(self, name: str, parent: Element | None, regions: frozenset, hidden: bool):
-        self.name, self.parent, self.prose, self.has_headline = name, parent, 0, name == "h1"
+    def __init__(self, name: str, parent: Element | None, regions: frozenset, topics: frozenset, hidden: bool):
+        self.name, self.parent, self.topics, self.prose, self.own_prose = name, parent, topics, 0, 0
+        self.has_headline, self.has_heading = name == "h1", name in HEADINGS
         self.container = self if name in BLOCKS or parent is None else parent.container
         self.depth, self.path, self.regions, self.hidden = 0, frozenset(), regions, hidden
         if parent is not None:
@@ -79,22 +94,24 @@ class Block(NamedTuple):
     element: Element
 
 
-def _describe(name: str, attributes: str) -> tuple[frozenset, bool]:
-    """The regions that an element names, and whether a reader sees nothing of it."""
+def _describe(name: str, attributes: str) -> tuple[frozenset, frozenset, bool]:
+    """The regions that an element names, those that may be mere topics, and whether a reader sees nothing of it."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    words = {name}
+    words, topics = {name}, set()
     if name not in ("html", "body"):
         for key in values.keys() & {"class", "id", "role", "itemprop"}:
-            words.update(word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", values[key])))
+            for word in map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", values[key]))):
+                (topics if key == "id" and word in _TOPICS else words).add(word)
     hidden = name in UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return frozenset(_REGION_OF[word] for word in words if word in _REGION_OF), hidden
+    return *(frozenset(_REGION_OF[word] for word in each if word in _REGION_OF) for each in (words, topics)), hidden
 
 
 class _Page:
     """The state of reading one page: its open elements, and the text since the last block boundary."""
 
     def __init__(self):
-        self.open = Element("", None, frozenset(), False)
+        self.open = Element("", None, frozenset(), frozenset(), False)
+        self.button_closes = True
         self.open_names, self.pieces, self.blocks, self.elements = Counter(), [], [], [self.open]
 
     def text(self, raw: str) -> None:
@@ -104,6 +121,8 @@ class _Page:
     def start(self, name: str, attributes: str) -> None:
         if name in BLOCKS:
             self.end_block()
+            if not self.button_closes:
+                self.close("button")
             self.close("p")
             self._close_implied(name)
         elif name in ("a", "button"):
@@ -146,26 +165,38 @@ class _Page:
                 _, _, element = max(self.pieces, key=lambda piece: len(piece[0].strip()))
                 self.blocks.append(Block(" ".join(words), linked / len(whole), element))
                 element.prose += (len(whole) - linked) * ("h1" not in element.path)
+                if element.container.name == "p":
+                    element.container.parent.own_prose += len(whole) - linked
             self.pieces = []
 
     def hand_down_regions(self) -> None:
         """Give every element the regions of its ancestors, once the whole page is read.
 
         Some sites wrap everything in a form, or in a container that is named after their sidebar. An element
-        that holds a headline and most of the prose is such a wrapper, whatever it calls itself.
+        that holds a headline and most of the prose is such a wrapper, whatever it calls itself. And a section of
+        an article that consists of paragraphs is a chapter, even if its id is "discussion" or "market-share".
         """
         root, *elements = self.elements
         for element in reversed(elements):
             element.parent.prose += element.prose
             element.parent.has_headline |= element.has_headline
+            element.parent.has_heading |= element.has_heading
         for element in elements:
-            wraps = element.has_headline and 2 * element.prose > root.prose and element.name != "header"
+            if element.topics and not _is_chapter(element):
+                element.regions |= element.topics
+            long_form = element.name == "form" and element.has_heading and element.prose >= _FORM_PROSE
+            wraps = (element.has_headline or long_form) and 2 * element.prose > root.prose and element.name != "header"
             element.regions = element.parent.regions | (element.regions & CONTENT_REGIONS if wraps else element.regions)
             # An article's own header is its headline, and no page header.
             if "article" in element.regions and "header" not in element.parent.regions:
                 element.regions -= {"header"}
 
 
+def _is_chapter(element: Element) -> bool:
+    set_off = element.name == "section" or element.has_heading
+    return set_off and "article" in element.parent.regions and 2 * element.own_prose > element.prose
+
+
 def text_blocks(html: str) -> list[Block]:
     """The visible text of a page in order, with references decoded and white space reduced to single spaces."""
     page, position = _Page(), 0
@@ -179,6 +210,8 @@ def text_blocks(html: str) -> list[Block]:
             position = _RAW_END[name].search(html, position).end()
         elif name:
             page.start(name, tag[3])
+            if name == "button":
+                page.button_closes = bool(_BUTTON_TAG.search(html, position)[1])
     page.text(html[position:])
     page.end_block()
     page.hand_down_regions()

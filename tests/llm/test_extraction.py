@@ -76,6 +76,39 @@ def test_gradients_equal_finite_differences():
         assert (loss(name, nudge) - loss(name, -nudge)) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
+def test_batched_predictions_equal_a_step_by_step_network():
+    draw = np.random.default_rng(1)
+    weights = {name: draw.normal(size=array.shape) for name, array in lstm.initial_weights(4, 3, draw).items()}
+    inputs, offsets = draw.normal(size=(12, 4)), np.array([0, 2, 2, 9, 12])
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def margins(sequence, side):
+        state = cell = np.zeros(3)
+        for vector in np.tanh(sequence @ weights["embedding"]):
+            drive = vector @ weights["from_input"][side] + state @ weights["from_state"][side]
+            admit, keep, show, offer = np.split(drive + weights["gate_bias"][side, 0], 4)
+            cell = logistic(admit) * np.tanh(offer) + logistic(keep) * cell
+            state = logistic(show) * np.tanh(cell)
+            yield state @ weights["readout"][side]
+
+    sums = [np.add([*margins(part, 0)], [*margins(part[::-1], 1)][::-1]) for part in np.split(inputs, offsets[1:-1])]
+    assert lstm.predict(weights, inputs, offsets) == pytest.approx(logistic(np.concatenate(sums) + weights["bias"]))
+
+
+def test_misleading_names_wrappers_and_open_buttons_cost_no_text(spark, model):
+    def page(name, inside=f"<p>{SECOND}</p>", title="h1"):
+        article = f"<article><{title}>Title</{title}><p>{FIRST}</p><section id='{name}'>{inside}</section></article>"
+        return f"<nav>{LINKS}</nav>{article}<section id=discussion><p>{OTHER}</p></section>"
+
+    kept = [page(name) for name in ("results", "discussion", "related-work", "binary-search", "market-share")]
+    kept += [f"<form>{page('results', title='h2')}</form>", f"<button>Menu{page('results')}"]
+    dropped = [page("related", LINKS), page("comments"), page("discussion", f"<div><b>Ann</b><p>{OTHER}</p></div>")]
+    expected = [f"Title\n{FIRST}\n{SECOND}"] * len(kept) + [f"Title\n{FIRST}"] * len(dropped)
+    assert extracted(spark, model, kept + dropped) == expected
+
+
 def test_designs_that_training_never_saw(spark, model):
     assert extracted(spark, model, DESIGNS) == [f"Title\n{FIRST}\n{SECOND}"] * len(DESIGNS)
 
