@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm import arrays, partenum
 from shelfledger.llm.arrays import Batches, Ragged
-from shelfledger.llm.corpus import distinct_texts, documents, recurring_keys, staged, text_digest
+from shelfledger.llm.corpus import distinct_texts, documents, recurring_keys, staged, text_digest, total
 from shelfledger.operators.graph import connected_components
 from shelfledger.operators.joins import lookup
+from shelfledger.operators.unions import stacked
 from shelfledger.session import release
 
 SHINGLE_WORDS = 5
@@ -50,7 +51,8 @@ def jaccard_join(
     have a Jaccard similarity of at least `percent`, and `component_id` is the lowest id that links lead to.
 
     A null or blank text has no shingles and links with nothing. Repeated rows are copies of each other. A
-    row with a null id links like any other, but never names a component.
+    row with a null id links like any other, but never names a component. Texts of any length are compared whole,
+    and no rows give no rows.
 
     Counting links takes every comparison within a group of near copies. Without `count_links` there is no
     `n_links`, and the texts of a large group are no longer compared once they are known to be connected.
@@ -83,20 +85,24 @@ def _with_components(
     signed = _signed_texts(docs, words, percent)
     candidates = signed.where("size(signatures) > 0").drop("digest", "first_id")
     blocks = _blocks(candidates.withColumn("core", F.lit(-1).cast("long")), block_shingles)
-    if count_links or blocks.where("part > 0").isEmpty():
-        links = _compare(_tiles(blocks), percent)
-    else:
-        probed = _compare(_probe_tiles(blocks), percent)
-        blocks = _blocks(_with_cores(candidates, probed), block_shingles)
-        links = probed.unionByName(_compare(_tiles(blocks), percent))
+    found = []
+    if not count_links and not blocks.where("part > 0").isEmpty():
+        found.append(_compare(_probe_tiles(blocks), percent))
+        release(blocks)
+        blocks = _blocks(_with_cores(candidates, found[0]), block_shingles)
+    postings = _spanning_postings(blocks)
+    found.append(_compare(_tiles(blocks, postings), percent))
+    release(blocks, postings)
+    links = stacked(*found)
 
     texts = signed.select("text_no", "digest", "first_id", "copies", "n_shingles")
     texts = texts.join(_components(links), "text_no", "left")
-    texts = staged(texts.withColumn("component", F.coalesce("component", "text_no")))
-    texts = lookup(texts, texts.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     if count_links:
         texts = texts.join(links.groupBy("text_no").agg(F.sum("links").alias("links")), "text_no", "left")
         texts = texts.withColumn("n_links", F.expr("if(n_shingles = 0, 0, copies - 1 + coalesce(links, 0))"))
+    texts = staged(texts.withColumn("component", F.coalesce("component", "text_no")))
+    release(signed, *found)
+    texts = lookup(texts, texts.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     return rows.withColumn("digest", text_digest()).drop("text").join(texts, "digest")
 
 
@@ -115,19 +121,31 @@ def _signed_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _blocks(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the texts of each `leader` and `core` over as many blocks as their shingles fill."""
+    """Deal the texts of each `leader` and `core` over as many blocks as their shingles fill.
+
+    Small groups share blocks, because a text is sent once to every block with which it has a signature in common.
+    """
     group = ["leader", "core"]
-    weight = F.sum(F.col("n_shingles") + _TEXT_OVERHEAD)
-    sizes = candidates.groupBy(*group).agg(F.ceil(weight / block_shingles).alias("parts"))
+    sizes = candidates.groupBy(*group).agg(F.sum(F.col("n_shingles") + _TEXT_OVERHEAD).alias("weight"))
+    small = f"core = -1 and 4 * weight < {block_shingles:d}"
+    packs = total(sizes.where(small), "weight") // block_shingles + 1
+    sizes = sizes.selectExpr(*group, f"ceil(weight / {block_shingles:d}) as parts", f"{small} as small")
     dealt = lookup(candidates, sizes, group).withColumn("part", F.expr("pmod(xxhash64(text_no), parts)"))
-    return staged(dealt.withColumn("block", F.xxhash64(*group, "part")))
+    block = F.when(F.col("small"), F.pmod(F.xxhash64("leader"), F.lit(packs))).otherwise(F.xxhash64(*group, "part"))
+    return staged(dealt.withColumn("block", block))
 
 
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """Texts once per tile (`left`, `right`) in which they may find a link that is not within one core."""
+def _spanning_postings(blocks: DataFrame) -> DataFrame:
+    """The blocks of each signature that several blocks have."""
     postings = staged(blocks.selectExpr("explode(signatures) as signature", "core", "block").distinct())
-    spanning = postings.groupBy("signature").count().where("count > 1").select("signature")
-    postings = staged(lookup(postings, spanning, "signature", "left_semi"))
+    several = postings.groupBy("signature").count().where("count > 1").select("signature")
+    spanning = staged(lookup(postings, several, "signature", "left_semi"))
+    release(postings)
+    return spanning
+
+
+def _tiles(blocks: DataFrame, postings: DataFrame) -> DataFrame:
+    """Texts once per tile (`left`, `right`) in which they may find a link that is not within one core."""
     left, right = (
         postings.selectExpr("signature", f"core as {side}_core", f"block as `{side}`") for side in ("left", "right")
     )

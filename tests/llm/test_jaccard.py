@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from shelfledger.llm import partenum, queries
+from shelfledger.llm import jaccard, partenum, queries
 from shelfledger.llm.arrays import Ragged, offsets_of
 from shelfledger.llm.expected import JACCARD_COMPONENTS_SQL
 from shelfledger.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -61,6 +61,14 @@ def test_skipping_connected_texts_loses_no_component(spread, corpus):
     assert in_any_order(found.collect()) == in_any_order(row[:3] for row in brute_force(corpus))
 
 
+def test_templated_texts_are_sent_to_few_tiles(spark, monkeypatch):
+    draw, sent, compare = random.Random(0), [], jaccard._compare
+    rows = [(n, " ".join(prose(4 * slot + draw.randrange(4), 25) for slot in range(10))) for n in range(600)]
+    monkeypatch.setattr(jaccard, "_compare", lambda tiles, *rest: sent.append(tiles.count()) or compare(tiles, *rest))
+    assert in_any_order(jaccard_join(frame(spark, rows)).collect()) == in_any_order(brute_force(rows))
+    assert sum(sent) < 4 * len(rows)
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, edited(text, 1, 0)), (3, edited(text, 1, 0)), (9, "other"), (4, None), (5, " "), (None, "x")]
