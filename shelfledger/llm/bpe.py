@@ -2,7 +2,7 @@
 
 A text is split into words, and a word is encoded by folding ranked merges over its bytes. Folding is the costly
 step, so each task folds a word only the first time that it meets it: one Arrow step numbers the distinct words, and
-another lays their ids out again in the order of the text. Nothing is shuffled or broadcast.
+another lays their ids out again in the order of the text. No word is shuffled or broadcast.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm import arrays
-from shelfledger.llm.corpus import documents, total
+from shelfledger.llm.corpus import documents
 from shelfledger.session import configure
 
 Ranks = Mapping[bytes, int]
@@ -35,6 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TASK_BYTES = 128 << 20
 REMEMBERED_WORDS = 2_000_000
 BLOCK_WORDS = 1_000_000
+_SMALLEST_TASK_BYTES = 4 << 20
 
 # A task has several Arrow steps, each with buffers in the JVM and in Python. Applied if the session has no value.
 ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
@@ -62,7 +63,8 @@ def encode(
 ) -> DataFrame:
     """For each row of (`doc_id`, `text`): `doc_id` and its token `ids`, without special tokens.
 
-    A null or empty text has no tokens. Rows are encoded on their own, so null and repeated ids pass through.
+    A null or empty text has no tokens. Rows are encoded on their own, so null and repeated ids pass through,
+    and no rows give no rows.
     Of equal pairs the leftmost merges first. A word costs its length times the different merges that it needs.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
@@ -70,9 +72,14 @@ def encode(
     if max(ranks.values()) >= _NO_MERGE >> _SPAN_BITS:
         raise ValueError(f"ranks must be below {_NO_MERGE >> _SPAN_BITS}")
     spark, docs = configure(docs.sparkSession, ARROW_SETTINGS), documents(docs)
-    tasks = max(spark.sparkContext.defaultParallelism, total(docs, "octet_length(text)") // TASK_BYTES)
+    shares = docs.groupBy(F.spark_partition_id()).agg(F.expr("sum(octet_length(text)) as size"))
+    size, filled = shares.selectExpr("coalesce(sum(size), 0)", "count(*)").first()
+    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+    # Input in a few pieces that cannot be split would leave most cores idle. Only then are texts shuffled.
+    worthwhile = min(tasks, size // _SMALLEST_TASK_BYTES)
+    docs = docs.repartition(worthwhile) if 2 * filled < worthwhile else docs.coalesce(tasks)
     split = F.regexp_extract_all("text", F.lit(_java_pattern(spark, pattern)), 0)
-    blocks = docs.coalesce(tasks).select("doc_id", split.alias("words")).mapInArrow(
+    blocks = docs.select("doc_id", split.alias("words")).mapInArrow(
         partial(_number_words, remembered=remembered_words),
         "doc_ids array<long>, word_counts binary, numbers binary, known int, new array<binary>",
     )
