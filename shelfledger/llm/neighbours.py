@@ -48,6 +48,7 @@ def nearest_neighbours(
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite component, take no
     part. Vectors meet only those of their own length. Rows that share an id count once, at their best score.
+    An empty table on either side gives no rows.
     """
     if k < 1 or relaxation < 1:
         raise ValueError(f"k and the relaxation are at least 1, not {k} and {relaxation}")

@@ -68,7 +68,8 @@ def score_quality(docs: DataFrame, model: Model, neighbours: int = NEIGHBOURS, n
     """Add to rows with a `text` the similarity-weighted mean label of its nearest labelled texts, as column `name`.
 
     All texts that tie for the last place vote. A null or blank text scores 0. A text that is like none of the
-    labelled ones, as any text is if there are none, scores 0.5.
+    labelled ones, as any text is if there are none, scores 0.5. Rows are scored on their own and whole, however
+    long, so repeated ones pass through and no rows give no rows. A column that already has the name is replaced.
     """
     return score_texts(docs, model, partial(_vote, neighbours=neighbours), name)
 

@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_BYTES, bucket_bytes:
     a byte offset `start` and an exclusive `end`. They may cut a character, which is why `kept` is binary.
 
     A null text is empty. Rows with the same id take nothing from each other, so repeated rows get the same
-    result. A row with a null id neither loses bytes nor takes any from others.
+    result. A row with a null id neither loses bytes nor takes any from others. Texts of any length are searched
+    whole, and no rows give no rows.
     """
     if window < 8:
         raise ValueError(f"a window has at least 8 bytes, not {window}")

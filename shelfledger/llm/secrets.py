@@ -91,6 +91,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A span has a `kind`, a `start` and an exclusive `end` in code points; those of different kinds may overlap.
     A null or empty text has none. Rows are searched on their own, so null and repeated ids pass through.
+    Texts of any length are searched whole, and no rows give no rows.
     """
     found = search_index(build_index(docs.select("doc_id", "text")), rules)
     return found.select("row.doc_id", "spans")

@@ -32,7 +32,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     A row's size is its UTF-8 bytes plus `ROW_BYTES`. Rows with equal texts, repeated rows included, share a
     shard; a null text equals an empty one. Groups of one size go in the order of their digests, and of equally
     loaded shards the lowest is chosen. Loads differ by at most the largest group. Slots count from 0 within
-    a shard in the order of ids, null first.
+    a shard in the order of ids, null first. A text of any length counts whole, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")

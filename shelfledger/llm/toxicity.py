@@ -99,6 +99,8 @@ def score_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFr
     """Add to rows with a `text` the probability that its worst passage is toxic, as column `name`.
 
     A null or empty text gets the probability of the bias alone. A model that saw no labels gives 0.5.
+    Rows are scored on their own and whole, however long, so repeated ones pass through and no rows give no rows.
+    A column that already has the name is replaced.
     """
     return score_texts(docs, model, _probabilities, name)
 

@@ -1,10 +1,14 @@
+import hashlib
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from shelfledger.llm import quality, queries, toxicity
+from shelfledger.llm import arrays, quality, queries, toxicity
 from shelfledger.llm.training import labelled_sample
 from tests.llm.support import frame, prose, ragged
 
@@ -41,6 +45,87 @@ def test_toxicity_learns_words_stems_and_skip_grams(spark):
     assert len(model["weights"]) < 200
 
 
+def plain_features(text, first=0, end=None):
+    """The words, stems and pairs that begin in a range of words, spelled out rather than hashed."""
+    words, found = re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower()), Counter()
+    for place, word in list(enumerate(words))[max(first, 0) : end]:
+        found.update([word, *(("stem", word[:size]) for size in (4, 5, 6, 7) if len(word) >= size)])
+        found.update((word, gap, other) for gap, other in enumerate(words[place + 1 : place + 4]))
+    return {(feature, repeat) for feature, count in found.items() for repeat in range(min(count, 3))}
+
+
+def plain_ftrl(examples, learner):
+    """Each feature's contribution to the margin, by one scalar update at a time."""
+    holders, toxic = (Counter(f for own, label in examples if label >= least for f in own) for least in (0, 1))
+    overall, values = (sum(label for _, label in examples) + 1) / (len(examples) + 2), {"bias": 1}
+    for feature in (feature for feature in toxic if toxic[feature] > 1):
+        lift = max((toxic[feature] + 3 * overall) / (holders[feature] + 3) - overall, 0) / (1 - overall)
+        values[feature] = (2 * lift) ** 2 * (0.3 if isinstance(feature[0], tuple) and len(feature[0]) == 3 else 1)
+    pull, squares = Counter(), Counter()
+
+    def weight(feature):
+        excess = math.copysign(max(abs(pull[feature]) - learner.l1, 0), pull[feature])
+        return -excess / ((learner.beta + squares[feature] ** 0.5) / learner.alpha + learner.l2)
+
+    for own, label in examples * learner.epochs:
+        weights = {feature: weight(feature) for feature in values.keys() & {"bias", *own}}
+        error = 1 / (1 + math.exp(-sum(weights[feature] * values[feature] for feature in weights))) - label
+        for feature, before in ((feature, squares[feature]) for feature in weights):
+            squares[feature] += (gradient := error * values[feature]) ** 2
+            pull[feature] += gradient - (squares[feature] ** 0.5 - before**0.5) / learner.alpha * weights[feature]
+    return {feature: weight(feature) * value for feature, value in values.items()}
+
+
+def test_toxicity_scores_equal_a_plain_learner_without_hashing(spark):
+    # The insult is made up for the test.
+    texts = [f"{sentence(seed, 12)} {'Blorg, you blorgish blorg' * (seed % 2)}" for seed in range(80)]
+    learner, labels = toxicity.Ftrl(l1=0.05, min_updates=0), frame(spark, [(n, n % 2) for n in range(80)], LABELS)
+    model = toxicity.fit_toxicity(frame(spark, list(enumerate(texts))), labels, learner=learner)
+    order = sorted(range(80), key=lambda n: hashlib.sha256(texts[n].encode()).digest())
+    weights = plain_ftrl([(plain_features(texts[n]), n % 2) for n in order], learner)
+
+    unseen, expected = ["", "you blorging", sentence(90, 30), f"{sentence(91, 300)} blorg {sentence(92, 300)}"], []
+    for text in unseen:
+        passages = [plain_features(text, first, first + 256) for first in range(-128, len(text.split()) + 1, 128)]
+        margin = weights["bias"] + max(sum(weights.get(feature, 0) for feature in passage) for passage in passages)
+        expected.append(1 / (1 + math.exp(-margin)))
+    assert scores(spark, toxicity.score_toxicity, model, unseen) == pytest.approx(expected)
+
+
+def plain_terms(text):
+    """Counts of a text's hashed words and of its word forms. Only the hash function is the library's."""
+    words, counts = text.encode().split(), np.zeros(2048)
+    np.add.at(counts, arrays.scaled(arrays.word_hashes(ragged(words), arrays.NOT_SPACE).values, 1024), 1)
+    traits = [b"[a-z]", b"^[A-Z]", b".[A-Z]", b"[0-9]", b"[.,;:'-]", rb"[^A-Za-z0-9.,;:'\x80-\xff-]"]
+    for before, word in zip([b"", *words], words):
+        form = sum(1 << bit for bit, trait in enumerate(traits) if re.search(trait, word))
+        counts[1024 + form + 64 * (before.lower() == word.lower()) + 128 * min(len(word) // 4, 7)] += 1
+    return counts
+
+
+def test_quality_scores_equal_a_vote_after_a_full_decomposition(spark):
+    def text(seed):
+        draw, spoil = random.Random(seed), [str, str.title, str.upper, "{0} {0}".format, "{}7!".format, "{}.".format]
+        return " ".join(draw.choice(spoil)(word) for word in sentence(seed).split())
+
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    known, unseen, labels = [*map(text, range(24))], [*map(text, range(30, 50))], np.arange(24) % 2
+    idf = 1 + np.log(25 / (1 + np.count_nonzero([*map(plain_terms, known)], axis=0)))
+
+    def weighted(text):
+        words, forms = np.split(np.sqrt(plain_terms(text)) * idf, 2)
+        return np.append(0.3 * unit(words), unit(forms))
+
+    axes = np.linalg.svd([*map(weighted, known)], full_matrices=False).Vh[:12]
+    cosines = np.array([[unit(axes @ weighted(one)) @ unit(axes @ weighted(two)) for two in known] for one in unseen])
+    expected = [np.average(labels, weights=row**16 * (row >= np.sort(row)[-15])) for row in cosines]
+    marked = frame(spark, list(enumerate(labels.tolist())), LABELS)
+    model = quality.fit_quality(frame(spark, list(enumerate(known))), marked, dimensions=12)
+    assert scores(spark, quality.score_quality, model, unseen) == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_l1_penalty_leaves_useless_weights_at_zero():
     draw = np.random.default_rng(0)
     examples = [np.append(draw.choice(np.arange(2, 500), 5, replace=False), step % 2) for step in range(1000)]
