@@ -42,6 +42,7 @@ class KeyedTable:
             layout = json.loads(self._files.read_text(self._editions.begin(self.edition).path(_LAYOUT_FILE)))
             # For each bucket, the edition that has its files, or None if it is empty.
             self.key, self.schema, self._homes = layout["key"], StructType.fromJson(layout["schema"]), layout["homes"]
+            self._labels = layout["labels"]
 
     @property
     def exists(self) -> bool:
@@ -52,7 +53,7 @@ class KeyedTable:
         if self.exists:
             raise FileExistsError(self._editions.folder)
         rows = materialize(rows)
-        self.key, self.schema = list(key), rows.schema
+        self.key, self.schema, self._labels = list(key), rows.schema, {}
         self._homes = [None] * max(FEWEST_BUCKETS, math.ceil(rows.count() / bucket_rows))
         self._refuse_bad_keys(rows.withColumn("_allowed", F.lit(True)))
         self._publish(self._editions.begin(0), rows, range(len(self._homes)))
@@ -75,6 +76,7 @@ class KeyedTable:
         touching: DataFrame,
         edit: Callable[[DataFrame], DataFrame],
         compared: Sequence[str] | None = None,
+        label: str | None = None,
         **outputs: Output,
     ) -> DataFrame:
         """Replace the rows under the hash keys in `touching` by what `edit` makes of them; return the `changes`.
@@ -82,7 +84,12 @@ class KeyedTable:
         `edit` is any operator from a table to its next state, such as `put` or `apply_changes`. A row counts as
         unchanged, and stays as stored, if it is equal in the `compared` columns. Further `outputs` are published with
         the edition. If another writer has published one since this table was opened, the update fails as a whole.
+
+        An edit that must not happen twice, such as adding quantities, takes a `label`. If some edition has that label
+        already, nothing is done, and its changes are returned.
         """
+        if label in self._labels:
+            return self.changes(self._labels[label])
         edition, touching = self._editions.begin(self.edition + 1), materialize(touching.select(self.key[0]).distinct())
         before = materialize(self.read(touching))
         after = materialize(edit(before).select([F.col(field.name).cast(field.dataType) for field in self.schema]))
@@ -91,7 +98,7 @@ class KeyedTable:
         buckets = self._buckets_of(changes)
         kept = self._stored(buckets).join(changes, self.key, "left_anti")
         written = changes.where("new is not null").select(*self.key, "new.*")
-        self._publish(edition, kept.unionByName(written), buckets, **outputs)
+        self._publish(edition, kept.unionByName(written), buckets, label, **outputs)
         release(touching, before, after)
         return self.changes(self.edition)
 
@@ -126,12 +133,15 @@ class KeyedTable:
         if bad := rows.groupBy(*self.key, "_allowed").count().where(faults).select(self.key).first():
             raise ValueError(f"the key {bad.asDict()} is null, repeated, or not among those to be touched")
 
-    def _publish(self, edition: Increment, rows: DataFrame, buckets: Iterable[int], **outputs: Output) -> None:
+    def _publish(
+        self, edition: Increment, rows: DataFrame, buckets: Iterable[int], label: str | None = None, **outputs: Output
+    ) -> None:
         edition.write(rows=Partitioned(rows.withColumn(_BUCKET, self._bucket()), _BUCKET, self.key), **outputs)
         filled, homes = set(self._files.children(edition.draft("rows"))), list(self._homes)
         for bucket in buckets:
             homes[bucket] = edition.number if f"{_BUCKET}={bucket}" in filled else None
-        layout = {"key": self.key, "schema": self.schema.jsonValue(), "homes": homes}
+        labels = self._labels if label is None else {**self._labels, label: edition.number}
+        layout = {"key": self.key, "schema": self.schema.jsonValue(), "homes": homes, "labels": labels}
         self._files.write_text(edition.draft(_LAYOUT_FILE), json.dumps(layout))
         edition.publish()
-        self.edition, self._homes = edition.number, homes
+        self.edition, self._homes, self._labels = edition.number, homes, labels

@@ -8,15 +8,27 @@ from pyspark.sql import functions as F
 
 from shelfledger import Locations
 from shelfledger.functions.columns import differs
-from shelfledger.jobs import keyed_tables, orders
+from shelfledger.jobs import keyed_tables, orders, stock
 from shelfledger.operators.changes import apply_changes, diff, put
 from shelfledger.operators.hash_tree import HashTree
-from shelfledger.plans import invoices, stock
+from shelfledger.plans import invoices
 from shelfledger.session import configure
 from shelfledger.sources.bucketing import open_stored
 from shelfledger.sources.editions import KeyedTable
 from shelfledger.sources.inputs import Inputs
-from tests.support import assert_matches_sql, crash_at_publishing, frame, item, json_output, line, output, rows, shelf
+from tests.support import (
+    assert_matches_sql,
+    crash_at_publishing,
+    file_lines,
+    frame,
+    item,
+    json_output,
+    line,
+    output,
+    rows,
+    shelf,
+    voucher,
+)
 
 LAYOUT, KEY = "name string, part int, value int", ["name", "part"]
 
@@ -69,13 +81,21 @@ def test_bad_keys_and_a_second_writer_are_refused(spark, stored, tmp_path):
     assert rows(KeyedTable(spark, tmp_path / "table").fetch("k1"), "value") == [(1,), (9,)]
 
 
-def test_a_ledger_can_be_posted_to_just_its_bins(spark, tables, tmp_path):
-    bins = Inputs(spark, tables(bins=[shelf(code, 10) for code in "abcdefgh"])).table("bins")
-    table = KeyedTable(spark, tmp_path / "bins").create(bins, ["item_code", "warehouse"])
-    moved = frame(spark, [("v", "c", 4)], "voucher_doc string, item_code string, qty int")
-    ledger = stock.ledger(stock.with_legs(moved, {"sk_in_shelf": "-"}, "PICK-A", "Transfer"))
-    changes = table.update(ledger, lambda held: stock.next_bins(stock.with_deltas(held, ledger)))
-    assert rows(changes, "item_code", "old.sk_in_shelf", "new.sk_in_shelf") == [("c", 10, 6)]
+def test_each_ledger_is_added_to_its_stored_bins_exactly_once(spark, tables, tmp_path):
+    files = file_lines("movements", voucher("v", ["-sk_in_shelf", "+sk_picked"], [("c", 4), ("lost", 1)]))
+    files += file_lines("putaway_lines", "h", "r1,c,1")
+    data = tables(bins=[shelf(code, 10) for code in "abcdefgh"], input_files=files)
+    for after in (False, True):
+        with crash_at_publishing("00000001", after):
+            stock.post_ledger_to_stored_bins(spark, data, tmp_path)
+    changed = stock.post_ledger_to_stored_bins(spark, data, tmp_path).drop("doc_name", "warehouse")
+    assert rows(changed) == [("c", "sk_in_shelf", 10, 6), ("c", "sk_picked", None, 4)]
+    assert output(spark, tmp_path / "bins/00000001/quarantine", "item_code", "reason") == [("lost", "no_bin")] * 2
+
+    stock.post_putaways(spark, data, tmp_path, receipts=["r1"])
+    stock.post_ledger_to_stored_bins(spark, Locations(), tmp_path, ledger=tmp_path / "post_putaways/ledger")
+    assert rows(KeyedTable(spark, tmp_path / "bins").read(), "count(*)", "sum(sk_in_shelf)") == [(8, 77)]
+    assert len([*tmp_path.glob("bins/0000000[12]/rows/*=*")]) == 2
 
 
 def test_refreshing_orders_logs_each_net_change_once(spark, tables, tmp_path):
