@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from shelfledger.functions.columns import evaluated_once
 from shelfledger.functions.text import json_object
-from shelfledger.operators.joins import listed, unlisted
+from shelfledger.operators.joins import listed, lookup, unlisted
 from shelfledger.operators.nesting import ordered_list
 from shelfledger.operators.sequencing import preceding
 from shelfledger.session import materialize, release
@@ -145,15 +145,15 @@ def _placed(blocks: DataFrame) -> DataFrame:
 def _joined(fragments: DataFrame) -> DataFrame:
     """Whole parts. A fragment learns from the blocks before its own which part and container it continues."""
     block = [*DOCUMENT, "offset"]
-    latest = fragments.groupBy(*block).agg(F.max("start").alias("start"), F.max("container").alias("container"))
+    last_cut = ("max(start) as start", "max_by(depth, start) as depth", "max(container) as container")
+    latest = materialize(fragments.groupBy(*block).agg(*map(F.expr, last_cut)))
     carried = preceding(latest, DOCUMENT, "offset", open_part=(F.max, "start"), open_container=(F.max, "container"))
-    located = fragments.join(carried.drop("start", "container"), block).withColumns(
-        {
-            "start": F.expr("coalesce(start, open_part, -1)"),
-            "container": F.coalesce("container", "open_container"),
-            "text": F.col("text").cast("string"),
-        }
-    )
+    # A document that never closes is invalid whatever it holds. After one lost bracket, one part would hold the rest.
+    endings = latest.groupBy(*DOCUMENT).agg(F.expr("max_by(depth, start) = 0 as closes"))
+    located = fragments.join(lookup(carried.drop("start", "depth", "container"), endings, DOCUMENT), block)
+    located = located.withColumns(
+        {"start": F.expr("coalesce(start, open_part, -1)"), "container": F.coalesce("container", "open_container")}
+    ).withColumn("text", F.expr("if(closes, string(text), '')"))
     whole = "lead is not null and trail is not null"
     stitched = located.where(f"not ({whole})").groupBy(*DOCUMENT, "start").agg(
         F.expr("coalesce(max(depth), 0) as depth"),

@@ -153,7 +153,9 @@ def test_a_broken_document_does_not_take_the_next_ones_in_its_file_along(splitti
 
 
 def test_one_large_document_is_read_by_many_tasks_and_no_row_holds_it(spark, tmp_path, monkeypatch):
-    folder = write_files(tmp_path, {"a.json": json.dumps({"data": [{"n": n, "s": "x" * 80} for n in range(60_000)]})})
+    text = json.dumps({"data": [{"n": n, "s": "x" * 80} for n in range(60_000)]})
+    # The copy loses a bracket on purpose, so that all the rest seems to lie inside its first element.
+    folder = write_files(tmp_path, {"a.json": text, "b.json": text.replace("}", "", 1)})
     session, stored, materialize = configure(spark.newSession()), [], documents.materialize
 
     def measured(df):
@@ -163,7 +165,8 @@ def test_one_large_document_is_read_by_many_tasks_and_no_row_holds_it(spark, tmp
 
     monkeypatch.setattr(documents, "materialize", measured)
     session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
-    elements = documents.array_elements(documents.scan_pieces(session, folder), "data", several=False).elements
+    verdicts, elements = documents.array_elements(documents.scan_pieces(session, folder), "data", several=False)
+    assert [valid for _, valid in rows(verdicts, "file_path", "valid")] == [True, False]
     assert [json.loads(text)["n"] for _, text in rows(elements, "place", "element")] == list(range(60_000))
     assert stored[0][0] >= 6 and max(widest for _, widest in stored) < 2 * documents.BLOCK_BYTES
 
