@@ -156,8 +156,8 @@ def store_bucketed_invoices(
 ) -> DataFrame:
     """Store invoices and their lines in matching buckets by invoice; return each one's summary, made without a shuffle.
 
-    Publishes `invoices` and `invoice_lines`, and beside each an overflow for invoices of more than `bucket_rows`
-    rows. `sources.bucketing.open_stored` declares them to the catalog of any session, for lookups and joins by key.
+    Publishes `invoices` and `invoice_lines` in buckets of about `bucket_rows` rows, and beside each an overflow for
+    invoices that would fill one. `sources.bucketing.open_stored` declares them to the catalog of any session.
     """
     inputs = Inputs(spark, data)
     run = Run(spark, out, "store_bucketed_invoices", inputs=inputs, bucket_rows=bucket_rows)

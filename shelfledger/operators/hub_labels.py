@@ -35,7 +35,7 @@ def hub_labels(edges: DataFrame, places: DataFrame, block_edges: int = BLOCK_EDG
     passes, graph = [], _cheapest(edges)
     while True:
         # A task's work is large for the size of its input, so the blocks must not be combined by size.
-        blocks = _in_blocks(graph, places, block_edges).repartition(shuffle_partitions(edges.sparkSession), "block")
+        blocks = _in_blocks(graph, places, block_edges).repartitionById(shuffle_partitions(edges.sparkSession), "block")
         passes.append(materialize(blocks.groupBy("block").applyInArrow(kernels.label_block, _ENTRIES)))
         release(graph)
         shortcuts = passes[-1].where("side = 'shortcut'")
@@ -85,7 +85,7 @@ def _in_blocks(graph: DataFrame, places: DataFrame, block_edges: int) -> DataFra
     placed = graph.selectExpr(
         *ENDS,
         "cost",
-        "least(source_rank, destination_rank).block as block",
+        "int(least(source_rank, destination_rank).block) as block",
         f"if(source_rank.block = destination_rank.block, null, {higher}) as held",
     )
     held = materialize(placed.where("held is not null").select("held").distinct())

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import as_list, first_label
-from shelfledger.operators.joins import Keys, listed, lookup, unlisted
+from shelfledger.operators.joins import Keys, lookup, unlisted
 from shelfledger.operators.nesting import ordered_list
 from shelfledger.operators.sequencing import batch_of, numbered_within, preceding
 from shelfledger.operators.unions import stacked
-from shelfledger.session import materialize
+from shelfledger.session import materialize, release
 
 # A document with more lines than this is spread over tasks. The pages are the same either way.
 TASK_LINES = 100_000
@@ -35,16 +35,18 @@ def paginate(
     `on` is unique among the parents and `order` among a parent's children. A child's `text` is not null and has no
     line feed; one is added. A parent without children has one empty page, and children without a parent are left out.
     """
-    on, line = as_list(on), F.concat(text, F.lit("\n"))
-    slot = batch_of("coalesce(_offset, 0)", page_bytes)
-    lines = listed(children, parents, on).select(*on, F.struct(*as_list(order)).alias("_order"), line.alias("_text"))
-    lines = lines.withColumn("_bytes", F.octet_length("_text"))
-    long = materialize(children.groupBy(*on).count().where(F.col("count") > task_lines))
+    on, slot = as_list(on), batch_of("coalesce(_offset, 0)", page_bytes)
+
+    def lines_of(keys: DataFrame) -> DataFrame:
+        columns = [F.struct(*as_list(order)).alias("_order"), F.concat(text, F.lit("\n")).alias("_text")]
+        return children.join(keys, on, "left_semi").select(*on, *columns).withColumn("_bytes", F.octet_length("_text"))
+
+    long = materialize(children.groupBy(*on).count().where(F.col("count") > task_lines).join(parents, on, "left_semi"))
     if long.isEmpty():
-        pages = _paged_in_place(lines, on, slot)
+        pages = _paged_in_place(lines_of(parents), on, slot)
     else:
-        pages = _paged_in_place(unlisted(lines, long, on), on, slot)
-        pages = pages.unionByName(_paged_in_slices(listed(lines, long, on), on, slot))
+        pages = _paged_in_place(lines_of(parents.join(long, on, "left_anti")), on, slot)
+        pages = pages.unionByName(_paged_in_slices(lines_of(long), on, slot))
     blank = unlisted(parents, children, on).selectExpr(*on, "1L as page_no", "1L as page_count", "0 as line_count")
     sizes = ["int(line_count) as line_count", "bigint(octet_length(body)) as body_bytes"]
     return stacked(pages, blank.withColumn("body", F.lit(""))).selectExpr(*on, "page_no", "page_count", *sizes, "body")
@@ -100,7 +102,10 @@ def _paged_in_place(lines: DataFrame, on: list[str], slot: Column) -> DataFrame:
 
 def _paged_in_slices(lines: DataFrame, on: list[str], slot: Column) -> DataFrame:
     """No step gathers a document. Pages are numbered afresh, because a line longer than a page skips slots."""
+    # Stored first, because sorting samples its input, which would write every line's text twice.
+    lines = materialize(lines)
     placed = preceding(lines, on, "_order", _offset=(F.sum, "_bytes")).withColumn("_slot", slot)
+    release(lines)
     slots = materialize(placed.select(*on, "_slot").distinct())
     numbers = numbered_within(slots, on, "_slot").selectExpr(*slots.columns, "position + 1 as page_no")
     counted = lookup(numbers, slots.groupBy(*on).agg(F.count("*").alias("page_count")), on)

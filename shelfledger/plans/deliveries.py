@@ -106,7 +106,7 @@ def fix_coverage(notes: DataFrame, invoices: DataFrame, price_list: DataFrame, c
         F.expr("count_if(fault is null and price_changed) as wrong_lines"), F.expr("count(fault) as unpriced_lines")
     )
     sales = invoices.where("is_return = 0").selectExpr("delivery_challan as doc_name")
-    billed = sales.join(notes, "doc_name", "left_semi").groupBy("doc_name").agg(F.expr("count(*) as invoice_count"))
+    billed = sales.groupBy("doc_name").agg(F.expr("count(*) as invoice_count"))
     counts = ["wrong_lines", "unpriced_lines", "invoice_count"]
     counted = notes.join(lines, "doc_name", "left").join(billed, "doc_name", "left").fillna(0, counts)
 

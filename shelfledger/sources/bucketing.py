@@ -1,7 +1,7 @@
 """Tables laid out by key in a way that Spark knows of, through the session's catalog.
 
 Spark then reads one bucket to look up a hash key, and joins or groups tables with equally many buckets without a
-shuffle. But it gives each bucket to one task. Hash keys with more rows than a bucket should hold are therefore kept
+shuffle. But it gives each bucket to one task. Hash keys with more rows than the average bucket are therefore kept
 apart, in an ordinary *overflow* table whose joins Spark can split.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import listed, unlisted
 from shelfledger.operators.unions import stacked
-from shelfledger.session import materialize
+from shelfledger.session import materialize, release
 from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.outputs import Run
 
@@ -63,16 +63,18 @@ def store_together(run: Run, bucket_rows: int, **tables: tuple[DataFrame, Sequen
     spark = run.spark
     keys = [rows.select(F.col(key[0]).alias("hash_key")) for rows, key in tables.values()]
     sizes = materialize(stacked(*keys).groupBy("hash_key").count())
-    crowded = materialize(sizes.where(F.col("count") > bucket_rows))
-    spread = sizes.where(F.col("count") <= bucket_rows).agg(F.sum("count")).first()[0] or 0
+    total = sizes.agg(F.sum("count")).first()[0] or 0
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = min(most, max(FEWEST_BUCKETS, math.ceil(spread / bucket_rows)))
+    buckets = min(most, max(FEWEST_BUCKETS, math.ceil(total / bucket_rows)))
+    # There are fewer such keys than buckets, so Spark finds them small enough to broadcast.
+    crowded = materialize(sizes.where(F.col("count") > total / buckets))
     outputs = {}
     for name, (rows, key) in tables.items():
         hot = crowded.withColumnRenamed("hash_key", key[0])
         outputs[name] = Bucketed(unlisted(rows.where(F.isnotnull(key[0])), hot, key[0]), key, buckets)
         outputs[f"{name}_overflow"] = listed(rows, hot, key[0]).unionByName(rows.where(F.isnull(key[0])))
     run.write(**outputs)
+    release(sizes, crowded)
     FileSystem(spark).write_text(run.draft(_BUCKETS_FILE), str(buckets))
 
 
