@@ -15,7 +15,7 @@ from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.joins import flag_listed, listed
 from shelfledger.operators.rejects import Split, split_rejects
 from shelfledger.schemas import QTY, QTY_TOTAL, SHELF
-from shelfledger.sources.keyvalue import KEY, as_items, put_items, update_items, with_attributes
+from shelfledger.sources.keyvalue import KEY, put_items, update_items, with_attributes, with_attrs
 
 # The order type of automatic replenishment, and how the location level of a store's rule begins.
 REPLENISHMENT = "ARS"
@@ -34,8 +34,8 @@ _STORED_AS = {
 }
 
 
-def order_rows(items: DataFrame) -> DataFrame:
-    return items.select(*_STORED_AS.values()).toDF(*_STORED_AS)
+def order_rows(items: DataFrame, *further: str) -> DataFrame:
+    return items.select(*_STORED_AS.values(), *further).toDF(*_STORED_AS, *further)
 
 
 def replenishment_lines(records: DataFrame) -> Split:
@@ -76,14 +76,13 @@ def without_replenishment(stored: DataFrame, orders: DataFrame) -> DataFrame:
 
 def keyed_items(snapshot: DataFrame) -> DataFrame:
     """The last exported item of each key, with its typed attributes beside the whole `attrs`."""
-    latest = with_attributes(keep_last(snapshot.select(*KEY, "seq", "attrs"), KEY), "order_items")
-    return latest.select(*_STORED_AS.values(), "attrs").toDF(*_STORED_AS, "attrs")
+    return order_rows(with_attributes(keep_last(snapshot.select(*KEY, "seq", "attrs"), KEY), "order_items"), "attrs")
 
 
 def refreshed(items: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """`keyed_items` once the listed stores' orders have lost their replenishment items, and the lines are put."""
     purged = listed(items.where(f"stock_order_type = '{REPLENISHMENT}'"), orders, ["store", "order_id"])
-    loaded = keyed_items(as_items(lines.withColumnsRenamed(_STORED_AS), "order_items"))
+    loaded = order_rows(with_attrs(lines.withColumnsRenamed(_STORED_AS), "order_items"), "attrs")
     return put(items.join(purged, ITEM_KEY, "left_anti"), loaded, ITEM_KEY)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from shelfledger.functions.columns import evaluated_once, nonblank
 from shelfledger.functions.text import csv_cells, json_elements, json_object, json_value
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.rejects import Split, split_rejects
-from shelfledger.operators.sequencing import numbered
+from shelfledger.operators.sequencing import numbered, preceding
 from shelfledger.session import materialize
 from shelfledger.sources.documents import DOCUMENT, array_elements, scan_pieces
 from shelfledger.sources.quoting import whole_records
@@ -44,11 +44,14 @@ def scan_lines(spark: SparkSession, paths: str | list[str], only: Column | str =
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Scanned lines with their `seq` and `line_no`, files in name order."""
-    lines = numbered(scanned, ["file_path", "file_block_start", "arrival"], "seq")
-    starts = lines.groupBy("file_path").agg(F.min("seq").alias("first_seq"))
-    return lookup(lines, starts, "file_path").selectExpr(
-        "seq + 1 as seq", "file_path", "cast(seq - first_seq + 1 as int) as line_no", "line_text"
+    """Scanned lines with their `seq` and `line_no`, files in name order. Only the sizes of the splits are sorted."""
+    lines, split = materialize(scanned), ["file_path", "file_block_start"]
+    sizes = lines.groupBy(*split).agg(F.expr("min(arrival) as first"), F.expr("count(*) as size"))
+    placed = preceding(sizes, [], split, before=(F.sum, "size")).fillna({"before": 0})
+    starts = placed.withColumn("before_file", F.min("before").over(Window.partitionBy("file_path")))
+    seq = "before + arrival - first + 1"
+    return lines.join(materialize(starts), split).selectExpr(
+        f"{seq} as seq", "file_path", f"int({seq} - before_file) as line_no", "line_text"
     )
 
 
@@ -61,7 +64,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> Split:
 
     A line whose quoted cell never closes properly is set aside, and reading goes on with the next.
     """
-    records = without_carriage_return(whole_records(materialize(number_lines(scan_lines(spark, path)))))
+    records = without_carriage_return(whole_records(number_lines(scan_lines(spark, path))))
     return Split(*[side.drop("broken") for side in split_rejects(records, {BROKEN_QUOTING: "broken"})])
 
 

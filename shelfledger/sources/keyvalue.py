@@ -57,10 +57,14 @@ def update_items(stored: DataFrame, updates: DataFrame, table: str, *, inside: b
     )
 
 
+def with_attrs(rows: DataFrame, table: str) -> DataFrame:
+    """Rows with a column per attribute, and the same as tagged text in `attrs`: the inverse of `with_attributes`."""
+    return rows.withColumn("attrs", F.to_json(_tagged_columns(rows, table)))
+
+
 def as_items(rows: DataFrame, table: str) -> DataFrame:
     """Rows with a key, a `seq` and a column per attribute, in the layout of a snapshot."""
-    tagged = F.to_json(_tagged_columns(rows, table))
-    labelled = _keyed(rows).withColumns({"env": F.lit(LIVE), "table_name": F.lit(table), "attrs": tagged})
+    labelled = _keyed(with_attrs(rows, table)).withColumns({"env": F.lit(LIVE), "table_name": F.lit(table)})
     return labelled.select(SNAPSHOT_COLUMNS)
 
 

@@ -1,7 +1,8 @@
 """Filling `input_files` from an inbox of real files.
 
 Each line of a file is a record, except that a `.csv` record goes on while a quoted cell does, and that the records
-of a `.json` file are the elements of its array `data`. Empty lines between records are none.
+of a `.json` file are the elements of its array `data`. Empty lines between records are none. Any file may be
+compressed, with `.gz` or `.bz2` after its name.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ FILES = Table(
 RECORD_ARRAY = "data"
 
 _CSV_FILE = r"\.csv(\.gz|\.bz2)?\z"
+_JSON_FILE = r"\.json(\.gz|\.bz2)?\z"
 
 
 def land_files(spark: SparkSession, inbox: str | os.PathLike, out: str | os.PathLike) -> str:
@@ -55,7 +57,7 @@ def land(spark: SparkSession, inbox: str | os.PathLike, out: Out) -> Increments:
     records = increment.save(RECORDS.name, _in_order(entries.where("is_record"), last_seq))
 
     document = F.concat(F.lit(f'{{"{RECORD_ARRAY}":['), "record_text", F.lit("]}"))
-    line_text = F.when(F.col("file_path").endswith(".json"), document).otherwise(F.col("record_text"))
+    line_text = F.when(F.col("file_path").rlike(_JSON_FILE), document).otherwise(F.col("record_text"))
     lines = records.where("reason is null").withColumn("line_text", line_text)
     increment.publish(
         input_files=lines.select("seq", "file_kind", "file_path", "line_no", "line_text"),
@@ -66,8 +68,8 @@ def land(spark: SparkSession, inbox: str | os.PathLike, out: Out) -> Increments:
 
 
 def _lines(spark: SparkSession, inbox: str, landed: DataFrame) -> DataFrame:
-    scanned = scan_lines(spark, inbox, ~F.col("_metadata.file_name").endswith(".json"))
-    lines = materialize(number_lines(unlisted(scanned, landed, "file_path")))
+    scanned = scan_lines(spark, inbox, ~F.col("_metadata.file_name").rlike(_JSON_FILE))
+    lines = number_lines(unlisted(scanned, landed, "file_path"))
     is_csv = F.col("file_path").rlike(_CSV_FILE)
     return without_carriage_return(stacked(whole_records(lines.where(is_csv)), lines.where(~is_csv))).selectExpr(
         "file_path",
@@ -81,7 +83,7 @@ def _lines(spark: SparkSession, inbox: str, landed: DataFrame) -> DataFrame:
 
 def _elements(spark: SparkSession, inbox: str, landed: DataFrame) -> DataFrame:
     """Every document's elements, and a row for the document itself, which is a record only if it is broken."""
-    pieces = scan_pieces(spark, inbox, pathGlobFilter="*.json")
+    pieces = scan_pieces(spark, inbox, pathGlobFilter="*.{json,json.gz,json.bz2}")
     verdicts, elements = array_elements(pieces, RECORD_ARRAY, several=False, skip=landed)
     reason = "case when not valid then 'unreadable' when not has_array then 'no_records' end as reason"
     compact = elements.select("file_path", "place", compact_json("element").alias("record_text"))

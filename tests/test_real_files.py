@@ -1,6 +1,7 @@
 """Control files whose records span lines, and documents of any size."""
 
 import csv
+import gzip
 import json
 import re
 from random import Random
@@ -184,12 +185,12 @@ def test_an_inbox_is_landed_once_for_other_jobs_to_read(spark, tmp_path):
     with crash_at_publishing("00000000"):
         uploads.land_inbox_files(spark, tmp_path, tmp_path)
     uploads.land_inbox_files(spark, tmp_path, tmp_path)
-    write_files(tmp_path / "inbox", {"new_products/0.json": "{}"})
+    (tmp_path / "inbox/new_products/0.json.gz").write_bytes(gzip.compress(b"{}"))
     landed = uploads.land_inbox_files(spark, Locations(), tmp_path, inbox=inbox)
 
     name = "substring_index(file_path, '/', -1)"
     assert rows(landed, name, "record_no", "record_text", "broken") == [
-        ("0.json", 1, None, True),
+        ("0.json.gz", 1, None, True),
         ("a.csv", 1, "name", False),
         ("a.csv", 2, '"two\nlines"', False),
         ("a.csv", 3, '"5 inch', True),
@@ -201,10 +202,10 @@ def test_an_inbox_is_landed_once_for_other_jobs_to_read(spark, tmp_path):
         ("b.json", 1, None, True),
     ]
     out = tmp_path / "land_files/0*"
-    reasons = [("0.json", 1, "no_records"), ("a.csv", 5, "broken_quoting"), ("b.json", 1, "unreadable")]
+    reasons = [("0.json.gz", 1, "no_records"), ("a.csv", 5, "broken_quoting"), ("b.json", 1, "unreadable")]
     assert output(spark, out / "quarantine", name, "line_no", "reason") == reasons
     assert output(spark, out / "files", name, "records_read", "records_landed", "records_quarantined") == [
-        *(("0.json", 1, 0, 1), ("a.csv", 4, 3, 1), ("a.json", 2, 2, 0)),
+        *(("0.json.gz", 1, 0, 1), ("a.csv", 4, 3, 1), ("a.json", 2, 2, 0)),
         *(("a.log", 2, 2, 0), ("b.json", 1, 0, 1), ("c.json", 0, 0, 0)),
     ]
     loaded = catalog_loads.first_load_products(spark, Locations(input_files=out / "input_files"))
