@@ -22,15 +22,16 @@ BLOCK_EDGES = 25_000
 
 ENDS = ["source", "destination"]
 
-_ENTRIES = "side string, node string, hub string, cost bigint, held boolean"
+_LABELS = "side string, node string, hub string, cost bigint"
+_ENTRIES = f"block bigint, {_LABELS}, held boolean"
 
 
 def hub_labels(edges: DataFrame, places: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Every `node` with its `cost` to each `hub` on the `side` 'out', and from each on the side 'in'.
 
-    `edges` has the names `source` and `destination`, and a whole `cost` that is not negative. `places` only affects
-    speed and label sizes: it has at most one row per `node`, with an `area` to keep together, and a `locality` whose
-    order keeps the nodes of a large area near their neighbours.
+    `edges` has the names `source` and `destination`, and a whole `cost` that is not negative; a route's must fit in
+    63 bits. `places` only affects speed and label sizes: it has at most one row per `node`, with an `area` to keep
+    together, and a `locality` whose order keeps the nodes of a large area near their neighbours.
     """
     passes, graph = [], _cheapest(edges)
     while True:
@@ -43,15 +44,15 @@ def hub_labels(edges: DataFrame, places: DataFrame, block_edges: int = BLOCK_EDG
             break
         graph = _cheapest(shortcuts.selectExpr("hub as source", "node as destination", "cost"))
 
-    labels = passes.pop()
+    stored = passes.pop()
+    labels = stored.drop("block", "held")
     for entries in reversed(passes):
         own = entries.where("side != 'shortcut'")
-        onward = labels.selectExpr("side", "node as hub", "hub as further", "cost as rest")
-        inherited = own.where("held").join(onward, ["side", "hub"]).groupBy("side", "node", F.expr("further as hub"))
-        inherited = inherited.agg(F.expr("min(cost + rest) as cost"), F.lit(False).alias("held"))
-        above, labels = labels, materialize(labels.unionByName(own.where("not held")).unionByName(inherited))
-        release(above, entries)
-    return labels.drop("held")
+        rows = labels.union(own.where("not held").select(labels.columns)).union(_inherited(own.where("held"), labels))
+        labels = materialize(rows)
+        release(stored, entries)
+        stored = labels
+    return labels
 
 
 def least_costs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -74,6 +75,15 @@ def _cheapest(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy(*ENDS).agg(F.min("cost").alias("cost")))
 
 
+def _inherited(access: DataFrame, labels: DataFrame) -> DataFrame:
+    """A held node's label is sent once to each block that it borders on, rather than to every node in it."""
+    wanted = access.select("block", "side", "hub").distinct().toDF("border", "way", "via")
+    onward = wanted.join(labels.toDF("way", "via", "further", "rest"), ["way", "via"])
+    tasks, sides = shuffle_partitions(access.sparkSession), [(access, "block", "side"), (onward, "border", "way")]
+    ours, theirs = (rows.repartition(tasks, *key).groupBy(*key) for rows, *key in sides)
+    return ours.cogroup(theirs).applyInArrow(kernels.inherit_labels, _LABELS)
+
+
 def _in_blocks(graph: DataFrame, places: DataFrame, block_edges: int) -> DataFrame:
     """Each edge with its `block` and whether either end is held. A node that is not has all its edges in one block."""
     if graph.count() <= block_edges:

@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import compress, groupby, product
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,11 @@ Batches = Iterable[pa.RecordBatch]
 
 KMEANS_ATTEMPTS = 3
 
+# Where routes take this many edges, a node's degree says little about how many of them pass it.
+DEEP_TREE = 4
+
+_NO_ROUTE = np.iinfo(np.int64).max
+
 # Distances below this are the rounding error of a mean.
 ROUNDING = 1e-9
 
@@ -97,7 +103,7 @@ def label_block(edges: pa.Table) -> pa.Table:
     """Label the nodes of a block that are not held, and replace its edges by shortcuts between those that are.
 
     A node first lists the held nodes that it reaches, or is reached from, without passing another. Routes that
-    avoid them all are covered by pruned landmark labelling (Akiba et al. 2013), busiest hub first.
+    avoid them all are covered by pruned landmark labelling (Akiba et al. 2013), busy nodes and junctions first.
     """
     links, held = {"in": defaultdict(dict), "out": defaultdict(dict)}, set()
     for start, end, cost, *flags in _rows(edges, "source", "destination", "cost", "source_held", "destination_held"):
@@ -115,16 +121,40 @@ def label_block(edges: pa.Table) -> pa.Table:
 
     done = set(held)
     for hub in sorted({*links["in"], *links["out"]} - held, key=importance):
-        done.add(hub)
-        for side, opposite in (("in", "out"), ("out", "in")):
-            _spread_hub(hub, links[side], labels[side], labels[opposite][hub], done)
+        while hub not in done:
+            done.add(hub)
+            sides = (("in", "out"), ("out", "in"))
+            trees = [_spread_hub(hub, links[side], labels[side], labels[other][hub], done) for side, other in sides]
+            hub = _junction(max(trees, key=len)) or hub
+    block = edges["block"][0].as_py()
     entries = [
-        (side, node, hub, cost, hub in held)
+        (block, side, node, hub, cost, hub in held)
         for side, by_node in labels.items()
         for node, label in by_node.items()
         for hub, cost in label.items()
     ]
-    return pa.table(dict(zip(("side", "node", "hub", "cost", "held"), zip(*entries))))
+    return pa.table(dict(zip(("block", "side", "node", "hub", "cost", "held"), zip(*entries))))
+
+
+def inherit_labels(access: pa.Table, onward: pa.Table) -> pa.Table:
+    """For one block and side: each node's least cost to every hub `further` on, by way of the held nodes it lists."""
+    hubs, rests = onward["further"].combine_chunks().dictionary_encode(), onward["rest"].to_numpy()
+    rows_of, ways = defaultdict(list), defaultdict(list)
+    for row, held in enumerate(onward["via"].to_pylist()):
+        rows_of[held].append(row)
+    labels = {held: (hubs.indices.to_numpy()[rows], rests[rows]) for held, rows in rows_of.items()}
+    for row, (node, held, cost) in enumerate(_rows(access, "node", "hub", "cost")):
+        ways[node].append((row, *labels[held], cost))
+    found = [np.zeros((3, 0), np.int64)]
+    for own in ways.values():
+        best = np.full(len(hubs.dictionary), _NO_ROUTE)
+        rows, places, rests, costs = zip(*own)
+        np.minimum.at(best, np.concatenate(places), np.concatenate(rests) + np.repeat(costs, [*map(len, rests)]))
+        reached = np.flatnonzero(best < _NO_ROUTE)
+        found.append(np.stack([np.full(len(reached), rows[0]), reached, best[reached]]))
+    rows, places, costs = np.hstack(found)
+    nodes = {name: access[name].take(rows) for name in ("side", "node")}
+    return pa.table({**nodes, "hub": hubs.dictionary.take(places), "cost": costs})
 
 
 def _direct_routes(start: str, links: dict, held: set) -> Iterator[tuple[str, int]]:
@@ -144,18 +174,36 @@ def _direct_routes(start: str, links: dict, held: set) -> Iterator[tuple[str, in
                     heapq.heappush(queue, (*route, onward))
 
 
-def _spread_hub(hub: str, links: dict, labels: dict, own: dict, done: set) -> None:
-    """Add a hub to the label of every node to which the earlier hubs know no route as good."""
-    queue, best = [(0, hub)], {hub: 0}
+def _spread_hub(hub: str, links: dict, labels: dict, own: dict, done: set) -> dict[str, str]:
+    """Add a hub to the label of every node to which the earlier hubs know no route as good.
+
+    Returns those nodes, nearest first, each with the one before it on its route.
+    """
+    queue, best, tree = [(0, hub, hub)], {hub: 0}, {}
     while queue:
-        cost, node = heapq.heappop(queue)
-        label = labels[node]
-        if cost == best[node] and all(own[shared] + label[shared] > cost for shared in own.keys() & label.keys()):
-            label[hub] = cost
+        cost, node, before = heapq.heappop(queue)
+        if cost > best[node]:
+            continue
+        shared = own.keys() & (label := labels[node]).keys()
+        if min(map(add, map(own.get, shared), map(label.get, shared)), default=math.inf) > cost:
+            label[hub], tree[node] = cost, before
             for onward, step in links.get(node, {}).items():
                 if cost + step < best.get(onward, math.inf) and onward not in done:
                     best[onward] = cost + step
-                    heapq.heappush(queue, (cost + step, onward))
+                    heapq.heappush(queue, (cost + step, onward, node))
+    return tree
+
+
+def _junction(tree: dict[str, str]) -> str | None:
+    """The node of a deep tree through which most of its routes run, which makes a better next hub than a busy one."""
+    depths, below = {}, dict.fromkeys(tree, 1)
+    for node, before in tree.items():
+        depths[node] = depths.get(before, -1) + 1
+    for node in reversed(tree):
+        below[tree[node]] += below[node]
+    if max(depths.values(), default=0) >= DEEP_TREE:
+        return max(tree, key=lambda node: depths[node] * below[node])
+    return None
 
 
 def _lloyd(

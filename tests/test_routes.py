@@ -63,6 +63,15 @@ def test_labels_of_a_long_road_grow_with_its_logarithm(spark):
     assert rows(least_costs(pairs, labels), "cost") == [(13_555,), (20_000,)]
 
 
+def test_labels_of_a_street_grid_are_a_small_part_of_its_matrix(spark):
+    draw, side, edges = Random(0), 40, []
+    for x, y, (right, down) in product(range(side), range(side), [(0, 1), (1, 0)]):
+        ends, cost = [f"{x} {y}", f"{x + right} {y + down}"], draw.randint(1, 20)
+        edges += [(*ends, cost), (*ends[::-1], cost)]
+    sizes = label_sizes(hub_labels(frame(spark, edges, EDGES), frame(spark, [], PLACES)))
+    assert all(nodes > side**2 and mean < side for nodes, mean in rows(sizes, "nodes", "mean_size"))
+
+
 def test_failed_lookups_are_filled_and_detours_beaten(spark, tmp_path):
     legs = [("a", "b", "OK", 9), ("a", "b", "OK", 1.0005), ("b", "c", "OK", 0), ("a", "c", "OK", 5)]
     legs += [("c", "d", "OK", 2), ("a", "d", "NOT_FOUND", 1), ("d", "a", "OK", -1), ("e", "e", "OK", "n/a")]

@@ -272,3 +272,19 @@ def test_billing_days_turn_at_local_midnight(spark, tables):
     ]
     totals = billing.stream_daily_billing(spark, tables(invoices=[*headers, {"doc_name": "draft", "docstatus": 0}]))
     assert rows(totals) == [(date(2023, 4, 2), None, 2, 7, 0, 0), (date(2023, 4, 3), None, 1, 5, 1, -2)]
+
+
+def test_returns_look_back_to_the_last_sale(spark, tables):
+    def header(name, day, back=0, **columns):
+        return {"doc_name": name, "customer_name": "s", "creation": f"2023-04-0{day}", "is_return": back, **columns}
+
+    headers = [header("early", 1, 1), header("first", 2), header("second", 3), header("back", 3, 1), header("late", 4)]
+    headers += [header("draft", 3, docstatus=0), header("fix", 3, print_note_reference="Wrong Price Adjust SI of [x]")]
+    lines = [line("early", -1, 9), line("back", -3, 12.005), line("back", -5, None), line("first", 5, 10)]
+    lines += [line("second", 2, 11), line("late", 9, 1), line("draft", 9, 1), line("fix", 9, 1)]
+    matched = invoices.match_returns_to_sales(spark, tables(invoices=headers, invoice_lines=lines))
+    assert rows(matched, "line_id", "sale_line_id", "sale_rate", "string(excess_credit)", "net_qty") == [
+        (1, None, None, None, -1),
+        (2, 5, 11, "3.02", 3),
+        (3, 5, 11, None, -2),
+    ]
