@@ -9,7 +9,7 @@ import heapq
 import math
 import sys
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import compress, groupby, product
 from operator import add
@@ -28,6 +28,9 @@ KMEANS_ATTEMPTS = 3
 # Where routes take this many edges, a node's degree says little about how many of them pass it.
 DEEP_TREE = 4
 
+# The routes from one held node to others that have to pass a node for it to be held as well.
+SHARED_ROUTES = 6
+
 _NO_ROUTE = np.iinfo(np.int64).max
 
 # Distances below this are the rounding error of a mean.
@@ -109,9 +112,11 @@ def label_block(edges: pa.Table) -> pa.Table:
     for start, end, cost, *flags in _rows(edges, "source", "destination", "cost", "source_held", "destination_held"):
         links["in"][start][end] = links["out"][end][start] = cost
         held.update(compress((start, end), flags))
+    nodes = {*links["in"], *links["out"]}
+    _hold_thoroughfares(links["in"], held, (len(nodes) + len(held)) // 2)
     labels = {side: defaultdict(dict) for side in ("in", "out", "shortcut")}
     for hub, side in product(held, links):
-        for node, cost in _direct_routes(hub, links[side], held):
+        for node, cost, _ in _direct_routes(hub, links[side], held):
             if node not in held or side == "in":
                 labels["shortcut" if node in held else side][node][hub] = cost
 
@@ -120,7 +125,7 @@ def label_block(edges: pa.Table) -> pa.Table:
         return -len(links["in"][node]) - len(links["out"][node]), zlib.crc32(node.encode()), node
 
     done = set(held)
-    for hub in sorted({*links["in"], *links["out"]} - held, key=importance):
+    for hub in sorted(nodes - held, key=importance):
         while hub not in done:
             done.add(hub)
             sides = (("in", "out"), ("out", "in"))
@@ -157,21 +162,31 @@ def inherit_labels(access: pa.Table, onward: pa.Table) -> pa.Table:
     return pa.table({**nodes, "hub": hubs.dictionary.take(places), "cost": costs})
 
 
-def _direct_routes(start: str, links: dict, held: set) -> Iterator[tuple[str, int]]:
-    """The nodes, `start` included, to which a best route from it passes no other held node, with its cost."""
-    queue, direct, best = [(0, False, start)], 1, {start: (0, False)}
+def _hold_thoroughfares(links: dict, held: set, most: int) -> None:
+    """Also hold the nodes that many routes between held ones share, each of which spares many shortcuts."""
+    for start in sorted(held, key=lambda node: (zlib.crc32(node.encode()), node)):
+        beyond = Counter()
+        for node, _, before in reversed(list(_direct_routes(start, links, held))):
+            if beyond[node] >= SHARED_ROUTES and len(held) < most:
+                held.add(node)
+            beyond[before] += 1 if node in held else beyond[node]
+
+
+def _direct_routes(start: str, links: dict, held: set) -> Iterator[tuple[str, int, str]]:
+    """The nodes, `start` first, to which a best route passes no other held node, with its cost and last stop."""
+    queue, direct, best = [(0, False, start, start)], 1, {start: (0, False)}
     while direct:
-        cost, passed, node = heapq.heappop(queue)
+        cost, passed, node, before = heapq.heappop(queue)
         direct -= not passed
         if best[node] == (cost, passed):
             if not passed:
-                yield node, cost
+                yield node, cost, before
             passed = passed or (node in held and node != start)
             for onward, step in links.get(node, {}).items():
                 if (route := (cost + step, passed)) < best.get(onward, (math.inf,)):
                     best[onward] = route
                     direct += not passed
-                    heapq.heappush(queue, (*route, onward))
+                    heapq.heappush(queue, (*route, onward, node))
 
 
 def _spread_hub(hub: str, links: dict, labels: dict, own: dict, done: set) -> dict[str, str]:
