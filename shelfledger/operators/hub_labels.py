@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators import kernels
 from shelfledger.operators.joins import flag_listed, lookup
-from shelfledger.operators.sequencing import batch_of, preceding
+from shelfledger.operators.sequencing import batch_of, with_offsets
 from shelfledger.session import materialize, release, shuffle_partitions
 
 BLOCK_EDGES = 25_000
@@ -117,8 +117,8 @@ def _node_blocks(graph: DataFrame, places: DataFrame, block_edges: int) -> DataF
     member = F.when(F.col("weight") > 2 * block_edges, F.struct("locality", "node"))
     members = weighed.withColumn("unit", F.struct("area", member.alias("member")))
     units = members.groupBy("unit").agg(F.expr("sum(degree) as load"))
-    packed = preceding(units, [], "unit", filled=(F.sum, "load"))
-    blocks = packed.select("unit", batch_of("coalesce(filled, 0)", 2 * block_edges).alias("block"))
+    packed = with_offsets(units, "unit", "load", "filled")
+    blocks = packed.select("unit", batch_of("filled", 2 * block_edges).alias("block"))
     rank = "struct(floor(log(8, degree)) as size, xxhash64(block) as lot, block) as rank"
     ranked = materialize(lookup(members, blocks, "unit").selectExpr("node", rank))
     release(nodes)

@@ -30,11 +30,22 @@ def numbered(df: DataFrame, order: Order, name: str = "position") -> DataFrame:
     order = as_list(order)
     placed = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     sliced = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(placed))
+    return sliced.withColumn(name, _before_slice(sliced, F.count("*")) + F.expr(f"_id & {_PLACE_MASK}")).drop(*placed)
+
+
+def with_offsets(df: DataFrame, order: Order, size: str, name: str) -> DataFrame:
+    """Lay all rows end to end in the order of a unique key, each as long as its whole `size`, and add its start."""
+    order = as_list(order)
+    sliced = materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    within = F.sum(size).over(Window.partitionBy("_slice").orderBy(*order)) - F.col(size)
+    return sliced.withColumn(name, _before_slice(sliced, F.sum(size)) + within).drop("_slice")
+
+
+def _before_slice(sliced: DataFrame, size: Column) -> Column:
     # One row per shuffle partition, whatever the size of the data.
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    sizes = dict(sliced.groupBy("_slice").agg(size).collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    offset = f"array({', '.join(f'{rows}L' for rows in offsets)})[_slice]"
-    return sliced.withColumn(name, F.expr(f"{offset} + (_id & {_PLACE_MASK})")).drop(*placed)
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")
 
 
 def batch_of(position: str, size: int) -> Column:

@@ -17,7 +17,7 @@ from shelfledger.functions.columns import evaluated_once, nonblank
 from shelfledger.functions.text import csv_cells, json_elements, json_object, json_value
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.rejects import Split, split_rejects
-from shelfledger.operators.sequencing import numbered, preceding
+from shelfledger.operators.sequencing import numbered, with_offsets
 from shelfledger.session import materialize
 from shelfledger.sources.documents import DOCUMENT, array_elements, scan_pieces
 from shelfledger.sources.quoting import whole_records
@@ -47,7 +47,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """Scanned lines with their `seq` and `line_no`, files in name order. Only the sizes of the splits are sorted."""
     lines, split = materialize(scanned), ["file_path", "file_block_start"]
     sizes = lines.groupBy(*split).agg(F.expr("min(arrival) as first"), F.expr("count(*) as size"))
-    placed = preceding(sizes, [], split, before=(F.sum, "size")).fillna({"before": 0})
+    placed = with_offsets(sizes, split, "size", "before")
     starts = placed.withColumn("before_file", F.min("before").over(Window.partitionBy("file_path")))
     seq = "before + arrival - first + 1"
     return lines.join(materialize(starts), split).selectExpr(

@@ -64,7 +64,7 @@ def test_no_job_has(plan_lines, hazard):
 
 def test_the_only_arrow_steps_are_those_for_graphs_clusters_and_json_files(plan_lines):
     steps = {step for line in plan_lines for step in re.findall(r"In(?:Arrow|Pandas) .*?(\w+)\(", line)}
-    known = {"link_to_lowest", "relax_block", "label_block", "cluster", "gather_blocks", "cut_blocks"}
+    known = {"link_to_lowest", "relax_block", "label_block", "inherit_labels", "cluster", "gather_blocks", "cut_blocks"}
     assert "cluster" in steps and steps <= known
 
 
