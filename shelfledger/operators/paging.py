@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import as_list, first_label
-from shelfledger.operators.joins import Keys, lookup, unlisted
+from shelfledger.operators.joins import Keys, listed, lookup, unlisted
 from shelfledger.operators.nesting import ordered_list
 from shelfledger.operators.sequencing import batch_of, numbered_within, preceding
 from shelfledger.operators.unions import stacked
@@ -37,16 +37,17 @@ def paginate(
     """
     on, slot = as_list(on), batch_of("coalesce(_offset, 0)", page_bytes)
 
-    def lines_of(keys: DataFrame) -> DataFrame:
+    def lines_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
         columns = [F.struct(*as_list(order)).alias("_order"), F.concat(text, F.lit("\n")).alias("_text")]
-        return children.join(keys, on, "left_semi").select(*on, *columns).withColumn("_bytes", F.octet_length("_text"))
+        return listed(rows, keys, on).select(*on, *columns).withColumn("_bytes", F.octet_length("_text"))
 
-    long = materialize(children.groupBy(*on).count().where(F.col("count") > task_lines).join(parents, on, "left_semi"))
+    long = materialize(children.groupBy(*on).count().where(F.col("count") > task_lines))
     if long.isEmpty():
-        pages = _paged_in_place(lines_of(parents), on, slot)
+        pages = _paged_in_place(lines_of(children, parents), on, slot)
     else:
-        pages = _paged_in_place(lines_of(parents.join(long, on, "left_anti")), on, slot)
-        pages = pages.unionByName(_paged_in_slices(lines_of(long), on, slot))
+        # Long documents leave first, so that their lines never take part in the shuffle by document.
+        pages = _paged_in_place(lines_of(unlisted(children, long, on), parents), on, slot)
+        pages = pages.unionByName(_paged_in_slices(lines_of(children, listed(long, parents, on)), on, slot))
     blank = unlisted(parents, children, on).selectExpr(*on, "1L as page_no", "1L as page_count", "0 as line_count")
     sizes = ["int(line_count) as line_count", "bigint(octet_length(body)) as body_bytes"]
     return stacked(pages, blank.withColumn("body", F.lit(""))).selectExpr(*on, "page_no", "page_count", *sizes, "body")
