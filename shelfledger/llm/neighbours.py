@@ -1,13 +1,14 @@
 """Nearest neighbours by cosine, with one vantage-point tree per shard of the vectors.
 
-Shards are dealt by id, so a frequent vector fills none of them. Queries go to every shard in blocks, and each
-shard answers with its own nearest few. A task holds one tree and one block, whatever the size of either side.
+Near vectors share a shard. A query first searches its own shard, which bounds the distance of its neighbours, and
+then only the shards that the triangle inequality leaves within that bound. Queries travel in blocks, and each shard
+answers with its own nearest few. A task holds one tree and one block, whatever the size of either side.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm import arrays, vptree
+from shelfledger.llm import arrays, cells, vptree
 from shelfledger.llm.corpus import staged
-from shelfledger.session import shuffle_partitions
+from shelfledger.session import release, shuffle_partitions
 
 NEIGHBOURS = 5
 RELAXATION = 2.0
@@ -31,6 +32,15 @@ LEAF_SIZE = 128
 # Below this, more shards add more merging than parallelism.
 _SMALL_SHARD_ROWS = 2_000
 
+# The sample by which vectors are sharded. It is smaller if its components would exceed `SHARD_NUMBERS`.
+VANTAGE_POINTS = 1_024
+
+# Bounds the table of distances between a block of short vectors and the vantage points.
+_BLOCK_ROWS = 4_000
+
+# From some queries and their unit vectors to shards, each with a mask of the queries that go there.
+Route = Callable[[pa.RecordBatch, np.ndarray], Iterator[tuple[int, np.ndarray]]]
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -40,11 +50,13 @@ def nearest_neighbours(
     relaxation: float = RELAXATION,
     shard_numbers: int = SHARD_NUMBERS,
     leaf_size: int = LEAF_SIZE,
+    vantage_points: int = VANTAGE_POINTS,
 ) -> DataFrame:
     """Each query's `k` nearest vectors: `query_id`, `rank` from 1, `vec_id`, and the cosine as `score`.
 
     Both inputs have `vec_id` and `embedding`. `relaxation` trades recall for speed; 1 is exact. Scores are in
-    double precision either way, and ties go to the lower id. A query never finds its own id.
+    double precision either way, and ties go to the lower id. A query never finds its own id. Shards are laid out
+    by a sample of at most `vantage_points` vectors; all vectors are indexed.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite component, take no
     part. Vectors meet only those of their own length. Rows that share an id count once, at their best score.
@@ -52,27 +64,30 @@ def nearest_neighbours(
     """
     if k < 1 or relaxation < 1:
         raise ValueError(f"k and the relaxation are at least 1, not {k} and {relaxation}")
-    vectors, spark = _usable(vectors), vectors.sparkSession
-    rows, numbers = vectors.agg(F.count("*"), F.sum("dimensions")).first()
-    parallel = min(shuffle_partitions(spark), rows // _SMALL_SHARD_ROWS)
-    shards = max(1, parallel, math.ceil((numbers or 0) / shard_numbers))
+    vectors = _usable(vectors)
+    shard_map = _shard_map(vectors, shard_numbers, vantage_points)
 
     def plant(shard: pa.Table) -> pa.Table:
         return _tree_of(shard, leaf_size)
 
-    dealt = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards))).repartitionById(shards, "shard")
+    dealt = _with_home(vectors, shard_map).repartitionById(shard_map.shards, "shard")
     layout = "shard int, dimensions int, ids array<array<long>>, numbers binary, radii binary"
     trees = staged(dealt.groupBy("shard", "dimensions").applyInArrow(plant, layout))
-    asking = _usable(queries).hint("rebalance")
-    blocks = staged(asking.mapInArrow(_pack, "dimensions int, asking array<long>, numbers binary"))
-    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    work = trees.unionByName(visits, allowMissingColumns=True).repartitionById(shards, "shard")
-    found = work.sortWithinPartitions("dimensions", F.isnull("radii")).mapInArrow(
-        partial(_search_shard, k=k, relaxation=relaxation), "query_id long, vec_id long, score double"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def answers(visits: DataFrame) -> DataFrame:
+        work = trees.unionByName(visits, allowMissingColumns=True).repartitionById(shard_map.shards, "shard")
+        return work.sortWithinPartitions("dimensions", F.isnull("radii")).mapInArrow(
+            partial(_search_shard, k=k, relaxation=relaxation), "query_id long, vec_id long, score double"
+        )
+
+    asking = staged(_with_home(_usable(queries), shard_map))
+    at_home = staged(_ranked(answers(_visits(asking, _route_home)), k))
+    floors = at_home.where(F.col("rank") == k).selectExpr("query_id as vec_id", "score as floor")
+    abroad = partial(_route_abroad, shard_map=shard_map, relaxation=relaxation)
+    elsewhere = answers(_visits(asking.join(floors, "vec_id", "left"), abroad))
+    nearest = staged(_ranked(at_home.drop("rank").unionByName(elsewhere), k))
+    release(trees, asking, at_home)
+    return nearest
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -104,25 +119,102 @@ def _norms(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt((matrix * matrix).sum(axis=1))
 
 
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / _norms(matrix)[:, None]
+
+
+def _blocks(batches: arrays.Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows in blocks of one length, each with its `_matrix`."""
+    for batch in batches:
+        lengths = batch["dimensions"].to_numpy()
+        for dimensions in np.unique(lengths):
+            alike, step = batch.filter(lengths == dimensions), np.clip(BLOCK_NUMBERS // dimensions, 1, _BLOCK_ROWS)
+            for block in (alike[start : start + step] for start in range(0, len(alike), step)):
+                yield block, _matrix(arrays.number_lists(block["embedding"]))
+
+
+def _shard_map(vectors: DataFrame, shard_numbers: int, vantage_points: int) -> cells.ShardMap:
+    """Draw the vantage points and count their cells. Only that sample and one size per cell are fetched."""
+    rows, numbers, longest = vectors.agg(F.count("*"), F.sum("dimensions"), F.max("dimensions")).first()
+    parallel = min(shuffle_partitions(vectors.sparkSession), rows // _SMALL_SHARD_ROWS)
+    shards = max(1, parallel, math.ceil((numbers or 0) / shard_numbers))
+    points = _draw(vectors, rows, max(1, min(vantage_points, SHARD_NUMBERS // (longest or 1))))
+
+    def count(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+        for _, matrix in _blocks(batches):
+            cell, held = np.unique(cells.distances_to_cells(_units(matrix), points).argmin(axis=1), return_counts=True)
+            yield pa.record_batch({"cell": cell, "numbers": held * matrix.shape[1]})
+
+    sizes = np.zeros(len(points) + 1, np.int64)
+    for cell, size in vectors.mapInArrow(count, "cell long, numbers long").groupBy("cell").sum("numbers").collect():
+        sizes[cell] = size
+    return cells.ShardMap(points, sizes, shards)
+
+
+def _draw(vectors: DataFrame, rows: int, wanted: int) -> np.ndarray:
+    """Vantage points: of a sample drawn by the hash of the id, those that have its commonest length."""
+    lot = F.xxhash64("vec_id")
+    sample = vectors.where(F.pmod(lot, F.lit(max(1, rows // (2 * wanted)))) == 0)
+    sample = sample.orderBy(lot, "embedding").limit(wanted).toArrow()
+    if not len(sample):
+        return np.zeros((0, 0))
+    lengths = sample["dimensions"].to_numpy()
+    alike = sample.filter(lengths == np.bincount(lengths).argmax())
+    return cells.chained(_units(_matrix(arrays.number_lists(alike["embedding"]))))
+
+
+def _with_home(vectors: DataFrame, shard_map: cells.ShardMap) -> DataFrame:
+    def place(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+        for block, matrix in _blocks(batches):
+            homes = shard_map.homes(_units(matrix), block["vec_id"].to_numpy())
+            yield block.append_column("shard", pa.array(homes, pa.int32()))
+
+    return vectors.mapInArrow(place, "vec_id long, embedding array<double>, dimensions int, shard int")
+
+
 def _tree_of(shard: pa.Table, leaf_size: int) -> pa.Table:
     """One row: the shard's distinct vectors in tree order, each with its ascending ids."""
     points, point_of = np.unique(_matrix(arrays.number_lists(shard["embedding"])), axis=0, return_inverse=True)
-    order, radii = vptree.build(points / _norms(points)[:, None], leaf_size)
+    order, radii = vptree.build(_units(points), leaf_size)
     place, ids = np.unique(np.column_stack([np.argsort(order)[point_of], shard["vec_id"].to_numpy()]), axis=0).T
     ids = pa.ListArray.from_arrays([0, len(points)], arrays.grouped(ids, place, len(points)).as_lists())
     keys = {name: shard[name][:1] for name in ("shard", "dimensions")}
     return pa.table({**keys, "ids": ids, "numbers": [points[order].tobytes()], "radii": [radii.tobytes()]})
 
 
-def _pack(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        embeddings, ids = arrays.number_lists(batch["embedding"]), batch["vec_id"].to_numpy()
-        for dimensions in np.unique(embeddings.lengths):
-            alike = np.flatnonzero(embeddings.lengths == dimensions)
-            for block in arrays.portions(embeddings.lengths[alike], BLOCK_NUMBERS):
-                numbers = _matrix(embeddings.take(alike[block])).tobytes()
-                key = pa.array([dimensions], pa.int32())
-                yield pa.record_batch({"dimensions": key, "asking": [ids[alike[block]]], "numbers": [numbers]})
+def _visits(asking: DataFrame, route: Route) -> DataFrame:
+    """Blocks of queries, each addressed to one shard. Queries of one home are packed together, as they go alike."""
+
+    def pack(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+        for block, matrix in _blocks(batches):
+            ids, dimensions = block["vec_id"].to_numpy(), block["dimensions"][:1]
+            for shard, going in route(block, _units(matrix)):
+                if going.any():
+                    address = {"shard": pa.array([shard], pa.int32()), "dimensions": dimensions}
+                    yield pa.record_batch({**address, "asking": [ids[going]], "numbers": [matrix[going].tobytes()]})
+
+    together = asking.hint("rebalance", "shard").sortWithinPartitions("shard")
+    return together.mapInArrow(pack, "shard int, dimensions int, asking array<long>, numbers binary")
+
+
+def _route_home(queries: pa.RecordBatch, units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    homes = queries["shard"].to_numpy()
+    return ((shard, homes == shard) for shard in np.unique(homes))
+
+
+def _route_abroad(
+    queries: pa.RecordBatch, units: np.ndarray, shard_map: cells.ShardMap, relaxation: float
+) -> Iterator[tuple[int, np.ndarray]]:
+    """To the other shards that could beat a query's `floor`, which is null if its home had too few neighbours."""
+    homes, floors = queries["shard"].to_numpy(), queries["floor"].to_numpy(zero_copy_only=False)
+    reached = shard_map.within(units, vptree.distances(floors) / relaxation)
+    return ((shard, near & (homes != shard)) for shard, near in reached)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_shard(batches: arrays.Batches, k: int, relaxation: float) -> Iterator[pa.RecordBatch]:

@@ -12,14 +12,14 @@ import numpy as np
 # Cosines this close count as tied, since matrix products round differently from place to place.
 _TIE = 1e-12
 # What the same rounding can do to a distance near zero.
-_SLACK = 1e-6
+SLACK = 1e-6
 
 
 def _split(low: int, high: int) -> int:
     return (low + 1 + high) // 2
 
 
-def _distances(cosines: np.ndarray) -> np.ndarray:
+def distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
@@ -32,9 +32,9 @@ def build(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
             # The point farthest from the parent's vantage point lies at the rim and spreads the others well.
             order[[low, high - 1]] = order[[high - 1, low]]
             others = order[low + 1 : high]
-            distances = _distances(points[others] @ points[order[low]])
-            ranking, middle = np.argsort(distances, kind="stable"), _split(low, high)
-            order[low + 1 : high], radii[low] = others[ranking], distances[ranking[middle - low - 1]]
+            away = distances(points[others] @ points[order[low]])
+            ranking, middle = np.argsort(away, kind="stable"), _split(low, high)
+            order[low + 1 : high], radii[low] = others[ranking], away[ranking[middle - low - 1]]
             pending += [(low + 1, middle), (middle, high)]
     return order, radii
 
@@ -66,10 +66,10 @@ def search(
         is_leaf = np.isnan(radii[low])
         compare(low, high if is_leaf else low + 1, asking[at_home != crossing])
         if not is_leaf:
-            beyond = _distances(queries[asking] @ points[low]) - radii[low]
+            beyond = distances(queries[asking] @ points[low]) - radii[low]
             middle = _split(low, high)
             for child, near in (((low + 1, middle), beyond < 0), ((middle, high), beyond >= 0)):
-                reaches = (np.abs(beyond) - _SLACK) * relaxation <= _distances(best[asking, 0])
+                reaches = (np.abs(beyond) - SLACK) * relaxation <= distances(best[asking, 0])
                 enters = near | (reaches & crossing)
                 visit(*child, asking[enters], (at_home & near)[enters], crossing)
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from shelfledger.llm import queries, vptree
+from shelfledger.llm import cells, neighbours, queries, vptree
 from shelfledger.llm.neighbours import RELAXATION, nearest_neighbours, recall
 from tests.llm.support import frame
 
@@ -46,6 +46,47 @@ def test_relaxing_saves_comparisons_and_keeps_recall(dimensions):
     assert relaxed_cost < exact_cost <= len(asking) * len(points)
 
 
+def unit_vectors(points):
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("relaxation, least_recall", [(1, 1), (RELAXATION, 0.9)])
+def test_queries_skip_most_shards_of_clustered_vectors(spark, monkeypatch, relaxation, least_recall):
+    draw, shards = np.random.default_rng(2), 16
+    points = unit_vectors(draw.normal(size=(40, 64))[draw.integers(40, size=8000)] + draw.normal(0, 0.2, (8000, 64)))
+    table, visits, sent = frame(spark, list(enumerate(points.tolist())), LAYOUT), neighbours._visits, []
+
+    def counted(*arguments):
+        blocks = visits(*arguments)
+        sent.append(blocks.selectExpr("coalesce(sum(size(asking)), 0)").first()[0])
+        return blocks
+
+    monkeypatch.setattr(neighbours, "_visits", counted)
+    settings = {"relaxation": relaxation, "shard_numbers": points.size // shards}
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), **settings).select("query_id", "vec_id").collect()
+    nearest = np.argsort(-points[::50] @ points.T)[:, 1:6]
+    truth = {(50 * query, point) for query, points_of in enumerate(nearest) for point in points_of}
+    assert len(set(map(tuple, found)) & truth) >= least_recall * len(truth)
+    assert len(nearest) <= sum(sent) < len(nearest) * shards / 8
+
+
+@pytest.mark.parametrize("dimensions", [2, 5, 64])
+def test_shards_are_even_and_none_within_reach_is_skipped(dimensions):
+    draw = np.random.default_rng(dimensions)
+    points = unit_vectors(draw.normal(size=(6000, dimensions)))
+    points[::3] = points[0]
+    vantage_points = cells.chained(points[:100])
+    nearest = cells.distances_to_cells(points, vantage_points).argmin(axis=1)
+    shard_map = cells.ShardMap(vantage_points, np.bincount(nearest, minlength=len(vantage_points) + 1), 20)
+    homes = shard_map.homes(points, np.arange(-10, len(points) - 10))
+    assert np.bincount(homes).max() < 1.25 * len(points) / 20
+    apart = vptree.distances(points[-200:] @ points.T)
+    radii = np.sort(apart)[np.arange(200), draw.integers(30, size=200)]
+    for shard, reached in shard_map.within(points[-200:], radii):
+        assert reached[(apart[:, homes == shard] <= radii[:, None]).any(axis=1)].all()
+    assert all(reached.all() for _, reached in shard_map.within(points[:5], np.full(5, np.nan)))
+
+
 def test_empty_tables_and_a_lone_vector(spark):
     nothing, lone = frame(spark, [], LAYOUT), frame(spark, [(0, [1.0, 2.0])], LAYOUT)
     for vectors, asking in ((nothing, lone), (lone, nothing), (lone, lone)):
