@@ -1,37 +1,44 @@
 """Finding benchmark items in a corpus, also where they were reformatted, lightly edited or quoted in part.
 
-Items are indexed in blocks of bounded size. Spark packs them into a table on shared storage, and the tasks of
-each pass over the corpus read one block from there. The corpus is never shuffled.
+Items are indexed in blocks of bounded size. A benchmark that is measured to fit one block is broadcast, and the
+corpus is searched where it lies. For a larger one the corpus is dealt into shards, and the items stream past each
+shard block by block. Either way the number of scans of the corpus does not depend on the number of blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfledger.llm import arrays, qgrams
 from shelfledger.llm.arrays import Batches
-from shelfledger.llm.corpus import documents, staged
-from shelfledger.operators.sequencing import batch_of, preceding
-from shelfledger.session import release, scratch_folder
-from shelfledger.sources.filesystem import FileSystem
+from shelfledger.llm.corpus import documents, total
+from shelfledger.session import shuffle_partitions
 
 _MATCHES = "doc_id long, item_id long, start long, end long, passages long, edits long"
-_BLOCK = "_items array<struct<item_id: long, text: string>>"
 _COLUMNS = ("row", "item_id", "start", "end", "passages", "edits")
 _SPACE = ord(" ")
 
+# Below this, indexing the items once more costs more than another shard saves.
+_SMALL_SHARD_BYTES = 4 << 20
+
 # From folded texts to `_COLUMNS`, with items by their place in the block and offsets into the folded texts.
 Finder = Callable[[arrays.Ragged], dict[str, np.ndarray]]
 
+# From a slice of the documents and its matches, as sets of `_COLUMNS`, to rows of the result.
+Outcome = Callable[[pa.RecordBatch, list[dict]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -44,7 +51,8 @@ class Matching:
     An item under `min_chars` has to occur exactly and as whole words, and a run that short is no passage. Every item
     that has a word is searched for, so leave everyday phrases such as "yes" out of the benchmark.
 
-    `gram_chars` and `block_chars`, the item text per pass, affect only speed.
+    `gram_chars`, `block_chars` (the item text per index) and `shard_bytes` (the documents that a task holds while
+    several blocks pass) affect only speed and memory.
     """
 
     passage_chars: int = 128
@@ -53,6 +61,7 @@ class Matching:
     gram_chars: int = 8
     block_chars: int = 2_000_000
     passage_words: int = 13
+    shard_bytes: int = 64 << 20
 
     def __post_init__(self):
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
@@ -73,77 +82,95 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     `edits` is the fewest that any of the longest of them needs. A null or empty text holds nothing. Null and
     repeated ids pass through. Texts of any length are searched whole, and an empty table on either side gives no rows.
     """
-    docs = documents(docs)
-    report = partial(_report, table=_folding_table(docs), matching=matching)
-    passes = (_with_block(docs, block).mapInArrow(report, _MATCHES) for block in _blocks(benchmark, matching))
-    return reduce(DataFrame.union, passes, docs.sparkSession.createDataFrame([], _MATCHES).limit(0))
+    return _search(documents(docs), benchmark, matching, _report, _MATCHES)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The whole rows, whatever their other columns, in whose `text` `find_contamination` finds nothing."""
-    keep_clean = partial(_keep_clean, table=_folding_table(docs), matching=matching)
-    docs, stored = docs.selectExpr("struct(*) as row"), []
-    for number, block in enumerate(_blocks(benchmark, matching)):
-        if number:
-            # Passes run one after the other, so that a task never holds more than one block's index.
-            docs = staged(docs)
-            release(*stored)
-            stored = [docs]
-        docs = _with_block(docs, block).mapInArrow(keep_clean, docs.schema)
-    return docs.select("row.*")
-
-
-def _folding_table(docs: DataFrame) -> Broadcast:
-    return docs.sparkSession.sparkContext.broadcast(qgrams.folding_table())
-
-
-def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[DataFrame]:
-    """Store the distinct items in blocks, and yield each block as a table of one row."""
-    spark = benchmark.sparkSession
-    items = benchmark.selectExpr("cast(item_id as bigint)", "text").where("text != ''")
-    placed = preceding(items.distinct(), [], ["item_id", "text"], chars=(F.sum, "length(text)"))
-    blocks = placed.groupBy(batch_of("coalesce(chars, 0)", matching.block_chars).alias("block"))
-    folder = f"{scratch_folder(spark)}/blocks"
-    blocks.agg(F.collect_list(F.struct("item_id", "text")).alias("_items")).write.parquet(folder, partitionBy="block")
-    for name in FileSystem(spark).children(folder):
-        if name.startswith("block="):
-            yield spark.read.schema(_BLOCK).parquet(f"{folder}/{name}").coalesce(1)
-
-
-def _with_block(docs: DataFrame, block: DataFrame) -> DataFrame:
-    """The same rows with a last column that holds the block's items in the first row of each partition.
-
-    The hint has every task read the block's one row itself, from any storage that Spark can read.
-    """
-    # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
-    items = F.when(F.monotonically_increasing_id() % (1 << 33) == 0, block["_items"])
-    return docs.crossJoin(block.hint("shuffle_replicate_nl")).select(docs["*"], items.alias("_items"))
-
-
-def _split_block(batches: Batches) -> tuple[pa.StructArray | None, Batches]:
-    """A partition of `_with_block` as its items, None if it has no rows, and its documents."""
-    batches = iter(batches)
-    if (first := next(batches, None)) is None:
-        return None, batches
-    # The items are copied, so that they do not keep the first batch in memory.
-    items = pa.concat_arrays([first.columns[-1][0].values])
-    return items, (batch.select(range(batch.num_columns - 1)) for batch in chain(iter([first]), batches))
+    return _search(docs, benchmark, matching, _keep_clean, StructType().add("row", docs.schema)).select("row.*")
 
 
 def _search(
-    items: pa.StructArray, batches: Batches, table: Broadcast, matching: Matching
-) -> Iterator[tuple[pa.RecordBatch, list[dict]]]:
-    """Each slice of the documents with its matches, as sets of columns that include their `row` and `item_id`."""
-    item_ids, texts = items.flatten()
-    whole = qgrams.fold([f"{text} " for text in arrays.decoded(texts)], table.value)[0]
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, outcome: Outcome, layout: str | StructType
+) -> DataFrame:
+    broadcast, rows = docs.sparkSession.sparkContext.broadcast, docs.selectExpr("struct(*) as row")
+    items = benchmark.selectExpr("cast(item_id as bigint)", "text").where("text != ''").distinct()
+    settings = {"table": broadcast(qgrams.folding_table()), "matching": matching, "outcome": outcome}
+    if total(items, "length(text)") <= matching.block_chars:
+        return rows.mapInArrow(partial(_search_in_place, items=broadcast(items.toArrow()), **settings), layout)
+    return _shards(rows, items, matching.shard_bytes).mapInArrow(partial(_search_shard, **settings), layout)
+
+
+def _shards(rows: DataFrame, items: DataFrame, shard_bytes: int) -> DataFrame:
+    """Partitions that each hold some of the rows and then all items. Whole rows are hashed, so copies spread out."""
+    size = total(rows, "octet_length(cast(row as string))")
+    parallel = min(shuffle_partitions(rows.sparkSession), size // _SMALL_SHARD_BYTES)
+    shards = max(1, parallel, math.ceil(size / shard_bytes))
+    dealt = rows.withColumn("shard", F.pmod(F.hash(F.col("row").cast("string")), F.lit(shards)))
+    visits = items.repartition(shards).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    together = dealt.unionByName(visits, allowMissingColumns=True).repartitionById(shards, "shard")
+    return together.sortWithinPartitions(F.isnull("row"))
+
+
+def _search_in_place(
+    batches: Batches, items: Broadcast, table: Broadcast, matching: Matching, outcome: Outcome
+) -> Iterator[pa.RecordBatch]:
+    search = _searcher(items.value, table.value, matching)
+    for docs in _slices(batches):
+        yield from outcome(docs, search(docs))
+
+
+def _search_shard(batches: Batches, table: Broadcast, matching: Matching, outcome: Outcome) -> Iterator[pa.RecordBatch]:
+    """Hold the documents of a partition of `_shards`, and index its items one block at a time."""
+    batches, held = iter(batches), []
+    for batch in batches:
+        if rows := len(batch) - batch["row"].null_count:
+            held += [(docs, []) for docs in _slices([batch[:rows]])]
+        if rows < len(batch):
+            batches = chain([batch[rows:]], batches)
+            break
+    for items in _blocks(batches, matching.block_chars):
+        search = _searcher(items, table.value, matching)
+        for docs, matches in held:
+            matches += search(docs)
+    for docs, matches in held:
+        yield from outcome(docs, matches)
+
+
+def _blocks(batches: Batches, block_chars: int) -> Iterator[pa.Table]:
+    """Items in blocks of about that much text, however they are cut into batches."""
+    waiting = []
+    for batch in batches:
+        items = pa.Table.from_batches([*waiting, batch.select(["item_id", "text"])])
+        *full, last = arrays.portions(pc.utf8_length(items["text"]).to_numpy(), block_chars)
+        yield from (items[block] for block in full)
+        waiting = items[last].to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    with_text = (pa.record_batch({"row": batch["row"], "text": batch["row"].field("text")}) for batch in batches)
+    return arrays.slices(with_text, limit=4 * arrays.SLICE_BYTES)
+
+
+def _searcher(items: pa.Table, table: np.ndarray, matching: Matching) -> Callable[[pa.RecordBatch], list[dict]]:
+    """Index a block. The result gives a slice's matches, with item ids and with offsets into the original texts."""
+    if not len(items):
+        return lambda docs: []
+    item_ids = items["item_id"].combine_chunks()
+    whole = qgrams.fold([f"{text} " for text in arrays.decoded(items["text"].combine_chunks())], table)[0]
     finders = [finder for make in (_edited_finder, _exact_finder) if (finder := make(whole, matching))]
-    for batch in arrays.slices(batches, limit=4 * arrays.SLICE_BYTES):
-        folded, original = qgrams.fold(arrays.decoded(batch["text"]), table.value)
-        matches = [find(folded) for find in finders]
+
+    def search(docs: pa.RecordBatch) -> list[dict]:
+        folded, original = qgrams.fold(arrays.decoded(docs["text"]), table)
+        matches = [columns for find in finders if len((columns := find(folded))["row"])]
         for columns in matches:
             columns["item_id"] = item_ids.take(columns["item_id"])
             columns["start"], columns["end"] = original[columns["start"]], original[columns["end"] - 1] + 1
-        yield batch, matches
+        return matches
+
+    return search
 
 
 def _edited_finder(items: arrays.Ragged, matching: Matching) -> Finder | None:
@@ -204,18 +231,13 @@ def _passages(items: arrays.Ragged, matching: Matching) -> tuple[qgrams.Passages
     return qgrams.Passages(starts[order], lengths[order]), owners[starts[order]]
 
 
-def _report(batches: Batches, **settings) -> Iterator[pa.RecordBatch]:
-    items, batches = _split_block(batches)
-    for batch, matches in () if items is None else _search(items, batches, **settings):
-        for columns in matches:
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(columns.pop("row")), **columns})
+def _report(docs: pa.RecordBatch, matches: list[dict]) -> Iterator[pa.RecordBatch]:
+    for columns in matches:
+        yield pa.record_batch({"doc_id": docs["row"].field("doc_id").take(columns.pop("row")), **columns})
 
 
-def _keep_clean(batches: Batches, **settings) -> Iterator[pa.RecordBatch]:
-    items, batches = _split_block(batches)
-    with_text = (batch.append_column("text", batch["row"].field("text")) for batch in batches)
-    for batch, matches in () if items is None else _search(items, with_text, **settings):
-        clean = np.ones(len(batch), bool)
-        for columns in matches:
-            clean[columns["row"]] = False
-        yield batch.select(["row"]).filter(clean)
+def _keep_clean(docs: pa.RecordBatch, matches: list[dict]) -> Iterator[pa.RecordBatch]:
+    clean = np.ones(len(docs), bool)
+    for columns in matches:
+        clean[columns["row"]] = False
+    yield docs.select(["row"]).filter(clean)

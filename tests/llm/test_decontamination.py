@@ -126,7 +126,7 @@ def test_only_clean_rows_stay(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == ROWS[6:]
 
 
-def test_items_are_neither_fetched_nor_broadcast(spark, monkeypatch):
+def test_items_beyond_one_block_are_neither_fetched_nor_broadcast(spark, monkeypatch):
     docs, items, passed = frame(spark, ROWS), benchmark(spark), []
     broadcast, collect = spark.sparkContext.broadcast, type(docs).collect
 
@@ -143,7 +143,31 @@ def test_items_are_neither_fetched_nor_broadcast(spark, monkeypatch):
     assert [df.count() for df in results] == [10, 6]
 
 
+@pytest.mark.parametrize("block_chars", [1, 1_000_000])
+def test_the_plan_has_no_join_and_one_scan_of_the_corpus(spark, tmp_path, block_chars):
+    frame(spark, ROWS[:3]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for job in (find_contamination, drop_contaminated):
+        result = job(docs, benchmark(spark), Matching(block_chars=block_chars))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Cartesian" not in plan and "Join" not in plan and plan.count("FileScan parquet") == 1
+
+
+def test_many_shards_and_blocks_find_what_one_index_finds(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    items = [(number, prose(100 + number, 20)) for number in range(30)]
+    rows = [(n, f"{prose(n, 30)} {items[n][1] if n < 30 else ''} {items[0][1] * (n % 9 == 0)}") for n in range(60)]
+    docs = frame(session, [*rows, (None, None), (61, "")]).selectExpr("*", "map(1, text) as item_id")
+    items, sharded = benchmark(session, items), Matching(block_chars=500, shard_bytes=8000)
+    whole = in_any_order(find_contamination(docs, items).collect())
+    assert in_any_order(find_contamination(docs, items, sharded).collect()) == whole and len(whole) == 36
+    kept = [row.doc_id for row in drop_contaminated(docs, items, sharded).collect()]
+    assert sorted(kept, key=str) == sorted({*range(60), None, 61} - {row[0] for row in whole}, key=str)
+
+
 def test_empty_tables(spark):
+    assert find_contamination(frame(spark, []), benchmark(spark), Matching(block_chars=1)).collect() == []
     assert find_contamination(frame(spark, []), benchmark(spark)).collect() == []
     assert find_contamination(frame(spark, ROWS), benchmark(spark, [])).collect() == []
     assert drop_contaminated(frame(spark, ROWS), benchmark(spark, ITEMS[3::2])).count() == len(ROWS)
