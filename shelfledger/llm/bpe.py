@@ -65,7 +65,8 @@ def encode(
 
     A null or empty text has no tokens. Rows are encoded on their own, so null and repeated ids pass through,
     and no rows give no rows.
-    Of equal pairs the leftmost merges first. A word costs its length times the different merges that it needs.
+    Of equal pairs the leftmost merges first. A long word is folded in parts that no token can join, each of which
+    costs its length times the different merges that it needs.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"a byte-level vocabulary has a token for every byte, but {len(missing)} are missing")
@@ -104,17 +105,21 @@ def word_ids(words: Column, ranks: Ranks) -> Column:
         if token == _PADDING or _PADDING not in token:
             maps[zlib.crc32(token) % len(maps)][token.hex().upper()] = rank
 
-    at_once = merges_in_rank_order(ranks)
+    at_once, joinable = merges_in_rank_order(ranks), _joinable_pairs(ranks)
 
     def folded(table: Column) -> Column:
         def rank_of(token: Column) -> Column:
             return table[(F.crc32(token) % len(maps)).cast("int")][F.hex(token)]
 
+        def fold(part: Column) -> Column:
+            short = _let(F.concat(part, F.lit(_PADDING)), lambda padded: _fold_short(padded, rank_of))
+            return F.when(F.length(part) <= _SHORT_WORD_BYTES, short).otherwise(_fold_long(part, rank_of, at_once))
+
         def ids(word: Column) -> Column:
             # As in tiktoken, a word that is itself a token is not taken apart.
             whole = F.when(rank_of(word).isNotNull(), F.array(rank_of(word)))
-            short = _let(F.concat(word, F.lit(_PADDING)), lambda padded: _fold_short(padded, rank_of))
-            return whole.when(F.length(word) <= _SHORT_WORD_BYTES, short).otherwise(_fold_long(word, rank_of, at_once))
+            parts = F.when(F.length(word) <= _SHORT_WORD_BYTES, F.array(word)).otherwise(_parts(word, joinable))
+            return whole.otherwise(F.flatten(F.transform(parts, fold)))
 
         return F.transform(words, ids)
 
@@ -136,6 +141,32 @@ def merges_in_rank_order(ranks: Ranks) -> bool:
     return True
 
 
+def _joinable_pairs(ranks: Ranks) -> bytes:
+    """For every two bytes, read as one number: 1 if some token has them side by side, else 0."""
+    table = bytearray(1 << 16)
+    for token in ranks:
+        for first, second in pairwise(token):
+            table[first << 8 | second] = 1
+    return bytes(table)
+
+
+def _parts(word: Column, joinable: bytes) -> Column:
+    """The word, cut between any two bytes that no token has side by side. No merge can cross such a place."""
+
+    def ends_part(place: Column) -> Column:
+        pair = F.conv(F.hex(F.substring(word, place, F.lit(2))), 16, 10).cast("int")
+        return (place == F.length(word)) | (F.substring(F.lit(joinable), pair + 1, F.lit(1)) == F.lit(b"\0"))
+
+    def cut(ends: Column) -> Column:
+        def part(end: Column, index: Column) -> Column:
+            before = F.coalesce(F.get(ends, index - 1), F.lit(0))
+            return F.substring(word, before + 1, end - before)
+
+        return F.transform(ends, part)
+
+    return _let(F.filter(F.sequence(F.lit(1), F.length(word)), ends_part), cut)
+
+
 def _fold_short(padded: Column, rank_of: Callable[[Column], Column]) -> Column:
     """Apply one merge per step, looking up only the two pairs that overlap it.
 

@@ -57,6 +57,21 @@ def test_short_and_long_words_follow_one_rule_for_any_ranks(spark, ranks):
     assert in_any_order(bpe.encode(frame(spark, rows), disordered).collect()) == expected
 
 
+def test_a_word_of_very_many_varied_letters_is_folded_in_short_parts(spark, ranks):
+    word = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=200_000))
+    docs = frame(spark, [(0, word)])
+    parts = docs.select(bpe._parts(F.col("text").cast("binary"), bpe._joinable_pairs(ranks)).alias("parts")).first()[0]
+    assert b"".join(parts) == word.encode() and max(map(len, parts)) < 1_000
+    assert bpe.encode(docs, ranks).collect()[0].ids == library(ranks).encode_ordinary(word)
+
+
+def test_a_part_that_spells_a_token_is_still_only_merged(spark):
+    unreachable = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+    rows = list(enumerate(["abc", "abc" + "z" * 40]))
+    expected = [(doc_id, library(unreachable).encode_ordinary(text)) for doc_id, text in rows]
+    assert in_any_order(bpe.encode(frame(spark, rows), unreachable).collect()) == expected
+
+
 def test_decoding_null_and_unknown_ids(spark, ranks):
     lists = [None, [], [ranks[b"a"], None, -1, 10**6], [ranks[b"\xc3"]]]
     ids = spark.createDataFrame(list(zip(lists)), "ids array<int>")
