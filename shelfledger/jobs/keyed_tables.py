@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger import defaults
+from shelfledger.operators.dedupe import keep_last
 from shelfledger.operators.hash_tree import LEAF_ROWS
 from shelfledger.operators.joins import listed
 from shelfledger.operators.unions import stacked
@@ -17,6 +18,7 @@ from shelfledger.plans import invoices, keyed_tables
 from shelfledger.schemas import NATURAL_KEYS
 from shelfledger.session import materialize
 from shelfledger.sources import bucketing
+from shelfledger.sources.editions import KeyedTable
 from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.inputs import Data, Inputs
 from shelfledger.sources.keyvalue import LIVE
@@ -116,6 +118,37 @@ def replication_write_batches(
     return run.read("items")
 
 
+def sync_stored_tables(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    source: str = LIVE,
+    destination: str = STAGING,
+    exclude: Sequence[str] = ("store_prices",),
+    delete: bool = False,
+) -> DataFrame:
+    """Bring one stored environment up to another, reading only the buckets whose digests differ; return the changes.
+
+    Each is a `KeyedTable` in `<out>/<environment>`, which other jobs may update between runs. One that is not there
+    yet is first stored from the export: the latest items of the tables that the destination has, but for those in
+    `exclude`. Items that only the destination has stay, unless `delete` is set. A run with nothing to do reads no rows.
+    """
+    inputs, root, key = Inputs(spark, data), output_root(spark, out), ["hash_key", "table_name", "range_key"]
+
+    def stored(environment: str) -> KeyedTable:
+        if (table := KeyedTable(spark, f"{root}/{quote(environment, safe='')}")).exists:
+            return table
+        shared = _environment(inputs, destination).where(~F.col("table_name").isin(*exclude))
+        items = listed(_environment(inputs, environment), shared, "table_name")
+        return table.create(keep_last(items.select(*key, "attrs", "seq"), key).drop("seq"), key)
+
+    changes = stored(destination).sync_from(stored(source), delete)
+    return changes.selectExpr(
+        "table_name", "hash_key", "range_key", "action", "old.attrs as old_attrs", "new.attrs as new_attrs"
+    )
+
+
 def environment_drift(spark: SparkSession, data: Data) -> DataFrame:
     """How far each key-value table in staging has drifted from live."""
     inputs = Inputs(spark, data)

@@ -3,6 +3,9 @@
 The table is Parquet, partitioned into buckets by its hash key. A change is published as the next numbered *edition*,
 which holds the log of changed rows and new files for just the buckets that have any. Unlike a partition overwrite,
 this is all or nothing across buckets, can leave a bucket empty, and never deletes what a running reader may need.
+
+As the table grows, buckets are split one by one, so a change to a few keys costs the same at any size. Every edition
+records a digest of each bucket, by which two tables find where they differ before either is read.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfledger.operators.changes import net_changes
+from shelfledger.operators.changes import net_changes, put
 from shelfledger.operators.joins import flag_listed, listed
 from shelfledger.session import materialize, release
+from shelfledger.sources.buckets import Digest, bucket_digests, bucket_of, differences, key_bucket, row_hash
 from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.increments import Increment, Increments
 from shelfledger.sources.outputs import Output, Partitioned
@@ -27,43 +31,59 @@ from shelfledger.sources.outputs import Output, Partitioned
 BUCKET_ROWS = 500_000
 FEWEST_BUCKETS = 16
 
+# Buckets are added once the average one holds this many times the rows that it was made for.
+SPLIT_LOAD = 2
+
 _BUCKET = "key_bucket"
 _LAYOUT_FILE = "_layout.json"
 
 
 class KeyedTable:
-    """The latest edition in a folder. The key is a hash key, then any range keys; it is unique and never null."""
+    """The latest `edition` in a folder, or an earlier one to read.
+
+    The key is a hash key, then any range keys; it is unique and never null.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike, edition: int | None = None):
         parent, name = posixpath.split(os.fspath(folder).rstrip("/"))
         self.spark, self._files, self._editions = spark, FileSystem(spark), Increments(spark, parent or ".", name)
-        self.edition = self._editions.published() - 1
+        published = self._editions.published()
+        if edition is not None and not 0 <= edition < published:
+            raise ValueError(f"{folder} has no edition {edition}")
+        self.edition = published - 1 if edition is None else edition
         if self.exists:
-            layout = json.loads(self._files.read_text(self._editions.begin(self.edition).path(_LAYOUT_FILE)))
-            # For each bucket, the edition that has its files, or None if it is empty.
-            self.key, self.schema, self._homes = layout["key"], StructType.fromJson(layout["schema"]), layout["homes"]
-            self._labels = layout["labels"]
+            self._adopt(json.loads(self._files.read_text(self._editions.begin(self.edition).path(_LAYOUT_FILE))))
 
     @property
     def exists(self) -> bool:
         return self.edition >= 0
 
+    @property
+    def buckets(self) -> int:
+        return len(self._homes)
+
+    @property
+    def row_count(self) -> int:
+        return sum(digest.rows for digest in self._digests)
+
     def create(self, rows: DataFrame, key: Sequence[str], bucket_rows: int = BUCKET_ROWS) -> KeyedTable:
         """Store the first edition, in as many buckets as its size calls for."""
         if self.exists:
             raise FileExistsError(self._editions.folder)
         rows = materialize(rows)
-        self.key, self.schema, self._labels = list(key), rows.schema, {}
-        self._homes = [None] * max(FEWEST_BUCKETS, math.ceil(rows.count() / bucket_rows))
+        self.key, self.schema, self._bucket_rows = list(key), rows.schema, bucket_rows
+        self._homes, self._digests, self._surplus, self._labels = [], [], [], {}
+        count = max(FEWEST_BUCKETS, math.ceil(rows.count() / bucket_rows))
         self._refuse_bad_keys(rows.withColumn("_allowed", F.lit(True)))
-        self._publish(self._editions.begin(0), rows, range(len(self._homes)))
+        edition = self._editions.begin(0)
+        self._publish(edition, self._write(edition, rows, range(count), count))
         release(rows)
         return self
 
     def read(self, touching: DataFrame | None = None) -> DataFrame:
         """All rows, or those whose hash key occurs in `touching`, for which no other bucket is even listed."""
         if touching is None:
-            return self._stored(range(len(self._homes)))
+            return self._stored(range(self.buckets))
         return listed(self._stored(self._buckets_of(touching)), touching, self.key[0]).select(self.schema.names)
 
     def fetch(self, hash_key: object) -> DataFrame:
@@ -90,18 +110,43 @@ class KeyedTable:
         """
         if label in self._labels:
             return self.changes(self._labels[label])
-        edition, touching = self._editions.begin(self.edition + 1), materialize(touching.select(self.key[0]).distinct())
-        before = materialize(self.read(touching))
-        after = materialize(edit(before).select([F.col(field.name).cast(field.dataType) for field in self.schema]))
-        self._refuse_bad_keys(flag_listed(after, touching, self.key[0], "_allowed"))
-        changes = edition.save("changes", net_changes(before, after, self.key, compared))
-        buckets = self._buckets_of(changes)
-        kept = self._stored(buckets).join(changes, self.key, "left_anti")
-        written = changes.where("new is not null").select(*self.key, "new.*")
-        self._publish(edition, kept.unionByName(written), buckets, label, **outputs)
-        release(touching, before, after)
+        edition, layout = self._draft(touching, edit, compared, **outputs)
+        if label is not None:
+            layout["labels"] = {**self._labels, label: edition.number}
+        self._publish(edition, layout)
         return self.changes(self.edition)
 
+    def sync_from(self, source: KeyedTable, delete: bool = False) -> DataFrame:
+        """Put the source's rows that this table lacks or has otherwise, as one edition; return the `changes`.
+
+        Keys that only this table has stay, unless `delete` is set. Buckets with equal digests are not read on either
+        side. Nor are those that differ by just the rows that the last sync left here, so a repeated sync costs what
+        has changed since. Of the other buckets' rows, only hash keys and hashes are shuffled.
+        """
+        if (self.key, self.schema.simpleString()) != (source.key, source.schema.simpleString()):
+            raise ValueError("only tables with the same key and columns can be synced")
+        gaps = differences(self._digests, source._digests)
+        settled = {Digest()} if delete else {Digest(), *self._surplus}
+
+        def hashes(table: KeyedTable) -> DataFrame:
+            unequal = [bucket for bucket in range(table.buckets) if gaps[bucket_of(bucket, len(gaps))] not in settled]
+            return table._stored(unequal).select(self.key[0], *row_hash(self.schema.names))
+
+        offered, held = hashes(source), hashes(self)
+        copies = offered.withColumn("_side", F.lit(1)).union(held.withColumn("_side", F.lit(-1)))
+        balances = copies.groupBy(offered.columns).agg(F.sum("_side").alias("_side"))
+        touching = materialize(balances.where("_side != 0" if delete else "_side > 0").select(self.key[0]))
+        incoming = source.read(touching)
+        edition, layout = self._draft(touching, lambda rows: incoming if delete else put(rows, incoming, self.key))
+        self._publish(edition, {**layout, "surplus": differences(layout["digests"], source._digests)})
+        release(touching)
+        return self.changes(self.edition)
+
+    def damaged_buckets(self) -> list[int]:
+        """Read the whole table, and name the buckets whose rows are no longer those that were published."""
+        found = bucket_digests(self.read(), self._bucket(self.buckets))
+        return [bucket for bucket, digest in enumerate(self._digests) if found.get(bucket, Digest()) != digest]
+
     def changes(self, edition: int) -> DataFrame:
         """The log of an edition after the first: each key's `action` and its `old` and `new` values."""
         return self._editions.begin(edition).read("changes")
@@ -112,13 +157,12 @@ class KeyedTable:
         restored = log.where("old is not null").select(*self.key, "old.*")
         return self.update(log, lambda rows: rows.join(log, self.key, "left_anti").unionByName(restored))
 
-    def _bucket(self) -> Column:
-        hash_key = F.col(self.key[0]).cast(self.schema[self.key[0]].dataType)
-        return F.pmod(F.xxhash64(hash_key), F.lit(len(self._homes)))
+    def _bucket(self, buckets: int) -> Column:
+        return key_bucket(F.col(self.key[0]).cast(self.schema[self.key[0]].dataType), buckets)
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         """At most one number per bucket, however many rows there are."""
-        return [bucket for bucket, in rows.select(self._bucket()).distinct().collect()]
+        return [bucket for bucket, in rows.select(self._bucket(self.buckets)).distinct().collect()]
 
     def _stored(self, buckets: Iterable[int]) -> DataFrame:
         homes = {bucket: self._homes[bucket] for bucket in buckets if self._homes[bucket] is not None}
@@ -133,15 +177,52 @@ class KeyedTable:
         if bad := rows.groupBy(*self.key, "_allowed").count().where(faults).select(self.key).first():
             raise ValueError(f"the key {bad.asDict()} is null, repeated, or not among those to be touched")
 
-    def _publish(
-        self, edition: Increment, rows: DataFrame, buckets: Iterable[int], label: str | None = None, **outputs: Output
-    ) -> None:
-        edition.write(rows=Partitioned(rows.withColumn(_BUCKET, self._bucket()), _BUCKET, self.key), **outputs)
-        filled, homes = set(self._files.children(edition.draft("rows"))), list(self._homes)
-        for bucket in buckets:
-            homes[bucket] = edition.number if f"{_BUCKET}={bucket}" in filled else None
-        labels = self._labels if label is None else {**self._labels, label: edition.number}
-        layout = {"key": self.key, "schema": self.schema.jsonValue(), "homes": homes, "labels": labels}
+    def _draft(
+        self,
+        touching: DataFrame,
+        edit: Callable[[DataFrame], DataFrame],
+        compared: Sequence[str] | None = None,
+        **outputs: Output,
+    ) -> tuple[Increment, dict]:
+        """Write the next edition, with any buckets that its new rows call for; return it and its layout."""
+        edition, touching = self._editions.begin(self.edition + 1), materialize(touching.select(self.key[0]).distinct())
+        before = materialize(self.read(touching))
+        after = materialize(edit(before).select([F.col(field.name).cast(field.dataType) for field in self.schema]))
+        self._refuse_bad_keys(flag_listed(after, touching, self.key[0], "_allowed"))
+        changes = edition.save("changes", net_changes(before, after, self.key, compared))
+        gains = dict(changes.groupBy(self._bucket(self.buckets)).agg(F.expr("count(new) - count(old)")).collect())
+        count = max(self.buckets, math.ceil((self.row_count + sum(gains.values())) / (SPLIT_LOAD * self._bucket_rows)))
+        buckets = {*gains, *(bucket_of(added, self.buckets) for added in range(self.buckets, count))}
+        kept = self._stored(buckets).join(changes, self.key, "left_anti")
+        written = changes.where("new is not null").select(*self.key, "new.*")
+        layout = self._write(edition, kept.unionByName(written), buckets, count, **outputs)
+        release(touching, before, after)
+        return edition, layout
+
+    def _write(
+        self, edition: Increment, rows: DataFrame, buckets: Iterable[int], count: int, **outputs: Output
+    ) -> dict:
+        """Write rows in place of these `buckets`, into a table that has `count` of them; return its layout."""
+        edition.write(rows=Partitioned(rows.withColumn(_BUCKET, self._bucket(count)), _BUCKET, self.key), **outputs)
+        written = self.spark.read.schema(self.schema).parquet(edition.draft("rows"), recursiveFileLookup=True)
+        filled, added = bucket_digests(written, self._bucket(count)), count - self.buckets
+        homes, digests = self._homes + [None] * added, self._digests + [Digest()] * added
+        for bucket in {*buckets, *filled}:
+            homes[bucket], digests[bucket] = (edition.number, filled[bucket]) if bucket in filled else (None, Digest())
+        shape = {"key": self.key, "schema": self.schema.jsonValue(), "bucket_rows": self._bucket_rows}
+        return {**shape, "homes": homes, "digests": digests, "surplus": self._surplus, "labels": self._labels}
+
+    def _publish(self, edition: Increment, layout: dict) -> None:
         self._files.write_text(edition.draft(_LAYOUT_FILE), json.dumps(layout))
         edition.publish()
-        self.edition, self._homes, self._labels = edition.number, homes, labels
+        self.edition = edition.number
+        self._adopt(layout)
+
+    def _adopt(self, layout: dict) -> None:
+        self.key, self.schema = layout["key"], StructType.fromJson(layout["schema"])
+        self._bucket_rows, self._labels = layout["bucket_rows"], layout["labels"]
+        # For each bucket, the edition that has its files, or None if it is empty.
+        self._homes = layout["homes"]
+        self._digests = [Digest(*digest) for digest in layout["digests"]]
+        # By bucket, the rows that this table had beyond its source after the last sync.
+        self._surplus = [Digest(*digest) for digest in layout["surplus"]]
