@@ -93,13 +93,14 @@ def stream_pick_validation(spark: SparkSession, data: Data, out: Out = None, *,
 
     def publish(picks: DataFrame, increment: Increment) -> None:
         states = job.tables.read(CONTAINER_STATES, touching=picks)
-        starts = increment.save("starts", _starting_states(picks, states, job.inputs.table("containers")))
-        replayed = job.tables.read(PICK_HISTORY, touching=starts.where("replay"))
+        containers = job.lookup("containers", "doc_name", "destination", "sk_block").covering(picks, "container")
+        starts = increment.save("starts", _starting_states(picks, states, containers))
+        pending = picks.unionByName(job.tables.read(PICK_HISTORY, touching=starts.where("replay")))
         checked = picking.check_picks(
-            picks.unionByName(replayed),
+            pending,
             starts.withColumnRenamed("container", "doc_name"),
-            job.inputs.table("item_requests"),
-            job.inputs.table("item_master"),
+            job.lookup("item_requests", "doc_name", "destination").covering(pending, "item_request"),
+            job.lookup("item_master", "item_code", "has_variants", "variant_of").covering(pending, "item"),
         )
         increment.publish(states=increment.upsert(_advanced_states(starts, checked)), picks=picks)
 

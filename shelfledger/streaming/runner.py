@@ -17,6 +17,7 @@ from shelfledger.sources.files import LINE_DIGEST
 from shelfledger.sources.filesystem import FileSystem, file_count, file_list_hash
 from shelfledger.sources.increments import Increment, Increments, Table
 from shelfledger.sources.inputs import Data, Inputs, table_format
+from shelfledger.sources.lookups import LookupTable
 from shelfledger.sources.outputs import InPieces, Out, Run
 
 # A backlog is worked off in several micro-batches of limited size, so that a stop does not lose all progress.
@@ -44,6 +45,7 @@ class StreamJob:
         self.inputs = Inputs(spark, data)
         self.tables = Increments(spark, out, name)
         self._prepared: dict[str, tuple[int, DataFrame]] = {}
+        self._lookups: dict[tuple[str, ...], tuple[int, LookupTable]] = {}
         self._trigger = {"availableNow": True} if every is None else {"processingTime": every}
         if settings and not (record := Run(spark, self.tables.folder, "settings", **settings)).published:
             record.publish()
@@ -87,6 +89,16 @@ class StreamJob:
             self._prepared[table] = version, materialize(prepare(source))
         return self._prepared[table][1]
 
+    def lookup(self, table: str, key: str, *columns: str) -> LookupTable:
+        """Some columns of a fixed input in buckets by `key`. They are laid out anew only when its files change."""
+        source, name = self.inputs.table(table), (table, key, *columns)
+        version = file_list_hash(source)
+        if name in self._lookups and self._lookups[name][0] != version:
+            self._lookups.pop(name)[1].release()
+        if name not in self._lookups:
+            self._lookups[name] = version, LookupTable(source.select(key, *columns), key)
+        return self._lookups[name][1]
+
     def run(
         self,
         stream: DataFrame,

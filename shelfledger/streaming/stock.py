@@ -10,7 +10,7 @@ from shelfledger.operators.joins import flag_listed
 from shelfledger.operators.rejects import split_rejects
 from shelfledger.operators.unions import stacked
 from shelfledger.plans import stock
-from shelfledger.schemas import QTY, QTY_TOTAL
+from shelfledger.schemas import BUCKETS, QTY, QTY_TOTAL
 from shelfledger.sources.increments import Increment, Table
 from shelfledger.sources.inputs import Data
 from shelfledger.sources.outputs import Out
@@ -39,7 +39,8 @@ def stream_bin_balances(spark: SparkSession, data: Data, out: Out = None, *, eve
 
     def publish(lines: DataFrame, increment: Increment) -> None:
         moves, rejected = stock.voucher_moves(increment.save("vouchers", stock.parse_vouchers(lines)))
-        movements = increment.save("movements", stock.with_opening(stock.ledger(moves), job.inputs.table("bins")))
+        bins = job.lookup("bins", "item_code", "warehouse", *BUCKETS).covering(moves, "item_code")
+        movements = increment.save("movements", stock.with_opening(stock.ledger(moves), bins))
         entries, without_bin = split_rejects(movements, {"no_bin": "opening is null"})
         # A voucher may come as several different lines, in different batches, and still counts once per bin.
         earlier = job.tables.read(LEDGER, touching=entries)

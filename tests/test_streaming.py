@@ -9,6 +9,7 @@ from shelfledger.cli import all_jobs
 from shelfledger.sources import increments
 from shelfledger.sources.increments import Increments, Table
 from shelfledger.sources.landing import land_files
+from shelfledger.sources.lookups import LookupTable
 from shelfledger.streaming import billing, picking, stock, uploads
 from shelfledger.streaming.runner import StreamJob
 from tests.support import (
@@ -160,6 +161,29 @@ def test_state_is_spread_over_the_sessions_own_number_of_partitions(spark, small
     assert len(list(tmp_path.glob("*/checkpoints/increments/state/0/[0-9]*"))) == partitions
 
 
+@pytest.mark.parametrize("name", ["stream_bin_balances", "stream_pick_validation"])
+def test_fixed_tables_in_buckets_are_laid_out_once_and_change_no_result(spark, small, monkeypatch, name):
+    made, make = [], LookupTable.__init__
+    monkeypatch.setattr("shelfledger.sources.lookups.BUCKET_ROWS", 25)
+    monkeypatch.setattr(LookupTable, "__init__", lambda *arguments: made.append(make(*arguments)))
+    assert_matches_sql(STREAMS[name](spark, small), name, small)
+    assert len(made) == (1 if name == "stream_bin_balances" else 3)
+
+
+def test_a_fixed_table_in_buckets_is_read_by_key_and_follows_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfledger.sources.lookups.BUCKET_ROWS", 2)
+    write_table(tmp_path / "bins/0.parquet", "bins", [shelf(code, 1) for code in "abcdefghijklmnopa"])
+    job = StreamJob(spark, Locations(bins=tmp_path / "bins"), tmp_path, "job", None)
+
+    def covering(*codes):
+        return job.lookup("bins", "item_code").covering(frame(spark, list(zip(codes)), "code string"), "code")
+
+    assert rows(covering("a", None, "z")) == [("a",), ("a",)] and rows(covering()) == []
+    assert len({path.rpartition("/")[0] for path in covering("a").inputFiles()}) == 1
+    write_table(tmp_path / "bins/1.parquet", "bins", [shelf("z", 1)])
+    assert rows(covering("z")) == [("z",)]
+
+
 def test_fixed_lookups_are_prepared_once_and_again_when_their_files_change(spark, tmp_path):
     write_table(tmp_path / "invoices/0.parquet", "invoices", [{"doc_name": "a"}])
     job = StreamJob(spark, Locations(invoices=tmp_path / "invoices"), tmp_path, "job", None)
