@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -154,6 +156,25 @@ def slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy()
         # Each row also has a weight of its own, which bounds the rows of a batch of empty texts.
         yield from (batch[rows] for rows in portions(sizes.astype(np.int64) + 64, limit))
+    return_freed_memory()
+
+
+def return_freed_memory() -> None:
+    """Spark reuses its Python workers, and an idle one would otherwise keep the memory of its largest step."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim_heap := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim_heap(ctypes.c_size_t(0))
+
+
+def frugal(step: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """The same step for `applyInArrow`, followed by `return_freed_memory`."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = step(group)
+        return_freed_memory()
+        return result
+
+    return run
 
 
 def octets(data: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import Batches, Ragged, hash_order, mix, run_heads, runs, scaled, slices, text_bytes
+from shelfledger.llm.arrays import Batches, Ragged, frugal, hash_order, mix, run_heads, runs, scaled, slices, text_bytes
 from shelfledger.operators.joins import lookup
 from shelfledger.session import configure, materialize, release, shuffle_partitions
 
@@ -70,7 +70,7 @@ def recurring_keys(texts: DataFrame, keys_of: Callable[[Ragged], Ragged], keys_p
     packed = texts.select("text_no", "text").mapInArrow(deal, "bucket long, records binary")
     found = staged(
         packed.groupBy("bucket").applyInArrow(
-            _count_holders, "text_no long, key long, stands_for long, holders long, lowest long"
+            frugal(_count_holders), "text_no long, key long, stands_for long, holders long, lowest long"
         )
     )
     totals = found.where("stands_for > 1").select("key", "holders", "lowest").distinct()

@@ -187,7 +187,8 @@ def _compare(tiles: DataFrame, percent: int) -> DataFrame:
         return _compare_tile(tile, percent)
 
     tiles = tiles.select("left", "right", "block", "text_no", "copies", "shingles", "signatures")
-    return staged(tiles.groupBy("left", "right").applyInArrow(compare, "text_no long, low long, links long"))
+    layout = "text_no long, low long, links long"
+    return staged(tiles.groupBy("left", "right").applyInArrow(arrays.frugal(compare), layout))
 
 
 def shingle_sets(texts: Ragged, words: int) -> Ragged:
