@@ -7,7 +7,7 @@ travels with the plan, and the cells of a part are added up element by element.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -111,6 +111,22 @@ def audit_orders(failures: DataFrame, filters: Sequence[str], marks: Sequence[st
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per `part` of an audit: the `filter_order` that is cheapest to run, its `cost`, and the `worst_cost` of any.
+
+    Every order keeps the same rows, but a filter spends its entry of `costs` only on those that reach it. Since the
+    audit knows how filters overlap, this is exact where ranking them by cost per removal is not. Of equal orders the
+    first by name wins. A filter without a cost is free, and an empty audit gives no rows.
+    """
+    prices = [F.when(F.col("filter") == name, float(cost)) for name, cost in costs.items()]
+    spent = F.struct("step", (F.expr("kept + removed") * F.coalesce(*prices, F.lit(0.0))).alias("cost"))
+    # Added up in the order of the steps, so that rounding cannot decide a tie differently from run to run.
+    cost = F.aggregate(F.sort_array(F.collect_list(spent)), F.lit(0.0), lambda total, step: total + step["cost"])
+    orders = audit.groupBy("part", "filter_order").agg(cost.alias("cost"))
+    extremes = F.expr("min(struct(cost, filter_order)) as best"), F.expr("max(cost) as worst_cost")
+    return orders.groupBy("part").agg(*extremes).select("part", "best.filter_order", "best.cost", "worst_cost")
+
+
 def _as_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

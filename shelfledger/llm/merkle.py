@@ -131,6 +131,21 @@ def verify_documents(
     return known.select("id.doc_id", status.alias("status")).union(missing)
 
 
+def changed_documents(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed between two releases, from their manifests alone: each `doc_id` that did, with its `change`.
+
+    It is 'added' if the id only gained rows, 'removed' if it only lost some, and 'altered' if it did both. A repeated
+    row counts each time, and null is an id like any other. The leaves under a subroot that both manifests have are
+    not compared. Equal manifests, empty ones included, give no rows.
+    """
+    columns = ["doc_id", "leaf", "subroot"]
+    rows = old.selectExpr(*columns, "-1 as side").union(new.selectExpr(*columns, "1 as side"))
+    shared = staged(rows.groupBy("subroot").agg(F.sum("side").alias("gain")).where("gain = 0"))
+    leaves = unlisted(rows, shared, "subroot").groupBy("doc_id", "leaf").agg(F.sum("side").alias("gain"))
+    change = first_label({"added": "min(gain) > 0", "removed": "max(gain) < 0", "altered": "true"})
+    return leaves.where("gain != 0").groupBy("doc_id").agg(change.alias("change"))
+
+
 def _tiers(nodes: DataFrame, shape: Shape) -> list[DataFrame]:
     """The blocks of every tier above nodes of (`tree`, `place`, `digest`, `payload`). The last has one per tree."""
     tiers = [staged(_blocks(nodes, shape))]

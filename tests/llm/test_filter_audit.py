@@ -95,6 +95,17 @@ def test_filters_and_marks_of_ones_own(spark):
         filter_audit.audit_orders(failures, ["short"] * 8)
 
 
+def test_the_cheapest_order_takes_overlaps_into_account(spark):
+    # In "en", y removes more than z does alone, but nothing that x has left.
+    flags = [("en", True, True, False)] * 5 + [("en", True, False, False)] + [("en", False, False, True)] * 3
+    flags += [("en", False, False, False), (None, None, None, None)]
+    audit = filter_audit.audit_orders(frame(spark, flags, "part string, x boolean, y boolean, z boolean"), "xyz")
+    cheapest = filter_audit.cheapest_orders(audit, {"x": 1, "y": 1, "z": 1})
+    assert in_any_order(cheapest.collect()) == [("en", "xzy", 10 + 4 + 1, 10 + 5 + 4), (None, "xyz", 3, 3)]
+    assert filter_audit.cheapest_orders(audit.where("part = 'en'"), {"x": 2.5}).collect() == [("en", "yzx", 5, 25)]
+    assert filter_audit.cheapest_orders(audit.limit(0), {}).collect() == []
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, [], LABELS)
     assert filter_audit.audit_filters(frame(spark, [], DOCS), nothing).collect() == []
