@@ -18,14 +18,20 @@ def _attempts(inputs: Inputs) -> Split:
     return json_lines(distinct_lines(inputs.lines("responses")), JSON_LINES["responses"])
 
 
-def land_inbox_files(spark: SparkSession, data: Data, out: Out = None, *, inbox: str | None = None) -> DataFrame:
+def land_inbox_files(
+    spark: SparkSession, data: Data, out: Out = None, *, inbox: str | None = None, max_record_lines: int = 0
+) -> DataFrame:
     """Land an inbox of real CSV, JSON and log files as one table of ordered records; return all that were ever landed.
 
     `inbox`, by default the folder of that name in `data`, has a folder per kind of file. Every run publishes the new
     files as an increment of `<out>/land_files`: their `records`, the sound ones as `input_files` for other jobs to
     read, the broken ones in `quarantine`, and in `files` how many of each file were read, landed and quarantined.
+
+    A CSV record may have any number of lines. If real ones never exceed `max_record_lines`, set it, and two stray
+    quotes further apart than that cost one line instead of making one record of all between them.
     """
-    landed = landing.land(spark, inbox or f"{Locations.of(data).root}/inbox", out).read(landing.RECORDS)
+    inbox = inbox or f"{Locations.of(data).root}/inbox"
+    landed = landing.land(spark, inbox, out, max_record_lines).read(landing.RECORDS)
     return landed.selectExpr("file_path", "record_no", "record_text", "reason is not null as broken")
 
 

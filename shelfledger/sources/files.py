@@ -59,12 +59,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return without_carriage_return(number_lines(scan_lines(spark, path)))
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> Split:
+def read_csv_lines(spark: SparkSession, path: str, max_record_lines: int = 0) -> Split:
     """Like `read_lines`, except that a record with line breaks in quoted cells is one line, numbered as its first.
 
-    A line whose quoted cell never closes properly is set aside, and reading goes on with the next.
+    A line whose quoted cell never closes properly, or not within any `max_record_lines`, is set aside, and reading
+    goes on with the next.
     """
-    records = without_carriage_return(whole_records(number_lines(scan_lines(spark, path))))
+    records = without_carriage_return(whole_records(number_lines(scan_lines(spark, path)), max_record_lines))
     return Split(*[side.drop("broken") for side in split_rejects(records, {BROKEN_QUOTING: "broken"})])
 
 

@@ -8,6 +8,7 @@ compressed, with `.gz` or `.bz2` after its name.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,21 +40,23 @@ _CSV_FILE = r"\.csv(\.gz|\.bz2)?\z"
 _JSON_FILE = r"\.json(\.gz|\.bz2)?\z"
 
 
-def land_files(spark: SparkSession, inbox: str | os.PathLike, out: str | os.PathLike) -> str:
+def land_files(spark: SparkSession, inbox: str | os.PathLike, out: str | os.PathLike, max_record_lines: int = 0) -> str:
     """Append the records of the new files in `<inbox>/<kind>` after all earlier ones; return the table's path."""
-    return land(spark, inbox, out).pattern(LINES)
+    return land(spark, inbox, out, max_record_lines).pattern(LINES)
 
 
-def land(spark: SparkSession, inbox: str | os.PathLike, out: Out) -> Increments:
+def land(spark: SparkSession, inbox: str | os.PathLike, out: Out, max_record_lines: int = 0) -> Increments:
     """Publish the inbox's new files as one increment of `records`, `input_files`, `quarantine` and `files`.
 
     A file is known by its path and is landed once, so it must be complete when it appears in the inbox; one of no
     bytes has not appeared yet. In `input_files`, each element of a JSON document is a small document of its own.
+    A CSV quote that stays open beyond any `max_record_lines` counts as a stray one; see `whole_records`.
     """
     tables, inbox = Increments(configure(spark), out, "land_files"), os.fspath(inbox)
     landed, increment = tables.read(FILES), tables.begin()
     last_seq = landed.selectExpr("coalesce(max(last_seq), 0)").first()[0]
-    entries = materialize(stacked(*concurrently(spark, lambda read: read(spark, inbox, landed), (_lines, _elements))))
+    readers = partial(_lines, max_record_lines=max_record_lines), _elements
+    entries = materialize(stacked(*concurrently(spark, lambda read: read(spark, inbox, landed), readers)))
     records = increment.save(RECORDS.name, _in_order(entries.where("is_record"), last_seq))
 
     document = F.concat(F.lit(f'{{"{RECORD_ARRAY}":['), "record_text", F.lit("]}"))
@@ -67,11 +70,12 @@ def land(spark: SparkSession, inbox: str | os.PathLike, out: Out) -> Increments:
     return tables
 
 
-def _lines(spark: SparkSession, inbox: str, landed: DataFrame) -> DataFrame:
+def _lines(spark: SparkSession, inbox: str, landed: DataFrame, max_record_lines: int) -> DataFrame:
     scanned = scan_lines(spark, inbox, ~F.col("_metadata.file_name").rlike(_JSON_FILE))
     lines = number_lines(unlisted(scanned, landed, "file_path"))
     is_csv = F.col("file_path").rlike(_CSV_FILE)
-    return without_carriage_return(stacked(whole_records(lines.where(is_csv)), lines.where(~is_csv))).selectExpr(
+    records = stacked(whole_records(lines.where(is_csv), max_record_lines), lines.where(~is_csv))
+    return without_carriage_return(records).selectExpr(
         "file_path",
         "seq as place",
         "line_no",

@@ -19,17 +19,23 @@ from shelfledger.operators.sequencing import preceding
 from shelfledger.session import materialize, release
 
 
-def whole_records(lines: DataFrame) -> DataFrame:
+def whole_records(lines: DataFrame, max_record_lines: int = 0) -> DataFrame:
     """One row per record, under the `seq` and `line_no` of its first line, and whether it is `broken`.
 
     Within a file, `seq` counts the lines without gaps.
+
+    Two stray quotes far apart, as in `"5 inch` and `pipe 3"`, make one well-formed record of all lines between them.
+    A caller who knows that no real record has more than `max_record_lines` can say so: a quote that stays open for
+    longer is then broken too, and the lines after it are records of their own. With 0, a record has any length.
     """
+    if max_record_lines < 0:
+        raise ValueError(f"a record cannot be limited to {max_record_lines} lines")
     text = F.col("line_text")
     fresh, inside = quoting_at_end(text), quoting_at_end(F.concat(F.lit('"'), text))
     if lines.where(fresh != "closed").isEmpty():
         return lines.withColumn("broken", F.lit(False))
     readings = lines.where(text.contains('"')).select("file_path", "seq", fresh.alias("fresh"), inside.alias("inside"))
-    spans = _spans(materialize(readings))
+    spans = _spans(materialize(readings), max_record_lines)
     members = spans.selectExpr("first_seq", "explode(sequence(first_seq, last_seq)) as seq")
     joined = lines.join(members, "seq").groupBy("file_path", "first_seq").agg(
         F.min("line_no").alias("line_no"), F.array_join(ordered_list("line_text", "seq"), "\n").alias("line_text")
@@ -38,13 +44,15 @@ def whole_records(lines: DataFrame) -> DataFrame:
     return singles.unionByName(joined.withColumnRenamed("first_seq", "seq").withColumn("broken", F.lit(False)))
 
 
-def _spans(readings: DataFrame) -> DataFrame:
+def _spans(readings: DataFrame, max_record_lines: int) -> DataFrame:
     """The `first_seq` and `last_seq` of every record of several lines."""
     # Backward: a cell that is open after a line stays open up to the next line that closes or breaks it.
     stop = (F.min, "if(inside != 'open', struct(seq, inside), null)")
     traced = preceding(readings, "file_path", F.desc("seq"), stop=stop)
     release(readings)
     confirmed = traced.where("fresh = 'open' and stop.inside = 'closed'")
+    if max_record_lines:
+        confirmed = confirmed.where(F.expr("stop.seq - seq") < max_record_lines)
     claims = materialize(
         confirmed.groupBy("file_path", F.expr("stop.seq as last_seq")).agg(
             F.expr("min(seq) as earliest"), F.expr("min(if(inside = 'open', seq, null)) as fallback")

@@ -20,11 +20,13 @@ def _record_end(text, start):
         place += 1
 
 
-def plain_csv_records(text):
+def plain_csv_records(text, max_record_lines=0):
     """Each record's line number, its text and whether it is broken. Empty lines are included."""
     text, start, line_no = text.removesuffix("\n") + "\n", 0, 1
     while start < len(text):
         end = _record_end(text, start)
+        if end is not None and 0 < max_record_lines <= text.count("\n", start, end):
+            end = None
         record = text[start : text.index("\n", start) if end is None else end]
         yield line_no, record.removesuffix("\r"), end is None
         start, line_no = start + len(record) + 1, line_no + record.count("\n") + 1

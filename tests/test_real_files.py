@@ -93,15 +93,24 @@ def test_one_stray_quote_costs_one_line(spark, tmp_path):
     assert quarantine == [(2, lines[1], "broken_quoting")]
 
 
-def test_any_mix_of_quotes_is_read_as_one_pass_through_the_file_would(splitting, tmp_path):
+def test_two_stray_quotes_far_apart_cost_one_line_if_records_are_bounded(spark, tmp_path):
+    lines = ["name,subject", 'i0,"5 inch', *(f"i{n},text" for n in range(1, 999)), 'i999,pipe 3"', 'last,"one\ntwo"']
+    inbox = write_files(tmp_path / "inbox", {"issues/a.csv": "\n".join(lines)})
+    landed = uploads.land_inbox_files(spark, Locations(), tmp_path, inbox=inbox, max_record_lines=2)
+    expected = [(number, text, number == 2) for number, text in enumerate(lines, 1)]
+    assert rows(landed, "record_no", "record_text", "broken") == expected
+
+
+@pytest.mark.parametrize("max_lines", [0, 1, 3])
+def test_any_mix_of_quotes_is_read_as_one_pass_through_the_file_would(splitting, tmp_path, max_lines):
     # Deliberately broken files, made up for the test.
     draw = Random(1)
     alphabets = [['"', ",", "\n", "a"], ['"\n', ',"', '",', "\n", "a", '""', "\r\n"], ['"\n', '"\n', "a\n", 'b,"\n']]
     texts = {f"{n}.csv": "".join(draw.choices(alphabets[n % 3], k=draw.choice([3, 30, 700]))) for n in range(90)}
     texts |= {"chain.csv": '"\n' * 301, "long.csv": 'a,"' + "line\n" * 500 + '"\nb,"never\nclosed'}
-    sound, broken = read_csv_lines(splitting, write_files(tmp_path, texts))
+    sound, broken = read_csv_lines(splitting, write_files(tmp_path, texts), max_lines)
     columns = ["substring_index(file_path, '/', -1)", "line_no", "line_text"]
-    expected = [(name, *record) for name, text in texts.items() for record in plain_csv_records(text)]
+    expected = [(name, *record) for name, text in texts.items() for record in plain_csv_records(text, max_lines)]
     assert sorted(rows(sound, *columns, "false") + rows(broken, *columns, "true")) == sorted(expected)
 
 
