@@ -2,10 +2,12 @@
 
 Every so many increments of a table are copied into one *archive*, and as many archives into a larger one. Archives
 are partitioned by bucket, so looking something up in a long history reads few folders and only its own buckets.
+Each archive has as many buckets as its rows fill, so a key costs about the same to find in an archive of any size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +18,12 @@ from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.outputs import Out, Partitioned, Run, output_root
 
 COMPACT_EVERY = 32
-HASH_BUCKETS = 256
+BUCKET_ROWS = 100_000
+
+_BUCKETS_FILE = "_buckets"
+
+# The hash buckets of an archive that does not record their number.
+_UNRECORDED_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -42,8 +49,11 @@ class Table:
         return F.struct(*(self.found_by or self.key))
 
     @property
-    def bucket(self) -> Column:
-        return F.unix_date("day") if "day" in self.found_by else F.pmod(F.xxhash64(self.handle), F.lit(HASH_BUCKETS))
+    def by_day(self) -> bool:
+        return "day" in self.found_by
+
+    def bucket(self, hash_buckets: int) -> Column:
+        return F.unix_date("day") if self.by_day else F.pmod(F.xxhash64(self.handle), F.lit(hash_buckets))
 
 
 class Increments:
@@ -73,13 +83,8 @@ class Increments:
         """A table as published so far; optionally just the rows whose lookup columns occur in `touching`."""
         spans = list(self._spans(table, 0, self.published()))
         paths = [f"{self.folder}/{_folder_name(first)}/{table.name}" for first, end in spans if end - first == 1]
-        archives = [self._archive(table, first, end).path("rows") for first, end in spans if end - first > 1]
-        buckets = [f"{path}/{name}" for path in archives for name in self._files.children(path) if "=" in name]
-        if touching is not None and buckets:
-            # There are at most as many as there are hash buckets, or days in the calendar.
-            wanted = {str(bucket) for bucket, in touching.select(table.bucket).distinct().collect()}
-            buckets = [path for path in buckets if path.rpartition("=")[2] in wanted]
-        rows = self._stored(table, paths + buckets)
+        archives = [self._archive(table, first, end) for first, end in spans if end - first > 1]
+        rows = self._stored(table, paths + self._bucket_folders(table, archives, touching))
         if touching is not None:
             touched = touching.select(table.handle.alias("_handle")).distinct()
             rows = rows.withColumn("_handle", table.handle).join(touched, "_handle", "left_semi").drop("_handle")
@@ -96,8 +101,32 @@ class Increments:
                 else self._archive(table, low, high).path("rows")
                 for low, high in self._spans(table, first, end)
             ]
-            rows = _newest(table, self._stored(table, paths))
-            archive.publish(rows=Partitioned(rows.withColumn("archive_bucket", table.bucket), "archive_bucket"))
+            versions = self._stored(table, paths)
+            # Replaced versions count too, which lets Parquet answer from its footers.
+            buckets = max(1, math.ceil(versions.count() / BUCKET_ROWS))
+            rows = _newest(table, versions).withColumn("archive_bucket", table.bucket(buckets))
+            archive.write(rows=Partitioned(rows, "archive_bucket"))
+            self._files.write_text(archive.draft(_BUCKETS_FILE), str(buckets))
+            archive.publish()
+
+    def _bucket_folders(self, table: Table, archives: list[Run], touching: DataFrame | None) -> list[str]:
+        """The buckets of some archives; optionally just those in which the rows of `touching` are looked up."""
+        folders = {
+            (place, name.rpartition("=")[2]): f"{archive.path('rows')}/{name}"
+            for place, archive in enumerate(archives)
+            for name in self._files.children(archive.path("rows"))
+            if "=" in name
+        }
+        if touching is None or not folders:
+            return list(folders.values())
+        homes = F.array(*[table.bucket(self._hash_buckets(archive)).cast("string") for archive in archives])
+        # Per archive, there are at most as many as it has hash buckets, or as there are days in the calendar.
+        wanted = set(map(tuple, touching.select(F.posexplode(homes)).distinct().collect()))
+        return [folder for home, folder in folders.items() if home in wanted]
+
+    def _hash_buckets(self, archive: Run) -> int:
+        record = archive.path(_BUCKETS_FILE)
+        return int(self._files.read_text(record)) if self._files.exists(record) else _UNRECORDED_BUCKETS
 
     def _spans(self, table: Table, first: int, end: int) -> Iterator[tuple[int, int]]:
         """The fewest archives and single increments that cover the increments from `first` up to `end`."""

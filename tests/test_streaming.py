@@ -195,8 +195,9 @@ def test_fixed_lookups_are_prepared_once_and_again_when_their_files_change(spark
 
 @pytest.fixture
 def lookups(monkeypatch):
-    """Archives after every two batches, and notes per table the folders that its latest lookup read."""
+    """Archives every two batches in tiny buckets, and notes per table the folders that its latest lookup read."""
     monkeypatch.setattr(increments, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(increments, "BUCKET_ROWS", 1)
     folders, read = {}, Increments.read
 
     def recording(tables, table, touching=None):
@@ -226,6 +227,32 @@ def test_archives_hold_the_newest_rows_and_grow_in_steps(spark, tmp_path, lookup
     assert len(lookups["totals"] - {"totals"}) == 1
 
 
+def test_a_key_costs_as_much_to_find_in_a_large_archive_as_in_a_small_one(spark, tmp_path, lookups, monkeypatch):
+    monkeypatch.setattr(increments, "BUCKET_ROWS", 100)
+    table, tables = Table("totals", "key bigint, value int", key=("key",)), Increments(spark, tmp_path, "job")
+    for value, keys in enumerate([(0, 900), (900, 2000), (0, 0), (0, 0), (0, 250), (0, 0)]):
+        increment = tables.begin()
+        increment.publish(totals=increment.upsert(spark.range(*keys).selectExpr("id as key", f"{value} as value")))
+        tables.compact(table)
+    buckets = {archive.name: len([*archive.glob("rows/*=*")]) for archive in (tmp_path / "job/archives").iterdir()}
+    assert buckets == {"totals-0-1": 20, "totals-0-3": 20, "totals-4-5": 3}
+    found = tables.read(table, touching=frame(spark, [(7,)], "key bigint"))
+    assert rows(found) == [(7, 4)] and spark.read.parquet(*found.inputFiles()).count() < 300
+    wanted = frame(spark, [(249,), (250,), (1999,), (2000,), (None,)], "key bigint")
+    assert rows(tables.read(table, touching=wanted)) == [(249, 4), (250, 0), (1999, 1)]
+
+
+def test_an_archive_that_does_not_record_its_buckets_has_256(spark, tmp_path, lookups):
+    table, tables = Table("totals", "key string, value int", key=("key",)), Increments(spark, tmp_path, "job")
+    for key in "ab":
+        increment = tables.begin()
+        increment.publish(totals=increment.upsert(frame(spark, [(key, 1)], table.schema)))
+    archived = spark.read.parquet(tables.pattern(table)).withColumn("archive_bucket", table.bucket(256))
+    archived.write.partitionBy("archive_bucket").parquet(str(tmp_path / "job/archives/totals-0-1/rows"))
+    assert rows(tables.read(table, touching=frame(spark, [("b",)], "key string"))) == [("b", 1)]
+    assert [name.partition("=")[0] for name in lookups["totals"]] == ["archive_bucket"]
+
+
 def test_a_continued_voucher_reads_one_bucket_of_the_ledger(deliver, lookups):
     for names, qty in (("abcdef", 1), ("ghijkl", 1), ("c", 2)):
         lines = file_lines("movements", *(voucher(name, ["+sk_in_shelf"], [("a", qty)]) for name in names))
