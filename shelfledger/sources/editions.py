@@ -153,7 +153,32 @@ class KeyedTable:
 
     def undo(self, edition: int) -> DataFrame:
         """Publish an edition that gives every key in that one's log its old values back; return its changes."""
-        log = self.changes(edition)
+        return self._revert(self.changes(edition))
+
+    def changes_since(self, edition: int) -> DataFrame:
+        """The net effect of all later editions, as one log; a key that ended as it began is not in it.
+
+        Only their logs are read, so a consumer that has fallen behind catches up without a scan of the table.
+        """
+        if not 0 <= edition <= self.edition:
+            raise ValueError(f"{self._editions.folder} has no edition {edition}")
+        if edition == self.edition:
+            return net_changes(self._stored([]), self._stored([]), self.key)
+        logs = [self._editions.begin(later).path("changes") for later in range(edition + 1, self.edition + 1)]
+        # The folders of editions sort by their numbers, and a log has each key once.
+        entries = self.spark.read.parquet(*logs).selectExpr("*", "_metadata.file_path as _log")
+        ends = entries.groupBy(*self.key).agg(F.expr("min_by(old, _log) as old"), F.expr("max_by(new, _log) as new"))
+        before, after = (ends.where(F.isnotnull(side)).select(*self.key, f"{side}.*") for side in ("old", "new"))
+        return net_changes(before, after, self.key)
+
+    def restore(self, edition: int) -> DataFrame:
+        """Publish an edition with the rows of an earlier one, rewriting only what differs; return its changes."""
+        log = materialize(self.changes_since(edition))
+        changes = self._revert(log)
+        release(log)
+        return changes
+
+    def _revert(self, log: DataFrame) -> DataFrame:
         restored = log.where("old is not null").select(*self.key, "old.*")
         return self.update(log, lambda rows: rows.join(log, self.key, "left_anti").unionByName(restored))
 

@@ -69,6 +69,24 @@ def test_random_changes_equal_a_dictionary_and_can_be_undone(spark, stored, tmp_
         assert rows(stored.read()) == states[edition - 1]
 
 
+def test_several_editions_are_netted_from_their_logs_and_rolled_back_at_once(spark, stored):
+    first, touching = rows(stored.read()), frame(spark, [("k1",), ("new",)], "name string")
+    for state in (
+        [("k1", 0, 7), ("new", 0, 1), ("new", 1, 1)],
+        [("k1", 0, 1), ("k1", 1, None), ("new", 1, 2)],
+    ):
+        stored.update(touching, lambda _: frame(spark, state, LAYOUT))
+    net = stored.changes_since(0)
+    assert rows(net) == [("k1", 1, "update", (1,), (None,)), ("new", 1, "insert", None, (2,))]
+    assert all("/changes/" in file for file in net.inputFiles())
+    assert rows(stored.changes_since(1)) == rows(stored.changes(2))
+    assert rows(stored.changes_since(2)) == [] and stored.changes_since(2).columns == net.columns
+    assert rows(stored.restore(0), "name", "part", "action") == [("k1", 1, "update"), ("new", 1, "delete")]
+    assert rows(stored.read()) == first and rows(stored.changes_since(0)) == []
+    with pytest.raises(ValueError, match="no edition 4"):
+        stored.changes_since(4)
+
+
 def test_bad_keys_and_a_second_writer_are_refused(spark, stored, tmp_path):
     touching, late = frame(spark, [("k1",)], "name string"), KeyedTable(spark, tmp_path / "table")
     for added in [("k1", 0, 9), ("k1", None, 9), ("k2", 7, 9)]:
