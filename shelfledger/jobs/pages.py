@@ -1,7 +1,7 @@
 """Exports of documents that may be too long for one row, as pages of JSON lines.
 
-Each publishes `pages`, and `headers` with every document's page and line count. Both are read back and checked for
-completeness before they become visible. `operators.paging.page_lines` turns pages into lines again.
+Each publishes `pages`, and `headers` with every document's page count, line count and checksum. Both are read back and
+checked for completeness before they become visible. `operators.paging.reassemble` turns pages into lines again.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfledger import defaults
 from shelfledger.functions.text import json_text_of, plain_fields
@@ -18,14 +19,17 @@ from shelfledger.operators import paging
 from shelfledger.operators.joins import Keys, unlisted
 from shelfledger.operators.unions import stacked
 from shelfledger.plans import corrections, lists
-from shelfledger.session import concurrently, materialize
-from shelfledger.sources.inputs import Data, Inputs
+from shelfledger.schemas import TABLES
+from shelfledger.session import concurrently, configure, materialize
+from shelfledger.sources.inputs import Data, Inputs, Locations
 from shelfledger.sources.outputs import Out, Run
 
 PAGE_BYTES = 4096
 
 LIST_NAMES = ("sku_barcodes", "correction_items", "user_stores", "partner_stores")
 
+_LINE_FIELDS = ("line_id", "idx", "item_code", "qty", "rate", "retail_rate")
+
 
 def _save_pages(
     run: Run, parents: DataFrame, children: DataFrame, on: Keys, text: Column, order: Keys, *sizes: int
@@ -52,12 +56,29 @@ def export_invoice_pages(
     run = Run(spark, out, "export_invoice_pages", inputs=inputs, page_bytes=page_bytes)
     if not run.published:
         headers, lines = inputs.table("invoices"), inputs.table("invoice_lines").withColumnRenamed("parent", "doc_name")
-        text = json_text_of(plain_fields("line_id", "idx", "item_code", "qty", "rate", "retail_rate"))
+        text = json_text_of(plain_fields(*_LINE_FIELDS))
         _save_pages(run, headers, lines, "doc_name", text, ["idx", "line_id"], page_bytes, task_lines)
         run.publish(quarantine=unlisted(lines, headers, "doc_name").withColumn("reason", F.lit("no_header")))
     return run.read("pages")
 
 
+def import_invoice_pages(spark: SparkSession, data: Data, out: Out = None, *, export: str | None = None) -> DataFrame:
+    """Turn exported pages into typed invoice lines again, numbered within their invoice; return these `lines`.
+
+    `export`, by default the folder `export_invoice_pages` in `data`, is what that job published, or a copy of it.
+    An invoice whose pages were lost, swapped or altered on the way gives no lines, and is named in `quarantine`.
+    """
+    export = export or f"{Locations.of(data).root}/export_invoice_pages"
+    run = Run(configure(spark), out, "import_invoice_pages", export=export)
+    if not run.published:
+        headers, pages = (spark.read.parquet(f"{export}/{name}") for name in ("headers", "pages"))
+        lines, incomplete = paging.reassemble(headers, pages, "doc_name")
+        types = StructType.fromDDL(TABLES["invoice_lines"])
+        line = F.from_json("text", StructType([types[name] for name in _LINE_FIELDS]), {"mode": "FAILFAST"})
+        run.publish(lines=lines.withColumn("line", line).select("doc_name", "line_no", "line.*"), quarantine=incomplete)
+    return run.read("lines")
+
+
 def export_list_pages(
     spark: SparkSession,
     data: Data,

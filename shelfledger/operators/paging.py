@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import as_list, first_label
 from shelfledger.operators.joins import Keys, listed, lookup, unlisted
 from shelfledger.operators.nesting import ordered_list
+from shelfledger.operators.rejects import Split
 from shelfledger.operators.sequencing import batch_of, numbered_within, preceding
 from shelfledger.operators.unions import stacked
 from shelfledger.session import materialize, release
@@ -20,6 +21,9 @@ from shelfledger.session import materialize, release
 # A document with more lines than this is spread over tasks. The pages are the same either way.
 TASK_LINES = 100_000
 
+_PAGE_LINES = r"octet_length(body) - octet_length(replace(body, '\n'))"
+_CHECKSUM = "bit_xor(bigint(conv(left(sha2(concat(page_no, ':', body), 256), 15), 16, 10)))"
+
 
 def paginate(
     parents: DataFrame,
@@ -54,21 +58,30 @@ def paginate(
 
 
 def with_page_counts(parents: DataFrame, children: DataFrame, pages: DataFrame, on: Keys) -> DataFrame:
-    """The parents as headers: with their `page_count`, and the `line_count` that their children call for."""
+    """The parents as headers: with `page_count`, `checksum`, and the `line_count` that their children call for.
+
+    The checksum is the exclusive or, over the pages, of the first 60 bits of the SHA-256 of `<page_no>:<body>`. It
+    thus depends on the order of the pages, and can still be worked out in any order by any number of tasks.
+    """
     on = as_list(on)
-    counted = parents.join(pages.where("page_no = 1").select(*on, "page_count"), on, "left")
+    totals = pages.groupBy(*on).agg(F.expr("max(page_count) as page_count"), F.expr(f"{_CHECKSUM} as checksum"))
+    counted = parents.join(totals, on, "left")
     lines = children.groupBy(*on).agg(F.count("*").alias("line_count"))
     return counted.join(lines, on, "left").withColumn("line_count", F.zeroifnull("line_count"))
 
 
 def incomplete(headers: DataFrame, pages: DataFrame, on: Keys) -> DataFrame:
-    """The documents that cannot be put together again from these pages, each with its first `problem`."""
-    on = as_list(on)
+    """The documents that cannot be put together again from these pages, each with its first `problem`.
+
+    Headers without a `checksum` are held to their counts and sizes alone.
+    """
+    on, checksum = as_list(on), "checksum" if "checksum" in headers.columns else "bigint(null) as checksum"
     found = pages.groupBy(*on).agg(
         F.expr("count(*) as pages"),
         F.expr("count(distinct if(page_no between 1 and page_count, page_no, null)) as numbers"),
         F.expr("every(octet_length(body) <=> body_bytes) as intact"),
-        F.sum(F.octet_length("body") - F.octet_length(F.replace("body", F.lit("\n")))).alias("lines"),
+        F.expr(f"sum({_PAGE_LINES}) as lines"),
+        F.expr(f"{_CHECKSUM} as found_checksum"),
     )
     problems = {
         "no_header": "line_count is null",
@@ -76,8 +89,9 @@ def incomplete(headers: DataFrame, pages: DataFrame, on: Keys) -> DataFrame:
         "extra_page": "pages > numbers",
         "damaged_page": "not intact",
         "wrong_line_count": "lines != line_count",
+        "wrong_checksum": "found_checksum != checksum",
     }
-    compared = headers.select(*on, "page_count", "line_count").join(found, on, "full")
+    compared = headers.select(*on, "page_count", "line_count", F.expr(checksum)).join(found, on, "full")
     return compared.select(*on, first_label(problems).alias("problem")).where("problem is not null")
 
 
@@ -88,6 +102,21 @@ def page_lines(pages: DataFrame, on: Keys) -> DataFrame:
     return pages.select(*as_list(on), "page_no", lines)
 
 
+def reassemble(headers: DataFrame, pages: DataFrame, on: Keys) -> Split:
+    """The lines of every complete document, as `line_no` from 1 and `text`, and the others with their `reason`.
+
+    Pages may come in any order, and a page or header that was sent again counts once. A document is accepted whole
+    or not at all. Its lines are numbered by a running sum over the sizes of its pages, so no task gathers them.
+    """
+    on = as_list(on)
+    pages = materialize(pages.select(*on, "page_no", "page_count", "body_bytes", "body").distinct())
+    faults = materialize(incomplete(headers, pages, on).groupBy(*on).agg(F.min("problem").alias("reason")))
+    sizes = listed(pages.select(*on, "page_no", F.expr(f"{_PAGE_LINES} as _lines")), unlisted(headers, faults, on), on)
+    starts = preceding(materialize(sizes), on, "page_no", _before=(F.sum, "_lines"))
+    lines = page_lines(pages.join(starts, [*on, "page_no"]), [*on, "_before"])
+    return Split(lines.select(*on, F.expr("coalesce(_before, 0) + slot + 1 as line_no"), "text"), faults)
+
+
 def _bodies(lines: DataFrame, on: list[str]) -> DataFrame:
     body = F.array_join(ordered_list("_text", "_order"), "")
     return lines.groupBy(*on, "_slot").agg(F.count("*").alias("line_count"), body.alias("body"))

@@ -23,8 +23,8 @@ ESTIMATING_JOBS = {
     "store_territories",
 }
 
-# This one reads real files and no table; `test_real_files.py` compares it with plain readers.
-FILE_JOBS = {"land_inbox_files"}
+# These read files and no input table; `test_real_files.py` and `test_paging.py` hold them to expected rows.
+FILE_JOBS = {"land_inbox_files", "import_invoice_pages"}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

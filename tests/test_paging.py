@@ -1,6 +1,8 @@
 """Documents as pages."""
 
+import hashlib
 import json
+from decimal import Decimal
 from itertools import accumulate, groupby
 from random import Random
 
@@ -57,6 +59,50 @@ def test_every_kind_of_damage_is_noticed(spark):
     }
 
 
+def test_only_whole_documents_are_reassembled_and_a_page_sent_twice_counts_once(spread):
+    keys, layout = ["whole", "resent", "swapped", "altered", "lost"], "key string, page_no long, page_count long"
+    layout += ", line_count int, body_bytes long, body string"
+    sent = {key: plain_pages(key, "abcd", 4) for key in keys} | {"blank": plain_pages("blank", [], 4)}
+    parents, children = frame(spread, list(zip(sent)), "key string"), frame(spread, list(zip(keys * 4)), "key string")
+    headers = paging.with_page_counts(parents, children, frame(spread, sum(sent.values(), []), layout), "key")
+    first, second = (int(hashlib.sha256(page).hexdigest()[:15], 16) for page in (b"1:a\nb\n", b"2:c\nd\n"))
+    assert rows(headers.where("key = 'whole'"), "checksum") == [(first ^ second,)]
+
+    # Damage that is made up for the test. Swapping and altering keep every count and size as it was.
+    bodies = {"swapped": ["c\nd\n", "a\nb\n"], "altered": ["a\nb\n", "c\nD\n"], "lost": ["a\nb\n"], None: ["a\nb\n"]}
+    damaged = {key: [(key, n, 2, 2, 4, body) for n, body in enumerate(bodies[key], 1)] for key in bodies}
+    received = sum((sent | damaged).values(), sent["resent"])
+    lines, rejected = paging.reassemble(headers.union(headers), frame(spread, received[::-1], layout), "key")
+    assert rows(lines) == [(key, n, text) for key in ("resent", "whole") for n, text in enumerate("abcd", 1)]
+    reasons = {"swapped": "wrong_checksum", "altered": "wrong_checksum", "lost": "missing_page", None: "no_header"}
+    assert dict(rows(rejected)) == reasons and rejected.count() == len(reasons)
+
+
+def test_a_long_document_is_reassembled_by_many_tasks(spread):
+    lines, parents = spread.range(30_000).selectExpr("id", "0L as key"), spread.range(1).toDF("key")
+    paged = paging.paginate(parents, lines, "key", F.col("id").cast("string"), "id", 256)
+    found, _ = paging.reassemble(paging.with_page_counts(parents, lines, paged, "key"), paged, "key")
+    in_place = F.expr("count_if(text = string(line_no - 1)) as lines")
+    per_task = [count for count, in rows(found.groupBy(F.spark_partition_id()).agg(in_place), "lines")]
+    assert sum(per_task) == 30_000 and max(per_task) < 15_000
+
+
+def test_imported_pages_give_the_lines_that_were_exported(spark, tables, tmp_path):
+    widest = Decimal("-999999999999.999999")
+    lines = [line("long", 0.5, widest, None, 'té "x"\n', idx=2), line("long", None, 0), line("nobody's", 1, 1)]
+    data = tables(invoices=[{"doc_name": "long"}, {"doc_name": "empty"}], invoice_lines=lines)
+    pages.export_invoice_pages(spark, data, tmp_path, page_bytes=30)
+    with crash_at_publishing("import_invoice_pages"):
+        pages.import_invoice_pages(spark, tmp_path, tmp_path)
+    assert rows(pages.import_invoice_pages(spark, tmp_path, tmp_path)) == [
+        ("long", 1, 2, 1, "tea", None, 0, 15),
+        ("long", 2, 1, 2, 'té "x"\n', 0.5, widest, None),
+    ]
+    assert output(spark, tmp_path / "import_invoice_pages/quarantine", "doc_name", "reason") == []
+    pages.export_invoice_pages(spark, tables(), tmp_path / "nothing")
+    assert rows(pages.import_invoice_pages(spark, tmp_path / "nothing")) == []
+
+
 def test_invoices_are_exported_with_their_page_counts(spark, tables, tmp_path):
     data = tables(
         invoices=[{"doc_name": "long"}, {"doc_name": "empty", "docstatus": 2}],

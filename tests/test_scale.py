@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfledger.cli import all_jobs
-from shelfledger.jobs import corrections
+from shelfledger.jobs import corrections, pages
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.matrix import matrix_cells
 from shelfledger.operators.sequencing import numbered_within
@@ -43,6 +43,7 @@ def plan_lines(spread, tmp_path_factory):
     (inbox := Path(data, "inbox/issues")).mkdir(parents=True)
     (inbox / "a.csv").write_text('"two\nlines"')
     (inbox / "a.json").write_text('{"data": [1]}')
+    pages.export_invoice_pages(spread, data, data)
     with written_plans() as plans, ThreadPoolExecutor(4) as pool:
         plans += list(pool.map(lambda job: physical_plan(job(spread, data)), all_jobs().values()))
     assert len(plans) > 2 * len(all_jobs())
