@@ -11,6 +11,7 @@ from shelfledger.operators.dedupe import top_per_group
 from shelfledger.operators.joins import flag_listed, lookup
 from shelfledger.plans.invoices import submitted, with_header
 from shelfledger.schemas import MONEY
+from shelfledger.session import materialize
 
 # The two price lists: what a store pays, and what its shoppers pay.
 PURCHASE_LIST = "Franchisee Purchase Price"
@@ -27,6 +28,11 @@ UNPRICED = {
     "no_retail_price": "list_retail_rate is null",
 }
 
+# About so many of an item's customer prices share one row, a *sheet*, with its default prices.
+SHEET_PRICES = 32
+
+_SHEET = "pmod(hash(customer_name), coalesce(sheets, 1))"
+
 
 def current_prices(price_list: DataFrame) -> DataFrame:
     """The newest price on each list per item and customer. A null customer holds the default prices."""
@@ -39,9 +45,39 @@ def current_prices(price_list: DataFrame) -> DataFrame:
     )
 
 
+def sheet_counts(price_list: DataFrame) -> DataFrame:
+    """The number of `sheets` of each item that needs several. Such items are few, so Spark can broadcast them."""
+    own = price_list.where("customer_name is not null").groupBy("item_code")
+    return own.agg(F.expr(f"int(ceil(count(*) / {SHEET_PRICES})) as sheets")).where("sheets > 1")
+
+
+def price_sheets(price_list: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per item and `sheet`: the item's current `default_prices`, and the `own_prices` of that sheet's customers."""
+    prices = current_prices(price_list).join(counts, "item_code", "left")
+    homes = f"explode(if(customer_name is null, sequence(0, coalesce(sheets, 1) - 1), array({_SHEET}))) as sheet"
+    dealt = prices.selectExpr("item_code", homes, "customer_name", "struct(list_rate, list_retail_rate) as rates")
+    own = "collect_list(if(customer_name is null, null, struct(customer_name, rates)))"
+    return dealt.groupBy("item_code", "sheet").agg(
+        F.expr("max(if(customer_name is null, rates, null)) as default_prices"),
+        F.expr(f"map_from_entries({own}) as own_prices"),
+    )
+
+
 def with_list_prices(lines: DataFrame, price_list: DataFrame) -> DataFrame:
     """Add `list_rate` and `list_retail_rate`: on each list the customer's own price, else the default."""
-    return with_current_prices(lines, current_prices(price_list))
+    counts = materialize(sheet_counts(price_list))
+    return with_sheet_prices(lines, price_sheets(price_list, counts), counts)
+
+
+def with_sheet_prices(lines: DataFrame, sheets: DataFrame, counts: DataFrame) -> DataFrame:
+    """Like `with_list_prices`, for a list that is already laid out in `price_sheets`, given its `sheet_counts`.
+
+    A line finds its own and its default prices on the same sheet, so lines are shuffled at most once for both.
+    """
+    addressed = lines.join(counts, "item_code", "left").selectExpr(*lines.columns, f"{_SHEET} as sheet")
+    rates = ("list_rate", "list_retail_rate")
+    chosen = [f"coalesce(own_prices[customer_name].{rate}, default_prices.{rate}) as {rate}" for rate in rates]
+    return lookup(addressed, sheets, ["item_code", "sheet"]).selectExpr(*lines.columns, *chosen)
 
 
 def with_current_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
