@@ -149,6 +149,7 @@ def missing_item_requests(spark: SparkSession, data: Data, out: Out = None) -> D
     if not run.published:
         ordered, unreadable = picking.ordered_requests(inputs.records("order_export"))
         columns = ["doc_name", "creation", "destination", "product_code", "picking_status"]
-        missing = unlisted(inputs.table("item_requests").select(columns), ordered, "doc_name")
+        # Spark expects one name per order, and would broadcast names that take a hundred times its threshold.
+        missing = unlisted(inputs.table("item_requests").select(columns), ordered.hint("merge"), "doc_name")
         run.publish(missing=missing, quarantine=unreadable)
     return run.read("missing")

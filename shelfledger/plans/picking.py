@@ -197,6 +197,7 @@ def ordered_requests(exports: DataFrame) -> Split:
     """The `doc_name` of each item request that an exported order mentions, and the unreadable orders."""
     parsed = exports.select("*", evaluated_once(json_object("order_lines")).alias("document"))
     orders, unreadable = split_rejects(parsed, {"unreadable": "document is null"})
-    entries = orders.select(F.explode(F.map_values(members("document"))).alias("entry"))
-    names = entries.select(untag("entry", "$.M.itemRequest", StringType()).alias("doc_name"))
-    return Split(names, unreadable.drop("document"))
+    entries = orders.select("seq", F.explode(F.map_values(members("document"))).alias("entry"))
+    names = entries.select("seq", untag("entry", "$.M.itemRequest", StringType()).alias("doc_name"))
+    # An export compresses so well that a few splits hold all of it, and their tasks would have to group every name.
+    return Split(names.hint("rebalance", "seq").drop("seq"), unreadable.drop("document"))

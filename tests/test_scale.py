@@ -15,8 +15,9 @@ from shelfledger.jobs import corrections, pages
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.matrix import matrix_cells
 from shelfledger.operators.sequencing import numbered_within
+from shelfledger.plans.picking import ordered_requests
 from shelfledger.session import configure
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, file_lines, write_tables
 
 
 def physical_plan(df):
@@ -85,6 +86,16 @@ def test_large_inputs_are_not_read_over_and_over(spark, small, job, step, most):
     assert 0 < len(re.findall(step, "\n".join(plans))) <= most
 
 
+def test_the_names_in_exported_orders_are_never_broadcast(spark, tables):
+    order = '{"k1": {"M": {"itemRequest": {"S": "r1"}}}}'.replace('"', '""')
+    exports = file_lines("order_export", "lines,state", f'"{order}",CLOSED')
+    data = tables(item_requests=[{"doc_name": "r1"}, {"doc_name": "r2"}], input_files=exports)
+    with written_plans() as plans:
+        assert [row.doc_name for row in all_jobs()["missing_item_requests"](spark, data).collect()] == ["r2"]
+    [plan] = [plan for plan in plans if "LeftAnti" in plan]
+    assert "Broadcast" not in plan
+
+
 def test_the_audit_window_reaches_the_scan_and_unused_columns_stay_on_disk(spark, small):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -133,3 +144,9 @@ def test_a_hot_group_is_numbered_in_many_tasks(skewed):
 
 def test_one_large_matrix_is_laid_out_in_many_tasks(skewed):
     assert largest_task_share(matrix_cells(skewed.where("key = 0 and id < 900"), "key", "id", tile_side=20)) < 1 / 10
+
+
+def test_the_names_of_an_export_in_one_split_reach_many_tasks(skewed):
+    order = F.format_string('{"k1": {"M": {"itemRequest": {"S": "r%d"}}}}', "key")
+    exports = skewed.where("id < 3000").coalesce(1).select(F.col("id").alias("seq"), order.alias("order_lines"))
+    assert largest_task_share(ordered_requests(exports).accepted) < 1 / 10
