@@ -1,10 +1,12 @@
 """An exact Jaccard self-join on word shingles, with PartEnum signatures as the filter.
 
 1. Equal texts become one. Every text is signed, and each signature's holders are counted over the corpus.
-2. A text keeps its rarest signatures. For most texts these are all unique, which rules out any partner.
-3. The remaining texts are dealt into bounded *blocks*, likely partners together. A *tile* is one block,
-   or two blocks that share a signature. A task compares the texts of a tile that share one, and returns a
-   row per linked text. Pairs of texts are never listed, and no task holds a whole large group.
+2. A text keeps its rarest signatures. Most texts share so few that these must all be unique, which rules out
+   any partner without another look at the text.
+3. The remaining texts form *families*, between which no signature is shared. They are dealt into bounded
+   *blocks*: a small family whole, a large one over blocks of its own. A *tile* is one block, or two blocks
+   that share a signature. A task compares the texts of a tile that share one, and returns a row per linked
+   text. Pairs of texts never leave their tile, and no task holds a whole large group.
 4. Connected components join up what the tiles found.
 """
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm import arrays, partenum
 from shelfledger.llm.arrays import Batches, Ragged
-from shelfledger.llm.corpus import distinct_texts, documents, recurring_keys, staged, text_digest, total
+from shelfledger.llm.corpus import Screening, distinct_texts, documents, screened_keys, staged, text_digest
 from shelfledger.operators.graph import connected_components
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.unions import stacked
@@ -35,6 +37,10 @@ _TEXT_OVERHEAD = 250
 
 _SIGNATURES_PER_BYTE = 0.2
 
+# A value that one in so many pairs of a tile share is cheaper to count by a matrix product than pair by pair.
+_COMMON_ONE_IN = 128
+_CELLS_AT_ONCE = 1 << 19
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -57,7 +63,9 @@ def jaccard_join(
     Counting links takes every comparison within a group of near copies. Without `count_links` there is no
     `n_links`, and the texts of a large group are no longer compared once they are known to be connected.
     """
-    rows = _with_components(documents(docs), docs, words, percent, count_links, block_shingles)
+    texts = _text_components(docs, words, percent, count_links, block_shingles)
+    texts = lookup(texts, texts.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
+    rows = documents(docs).select("doc_id", text_digest()).join(texts, "digest")
     component = "if(n_shingles = 0, doc_id, component_id) as component_id"
     return rows.selectExpr("doc_id", "n_shingles", component, *["n_links"] * count_links)
 
@@ -69,70 +77,92 @@ def drop_near_duplicates(
 
     Rows without words link with nothing and all stay.
     """
-    rows = docs.selectExpr("doc_id", "coalesce(text, '') as text", "struct(*) as whole")
-    rows = _with_components(rows, docs, words, percent, False, BLOCK_SHINGLES)
-    leading = rows.where("n_shingles > 0 and doc_id <=> component_id")
-    kept = leading.groupBy("component").agg(F.min_by("whole", "digest").alias("whole")).select("whole.*")
+    texts = _text_components(docs, words, percent, False, BLOCK_SHINGLES).where("n_shingles > 0")
+    # The row to keep is chosen by id and digest alone, so whole rows are shuffled only once.
+    first = F.expr("min_by(struct(first_id as id, digest), struct(isnull(first_id), first_id, digest)) as name")
+    leading = texts.groupBy("component").agg(first).select("name")
+    rows = docs.selectExpr("cast(doc_id as bigint) as id", "coalesce(text, '') as text", "struct(*) as whole")
+    rows = rows.select(F.struct("id", text_digest()).alias("name"), "whole").join(leading, "name")
+    kept = rows.groupBy("name").agg(F.first("whole").alias("whole")).select("whole.*")
     return kept.unionByName(docs.where(~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")))
 
 
-def _with_components(
-    rows: DataFrame, docs: DataFrame, words: int, percent: int, count_links: bool, block_shingles: int
-) -> DataFrame:
-    """Replace the `text` of `rows` by what the join over `docs` found out about that text."""
+def _text_components(docs: DataFrame, words: int, percent: int, count_links: bool, block_shingles: int) -> DataFrame:
+    """For each distinct text: its `digest`, `first_id`, `n_shingles`, `component` and, if they count, `n_links`."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError(f"need at least one word and a percentage from 1 to 100, not {words} and {percent}")
-    signed = _signed_texts(docs, words, percent)
-    candidates = signed.where("size(signatures) > 0").drop("digest", "first_id")
-    blocks = _blocks(candidates.withColumn("core", F.lit(-1).cast("long")), block_shingles)
-    found = []
-    if not count_links and not blocks.where("part > 0").isEmpty():
-        found.append(_compare(_probe_tiles(blocks), percent))
-        release(blocks)
-        blocks = _blocks(_with_cores(candidates, found[0]), block_shingles)
-    postings = _spanning_postings(blocks)
+    sized, candidates = _signed_texts(docs, words, percent)
+    sets = candidates.select("text_no", "copies", "shingles", "signatures")
+    members = _families(candidates, block_shingles)
+    places, found = _places(members, block_shingles), []
+    if not count_links and not places.where("family != -1").isEmpty():
+        found.append(_compare(_probe_tiles(places).join(sets, "text_no"), percent))
+        release(places)
+        places = _places(_with_cores(members, found[0], block_shingles), block_shingles)
+    blocks = staged(sets.join(places.select("text_no", "family", "core", "block"), "text_no"))
+    release(members, places)
+    postings = _spanning_postings(blocks.where("family != -1"))
     found.append(_compare(_tiles(blocks, postings), percent))
     release(blocks, postings)
     links = stacked(*found)
 
-    texts = signed.select("text_no", "digest", "first_id", "copies", "n_shingles")
-    texts = texts.join(_components(links), "text_no", "left")
+    texts = sized.join(_components(links), "text_no", "left")
     if count_links:
         texts = texts.join(links.groupBy("text_no").agg(F.sum("links").alias("links")), "text_no", "left")
         texts = texts.withColumn("n_links", F.expr("if(n_shingles = 0, 0, copies - 1 + coalesce(links, 0))"))
     texts = staged(texts.withColumn("component", F.coalesce("component", "text_no")))
-    release(signed, *found)
-    texts = lookup(texts, texts.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    return rows.withColumn("digest", text_digest()).drop("text").join(texts, "digest")
+    release(sized, candidates, *found)
+    return texts
 
 
-def _signed_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _signed_texts(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The size of every distinct text, and the shingles and signatures of those that may have a partner."""
     texts = distinct_texts(docs)
-    shared = recurring_keys(texts, partial(_all_signatures, words=words, percent=percent), _SIGNATURES_PER_BYTE)
-    signed = staged(
-        texts.join(shared, "text_no", "left").mapInArrow(
-            partial(_rarest_signatures, words=words, percent=percent),
-            "text_no long, digest binary, first_id long, copies long, "
-            "n_shingles long, shingles array<long>, signatures array<long>, leader long",
-        )
+    shared, sizes = screened_keys(texts, partial(_all_signatures, words=words, percent=percent), _SIGNATURES_PER_BYTE)
+    # The numbers alone are mostly small enough to broadcast, which keeps all other texts out of the shuffle.
+    numbers = staged(shared.select("text_no"))
+    suspects = texts.select("text_no", "copies", "text").join(numbers, "text_no", "left_semi").join(shared, "text_no")
+    signed = suspects.mapInArrow(
+        partial(_rarest_signatures, words=words, percent=percent),
+        "text_no long, copies long, n_shingles long, "
+        "shingles array<long>, signatures array<long>, lowest array<long>, leader long",
+    )
+    candidates = staged(signed.where("size(signatures) > 0"))
+    sized = texts.join(sizes, "text_no").selectExpr("text_no", "digest", "first_id", "copies", "size as n_shingles")
+    sized = staged(sized)
+    release(texts, shared, sizes, numbers)
+    return sized, candidates
+
+
+def _families(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Each text's `weight`, `leader` and `family`: all that the lowest holders of kept signatures connect it with.
+
+    A family that fits into one block stays together under one leader, and has -1 for its `family`.
+    """
+    ties = candidates.selectExpr("text_no", "explode(array_distinct(lowest)) as low")
+    members = candidates.join(_components(ties), "text_no", "left").selectExpr(
+        "text_no", "leader", "coalesce(component, text_no) as family", f"n_shingles + {_TEXT_OVERHEAD} as weight"
     )
-    release(texts, shared)
-    return signed
+    sizes = members.groupBy("family").agg((F.sum("weight") > block_shingles).alias("large"))
+    grouping = ["if(large, family, -1) as family", "if(large, leader, family) as leader", "-1L as core"]
+    return staged(lookup(members, sizes, "family").selectExpr("text_no", "weight", *grouping))
 
 
-def _blocks(candidates: DataFrame, block_shingles: int) -> DataFrame:
+def _places(members: DataFrame, block_shingles: int) -> DataFrame:
     """Deal the texts of each `leader` and `core` over as many blocks as their shingles fill.
 
-    Small groups share blocks, because a text is sent once to every block with which it has a signature in common.
+    A text is sent once to every block with which it has a signature in common. Small groups therefore share blocks,
+    but those of a large family only with each other, or its texts would be sent to blocks all over the corpus.
     """
-    group = ["leader", "core"]
-    sizes = candidates.groupBy(*group).agg(F.sum(F.col("n_shingles") + _TEXT_OVERHEAD).alias("weight"))
-    small = f"core = -1 and 4 * weight < {block_shingles:d}"
-    packs = total(sizes.where(small), "weight") // block_shingles + 1
-    sizes = sizes.selectExpr(*group, f"ceil(weight / {block_shingles:d}) as parts", f"{small} as small")
-    dealt = lookup(candidates, sizes, group).withColumn("part", F.expr("pmod(xxhash64(text_no), parts)"))
-    block = F.when(F.col("small"), F.pmod(F.xxhash64("leader"), F.lit(packs))).otherwise(F.xxhash64(*group, "part"))
-    return staged(dealt.withColumn("block", block))
+    group = ["family", "leader", "core"]
+    sizes = members.groupBy(*group).agg(F.sum("weight").alias("size"))
+    small = f"core = -1 and 4 * size < {block_shingles:d}"
+    sizes = sizes.selectExpr("*", f"ceil(size / {block_shingles:d}) as parts", f"{small} as small")
+    packs = sizes.groupBy("family").agg(F.expr(f"sum(if(small, size, 0)) div {block_shingles:d} + 1 as packs"))
+    dealt = lookup(members, lookup(sizes, packs, "family"), group)
+    dealt = dealt.withColumn("part", F.expr("pmod(xxhash64(text_no), parts)"))
+    block = "if(small, xxhash64(family, pmod(xxhash64(leader), packs)), xxhash64(leader, core, part))"
+    return staged(dealt.withColumn("block", F.expr(block)))
 
 
 def _spanning_postings(blocks: DataFrame) -> DataFrame:
@@ -160,20 +190,25 @@ def _tiles(blocks: DataFrame, postings: DataFrame) -> DataFrame:
     return within.unionByName(across.where("arrays_overlap(signatures, shared)").drop("shared"))
 
 
-def _probe_tiles(blocks: DataFrame) -> DataFrame:
-    """The first block of each large group against every block of it, which connects most near copies."""
-    large = blocks.where("parts > 1")
-    others = large.withColumn("other", F.expr("explode(if(part = 0, sequence(0L, parts - 1), array(part)))"))
-    return others.selectExpr("*", "xxhash64(leader, core, 0L) as `left`", "xxhash64(leader, core, other) as `right`")
+def _probe_tiles(places: DataFrame) -> DataFrame:
+    """Each block of a large family against the first of its group and that of the family's largest group.
 
+    This connects most near copies, with at most two tiles per block.
+    """
+    large = places.where("family != -1")
+    hubs = large.groupBy("family").agg(F.expr("max_by(block, struct(size, -part, block)) as hub"))
+    firsts = "explode(array(hub, if(parts > 1, xxhash64(leader, core, 0L), hub))) as `left`"
+    pairs = lookup(large, hubs, "family").selectExpr(firsts, "block as `right`").distinct()
+    return pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))).join(large, "block")
 
-def _with_cores(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """Set `core` to the component for the largest component of each leader, and to -1 for all other texts."""
-    members = staged(candidates.select("text_no", "leader").join(_components(links), "text_no"))
-    sizes = members.groupBy("leader", "component").count()
-    largest = sizes.groupBy("leader").agg(F.expr("max(struct(count, component)).component as component"))
-    cores = lookup(members, largest, ["leader", "component"], "left_semi").selectExpr("text_no", "component as core")
-    return candidates.join(cores, "text_no", "left").fillna({"core": -1})
+
+def _with_cores(members: DataFrame, links: DataFrame, block_shingles: int) -> DataFrame:
+    """Make each component that fills a good part of a block the `core` and the `leader` of its texts."""
+    linked = members.join(_components(links), "text_no")
+    large = linked.groupBy("component").agg(F.sum("weight").alias("size")).where(4 * F.col("size") >= block_shingles)
+    cores = staged(lookup(linked, large, "component", "left_semi").select("text_no", "component"))
+    regrouped = {name: F.coalesce("component", name) for name in ("core", "leader")}
+    return members.join(cores, "text_no", "left").withColumns(regrouped).drop("component")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -210,13 +245,14 @@ def shingle_sets(texts: Ragged, words: int) -> Ragged:
     return arrays.grouped(shingles.values[distinct], owners[distinct], len(counts))
 
 
-def _all_signatures(texts: Ragged, words: int, percent: int) -> Ragged:
-    signatures = partenum.sign(shingle_sets(texts, words), percent)
-    return signatures.per_set(signatures.keys, len(texts.lengths))
+def _all_signatures(texts: Ragged, words: int, percent: int) -> Screening:
+    sets, count = shingle_sets(texts, words), len(texts.lengths)
+    signatures = partenum.sign(sets, percent)
+    return Screening(signatures.per_set(signatures.keys, count), sets.lengths, partenum.spare(signatures, count))
 
 
 def _rarest_signatures(batches: Batches, words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """A text's `leader` is the lowest holder of the most frequent signature that it keeps."""
+    """Each signature that a text keeps has its `lowest` holder. That of the most frequent is the text's `leader`."""
     for batch in arrays.slices(batches):
         sets = shingle_sets(arrays.text_bytes(batch["text"]), words)
         signatures = partenum.sign(sets, percent)
@@ -232,29 +268,46 @@ def _rarest_signatures(batches: Batches, words: int, percent: int) -> Iterator[p
         shingles = arrays.cut_out(sets.values, sets.offsets[:-1], sets.lengths * (kept.lengths > 0))
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in ("text_no", "digest", "first_id", "copies")},
+                **{name: batch[name] for name in ("text_no", "copies")},
                 "n_shingles": sets.lengths,
                 "shingles": shingles.as_lists(),
                 "signatures": kept.as_lists(),
+                "lowest": lowest.as_lists(),
                 "leader": np.append(lowest.values[by_frequency], 0)[kept.offsets[:-1]],
             }
         )
 
 
-class _Overlaps:
-    """Intersection sizes between one list of a column and many others."""
-
-    def __init__(self, column: pa.ChunkedArray):
-        lists = arrays.number_lists(column)
-        distinct, numbers = np.unique(lists.values, return_inverse=True)
-        self.lists, self.marked = Ragged(numbers, lists.offsets), np.zeros(len(distinct), bool)
-
-    def between(self, row: int, others: np.ndarray) -> np.ndarray:
-        theirs = self.lists.take(others)
-        self.marked[self.lists.row(row)] = True
-        sizes = np.add.reduceat(self.marked[theirs.values], theirs.offsets[:-1], dtype=np.int64)
-        self.marked[self.lists.row(row)] = False
-        return sizes
+def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
+    """The intersection size of every left set with every right one. No set is empty."""
+    values = np.concatenate([left.values, right.values])
+    order = arrays.hash_order(values)
+    starts, counts = arrays.runs(values[order])
+    owners = np.concatenate([left.owners, right.owners])[order]
+    on_left = np.add.reduceat(order < len(left.values), starts, dtype=np.int64)
+    on_right, height, width = counts - on_left, len(left.lengths), len(right.lengths)
+
+    def holders(chosen: np.ndarray) -> tuple[Ragged, Ragged]:
+        # The order is stable, so the left holders of a value come first.
+        ours = arrays.cut_out(owners, starts[chosen], on_left[chosen])
+        return ours, arrays.cut_out(owners, starts[chosen] + on_left[chosen], on_right[chosen])
+
+    def marks(held: Ragged, sets: int) -> np.ndarray:
+        table = np.zeros((len(held.lengths), sets), np.float32)
+        table[held.owners, held.values] = 1
+        return table
+
+    sizes, pairs = np.zeros((height, width), np.int64), on_left * on_right
+    is_common = pairs * _COMMON_ONE_IN > sizes.size
+    common, rare = np.flatnonzero(is_common), np.flatnonzero((pairs > 0) & ~is_common)
+    for some in arrays.portions(np.full(len(common), height + width), _CELLS_AT_ONCE):
+        ours, theirs = holders(common[some])
+        sizes += (marks(ours, height).T @ marks(theirs, width)).astype(np.int64)
+    for some in arrays.portions(pairs[rare], _CELLS_AT_ONCE):
+        ours, theirs = holders(rare[some])
+        partners = theirs.take(ours.owners)
+        np.add.at(sizes.reshape(-1), np.repeat(ours.values * width, partners.lengths) + partners.values, 1)
+    return sizes
 
 
 def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -262,17 +315,19 @@ def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
     left, right, block, text_nos, copies = (
         tile[name].to_numpy() for name in ("left", "right", "block", "text_no", "copies")
     )
-    signatures, shingles = _Overlaps(tile["signatures"]), _Overlaps(tile["shingles"])
-    sizes, on_right = shingles.lists.lengths, np.flatnonzero(block == right)
+    signatures, shingles = (arrays.number_lists(tile[name]) for name in ("signatures", "shingles"))
+    on_left, on_right = np.flatnonzero(block == left), np.flatnonzero(block == right)
+    meet = _overlaps(signatures.take(on_left), signatures.take(on_right)) > 0
+    meet = np.triu(meet, 1) if left[0] == right[0] else meet
     low, links = text_nos.copy(), np.zeros(len(tile), np.int64)
-    for text in np.flatnonzero(block == left):
-        others = on_right[text + 1 :] if left[0] == right[0] else on_right
-        others = others[signatures.between(text, others) > 0]
-        shared = shingles.between(text, others)
-        linked = others[100 * shared >= percent * (sizes[text] + sizes[others] - shared)]
-        if len(linked):
-            links[text] += copies[linked].sum()
-            links[linked] += copies[text]
-            joined = np.append(low[linked], low[text])
-            low[np.isin(low, joined)] = joined.min()
+    if meet.any():
+        rows, columns = meet.any(axis=1), meet.any(axis=0)
+        on_left, on_right, sizes = on_left[rows], on_right[columns], shingles.lengths
+        shared = _overlaps(shingles.take(on_left), shingles.take(on_right))
+        linked = meet[rows][:, columns] & (100 * shared >= percent * (sizes[on_left, None] + sizes[on_right] - shared))
+        links[on_left] += linked @ copies[on_right]
+        links[on_right] += copies[on_left] @ linked
+        for row in np.flatnonzero(linked.any(axis=1)):
+            joined = np.append(low[on_right[linked[row]]], low[on_left[row]])
+            low[np.isin(low, joined[joined > joined.min()])] = joined.min()
     return pa.table({"text_no": text_nos, "low": low, "links": links}).filter(links > 0)

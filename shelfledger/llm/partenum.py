@@ -99,6 +99,16 @@ def _losses(signatures: Signatures, lost_from: np.ndarray) -> tuple[np.ndarray,
     return lost, np.bincount(signatures.signing_of_partition, _DIFFERENCES[lost], len(signatures.set_of_signing))
 
 
+def spare(signatures: Signatures, sets: int) -> np.ndarray:
+    """How many of its signatures each set may share, whichever they are, and still keep none as its `rarest`."""
+    _, to_lose_all = _losses(signatures, signatures.partition)
+    # A signature that is shared proves at most one difference less.
+    margins = (to_lose_all - signatures.allowed_differences - 1).astype(np.int64).clip(min=0)
+    least = np.full(sets, margins.max(initial=0))
+    np.minimum.at(least, signatures.set_of_signing, margins)
+    return least
+
+
 def rarest(signatures: Signatures, holders: np.ndarray) -> np.ndarray:
     """The signatures to join on, given how many sets of the corpus hold each.
 

@@ -80,19 +80,6 @@ def with_sheet_prices(lines: DataFrame, sheets: DataFrame, counts: DataFrame) ->
     return lookup(addressed, sheets, ["item_code", "sheet"]).selectExpr(*lines.columns, *chosen)
 
 
-def with_current_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Like `with_list_prices`, for a list that is already reduced to its `current_prices`."""
-    own = prices.where("customer_name is not null")
-    default = prices.where("customer_name is null").selectExpr(
-        "item_code", "list_rate as default_rate", "list_retail_rate as default_retail_rate"
-    )
-    return lookup(lookup(lines, own, ["item_code", "customer_name"]), default, "item_code").selectExpr(
-        *lines.columns,
-        "coalesce(list_rate, default_rate) as list_rate",
-        "coalesce(list_retail_rate, default_retail_rate) as list_retail_rate",
-    )
-
-
 def with_item_prices(rows: DataFrame, price_list: DataFrame, item_code: str) -> DataFrame:
     """Like `with_list_prices`, for rows that are all about one item, whose default prices are thus constants."""
     prices = current_prices(price_list.where(F.col("item_code") == item_code)).drop("item_code")

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import listed, unlisted
@@ -23,7 +23,9 @@ from shelfledger.session import materialize, release
 from shelfledger.sources.filesystem import FileSystem
 from shelfledger.sources.outputs import Run
 
+# One task sorts and groups a whole bucket, so a bucket is bounded by what its rows take in memory too.
 BUCKET_ROWS = 4_000_000
+BUCKET_BYTES = 128 << 20
 FEWEST_BUCKETS = 8
 
 _BUCKETS_FILE = "_buckets"
@@ -61,13 +63,14 @@ class StoredByKey(NamedTuple):
 def store_together(run: Run, bucket_rows: int, **tables: tuple[DataFrame, Sequence[str]]) -> None:
     """Write tables, each given with its key, so that equal hash keys lie in the same bucket, or overflow, in all."""
     spark = run.spark
-    keys = [rows.select(F.col(key[0]).alias("hash_key")) for rows, key in tables.values()]
-    sizes = materialize(stacked(*keys).groupBy("hash_key").count())
-    total = sizes.agg(F.sum("count")).first()[0] or 0
+    keys = [rows.select(F.col(key[0]).alias("hash_key"), _row_bytes(rows)) for rows, key in tables.values()]
+    sizes = stacked(*keys).groupBy("hash_key").agg(F.expr("count(*) as count"), F.expr("sum(bytes) as bytes"))
+    sizes = materialize(sizes)
+    total, total_bytes = (amount or 0 for amount in sizes.agg(F.sum("count"), F.sum("bytes")).first())
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = min(most, max(FEWEST_BUCKETS, math.ceil(total / bucket_rows)))
-    # There are fewer such keys than buckets, so Spark finds them small enough to broadcast.
-    crowded = materialize(sizes.where(F.col("count") > total / buckets))
+    buckets = min(most, max(FEWEST_BUCKETS, math.ceil(total / bucket_rows), math.ceil(total_bytes / BUCKET_BYTES)))
+    # There are fewer keys of either kind than buckets, so Spark finds them small enough to broadcast.
+    crowded = materialize(sizes.where((F.col("count") > total / buckets) | (F.col("bytes") > BUCKET_BYTES)))
     outputs = {}
     for name, (rows, key) in tables.items():
         hot = crowded.withColumnRenamed("hash_key", key[0])
@@ -78,6 +81,13 @@ def store_together(run: Run, bucket_rows: int, **tables: tuple[DataFrame, Sequen
     FileSystem(spark).write_text(run.draft(_BUCKETS_FILE), str(buckets))
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory: a word of its own and one per column, and its texts."""
+    texts = [F.octet_length(rows[place]) for place, (_, kind) in enumerate(rows.dtypes) if kind in ("string", "binary")]
+    fixed = F.lit(8 * (len(rows.columns) + 1)).cast("long")
+    return sum((F.zeroifnull(size) for size in texts), fixed).alias("bytes")
+
+
 def open_stored(spark: SparkSession, folder: str, table: str, key: Sequence[str]) -> StoredByKey:
     """Declare a table from a published run of `store_together` to the catalog, of this or any later application.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +54,11 @@ def stream_price_audit(spark: SparkSession, data: Data, out: Out = None, *, ever
         # Headers are kept in name order, so the scan skips all outside the range of names that the batch has.
         named = F.col("doc_name").between(*lines.agg(F.min("parent"), F.max("parent")).first())
         billed = prices.billed_lines(job.prepared("invoices", _headers_by_name).where(named), lines)
-        priced = prices.with_current_prices(billed, job.prepared("price_list", prices.current_prices))
+        counts = job.prepared("price_list", prices.sheet_counts, "counts")
+        sheets = job.prepared("price_list", partial(prices.price_sheets, counts=counts), "sheets")
+        priced = prices.with_sheet_prices(billed, sheets, counts)
         # Wrong lines are kept one by one and all others only counted, so one reading serves both tables.
-        alert = F.when(F.expr(wrong), F.struct(*priced.columns)).alias("line")
+        alert = F.when(F.expr(wrong), F.struct(*prices.mispriced(priced).columns)).alias("line")
         audited = prices.with_finding(priced).groupBy("customer_name", "finding", alert).count()
         audited = increment.save("findings", audited)
         counted = audited.selectExpr(

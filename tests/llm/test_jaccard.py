@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 
 import duckdb
@@ -69,6 +70,31 @@ def test_templated_texts_are_sent_to_few_tiles(spark, monkeypatch):
     assert sum(sent) < 4 * len(rows)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_group_is_not_sent_to_the_blocks_of_unrelated_texts(spark, monkeypatch, count_links):
+    sent, compare = [], jaccard._compare
+
+    def recording(tiles, percent):
+        sent.extend(tiles.selectExpr("block", "`left` != `right` as across", "size(shingles) as size").collect())
+        return compare(tiles, percent)
+
+    monkeypatch.setattr(jaccard, "_compare", recording)
+    group = [edited(prose(1, 120), 1 + seed % 4, seed) for seed in range(120)]
+    rows = list(enumerate(group + [prose(seed, words) for seed in range(2, 152) for words in (40, 41)]))
+    found = jaccard_join(frame(spark, rows), count_links=count_links, block_shingles=8_000)
+    assert in_any_order(found.collect()) == in_any_order(row[: 3 + count_links] for row in brute_force(rows))
+    visited = {row.block for row in sent if row.across}
+    assert visited and not visited & {row.block for row in sent if row.size < 40}
+
+
+def test_overlaps_count_common_and_rare_values_alike(monkeypatch):
+    monkeypatch.setattr(jaccard, "_CELLS_AT_ONCE", 500)
+    draw = np.random.default_rng(0)
+    sides = [[np.unique(draw.zipf(1.2, draw.integers(1, 300))) for _ in range(count)] for count in (70, 90)]
+    sizes = jaccard._overlaps(*(Ragged(np.concatenate(sets), offsets_of([*map(len, sets)])) for sets in sides))
+    assert sizes.tolist() == [[len(np.intersect1d(ours, theirs)) for theirs in sides[1]] for ours in sides[0]]
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, edited(text, 1, 0)), (3, edited(text, 1, 0)), (9, "other"), (4, None), (5, " "), (None, "x")]
@@ -78,6 +104,18 @@ def test_one_whole_row_of_each_component_stays(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(rows[2:])
 
 
+def test_whole_rows_are_shuffled_once_to_drop_copies(spread):
+    texts = [prose(seed, words) for seed in range(3) for words in (40, 41)]
+    rows = [*zip([None, 8, 5, 5, None, None], texts), (8, texts[1]), (9, texts[1]), (None, texts[4])]
+    kept = drop_near_duplicates(frame(spread, rows))
+    step, shuffles = kept._jdf.queryExecution().executedPlan().initialPlan(), 0
+    while step.children().nonEmpty():
+        step, shuffles = step.children().head(), shuffles + (step.nodeName() == "Exchange")
+    assert shuffles == 1
+    tied = [min(rows[at : at + 2], key=lambda row: sha256(row[1].encode()).digest()) for at in (2, 4)]
+    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order([rows[1], *tied])
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(frame(spark, [])).collect() == []
 
@@ -108,6 +146,20 @@ def test_shared_boilerplate_makes_no_candidates():
     assert len(partenum.rarest(signatures, holders[key])) == 0
 
 
+@pytest.mark.parametrize("percent", [30, 80, 100])
+def test_a_set_that_shares_only_its_spare_signatures_keeps_none(percent):
+    draw, sizes = np.random.default_rng(percent), [*range(400)] * 5
+    sets = Ragged(draw.integers(1 << 64, size=sum(sizes), dtype=np.uint64), offsets_of(sizes))
+    signatures = partenum.sign(sets, percent)
+    spare, holders = partenum.spare(signatures, len(sizes)), np.ones(len(signatures.keys), np.int64)
+    places = signatures.per_set(np.arange(len(holders)), len(sizes))
+    # Sharing one signature of each partition costs the most.
+    later = np.diff(signatures.partition, prepend=-1) == 0
+    for index, own in enumerate(map(places.row, range(len(sizes)))):
+        holders[own[np.argsort(later[own], kind="stable")][: spare[index]]] = 2
+    assert spare[399] > 0 and len(partenum.rarest(signatures, holders)) == 0
+
+
 def test_the_query_equals_its_sql(spark, small):
     database = duckdb.connect()
     database.execute(f"create view documents as from '{small}/documents.parquet'")

@@ -13,6 +13,7 @@ from shelfledger.operators.changes import apply_changes, diff, put
 from shelfledger.operators.hash_tree import HashTree
 from shelfledger.plans import invoices
 from shelfledger.session import configure
+from shelfledger.sources import bucketing
 from shelfledger.sources.bucketing import open_stored
 from shelfledger.sources.editions import KeyedTable
 from shelfledger.sources.inputs import Inputs
@@ -187,6 +188,16 @@ def test_an_invoice_too_large_for_a_bucket_overflows_with_its_header(spark, tabl
     assert open_stored(spark, str(out), "invoice_lines", ["parent", "idx", "line_id"]).fetch("hot").count() == 30
 
 
+def test_buckets_are_bounded_in_bytes_however_few_their_rows(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketing, "BUCKET_BYTES", 25_000)
+    names = [f"invoice{number}" for number in range(40)]
+    lines = [line(name, 1, 1, item_code="x" * 10_000) for name in [*names, *["wide"] * 3]]
+    data = tables(invoices=[{"doc_name": name} for name in [*names, "wide"]], invoice_lines=lines)
+    assert_matches_sql(keyed_tables.store_bucketed_invoices(spark, data, tmp_path), "store_bucketed_invoices", data)
+    assert int((tmp_path / "store_bucketed_invoices/_buckets").read_text()) == 18
+    assert output(spark, tmp_path / "store_bucketed_invoices/invoice_lines_overflow", "parent") == [("wide",)] * 3
+
+
 def test_equal_ranges_never_reach_the_join(spread):
     source = spread.range(40_000).selectExpr("string(id % 2) as name", "string(id) as key", "'v' as text", "id as seq")
     edited = "case key when '2' then null when '4' then '' else text end"

@@ -4,8 +4,9 @@ import pytest
 
 from shelfledger.jobs import corrections
 from shelfledger.session import configure
+from shelfledger.streaming import billing
 from tests.support import assert_matches_sql, line, prices
-from tests.test_scale import physical_plan
+from tests.test_scale import physical_plan, written_plans
 
 
 @pytest.fixture
@@ -36,6 +37,13 @@ def line_shuffles_by_item(plan):
     return plan.partition("Scan ")[0].count("Exchange hashpartitioning(item_code")
 
 
+def test_streamed_lines_are_shuffled_once_for_all_their_prices(session, data):
+    with written_plans() as plans:
+        totals = billing.stream_price_audit(session, data)
+    assert_matches_sql(totals, "stream_price_audit", data)
+    assert {line_shuffles_by_item(plan) for plan in plans if "no_purchase_price" in plan} == {1}
+
+
 def test_audited_lines_are_shuffled_once_for_all_their_prices(session, data):
     found = corrections.mispriced_lines(session, data)
     assert line_shuffles_by_item(physical_plan(found)) == 1
