@@ -157,7 +157,13 @@ def test_a_set_that_shares_only_its_spare_signatures_keeps_none(percent):
     later = np.diff(signatures.partition, prepend=-1) == 0
     for index, own in enumerate(map(places.row, range(len(sizes)))):
         holders[own[np.argsort(later[own], kind="stable")][: spare[index]]] = 2
-    assert spare[399] > 0 and len(partenum.rarest(signatures, holders)) == 0
+    assert len(partenum.rarest(signatures, holders)) == 0
+    if percent > 30:
+        assert spare[399] > 0
+    else:
+        # So distant a partner can differ in every part, and a single shared signature already counts.
+        holders[places.row(399)[0]] = 2
+        assert spare[399] == 0 and partenum.rarest(signatures, holders).tolist() == [places.row(399)[0]]
 
 
 def test_the_query_equals_its_sql(spark, small):
