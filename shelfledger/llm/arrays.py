@@ -177,6 +177,11 @@ def frugal(step: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Tabl
     return run
 
 
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each byte's entry in a table of 256 bytes or flags, read-only. Indexing would first widen every byte to eight."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def octets(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on, as one number; zeros follow the end."""
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
@@ -184,17 +189,21 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes. No span is empty."""
-    steps = (lengths + 7) // 8
-    skipped = ranges(0, steps) * 8
-    parts = octets(data)[np.repeat(starts, steps) + skipped]
-    parts &= _LOW_BYTES[np.minimum(np.repeat(lengths, steps) - skipped, 8)]
-    sums = np.add.reduceat(mix(parts + skipped.view(np.uint64) * GOLDEN), offsets_of(steps)[:-1])
+    from_each = octets(data)
+    sums = mix(from_each[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    # Most words end within their first eight bytes.
+    longer = np.flatnonzero(lengths > 8)
+    steps = (lengths[longer] - 1) // 8
+    skipped = ranges(1, steps) * 8
+    parts = from_each[np.repeat(starts[longer], steps) + skipped]
+    parts &= _LOW_BYTES[np.minimum(np.repeat(lengths[longer], steps) - skipped, 8)]
+    np.add.at(sums, np.repeat(longer, steps), mix(parts + skipped.view(np.uint64) * GOLDEN))
     return mix(sums + lengths.view(np.uint64))
 
 
 def word_spans(texts: Ragged, in_word: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Where each text's words start, and all their lengths. A word is a run of bytes marked in `in_word`."""
-    inside = in_word.take(texts.values)
+    inside = translated(texts.values, in_word)
     continues = np.zeros(len(inside) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[texts.offsets] = False
@@ -205,4 +214,4 @@ def word_spans(texts: Ragged, in_word: np.ndarray) -> tuple[Ragged, np.ndarray]:
 def word_hashes(texts: Ragged, in_word: np.ndarray) -> Ragged:
     """The hash of every word of each text, with A to Z in lower case."""
     starts, lengths = word_spans(texts, in_word)
-    return Ragged(hash_spans(ASCII_LOWER.take(texts.values), starts.values, lengths), starts.offsets)
+    return Ragged(hash_spans(translated(texts.values, ASCII_LOWER), starts.values, lengths), starts.offsets)
