@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfledger.llm.arrays import Batches, Ragged, decoded, slices, text_bytes
-from shelfledger.llm.trigrams import Index, Query, query_for
+from shelfledger.llm.trigrams import Index, Query, Run, query_for, run_for
 
 
 class Rule(NamedTuple):
@@ -78,11 +78,12 @@ def build_index(docs: DataFrame) -> DataFrame:
 def search_index(index: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Every indexed `row`, as a struct, with its `spans` and, if it has any, its `redacted` text.
 
-    A rule is tried only on the texts that satisfy its trigram query, which are all texts if it has none.
+    A rule is tried only on the texts that satisfy its trigram query, which are all texts if it has none,
+    and that hold the longest run of characters that it asks for.
     """
-    queries = [query_for(rule.pattern) for rule in rules]
+    queries, runs = [query_for(rule.pattern) for rule in rules], [run_for(rule.pattern) for rule in rules]
     layout = StructType().add("row", index.schema["rows"].dataType.elementType).add("spans", ArrayType.fromDDL(_SPANS))
-    search = partial(_search_segments, rules=rules, queries=queries, placeholder=placeholder)
+    search = partial(_search_segments, rules=rules, queries=queries, runs=runs, placeholder=placeholder)
     return index.mapInArrow(search, layout.add("redacted", "string"))
 
 
@@ -112,7 +113,7 @@ def _index_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _search_segments(
-    batches: Batches, rules: Sequence[Rule], queries: Sequence[Query], placeholder: str
+    batches: Batches, rules: Sequence[Rule], queries: Sequence[Query], runs: Sequence[Run], placeholder: str
 ) -> Iterator[pa.RecordBatch]:
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
     layout = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -120,10 +121,12 @@ def _search_segments(
         rows = segment["rows"].flatten()
         keys, *postings = (np.frombuffer(segment[name][0].as_buffer(), "<i4") for name in _INDEX_COLUMNS)
         index = Index(keys, Ragged(*postings), len(rows))
-        texts = decoded(rows.field("text"))
+        texts, encoded = decoded(rows.field("text")), text_bytes(rows.field("text"))
         spans = [[] for _ in texts]
-        for rule, pattern, query in zip(rules, patterns, queries):
+        for rule, pattern, query, run in zip(rules, patterns, queries, runs):
             for candidate in index.search(query).tolist():
+                if not run.occurs_in(encoded.row(candidate)):
+                    continue
                 for match in pattern.finditer(texts[candidate]):
                     if len(match[rule.group] or "") >= rule.min_chars:
                         spans[candidate].append((rule.kind, *match.span()))

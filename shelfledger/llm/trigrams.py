@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfledger.llm.arrays import ASCII_LOWER, Ragged, find, octets, offsets_of, run_heads, runs
+from shelfledger.llm.arrays import ASCII_LOWER, Ragged, find, octets, offsets_of, run_heads, runs, translated
 
 # A trigram, or an operator and a set of queries.
 Query = bytes | tuple[str, frozenset]
@@ -33,6 +33,27 @@ def query_for(pattern: str) -> Query:
     return _as_query(_analyse(_parser.parse(pattern, re.ASCII)))
 
 
+class Run(NamedTuple):
+    """So many bytes in a row, all marked in `members`. It rules texts out where a pattern has no telling trigram."""
+
+    length: int
+    members: bytes
+
+    def occurs_in(self, text: np.ndarray) -> bool:
+        return not self.length or b"\1" * self.length in text.tobytes().translate(self.members)
+
+
+def run_for(pattern: str) -> Run:
+    """The longest run of a small class of ASCII characters that every match holds; it may be empty."""
+    length, members = 0, set()
+    for kind, value in _parser.parse(pattern, re.ASCII):
+        if kind in _REPEATS and value[0] > length:
+            known = _analyse(value[2])
+            if isinstance(known, set) and all(len(text) == 1 for text in known):
+                length, members = value[0], known
+    return Run(length, bytes(bytes([byte]).lower() in members for byte in range(256)))
+
+
 def _combine(operator: str, queries: Iterable[Query]) -> Query:
     parts = set()
     for query in queries:
@@ -99,7 +120,7 @@ class Index(NamedTuple):
     @classmethod
     def of(cls, texts: Ragged) -> Index:
         count, owners = len(texts.lengths), texts.owners
-        trigrams = (octets(ASCII_LOWER.take(texts.values)) & 0xFFFFFF).view(np.int64)
+        trigrams = (octets(translated(texts.values, ASCII_LOWER)) & 0xFFFFFF).view(np.int64)
         entries = np.sort((trigrams << 32 | owners)[:-2][owners[:-2] == owners[2:]])
         entries = entries[run_heads(entries)]
         starts, lengths = runs(entries >> 32)
@@ -107,11 +128,18 @@ class Index(NamedTuple):
         return cls((entries[starts] >> 32).astype(np.int32), postings, count)
 
     def search(self, query: Query) -> np.ndarray:
-        """The texts that satisfy a query. Postings are intersected shortest first."""
+        """The texts that satisfy a query. Postings are intersected shortest first, unless one is empty."""
         if query == EVERYTHING:
             return np.arange(self.texts)
         if isinstance(query, bytes):
             [place] = find(self.trigrams, np.array([int.from_bytes(query, "little")], np.int32))
             return self.postings.row(place) if place >= 0 else self.postings.values[:0]
-        operator, parts = query
-        return reduce(np.intersect1d if operator == "and" else np.union1d, sorted(map(self.search, parts), key=len))
+        (operator, parts), found = query, []
+        for texts in map(self.search, parts):
+            if len(texts):
+                found.append(texts)
+            elif operator == "and":
+                return texts
+        if not found:
+            return self.postings.values[:0]
+        return reduce(np.intersect1d if operator == "and" else np.union1d, sorted(found, key=len))

@@ -4,11 +4,12 @@ import random
 import struct
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from shelfledger.llm import bpe, queries
-from tests.llm.support import frame, in_any_order, prose
+from tests.llm.support import frame, in_any_order, prose, ragged
 
 TEXTS = [
     *(None, "", " ", "a", "\n\n  x \t\n", "don't I'LL we've", "12345 ½ ٣", "\0\x1c\x85\u00a0\u2003\ufeff a"),
@@ -38,6 +39,31 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, file, remembered):
     assert in_any_order(found) == in_any_order((i, encoder.encode_ordinary(t or ""), t or "") for i, t in rows)
 
 
+def jumbled(count):
+    """Short texts of characters of every kind and length, made up for the test."""
+    draw, characters = random.Random(0), "asl''  \n\t1.\x1c\x85\u00a0\u2003\u3000\u1680\u0301é½٣、日🙂\U0001e290"
+    return ["".join(draw.choices(characters, k=draw.randrange(9))) for _ in range(count)]
+
+
+def test_cutting_a_text_into_stretches_changes_no_match():
+    texts, pattern = jumbled(50_000), regex.compile(bpe.SPLIT_PATTERN)
+    for text, stretches in zip(texts, bpe._stretches(ragged(texts)).to_pylist(), strict=True):
+        assert [word for stretch in stretches for word in pattern.findall(stretch.decode())] == pattern.findall(text)
+    plain = "Où, déjà?\n\nЭто 12 слов.  日本語、한국어"
+    assert bpe._stretches(ragged([plain])).to_pylist() == [[word.encode() for word in pattern.findall(plain)]]
+
+
+def test_only_another_pattern_is_matched_against_whole_texts(spark, ranks):
+    # Bytes that are no UTF-8 are made up for the test.
+    broken = [b"a.\xc3", b"\xa9.b", b"a\xc1\xa1. \xe0\x83\xa9!", b"\xe6\x97 x \xff1", b"\xed\xa0\x80a"]
+    rows = list(enumerate([*broken, *map(str.encode, jumbled(2_000))]))
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    usual, other = (bpe.encode(docs, ranks, pattern=form.format(bpe.SPLIT_PATTERN)) for form in ("{}", "(?:{})"))
+    plans = [df._jdf.queryExecution().analyzed().toString() for df in (usual, other)]
+    assert ["regexp_extract_all(text" in plan for plan in plans] == [False, True]
+    assert in_any_order(usual.collect()) == in_any_order(other.collect())
+
+
 def test_no_merge_makes_a_pair_of_a_better_rank(ranks):
     """This is why all pairs of the best rank can merge in one step."""
     for token in ranks:

@@ -2,12 +2,16 @@ import hashlib
 import json
 import re
 from itertools import product
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfledger.llm import queries, secrets
-from shelfledger.llm.trigrams import EVERYTHING, Index, query_for
+from shelfledger.llm.trigrams import EVERYTHING, Index, query_for, run_for
 from tests.llm.support import frame, in_any_order, prose, ragged
 
 # Every credential in this module is made up for the test.
@@ -109,3 +113,24 @@ def test_the_query_equals_a_full_scan(spark, test_data):
         counts = [sum(span[0] == kind for span in base) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(full_scan(text))))
     assert in_any_order(queries.secret_spans(spark, f"{test_data}/sf0.01").collect()) == in_any_order(expected)
+
+
+def test_a_rule_without_trigrams_reads_only_texts_with_a_long_enough_run(monkeypatch):
+    # The hexadecimal strings are made up for the test.
+    texts, tried = ["plain words", "é" + "ab" * 16, "a" * 31, "1" * 31, None], []
+    [rule] = [rule for rule in secrets.RULES if rule.kind == "hex"]
+    recording = SimpleNamespace(finditer=lambda text: tried.append(text) or re.finditer(rule.pattern, text))
+    monkeypatch.setattr(secrets, "re", SimpleNamespace(ASCII=re.ASCII, compile=lambda *_: recording))
+    segments = secrets._index_segments([pa.record_batch({"text": texts, "row": [{"text": text} for text in texts]})])
+    [found] = secrets._search_segments(segments, [rule], [query_for(rule.pattern)], [run_for(rule.pattern)], "x")
+    assert tried == [texts[1]]
+    assert found["redacted"].to_pylist() == [None, "éx", None, None, None]
+
+
+@pytest.mark.parametrize(
+    "pattern", ["(?i)[ab]{3}", "A{2,}b", "a{3}|b", "(a{3})?b", "(?:ab?){3}", "[^a]{3}", "[aé]{2}", "(?:a|){3}", "b*?"]
+)
+def test_a_required_run_rules_out_no_match(pattern):
+    run = run_for(pattern)
+    for text in map("".join, product("aAbé ", repeat=4)):
+        assert run.occurs_in(np.frombuffer(text.encode(), np.uint8)) or not re.search(pattern, text, re.ASCII)
